@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
@@ -35,13 +34,3 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def month_of(day: Column | str) -> Column:
     """A month, given as its first day."""
     return F.trunc(day, "month")
-
-
-def in_range(name: str, start: date | None, end: date | None) -> Column:
-    """True from ``start`` up to but not including ``end``; ``None`` is no bound."""
-    inside = F.lit(True)
-    if start is not None:
-        inside &= F.col(name) >= start
-    if end is not None:
-        inside &= F.col(name) < end
-    return inside

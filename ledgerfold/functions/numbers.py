@@ -11,9 +11,9 @@ REPORTED_UNITS = "decimal(38,2)"
 _COARSE_GRID = 4096.0
 
 
-def finite(value: Column) -> Column:
+def finite(name: str) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(f"IF(abs({name}) < double('Infinity'), {name}, NULL)")
 
 
 def positive(value: Column) -> Column:

@@ -25,23 +25,21 @@ def collect_sorted(*fields: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
-def carry_forward(
-    points: Column, field: str, length: int, opening: float | None = None
-) -> Column:
-    """Spread sparse ``points`` over ``length`` slots, each value lasting until the next point.
+def carry_forward(points: str, field: str, length: int, opening: float | None = None) -> Column:
+    """Spread sparse points over ``length`` slots, each ``field`` lasting until the next point.
 
-    ``points`` are structs sorted by their ``slot``; of several in one slot the last wins. Slots
-    before the first point hold ``opening``.
+    The column ``points`` holds structs sorted by their ``slot``; of several in one slot the last
+    wins. Slots before the first point hold ``opening``.
     """
-
-    def slot_of_point(index: Column | int) -> Column:
-        return F.coalesce(F.get(points, index)["slot"], F.lit(length))
-
-    runs = F.transform(
-        points,
-        lambda point, index: F.array_repeat(point[field], slot_of_point(index + 1) - point["slot"]),
+    return F.expr(
+        f"""concat(
+            array_repeat({"NULL" if opening is None else f"{opening}D"},
+                         coalesce(get({points}, 0).slot, {length})),
+            flatten(transform({points}, (point, i) -> array_repeat(
+                point.{field}, coalesce(get({points}, i + 1).slot, {length}) - point.slot
+            )))
+        )"""
     )
-    return F.concat(F.array_repeat(F.lit(opening), slot_of_point(0)), F.flatten(runs))
 
 
 def array_sum(numbers: Column) -> Column:
@@ -57,11 +55,22 @@ def dot(left: Column, right: Column) -> Column:
 def each_with(
     numbers: Column, scalar: Column, operation: Callable[[Column, Column], Column]
 ) -> Column:
-    """Combine every element with ``scalar``, which inside a lambda would be recomputed each time."""
+    """Combine every element with ``scalar``, which a lambda would recompute for each."""
     scalars = F.array_repeat(scalar, F.size(numbers))
     return F.zip_with(numbers, scalars, lambda number, same: operation(number, same))
 
 
+def count_up_to(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def narrow(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further - 1) <= value, further).otherwise(count)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0))
+    return F.when(F.size(ordered) > 0, F.aggregate(bits, F.lit(0), narrow)).otherwise(0)
+
+
 def sorted_median(ordered: Column) -> Column:
     """The median of a sorted array, the mean of the middle two for an even size; null if empty."""
     size = F.size(ordered)

@@ -7,8 +7,6 @@ a very busy owner can distort or overload them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +27,27 @@ QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 LEAST_SPREADS = {"size": 0.5, "price": 0.05, "delay": 0.75}
 
 
-def _habits(
-    trades: DataFrame, keys: Sequence[str], measures: Mapping[str, str], *extras: Column
-) -> DataFrame:
-    """Each measure's quartiles within ``keys``, where there are enough trades to tell."""
-    quartiles = (
-        F.when(
-            F.count(measure) >= MIN_TRADES,
-            F.percentile_approx(measure, [0.25, 0.5, 0.75], QUARTILE_ACCURACY),
-        ).alias(name)
-        for name, measure in measures.items()
+def _quartiles(measure: str) -> Column:
+    """A measure's quartiles in a group that has enough trades to tell."""
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    return F.when(F.count(measure) >= MIN_TRADES, quartiles)
+
+
+def _with_habits(trades: DataFrame) -> DataFrame:
+    """Add what is usual for each trade's owner, for its asset, and for its asset that month."""
+    owners = trades.groupBy("owner_id").agg(
+        _quartiles("size").alias("owner_size"),
+        _quartiles("delay").alias("owner_delay"),
+        ((F.count_if("weekend") + 0.5) / (F.count("weekend") + 1)).alias("weekend_share"),
+    )
+    assets = trades.groupBy("asset_id").agg(_quartiles("size").alias("asset_size"))
+    month = ["asset_id", "month", "quoted"]
+    months = trades.groupBy(*month).agg(_quartiles("price").alias("month_price"))
+    return (
+        lookup(trades, owners, "owner_id", "left")
+        .transform(lookup, assets, "asset_id", "left")
+        .transform(lookup, months, month, "left")
     )
-    return trades.groupBy(*keys).agg(*quartiles, *extras)
 
 
 def _deviation(measure: str, habit: str) -> Column:
@@ -76,17 +83,6 @@ def score_trades(ledger: DataFrame, market: Market) -> DataFrame:
     A part that cannot be measured is 0. ``score`` is the length of the three, and ``main_reason``
     names the largest.
     """
-    trades = materialize(_measured(ledger, market))
-    weekend_share = ((F.count_if("weekend") + 0.5) / (F.count("weekend") + 1)).alias("weekend_share")
-    habits = (
-        (["owner_id"], {"owner_size": "size", "owner_delay": "delay"}, weekend_share),
-        (["asset_id"], {"asset_size": "size"}),
-        (["asset_id", "month", "quoted"], {"month_price": "price"}),
-    )
-    rows = trades
-    for keys, measures, *extras in habits:
-        rows = lookup(rows, _habits(trades, keys, measures, *extras), keys, "left")
-
     for_owner, for_asset = _deviation("size", "owner_size"), _deviation("size", "asset_size")
     off_market = F.when(F.col("quoted"), F.abs("price") / LEAST_SPREADS["price"])
     odd_day = F.when(F.col("weekend"), F.sqrt(-2.0 * F.log("weekend_share")))
@@ -95,15 +91,13 @@ def score_trades(ledger: DataFrame, market: Market) -> DataFrame:
         "price": F.coalesce(_deviation("price", "month_price"), off_market),
         "timing": F.greatest(_deviation("delay", "owner_delay"), odd_day),
     }
-    scores = {reason: F.col(f"{reason}_score") for reason in parts}
-    largest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(reason).alias("reason")) for reason, score in scores.items())
-    )
-    return rows.select(
-        "txn_seq", *HOLDING_DAY, *(or_zero(part).alias(f"{reason}_score") for reason, part in parts.items())
-    ).withColumns(
-        {
-            "score": F.sqrt(sum(score * score for score in scores.values())),
-            "main_reason": F.when(largest["score"] > 0, largest["reason"]),
-        }
+    names = [f"{reason}_score" for reason in parts]
+    scores = [or_zero(part).alias(name) for name, part in zip(names, parts.values())]
+    largest = F.greatest(*names)
+    reason = F.lit(list(parts))[F.array_position(F.array(*names), largest) - 1]
+    return (
+        _with_habits(materialize(_measured(ledger, market)))
+        .select("txn_seq", *HOLDING_DAY, *scores)
+        .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in names)))
+        .withColumn("main_reason", F.when(largest > 0, reason))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import clamp, or_zero
-from ledgerfold.functions.series import dot, each_with, sorted_median
+from ledgerfold.functions.series import dot, each_with
 from ledgerfold.operators.joins import lookup, spread
 from ledgerfold.operators.pricing import Market, growth_series
 from ledgerfold.operators.vectors import sum_vectors
@@ -25,6 +25,7 @@ def _profiles(market: Market, classes: DataFrame) -> DataFrame:
         return clamp(or_zero(F.try_divide(value, usual)), LARGEST_MOVE)
 
     sizes = F.array_remove(F.transform(F.array_compact("returns"), lambda value: F.abs(value)), 0.0)
+    usual_move = F.get(F.sort_array(sizes), F.shiftright(F.size(sizes), 1))
     shares = classes.filter(F.col("instrument") == "SHARE")
     return (
         growth_series(market, market.calendar)
@@ -35,7 +36,7 @@ def _profiles(market: Market, classes: DataFrame) -> DataFrame:
             F.pmod("asset_id", F.lit(FOLDS)).cast("int").alias("fold"),
             "industry",
             F.size(F.array_compact("returns")).alias("return_days"),
-            each_with(F.col("returns"), sorted_median(F.sort_array(sizes)), scaled).alias("profile"),
+            each_with(F.col("returns"), usual_move, scaled).alias("profile"),
         )
     )
 
@@ -47,7 +48,6 @@ def _without_market(shares: DataFrame) -> DataFrame:
     explained = each_with(market, beta, lambda move, share: move * share)
     return (
         shares.withColumn("market", sum_vectors(shares, [], "profile").scalar())
-        .transform(materialize)
         .withColumn("profile", F.zip_with(profile, explained, lambda own, common: own - common))
         .drop("market")
     )
@@ -61,7 +61,7 @@ def predict_industries(market: Market, classes: DataFrame) -> DataFrame:
     profiles = materialize(_profiles(market, classes))
     shares = _without_market(profiles.filter(F.col("return_days") >= MIN_RETURNS))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
-    teaching = shares.filter(F.col("industry").isNotNull()).withColumn("fold", F.explode(other_folds))
+    teaching = shares.filter("industry IS NOT NULL").withColumn("fold", F.explode(other_folds))
     centroid = F.col("profile")
     centroids = sum_vectors(teaching, ["fold", "industry"], "profile").select(
         "fold",

@@ -17,19 +17,24 @@ from ledgerfold.functions.numbers import clamp, or_zero
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.functions.text import is_given
 from ledgerfold.operators.books import expand_spans
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import join_by_day, lookup
 from ledgerfold.operators.positions import with_values
 from ledgerfold.operators.pricing import Market, growth_series, screen_tickers
 from ledgerfold.operators.running import so_far
+from ledgerfold.workspace import materialize
 
 MIN_PEERS = 3
+# A group's daily mean counts the mean of all assets like this many further members.
+PRIOR_PEERS = 5
 # Daily moves beyond this are bad ticks or splits, and count only up to it.
 LARGEST_MOVE = 0.1
 # A consensus is dropped when it is off the median of the last few by more than this factor.
 RECENT_DAYS = 5
 OUTLIER_FACTOR = 1.3
-# How much squared movement of the index an asset must have seen to halve the prior sensitivity.
-PRIOR_WEIGHT = 0.002
+# An asset is taken to follow its index one for one, with the weight of this much squared movement.
+PRIOR_MOVEMENT = 0.002
+
+_ALL_ASSETS = "* / *"
 
 
 def _peer_groups() -> Column:
@@ -39,30 +44,36 @@ def _peer_groups() -> Column:
         F.concat(kind, F.lit(" / "), industry),
         F.concat(F.lit("* / "), industry),
         F.concat(kind, F.lit(" / *")),
-        F.lit("* / *"),
+        F.lit(_ALL_ASSETS),
     )
     return F.posexplode(F.array(*groups)).alias("distance", "peer_group")
 
 
 def peer_indexes(market: Market, classes: DataFrame) -> DataFrame:
-    """Per group of quoted assets, ``levels``: the running sum of its mean daily return."""
-    in_order = so_far(Window.partitionBy("peer_group").orderBy("slot"))
-    return (
+    """Per group of quoted assets, ``levels``: the running sum of its mean daily return.
+
+    The mean of a few peers is mostly their own noise, so it is pulled towards that of all assets.
+    """
+    days = materialize(
         growth_series(market, market.calendar)
         .join(classes, "asset_id", "left")
         .select("returns", _peer_groups())
         .select("peer_group", F.posexplode_outer("returns").alias("day", "change"))
         .transform(with_values, "peer_group", "change")
-        .groupBy("peer_group", (F.col("day") + 1).alias("slot"))
-        .agg(F.avg(clamp(F.col("change"), LARGEST_MOVE)).alias("change"), F.count("*").alias("peers"))
-        .withColumn("level", F.sum("change").over(in_order))
+        .withColumn("change", clamp(F.col("change"), LARGEST_MOVE))
+        .groupBy("peer_group", "day")
+        .agg(F.sum("change").alias("changes"), F.count("*").alias("peers"))
+    )
+    overall = days.filter(F.col("peer_group") == _ALL_ASSETS)
+    change = (F.col("changes") + PRIOR_PEERS * F.col("overall")) / (F.col("peers") + PRIOR_PEERS)
+    in_order = so_far(Window.partitionBy("peer_group").orderBy("day"))
+    return (
+        join_by_day(days, overall.selectExpr("day", "changes / peers AS overall"))
+        .withColumns({"slot": F.col("day") + 1, "level": F.sum(change).over(in_order)})
         .groupBy("peer_group")
-        .agg(collect_sorted("slot", "level").alias("points"), F.max("peers").alias("peers"))
+        .agg(collect_sorted("slot", "level").alias("levels"), F.max("peers").alias("peers"))
         .filter(F.col("peers") >= MIN_PEERS)
-        .select(
-            "peer_group",
-            carry_forward(F.col("points"), "level", len(market.calendar), 0.0).alias("levels"),
-        )
+        .withColumn("levels", carry_forward("levels", "level", len(market.calendar), 0.0))
     )
 
 
@@ -81,56 +92,60 @@ def consensus_prices(trades: DataFrame) -> DataFrame:
     )
 
 
-def proxy_prices(ledger: DataFrame, market: Market, classes: DataFrame, start: date) -> DataFrame:
-    """An estimate for each traded asset without market prices, on report days since ``start``.
-
-    ``sensitivity`` is how strongly the asset has followed its ``peer_group`` between earlier
-    trades. Like the consensus and the index, it uses no price later than the day it serves.
-    """
-    calendar = market.calendar
-    quoted = screen_tickers(market.assets.filter(is_given("fx_pair")), market, start)
-    trades = lookup(ledger, quoted.filter(F.col("status") == "ok"), "asset_id", "left_anti")
-    peers = (
-        trades.select("asset_id")
-        .distinct()
-        .join(classes, "asset_id", "left")
+def _closest_peers(assets: DataFrame, classes: DataFrame, indexes: DataFrame) -> DataFrame:
+    return (
+        assets.join(classes, "asset_id", "left")
         .select("asset_id", _peer_groups())
-        .transform(lookup, peer_indexes(market, classes), "peer_group")
+        .transform(lookup, indexes, "peer_group")
         .groupBy("asset_id")
         .agg(F.min_by(F.struct("peer_group", "levels"), "distance").alias("closest"))
         .select("asset_id", "closest.*")
     )
 
+
+def _with_sensitivity(days: DataFrame) -> DataFrame:
+    """Regress the moves between consensus prices so far on those of the index ``level``."""
     in_order = Window.partitionBy("asset_id").orderBy("trade_date")
-    day, level, price = F.col("trade_date"), F.col("level"), F.col("trade_price_eur")
-    own, common = F.col("own_move"), F.col("peer_move")
-    followed = or_zero(F.sum(own * common).over(so_far(in_order))) + PRIOR_WEIGHT
-    moved = or_zero(F.sum(common * common).over(so_far(in_order))) + PRIOR_WEIGHT
+    own, common, price = F.col("own_move"), F.col("peer_move"), F.col("trade_price_eur")
+    surprise = F.log(price / F.lag(price).over(in_order)) - common
+    followed = or_zero(F.sum(own * common).over(so_far(in_order))) + PRIOR_MOVEMENT
+    moved = or_zero(F.sum(common * common).over(so_far(in_order))) + PRIOR_MOVEMENT
+    return (
+        days.withColumn("peer_move", F.col("level") - F.lag("level").over(in_order))
+        .withColumn("own_move", common + clamp(surprise, LARGEST_MOVE))
+        .withColumn("sensitivity", F.greatest(followed / moved, F.lit(0.0)))
+    )
+
+
+def proxy_prices(ledger: DataFrame, market: Market, classes: DataFrame, start: date) -> DataFrame:
+    """An estimate for each traded asset without market prices, on report days since ``start``.
+
+    ``sensitivity`` is how strongly the asset has followed its ``peer_group`` between earlier
+    trades. Like the consensus and the index, it uses no price later than the day it serves.
+    """
+    calendar, day = market.calendar, F.col("trade_date")
+    screened = screen_tickers(market.assets.filter(is_given("fx_pair")), market, start)
+    trades = lookup(ledger, screened.filter("status = 'ok'"), "asset_id", "left_anti")
+    consensus = materialize(consensus_prices(trades))
+    assets = consensus.select("asset_id").distinct()
+    peers = _closest_peers(assets, classes, peer_indexes(market, classes))
+
+    next_day = F.lead(day).over(Window.partitionBy("asset_id").orderBy(day))
     spans = (
-        consensus_prices(trades)
-        .join(peers, "asset_id", "left")
+        consensus.join(peers, "asset_id", "left")
         .withColumn("level", or_zero(F.get("levels", calendar.slot_until(day))))
         .drop("levels", "peer_group")
-        .withColumn("peer_move", level - F.lag(level).over(in_order))
-        .withColumn(
-            "own_move",
-            common + clamp(F.log(price / F.lag(price).over(in_order)) - common, LARGEST_MOVE),
-        )
-        .withColumns(
-            {
-                "sensitivity": followed / moved,
-                "first": calendar.slot_from(F.greatest(day, F.lit(start))),
-                "until": calendar.slot_from(F.lead(day).over(in_order)),
-            }
-        )
-        .filter(F.col("first") < F.col("until"))
+        .transform(_with_sensitivity)
+        .withColumn("first", calendar.slot_from(F.greatest(day, F.lit(start))))
+        .withColumn("until", calendar.slot_from(next_day))
+        .filter("first < until")
         .join(peers, "asset_id", "left")
     )
-    drift = F.col("sensitivity") * (or_zero(F.get("levels", F.col("slot"))) - level)
+    drift = F.col("sensitivity") * (or_zero(F.get("levels", F.col("slot"))) - F.col("level"))
     return expand_spans(spans).select(
         "asset_id",
         calendar.date_at(F.col("slot")).alias("report_date"),
-        (price * F.exp(drift)).alias("price_eur"),
+        (F.col("trade_price_eur") * F.exp(drift)).alias("price_eur"),
         day.alias("last_trade_date"),
         "trade_price_eur",
         "peer_group",

@@ -36,7 +36,7 @@ def _companions(bought: DataFrame) -> DataFrame:
     favourites = favourites.select(*HOLDING)
     fans = favourites.groupBy("asset_id").agg(F.count("*").alias("fans"))
     together = (
-        lookup(bought.select("owner_id", F.col("asset_id").alias("companion")), favourites, "owner_id")
+        lookup(bought.selectExpr("owner_id", "asset_id AS companion"), favourites, "owner_id")
         .filter(F.col("companion") != F.col("asset_id"))
         .groupBy("asset_id", "companion")
         .agg(F.count("*").alias("owners"))
@@ -50,7 +50,10 @@ def _companions(bought: DataFrame) -> DataFrame:
 
 
 def _popularity_ranks(bought: DataFrame) -> DataFrame:
-    """Number all assets from 0 by their count of buyers, without a window over all of them."""
+    """Number all assets from 0 by their count of buyers, without a window over all of them.
+
+    Only the distinct counts meet in one task, and n purchases give fewer than sqrt(2n) of those.
+    """
     assets = (
         bought.groupBy("asset_id")
         .agg((-F.count("*")).alias("fewer_buyers"))

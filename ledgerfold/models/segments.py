@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,18 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
     def distance(centre: Sequence[float]) -> str:
         return " + ".join(f"pow({name} - ({mean!r}D), 2)" for name, mean in zip(features, centre))
 
-    options = (
-        F.struct(F.expr(distance(centre)).alias("distance"), F.lit(segment).alias("segment"))
-        for segment, centre in centres.items()
-    )
-    return F.array_min(F.array(*options))["segment"]
+    options = (f"struct({distance(centre)}, {segment})" for segment, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).col2")
 
 
 def _refit(
-    owners: DataFrame, features: Sequence[str], segment: Column, former: Column
+    owners: DataFrame, means: Column, segment: Column, former: Column
 ) -> tuple[Centres, float]:
-    """The mean of each segment, and the share of owners who were in another one before."""
+    """The ``means`` of each segment, and the share of owners who were in another one before."""
     rows = (
-        owners.select(*features, segment.alias("segment"), former.alias("former"))
+        owners.withColumns({"segment": segment, "former": former})
         .groupBy("segment")
-        .agg(
-            F.count("*").alias("owners"),
-            F.count_if(F.col("segment") != F.col("former")).alias("moved"),
-            F.array(*(stable_sum(F.col(name)) / F.count("*") for name in features)).alias("centre"),
-        )
+        .agg(F.expr("count(*) AS owners"), F.expr("count_if(segment != former) AS moved"), means)
         .collect()
     )
     moved = sum(row.moved for row in rows) / max(sum(row.owners for row in rows), 1)
@@ -54,17 +48,18 @@ def segment_owners(weights: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     owners = materialize(weights)
     vector = F.array(*features)
+    means = F.array(*(stable_sum(F.col(name)) / F.count("*") for name in features)).alias("centre")
     segment = (F.array_position(vector, F.array_max(vector)) - 1).cast("int")
-    centres, _ = _refit(owners, features, segment, segment)
+    centres, _ = _refit(owners, means, segment, segment)
     if not centres:
         return owners.withColumn("segment", segment)
 
-    centres[len(features)] = [sum(means) / len(means) for means in zip(*sorted(centres.values()))]
+    centres[len(features)] = [fmean(feature) for feature in zip(*centres.values())]
     segment = _nearest(features, centres)
-    centres, _ = _refit(owners, features, segment, segment)
+    centres, _ = _refit(owners, means, segment, segment)
     while True:
         proposed = _nearest(features, centres)
-        centres, moved = _refit(owners, features, proposed, segment)
+        centres, moved = _refit(owners, means, proposed, segment)
         if moved <= SETTLED_SHARE:
             return owners.withColumn("segment", segment)
         segment = proposed

@@ -63,11 +63,10 @@ def forecast_volatility(closes: DataFrame, cutoff: date) -> DataFrame:
         clamp(F.log(F.col(name) / usual), LARGEST_SWING)
         for name in ("previous_volatility", "actual_volatility")
     )
+    drift = or_zero(F.regr_intercept(outcome, swing))
+    persistence = F.coalesce(F.regr_slope(outcome, swing), F.lit(DEFAULT_PERSISTENCE))
     line = months.filter(F.add_months(month, 1) <= cutoff).agg(
-        F.struct(
-            or_zero(F.regr_intercept(outcome, swing)).alias("drift"),
-            F.coalesce(F.regr_slope(outcome, swing), F.lit(DEFAULT_PERSISTENCE)).alias("persistence"),
-        )
+        F.struct(drift.alias("drift"), persistence.alias("persistence"))
     )
     expected = clamp(F.col("line.drift") + F.col("line.persistence") * swing, LARGEST_SWING)
     return (

@@ -9,7 +9,7 @@ from ledgerfold.functions.numbers import or_zero, round_cents, stable_sum
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import or_unknown
 from ledgerfold.operators.books import Book
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import colocate, lookup
 from ledgerfold.operators.positions import open_positions
 from ledgerfold.operators.pricing import Market, latest_prices
 from ledgerfold.operators.registers import CLASS_COLUMNS
@@ -98,10 +98,10 @@ def instrument_weights(values: DataFrame, classes: DataFrame) -> DataFrame:
 
 def daily_instrument_mix(book: Book, classes: DataFrame) -> DataFrame:
     """Per owner and report day, ``<kind>_eur`` for each kind of instrument, and the total."""
-    classified = Book(with_instrument_kind(book.holdings, classes), book.calendar)
+    classified = colocate(with_instrument_kind(book.holdings, classes), "owner_id")
     sums = _sum_by_kind(F.col("value_eur"))
     return (
-        holding_days(classified)
+        holding_days(Book(classified, book.calendar))
         .withColumn("value_eur", round_cents(F.col("exact_value")))
         .groupBy("owner_id", "report_date")
         .agg(*(round_cents(part).alias(f"{name}_eur") for name, part in sums.items()), day_total())
@@ -149,9 +149,10 @@ def _largest(values: DataFrame, count: int) -> DataFrame:
 
 
 def concentration(values: DataFrame) -> DataFrame:
-    """Per owner, the weight of the largest and five largest holdings, and their effective number."""
+    """Per owner, the weight of the top holding and the top five, and the effective number held."""
     value, total = F.col("value_eur"), F.col("total_eur")
-    totals = owner_totals(values, F.count("*").alias("holdings"), F.sum(value * value).alias("squares"))
+    squares = F.sum(value * value).alias("squares")
+    totals = owner_totals(values, F.count("*").alias("holdings"), squares)
     top = F.col("largest")[0]
     effective = F.try_divide(total * total, "squares")
     return totals.join(_largest(values, 5), "owner_id").select(
@@ -189,9 +190,8 @@ def capped_rebalance(values: DataFrame, cap: float) -> DataFrame:
         uncapped = F.slice("largest.value_eur", capped + 1, F.size("largest"))
         return F.try_divide(1.0 - capped * cap, array_sum(uncapped) + F.col("small_eur"))
 
-    scales = owners.select(
-        "owner_id", "holdings", "total_eur", F.array_max(F.transform("largest", scale_with)).alias("scale")
-    )
+    scale = F.array_max(F.transform("largest", scale_with))
+    scales = owners.select("owner_id", "holdings", "total_eur", scale.alias("scale"))
     equal = 1.0 / F.col("holdings")
     target = F.when(equal >= cap, equal).otherwise(F.least(F.lit(cap), F.col("scale") * value))
     return lookup(values, scales, "owner_id").select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import UNITS, add_units, or_zero, subtract_units
+from ledgerfold.functions.series import count_up_to
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import HOLDING_DAY, complete_trades, with_positions
 from ledgerfold.operators.running import (
@@ -26,6 +27,8 @@ from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
 TRADES_PER_STRETCH = 50_000
+# Stretches grow beyond that size where a holding would otherwise need more marks than this.
+MAX_MARKS = 1_024
 
 _BLOCK = [*HOLDING_DAY, "entry_block"]
 
@@ -64,13 +67,48 @@ def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _block_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
+    """What each block of entries takes over from the blocks before it, and the holding's ``cuts``.
+
+    After every so many trades, the units bought and the units used up so far each become a cut.
+    However uneven the quantities, only about that many trades then fall between two cuts.
+    """
+    in_order = Window.partitionBy(*HOLDING).orderBy("trade_date", "entry_block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = F.greatest(F.lit(trades_per_stretch), F.ceil(F.sum("trades").over(whole) / MAX_MARKS))
+    opening, bought = F.col("position_in"), F.col("bought_in")
+    lowest = F.min(add_units(opening, F.col("dip"))).over(earlier(in_order))
+    used = subtract_units(bought, subtract_units(opening, F.col("lowest_in")))
+    cuts = F.collect_list(F.when(F.col("is_mark"), F.array(bought, used).cast("array<double>")))
+    return (
+        rows.groupBy(*_BLOCK)
+        .agg(
+            F.count("*").alias("trades"),
+            F.sum("purchase").alias("purchase"),
+            F.sum("quantity").alias("quantity"),
+            F.min("position").alias("dip"),
+        )
+        .withColumns(
+            {
+                "bought_in": or_zero(F.sum("purchase").over(earlier(in_order))),
+                "position_in": or_zero(F.sum("quantity").over(earlier(in_order))),
+                "is_mark": F.sum("trades").over(so_far(in_order)) % step < F.col("trades"),
+            }
+        )
+        .withColumn("lowest_in", F.least(lowest, F.lit(0)))
+        .withColumn("cuts", F.sort_array(F.flatten(cuts.over(whole))))
+        .select(*_BLOCK, "bought_in", "position_in", "lowest_in", "cuts")
+    )
+
+
 def _unit_ranges(trades: DataFrame, trades_per_stretch: int) -> DataFrame:
     """Number a holding's units in the order bought; give each trade the range ``start..end``.
 
-    A purchase covers the units it adds. A sale covers those it uses up: everything sold so far,
-    less what was sold short, which is the deepest that the running position has been below zero.
+    A purchase covers the units it adds. A sale covers the oldest ones in stock. The stock is the
+    running position plus what was sold short and forgotten, which is the deepest that the position
+    has been below zero.
     """
-    quantity = F.col("quantity")
+    quantity, stock = F.col("quantity"), F.col("stock")
     in_block = Window.partitionBy(*_BLOCK).orderBy("txn_seq")
     rows = (
         with_entry_block(trades)
@@ -83,43 +121,17 @@ def _unit_ranges(trades: DataFrame, trades_per_stretch: int) -> DataFrame:
         )
         .withColumn("lowest", F.min("position").over(earlier(in_block)))
     )
-
-    in_holding = Window.partitionBy(*HOLDING).orderBy("trade_date", "entry_block")
-    whole = in_holding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = F.ceil(F.sum("trades").over(whole) / trades_per_stretch)
-    blocks = (
-        rows.groupBy(*_BLOCK)
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("purchase").alias("purchase"),
-            F.sum(quantity).alias("quantity"),
-            F.min("position").alias("dip"),
-        )
-        .withColumns(
-            {
-                "bought_in": or_zero(F.sum("purchase").over(earlier(in_holding))),
-                "position_in": or_zero(F.sum(quantity).over(earlier(in_holding))),
-                "stretch_units": F.sum("purchase").over(whole).cast("double") / stretches,
-            }
-        )
-        .withColumn(
-            "lowest_in", F.min(add_units(F.col("position_in"), F.col("dip"))).over(earlier(in_holding))
-        )
-        .select(*_BLOCK, "bought_in", "position_in", "lowest_in", "stretch_units")
-    )
-
-    opening = F.col("position_in")
+    opening, is_sale = F.col("position_in"), quantity < 0
     bought = add_units(F.col("bought_in"), F.col("bought"))
-    lowest = F.least(F.lit(0), "lowest_in", add_units(opening, F.col("lowest")))
-    in_stock = subtract_units(subtract_units(add_units(opening, F.col("position")), quantity), lowest)
-    is_sale = quantity < 0
+    before = subtract_units(add_units(opening, F.col("position")), quantity)
+    lowest = F.least("lowest_in", add_units(opening, F.col("lowest")))
     return (
-        rows.join(blocks, _BLOCK)
-        .withColumn("in_stock", in_stock)
-        .withColumn("start", subtract_units(bought, F.when(is_sale, F.col("in_stock")).otherwise(quantity)))
-        .withColumn("units", F.when(is_sale, F.least("in_stock", F.abs(quantity))).otherwise(quantity))
+        rows.join(_block_openings(rows, trades_per_stretch), _BLOCK)
+        .withColumn("stock", subtract_units(before, lowest))
+        .withColumn("start", subtract_units(bought, F.when(is_sale, stock).otherwise(quantity)))
+        .withColumn("units", F.when(is_sale, F.least(stock, F.abs(quantity))).otherwise(quantity))
         .withColumn("end", add_units(F.col("start"), F.col("units")))
-        .select(*trades.columns, "start", "units", "end", "stretch_units")
+        .select(*trades.columns, "start", "units", "end", "cuts")
     )
 
 
@@ -132,36 +144,32 @@ def fifo_realized_gains(
     into stretches, and within one, sorting both kinds of range by their start brings each overlap
     together exactly once: where the later of the two begins.
     """
-    is_sale, units = F.col("quantity") < 0, F.col("units")
+    is_sale, units, overlap = F.col("quantity") < 0, F.col("units"), F.col("overlap")
 
     def stretch_of(unit: str) -> Column:
-        # A sale that matches nothing needs no purchases, so it goes to a stretch of its own.
+        # A sale that matches nothing needs no purchases, so it gets a negative stretch to itself.
         alone = F.bitwise_not(F.shiftrightunsigned("txn_seq", 1))
-        return F.when(units > 0, F.floor(F.col(unit).cast("double") / F.col("stretch_units"))).otherwise(alone)
+        between_cuts = count_up_to(F.col("cuts"), F.col(unit).cast("double"))
+        return F.when(units > 0, between_cuts).otherwise(alone)
 
-    ranges = (
-        _unit_ranges(_priced_trades(ledger).filter(F.col("quantity") != 0), trades_per_stretch)
-        .withColumn("home", stretch_of("start"))
-        .withColumn("stretch", F.explode(F.sequence("home", stretch_of("end"))))
-    )
-    by_start = so_far(Window.partitionBy(*HOLDING, "stretch").orderBy("start", "txn_seq"))
+    by_start = so_far(Window.partitionBy(*HOLDING, "stretch").orderBy("start", is_sale))
     sale = F.struct("txn_seq", "trade_date", "quantity", "price_eur", "units", "end")
-    overlap = subtract_units(F.least("sale.end", "lot.end"), F.col("start"))
+    common = subtract_units(F.least("sale.end", "lot.end"), F.col("start"))
+    cost = F.when(overlap > 0, overlap * F.col("lot.price_eur")).otherwise(0.0)
     overlaps = (
-        ranges.withColumns(
+        _unit_ranges(_priced_trades(ledger).filter("quantity != 0"), trades_per_stretch)
+        .withColumns({"home": stretch_of("start"), "last": stretch_of("end")})
+        .withColumn("stretch", F.explode(F.sequence("home", "last")))
+        .withColumns(
             {
                 "sale": F.last(F.when(is_sale, sale), True).over(by_start),
                 "lot": F.last(F.when(~is_sale, F.struct("price_eur", "end")), True).over(by_start),
             }
         )
-        .withColumn("overlap", overlap.cast("double"))
-        .filter((F.col("stretch") == F.col("home")) & F.col("sale").isNotNull())
-        .filter(is_sale | (F.col("overlap") > 0))
-        .select(
-            *HOLDING,
-            "sale.*",
-            F.when(F.col("overlap") > 0, F.col("overlap") * F.col("lot.price_eur")).otherwise(0.0).alias("cost"),
-        )
+        .withColumn("overlap", common.cast("double"))
+        .filter("stretch = home AND sale IS NOT NULL")
+        .filter(is_sale | (overlap > 0))
+        .select(*HOLDING, "sale.*", cost.alias("cost"))
     )
 
     proceeds = units.cast("double") * F.col("price_eur") + 0.0

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and partitionings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -11,20 +11,34 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that was aggregated by the same key.
+    """Join ``rows`` that may have hot keys to a ``table`` with few rows per key.
 
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle. A table
-    aggregated by the join key keeps its partitioning and so rules that out. Passing its keys
-    through an expression gives it a shuffle of its own: Spark measures it, broadcasts it if it is
-    small, and otherwise divides the hot partitions of ``rows`` among several tasks.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and the
+    next step does not rely on the join's partitioning. A table aggregated by the join key breaks
+    the first rule, and a following ``groupBy`` the second. Passing the keys through an expression
+    that changes nothing hides both partitionings. Spark then measures the table, broadcasts it if
+    it is small, and otherwise divides the hot partitions of ``rows`` among several tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rekeyed = table.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
-    return rows.join(rekeyed, keys, how)
+    unchanged = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return rows.join(table.withColumns(unchanged), keys, how).withColumns(unchanged)
+
+
+def join_by_day(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Join a table with one row per calendar ``day``; that bound makes it safe to broadcast."""
+    return rows.join(F.broadcast(days), "day")
+
+
+def colocate(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows into one task, except that a hot key is divided among several.
+
+    Whatever the rows expand into can then be summed by key before it reaches a shuffle.
+    """
+    return rows.hint("rebalance", *keys)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies work.
+    """Partition by bounded ``keys`` over all shuffle partitions, ahead of costly work per row.
 
     Left alone, Spark sizes tasks by the bytes that go in, and would hand few compact rows that
     each expand a thousandfold to a single task.

@@ -141,14 +141,13 @@ def holding_periods(closing: DataFrame) -> DataFrame:
 
 def approx_trading_owners(ledger: DataFrame) -> DataFrame:
     """Distinct owners per asset and month, with years and the total merged from month sketches."""
-    months = (
+    sketch = F.hll_sketch_agg("owner_id", SKETCH_BITS).alias("sketch")
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
+    return (
         with_values(ledger, *HOLDING_DAY)
         .groupBy("asset_id", month_of("trade_date").alias("month"))
-        .agg(F.count("*").alias("trades"), F.hll_sketch_agg("owner_id", SKETCH_BITS).alias("sketch"))
-    )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
-    return (
-        months.withColumn("period", F.explode(periods))
+        .agg(F.count("*").alias("trades"), sketch)
+        .withColumn("period", F.explode(F.array(*periods)))
         .groupBy("asset_id", "period")
         .agg(
             F.sum("trades").alias("trades"),
@@ -168,7 +167,7 @@ def approx_trade_sizes(ledger: DataFrame) -> DataFrame:
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("trades"),
-            *(sizes[index].alias(f"p{percent}_eur") for index, percent in enumerate(SIZE_PERCENTILES)),
+            *(sizes[index].alias(f"p{rank}_eur") for index, rank in enumerate(SIZE_PERCENTILES)),
             F.max("size").alias("max_eur"),
         )
     )

@@ -20,6 +20,7 @@ from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
 ASSET_PAIR = ["asset_a", "asset_b"]
+SMALL_SET = 24
 
 
 def _largest_holders(holdings: DataFrame, count: int) -> DataFrame:
@@ -78,18 +79,16 @@ def co_held_assets(active: DataFrame, min_owners: int) -> DataFrame:
 
 
 def _identical_sets(holdings: DataFrame, min_assets: int) -> DataFrame:
-    """Each large enough portfolio's ``size`` and ``set_id``, the least owner with the same assets."""
-    fingerprint = ["size", "hash_1", "hash_2"]
+    """Each large enough portfolio's ``size`` and ``set_id``: the least owner of the same assets."""
+    hashes = ["hash_1", "hash_2"]
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(name), "asset_id")).alias(name) for name in hashes]
     owners = (
         holdings.groupBy("owner_id")
-        .agg(
-            F.count("*").alias("size"),
-            *(F.bit_xor(F.xxhash64(F.lit(name), "asset_id")).alias(name) for name in fingerprint[1:]),
-        )
+        .agg(F.count("*").alias("size"), *fingerprint)
         .filter(F.col("size") >= min_assets)
     )
-    sets = owners.groupBy(*fingerprint).agg(F.min("owner_id").alias("set_id"))
-    return lookup(owners, sets, fingerprint).select("owner_id", "set_id", "size")
+    sets = owners.groupBy("size", *hashes).agg(F.min("owner_id").alias("set_id"))
+    return lookup(owners, sets, ["size", *hashes]).select("owner_id", "set_id", "size")
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
@@ -106,18 +105,42 @@ def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Frac
     return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
 
 
+def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """What could be a set's rarest shared assets, with the most that it can then share in all.
+
+    A small set may consist of popular assets only, so it has to agree in two of them at once. A
+    large set has rare ones to go by, and one is enough.
+    """
+    size, remaining = F.col("size"), F.col("remaining")
+    one_may_do = _is_enough(F.lit(1), size, F.lit(1), threshold)
+    singles = members.filter((size > SMALL_SET) | one_may_do).select(
+        "asset_id", F.col("asset_id").alias("second_id"), "set_id", "size", "remaining"
+    )
+    rare = members.filter(size <= int(SMALL_SET / threshold)).filter(
+        _is_enough(remaining + 1, size, remaining + 1, threshold)
+    )
+    doubles = (
+        rare.join(rare.toDF("second_id", "set_id", "size", "rest"), ["set_id", "size"])
+        .filter(F.col("rest") < remaining)
+        .select("asset_id", "second_id", "set_id", "size", F.col("rest") + 1)
+    )
+    return singles.union(doubles)
+
+
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``small`` and ``large`` of different sets that reach the threshold."""
-    size, remaining = F.col("size"), F.col("remaining")
+    signatures, signature = _signatures(members, threshold), ["asset_id", "second_id"]
+
+    def acting_as(role: str, smallest_partner: str) -> DataFrame:
+        can_reach = _is_enough(*map(F.col, ("remaining", "size", smallest_partner)), threshold)
+        return signatures.filter(can_reach).toDF(*signature, role, f"{role}_size", f"{role}_most")
+
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    as_small = members.filter(_is_enough(remaining, size, size, threshold))
-    as_large = members.filter(_is_enough(remaining, size, remaining, threshold))
     pair = ["small", "small_size", "large", "large_size"]
     candidates = (
-        as_small.toDF("asset_id", "small", "small_size", "small_remaining")
-        .join(as_large.toDF("asset_id", "large", "large_size", "large_remaining"), "asset_id")
+        lookup(acting_as("large", "remaining"), acting_as("small", "size"), signature)
         .filter(F.array(small_size, "small") < F.array(large_size, "large"))
-        .filter(_is_enough(F.least("small_remaining", "large_remaining"), small_size, large_size, threshold))
+        .filter(_is_enough(F.least("small_most", "large_most"), small_size, large_size, threshold))
         .select(*pair)
         .distinct()
     )

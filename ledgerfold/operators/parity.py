@@ -79,7 +79,8 @@ def _next_trials(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if done or miss < row.miss:
                 searches.append((row.owner_id, row.trial + step, step, miss, done))
             else:
-                searches.append((row.owner_id, row.trial - row.step / 2, row.step / 2, row.miss, False))
+                half = row.step / 2
+                searches.append((row.owner_id, row.trial - half, half, row.miss, False))
         yield pd.DataFrame(searches, columns=["owner_id", "trial", "step", "miss", "done"])
 
 
@@ -127,7 +128,8 @@ def _weights_across_tasks(holdings: DataFrame) -> DataFrame:
         trials = lookup(holdings, pending.select("owner_id", "trial"), "owner_id")
         parts = trials.mapInPandas(_partial_sums, "owner_id bigint, sums array<double>")
         summed = pending.join(sum_vectors(parts, ["owner_id"], "sums"), "owner_id")
-        searches = materialize(summed.mapInPandas(_next_trials, _SEARCH).union(searches.filter("done")))
+        advanced = summed.mapInPandas(_next_trials, _SEARCH)
+        searches = materialize(advanced.union(searches.filter("done")).hint("rebalance"))
     else:
         raise ArithmeticError("risk parity did not converge")
 
@@ -154,4 +156,5 @@ def risk_parity_weights(
     def holdings(how: str) -> DataFrame:
         return lookup(lookup(eligible, large, "owner_id", how), returns, "asset_id")
 
-    return _weights_in_tasks(holdings("left_anti")).union(_weights_across_tasks(holdings("left_semi")))
+    ordinary = _weights_in_tasks(holdings("left_anti"))
+    return ordinary.union(_weights_across_tasks(holdings("left_semi")))

@@ -1,4 +1,4 @@
-"""How portfolios have done: time-weighted and money-weighted returns, and where change came from."""
+"""How portfolios have done: time- and money-weighted returns, and where the change came from."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from ledgerfold.functions.dates import month_of
 from ledgerfold.functions.numbers import or_zero, stable_sum
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.operators.calendar import Calendar
-from ledgerfold.operators.joins import lookup, spread
+from ledgerfold.operators.joins import colocate, lookup, spread
 from ledgerfold.operators.positions import complete_trades, with_values
 from ledgerfold.operators.pricing import Market, asof_series
-from ledgerfold.operators.running import asset_block, so_far
+from ledgerfold.operators.running import so_far
 from ledgerfold.settings import TRADING_DAYS_PER_YEAR
 from ledgerfold.sources.schemas import HOLDING
 
@@ -36,8 +36,8 @@ def _held_series(ledger: DataFrame, market: Market, calendar: Calendar) -> DataF
         .agg(collect_sorted("slot", "quantity").alias("changes"))
     )
     priced = lookup(changes, asof_series(market, calendar), "asset_id")
-    return spread(priced, "owner_id", asset_block()).withColumn(
-        "quantities", carry_forward(F.col("changes"), "quantity", len(calendar), 0.0)
+    return colocate(priced, "owner_id").withColumn(
+        "quantities", carry_forward("changes", "quantity", len(calendar), 0.0)
     )
 
 

@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import in_range
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.functions.text import is_given
@@ -81,69 +80,81 @@ def unpriced_assets(market: Market, start: date) -> DataFrame:
     """The quotable assets that get no market prices, with the ``reason``."""
     status = F.col("status")
     reason = F.when(status != "ok", status).when(~is_given("fx_pair"), "no_fx_pair")
-    screened = screen_tickers(market.assets, market, start).select("asset_id", reason.alias("reason"))
-    return screened.filter(F.col("reason").isNotNull())
+    screened = screen_tickers(market.assets, market, start)
+    return screened.select("asset_id", reason.alias("reason")).filter("reason IS NOT NULL")
 
 
 def _same_day_rates(rates: DataFrame, calendar: Calendar) -> DataFrame:
     """Per pair, the series ``quoted`` (whether the day has a row) and ``rates`` (its rate)."""
-    by_slot = (
+    return (
         current_rates(rates)
         .withColumn("slot", calendar.slot_of(F.col("quote_date")))
-        .dropna(subset="slot")
+        .filter("slot IS NOT NULL")
         .groupBy("fx_pair")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "rate"))).alias("by_slot"))
-    )
-    slots = calendar.slots()
-    return by_slot.select(
-        "fx_pair",
-        F.transform(slots, lambda slot: F.map_contains_key("by_slot", slot)).alias("quoted"),
-        F.transform(slots, lambda slot: F.try_element_at("by_slot", slot)).alias("rates"),
+        .agg(collect_sorted("slot", "rate").alias("points"))
+        .select(
+            "fx_pair",
+            carry_forward("points", "slot", len(calendar)).alias("last_slots"),
+            carry_forward("points", "rate", len(calendar)).alias("last_rates"),
+        )
+        .withColumn("quoted", F.expr("transform(last_slots, (last, slot) -> last <=> slot)"))
+        .selectExpr(
+            "fx_pair",
+            "quoted",
+            "zip_with(quoted, last_rates, (fresh, rate) -> IF(fresh, rate, NULL)) AS rates",
+        )
     )
 
 
 def screened_series(
-    assets: DataFrame, market: Market, calendar: Calendar, earliest: date | None = None
+    assets: DataFrame, market: Market, calendar: Calendar, earliest: date
 ) -> DataFrame:
-    """The series of those ``assets`` that pass the null screen, each from its own ``start_date``.
+    """Add four series to ``assets``, each judged from the asset's own ``start_date``.
 
-    Returns ``asset_id``, ``start_date`` and four arrays over the calendar: ``quoted`` (the pair
-    has a row that day), ``closes`` (carried forward, 0 before the first), ``rates`` and ``prices``
-    (0 without a usable rate). No start may precede ``earliest``, which prunes the scan.
+    They are ``quoted`` (the pair has a row that day), ``closes`` (carried forward, 0 before the
+    first), ``rates`` and ``prices`` (0 without a usable rate). ``quoted`` and ``prices`` are null
+    for an asset that has no pair or fails the null screen. No start may precede ``earliest``.
     """
     history = (
-        current_closes(market.bars.filter(in_range("quote_date", earliest, None)))
+        current_closes(market.bars.filter(F.col("quote_date") >= earliest))
         .withColumn("slot", calendar.slot_of(F.col("quote_date")))
         .groupBy("ticker")
         .agg(collect_sorted("quote_date", "slot", "close_price").alias("history"))
     )
-    start, length = F.col("start_date"), len(calendar)
-    seen = F.filter("history", lambda bar: bar["quote_date"] >= start)
-    null_closes = F.size(F.filter(seen, lambda bar: bar["close_price"].isNull()))
-    points = F.filter(seen, lambda bar: bar["slot"].isNotNull() & bar["close_price"].isNotNull())
-    screened = (
-        lookup(assets.filter(is_given("fx_pair")), history, "ticker")
-        .filter(screen_status(F.size(seen), null_closes, market.max_null_share) == "ok")
-        .select("asset_id", "start_date", "fx_pair", points.alias("points"))
-        .withColumn("first_slot", calendar.slot_from(start))
-    )
+    bars, length = F.size("seen"), len(calendar)
+    status = screen_status(bars, bars - F.size("filled"), market.max_null_share)
+    in_euros = _in_euros()
 
-    def is_quoted(slot: Column) -> Column:
-        has_rate = _in_euros() | F.coalesce(F.get("quoted", slot), F.lit(False))
-        return has_rate & (slot >= F.col("first_slot"))
-
-    no_rates = F.array_repeat(F.lit(None).cast("double"), length)
-    converted = lookup(screened, _same_day_rates(market.rates, calendar), "fx_pair", "left").select(
-        "asset_id",
-        "start_date",
-        F.transform(calendar.slots(), is_quoted).alias("quoted"),
-        carry_forward(F.col("points"), "close_price", length, 0.0).alias("closes"),
-        F.when(_in_euros(), F.array_repeat(F.lit(1.0), length))
-        .otherwise(F.coalesce("rates", no_rates))
-        .alias("rates"),
+    def of_pair(name: str, for_euros: Column, if_never_quoted: Column) -> Column:
+        foreign = F.coalesce(name, F.array_repeat(if_never_quoted, length))
+        return F.when(in_euros, F.array_repeat(for_euros, length)).otherwise(foreign)
+
+    return (
+        lookup(assets, history, "ticker", "left")
+        .withColumn("seen", F.expr("filter(history, bar -> bar.quote_date >= start_date)"))
+        .withColumn("filled", F.expr("filter(seen, bar -> bar.close_price IS NOT NULL)"))
+        .select(
+            *assets.columns,
+            (is_given("fx_pair") & F.col("seen").isNotNull() & (status == "ok")).alias("priced"),
+            F.expr("filter(filled, bar -> bar.slot IS NOT NULL)").alias("points"),
+            calendar.slot_from(F.col("start_date")).alias("first_slot"),
+        )
+        .transform(lookup, _same_day_rates(market.rates, calendar), "fx_pair", "left")
+        .withColumns(
+            {
+                "closes": carry_forward("points", "close_price", length, 0.0),
+                "quoted": of_pair("quoted", F.lit(True), F.lit(False)),
+                "rates": of_pair("rates", F.lit(1.0), F.lit(None)),
+            }
+        )
+        .selectExpr(
+            *assets.columns,
+            "IF(priced, transform(quoted, (row, slot) -> row AND slot >= first_slot), NULL) quoted",
+            "closes",
+            "rates",
+            "IF(priced, zip_with(closes, rates, (c, r) -> nvl(try_divide(c, r), 0)), NULL) prices",
+        )
     )
-    prices = F.zip_with("closes", "rates", lambda close, rate: or_zero(F.try_divide(close, rate)))
-    return converted.withColumn("prices", prices)
 
 
 def eur_prices(market: Market, start: date) -> DataFrame:
@@ -181,14 +192,14 @@ def asof_series(market: Market, calendar: Calendar) -> DataFrame:
     Any selection of report days can serve as ``calendar``. A price is null until both a usable
     close and a usable rate are known, and never null again after that.
     """
-    points, length = F.col("points"), len(calendar)
+    length = len(calendar)
     closes = _usable_points(current_closes(market.bars), "ticker", "close_price", calendar).select(
         "ticker",
-        carry_forward(points, "close_price", length).alias("closes"),
-        carry_forward(points, "quote_date", length).alias("close_dates"),
+        carry_forward("points", "close_price", length).alias("closes"),
+        carry_forward("points", "quote_date", length).alias("close_dates"),
     )
     rates = _usable_points(current_rates(market.rates), "fx_pair", "rate", calendar).select(
-        "fx_pair", carry_forward(points, "rate", length).alias("rates")
+        "fx_pair", carry_forward("points", "rate", length).alias("rates")
     )
     ones = F.array_repeat(F.lit(1.0), length)
     return (

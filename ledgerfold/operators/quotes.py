@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def current_rates(rates: DataFrame) -> DataFrame:
     return latest_fetched(rates, RATE_KEY).drop("fetched_at")
 
 
+def held_bars(bars: DataFrame, active: DataFrame, start: date, end: date) -> DataFrame:
+    """The current bars of held tickers, from ``start`` up to but not including ``end``."""
+    inside = bars.filter((F.col("quote_date") >= start) & (F.col("quote_date") < end))
+    return current_bars(inside).join(active.select("ticker").distinct(), "ticker", "left_semi")
+
+
 def rate_on_trade_date(ledger: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
     """The rate of each trade's pair on exactly its date. The dollar rate alone is inverted."""
     rate = F.col("rate")

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, dot, each_with
-from ledgerfold.operators.joins import lookup, spread
+from ledgerfold.operators.joins import colocate, join_by_day, lookup, spread
 from ledgerfold.operators.performance import annual_volatility
 from ledgerfold.operators.pricing import Market, growth_series
-from ledgerfold.operators.running import asset_block
-from ledgerfold.operators.vectors import exact_median
+from ledgerfold.operators.vectors import daily_median
 from ledgerfold.workspace import materialize
 
 MIN_RETURN_DAYS = 60
@@ -45,8 +44,9 @@ def value_at_risk(
     )
     held = lookup(values.filter(F.col("price_source") == "market"), growth, "asset_id")
     worst = F.slice(F.sort_array(F.collect_list("loss"), asc=False), 1, tail)
+    mildest = F.array_min("worst")
     return (
-        spread(held, "owner_id", asset_block())
+        colocate(held, "owner_id")
         .select("owner_id", "value_eur", F.posexplode_outer("growth").alias("day", "factor"))
         .groupBy("owner_id", "day")
         .agg(
@@ -59,8 +59,8 @@ def value_at_risk(
             "owner_id",
             "exposure_eur",
             F.lit(days).cast("long").alias("window_days"),
-            F.array_min("worst").alias("var_eur"),
-            F.greatest(array_sum(F.col("worst")) / tail, F.array_min("worst")).alias("shortfall_eur"),
+            mildest.alias("var_eur"),
+            F.greatest(array_sum(F.col("worst")) / tail, mildest).alias("shortfall_eur"),
         )
     )
 
@@ -73,10 +73,10 @@ def asset_betas(market: Market) -> DataFrame:
         .select("asset_id", F.posexplode("returns").alias("day", "own"))
         .filter(F.col("own").isNotNull())
     )
-    medians = exact_median(returns, "day", "own").withColumnRenamed("own", "market")
+    medians = daily_median(returns, "own").withColumnRenamed("own", "market")
     beta = F.try_divide(F.covar_pop("own", "market"), F.var_pop("market"))
     return (
-        lookup(returns, medians, "day")
+        join_by_day(returns, medians)
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("return_days"),
@@ -92,17 +92,15 @@ def with_correlations(pairs: DataFrame, market: Market, start: date) -> DataFram
     """Add to ``asset_a`` and ``asset_b`` their ``common_days`` and the correlation of returns."""
     series = growth_series(market, market.calendar.since(start, lead_in=1))
     series = materialize(series.select("asset_id", "returns"))
-    joined = pairs
-    for side in "ab":
-        joined = lookup(joined, series.toDF(f"asset_{side}", f"returns_{side}"), f"asset_{side}", "left")
+    joined = spread(pairs, "asset_a", "asset_b")
+    for key, returns in (("asset_a", "returns_a"), ("asset_b", "returns_b")):
+        joined = lookup(joined, series.toDF(key, returns), key, "left")
 
-    other = F.get("returns_b", F.col("day"))
+    own, other = F.col("own"), F.get("returns_b", F.col("day"))
     common = F.count("a")
     return (
         joined.select("*", F.posexplode_outer("returns_a").alias("day", "own"))
-        .withColumns(
-            {"a": F.when(other.isNotNull(), F.col("own")), "b": F.when(F.col("own").isNotNull(), other)}
-        )
+        .withColumns({"a": F.when(other.isNotNull(), own), "b": F.when(own.isNotNull(), other)})
         .groupBy(*pairs.columns)
         .agg(
             common.alias("common_days"),

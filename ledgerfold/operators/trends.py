@@ -5,8 +5,10 @@ Every input here has one row per ticker and day, so a ticker's window is bounded
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Iterable
-from datetime import date
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,18 +31,30 @@ def by_quote_date() -> WindowSpec:
 
 
 def moving_averages(closes: DataFrame, periods: Iterable[int]) -> DataFrame:
-    """Add ``ma_<n>``: the mean of the last n closes, null unless all n bars have one."""
+    """Add ``ma_<n>``: the mean of the last n closes, null unless all n bars have one.
+
+    Spark sums a sliding frame afresh for every row. So only short blocks are summed that way, and
+    a period is put together from whole blocks and a rest: about 2 sqrt(n) additions instead of n.
+    Nothing is subtracted, so one wild close cannot spoil the averages after it has passed.
+    """
+    periods, in_order = as_periods(periods), by_quote_date()
+    block = math.isqrt(max(periods, default=1))
+
+    def last_bars(count: int) -> Column:
+        return F.sum("close_or_nan").over(in_order.rowsBetween(1 - count, 0))
 
     def average(period: int) -> Column:
-        # Counting by difference spares a second sliding frame, which Spark sums afresh each row.
-        filled = F.col("filled") - F.lag("filled", period, 0).over(by_quote_date())
-        total = F.sum("close_price").over(by_quote_date().rowsBetween(1 - period, 0))
-        return F.when(filled == period, total / period)
+        rest = period % block
+        parts = [F.lag("block_sum", back).over(in_order) for back in range(rest, period, block)]
+        total = reduce(operator.add, [*parts, last_bars(rest)] if rest else parts)
+        return F.when(F.col("bar_no") >= period, F.nanvl(total / period, F.lit(None)))
 
+    # A sum skips nulls but not NaN, which therefore marks a missing close.
     return (
-        closes.withColumn("filled", F.count("close_price").over(so_far(by_quote_date())))
-        .withColumns({f"ma_{period}": average(period) for period in as_periods(periods)})
-        .drop("filled")
+        spread(closes, "ticker")
+        .withColumn("close_or_nan", F.coalesce("close_price", F.lit(math.nan)))
+        .withColumns({"bar_no": F.row_number().over(in_order), "block_sum": last_bars(block)})
+        .select(*closes.columns, *(average(period).alias(f"ma_{period}") for period in periods))
     )
 
 
@@ -108,6 +122,7 @@ def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:
     fits = period <= in_range
     ends = in_range - period + 1
     complete = F.filter(F.slice("streaks", -ends, ends), lambda streak: streak >= period)
+    average = array_sum(F.slice("closes", -period, period)) / period
     return (
         lookup(wanted, history, "ticker")
         .withColumn("in_range", F.size(F.filter("dates", lambda day: day >= F.col("start_date"))))
@@ -117,7 +132,7 @@ def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "close_price": F.element_at("closes", -1),
-                "moving_average": F.when(fits, array_sum(F.slice("closes", -period, period)) / period),
+                "moving_average": F.when(fits, average),
                 "points": F.when(fits, F.size(complete)).otherwise(0).cast("long"),
             }
         )
@@ -137,9 +152,3 @@ def crossovers(closes: DataFrame, short: int, long: int) -> DataFrame:
         .filter(F.col("direction") != F.col("previous"))
         .select("ticker", "quote_date", "direction", "close_price", fast, slow)
     )
-
-
-def held_bars(bars: DataFrame, active: DataFrame, start: date, end: date) -> DataFrame:
-    """The downloads from ``start`` up to but not including ``end`` of tickers that are held."""
-    inside = bars.filter((F.col("quote_date") >= start) & (F.col("quote_date") < end))
-    return lookup(inside, active.select("ticker").distinct(), "ticker", "left_semi")

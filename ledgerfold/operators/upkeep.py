@@ -1,4 +1,4 @@
-"""Keeping stored tables current: quotes, end-of-day positions and published totals."""
+"""Keeping stored tables current: quotes, balances, end-of-day positions and published totals."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from ledgerfold.operators.positions import (
     by_trade_date,
     complete_trades,
     daily_changes,
+    net_positions,
     with_closing_quantity,
 )
 from ledgerfold.operators.quotes import BAR_KEY, RATE_KEY, latest_fetched
@@ -31,6 +32,12 @@ def rate_store(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, SCHEMAS["fx_rates"].toDDL(), RATE_KEY)
 
 
+def balance_store(spark: SparkSession, folder: str) -> StoredTable:
+    """The net quantity of every holding, whatever its sign."""
+    columns = "owner_id bigint, asset_id bigint, total_quantity decimal(38,8)"
+    return StoredTable(spark, folder, columns, HOLDING)
+
+
 def position_store(spark: SparkSession, folder: str) -> StoredTable:
     """End-of-day positions. Its version is the latest booking time applied, in microseconds."""
     columns = (
@@ -63,6 +70,13 @@ def apply_downloads(store: StoredTable, downloads: DataFrame) -> None:
     store.write(store.next_version(), newer_downloads(store, downloads))
 
 
+def add_to_balances(balances: StoredTable, trades: DataFrame, version: int) -> None:
+    """Add a batch's quantities to the balances of the holdings that it traded."""
+    moves = trades.select(*HOLDING, "quantity")
+    stored = balances.read(among=moves.select(*HOLDING))
+    balances.write(version, net_positions(moves.union(stored)))
+
+
 def unapplied(store: StoredTable, ledger: DataFrame) -> DataFrame:
     """The ledger rows booked after the latest instant that the positions include."""
     applied = store.version()

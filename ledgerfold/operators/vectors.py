@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.series import collect_sorted
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import join_by_day
 
 _BRACKET_ACCURACY = 10_000
 
@@ -25,8 +25,8 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """The exact median per key, without holding a key's values in one task.
+def daily_median(rows: DataFrame, column: str) -> DataFrame:
+    """The exact median of each calendar ``day``, without holding a day's values in one task.
 
     Spark's ``median`` keeps a count for every distinct value. A first pass brackets the middle
     with a summary whose rank error is known. Pulling all values into that bracket leaves the
@@ -34,10 +34,9 @@ def exact_median(rows: DataFrame, key: str, column: str) -> DataFrame:
     """
     margin = 3 / _BRACKET_ACCURACY
     bracket = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
-    brackets = rows.groupBy(key).agg(bracket[0].alias("low"), bracket[1].alias("high"))
-    clamped = F.least(F.greatest(column, "low"), "high")
+    brackets = rows.groupBy("day").agg(bracket[0].alias("low"), bracket[1].alias("high"))
     return (
-        lookup(rows.filter(F.col(column).isNotNull()), brackets, key)
-        .groupBy(key)
-        .agg(F.median(clamped).alias(column))
+        join_by_day(rows.filter(F.col(column).isNotNull()), brackets)
+        .groupBy("day")
+        .agg(F.median(F.least(F.greatest(column, "low"), "high")).alias(column))
     )

@@ -17,14 +17,17 @@ from ledgerfold.sources.sql import run_select
 from ledgerfold.sources.tables import Tables
 
 MONTHLY_REGISTERED_TRADING = """
-SELECT trunc(trade_date, 'month') AS trade_month,
-       IF(quantity > 0, 'buy', 'sell') AS side,
-       count(*) AS trades,
-       count(DISTINCT owner_id) AS owners,
+WITH by_holding AS (
+    SELECT owner_id, asset_id, trunc(trade_date, 'month') AS trade_month,
+           IF(quantity > 0, 'buy', 'sell') AS side, count(*) AS trades, sum(amount) AS amount
+    FROM asset_transactions
+    WHERE trade_date BETWEEN :start AND :end AND quantity <> 0
+    GROUP BY ALL
+)
+SELECT trade_month, side, sum(trades) AS trades, count(DISTINCT owner_id) AS owners,
        sum(amount) AS total_amount
-FROM asset_transactions
+FROM by_holding
 LEFT SEMI JOIN (SELECT DISTINCT owner_id, asset_id FROM asset_owner) USING (owner_id, asset_id)
-WHERE trade_date BETWEEN :start AND :end AND quantity <> 0
 GROUP BY ALL
 """
 

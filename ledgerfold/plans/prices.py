@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import pricing, quotes, trends
+from ledgerfold.operators import pricing, quotes
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.registers import asset_register
 from ledgerfold.plans import inputs
@@ -26,9 +26,7 @@ def ohlcv_range(
     """The current bars of every held ticker, from the start date to the day before the run."""
     tables = Tables(spark, data_dir)
     held = inputs.active_holdings(tables)
-    return quotes.current_bars(
-        trends.held_bars(tables.bars, held, as_date(start_date), as_date(run_date))
-    )
+    return quotes.held_bars(tables.bars, held, as_date(start_date), as_date(run_date))
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

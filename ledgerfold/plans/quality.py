@@ -25,9 +25,9 @@ def ledger_validation(
     tables = Tables(spark, data_dir)
     tables.verify("asset_transactions", "asset_ids")
     folder = output_folder(spark, output_dir, "validated-ledger")
-    checked = quality.with_failed_checks(tables.ledger, asset_register(tables.asset_ids)).withColumn(
-        "verdict", F.when(quality.has_error(), "quarantine").otherwise("accepted")
-    )
+    register = asset_register(tables.asset_ids)
+    verdict = F.when(quality.has_error(), "quarantine").otherwise("accepted")
+    checked = quality.with_failed_checks(tables.ledger, register).withColumn("verdict", verdict)
     checked.write.partitionBy("verdict").parquet(folder)
     return quality.findings(spark.read.schema(checked.schema).parquet(folder))
 

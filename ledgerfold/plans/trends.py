@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators import trends
 from ledgerfold.operators.joins import lookup, spread
-from ledgerfold.operators.quotes import current_closes
+from ledgerfold.operators.quotes import BAR_KEY, current_closes, held_bars
 from ledgerfold.plans import inputs
 from ledgerfold.settings import PERIODS, RUN_DATE, START_DATE, as_date, as_periods, run_stamp
 from ledgerfold.sources.files import require_written, write_text_files
@@ -54,7 +54,7 @@ def holding_trends(
     tables = Tables(spark, data_dir, owners)
     active = inputs.active_holdings(tables).select(*HOLDING, "asset_name", "ticker")
     held = materialize(spread(active, *HOLDING))
-    closes = current_closes(trends.held_bars(tables.bars, held, start, end))
+    closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
     series = materialize(trends.trend_series(closes, periods))
 
     files = lookup(held, trends.series_as_csv(series), "ticker").withColumn(

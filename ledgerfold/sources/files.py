@@ -12,9 +12,11 @@ import io
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, suppress
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
+from typing import Any, TextIO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -26,7 +28,7 @@ from ledgerfold.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _OUTCOMES_PER_BATCH = 1_000
-_CELLS_PER_BATCH = 200_000
+_CHUNK_BYTES = 4 << 20
 _OUTCOME = pa.schema([("stem", pa.string()), ("error", pa.string())])
 
 
@@ -103,7 +105,8 @@ def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str])
         for rows in batched(outcomes(_failing_loudly(batches)), _OUTCOMES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), _OUTCOME)
 
-    return materialize(pieces.select("stem", *endings).mapInArrow(write, "stem string, error string"))
+    texts = pieces.select("stem", *endings)
+    return materialize(texts.mapInArrow(write, "stem string, error string"))
 
 
 def _failing_loudly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,37 +125,37 @@ def require_written(outcomes: DataFrame) -> DataFrame:
     return outcomes
 
 
-def read_csv_records(names: DataFrame, folder: str) -> DataFrame:
-    """Read CSV files of differing widths: ``name``, ``line_no`` (0 is the header) and ``cells``.
+def _column_chunks(text: TextIO) -> Iterator[dict[str, Any]]:
+    """Turn some lines at a time into a row per column; the first column is skipped."""
+    _, *headings = next(csv.reader(iter(text.readline, "")))
+    for chunk_no, lines in enumerate(iter(lambda: text.readlines(_CHUNK_BYTES), [])):
+        cells = pc.split_pattern(pc.ascii_rtrim(pa.array(lines), "\n"), ",").flatten()
+        by_column = np.arange(len(cells)).reshape(len(lines), len(headings) + 1).T[1:]
+        cells = cells.take(by_column.ravel())
+        numbers = pc.if_else(pc.equal(cells, ""), None, cells).cast(pa.float64())
+        yield {
+            "column_no": pa.array(range(1, len(headings) + 1), pa.int32()),
+            "heading": headings,
+            "chunk_no": [chunk_no] * len(headings),
+            "cells": pa.ListArray.from_arrays(range(0, len(numbers) + 1, len(lines)), numbers),
+        }
 
-    ``names`` has a column ``name`` with paths relative to ``folder``.
+
+def read_number_columns(names: DataFrame, folder: str) -> DataFrame:
+    """Read CSV files that each have their own columns of numbers after a first one of labels.
+
+    ``names`` has a column ``name`` with paths relative to ``folder``. Returns ``name``,
+    ``column_no``, ``heading``, and the column's ``cells`` in consecutive pieces by ``chunk_no``.
     """
     root = qualified(names.sparkSession, folder)
 
-    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, list[str]]]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         files, base = _open_root(root)
-        for batch in batches:
-            for name in batch["name"].to_pylist():
-                with files.open_input_stream(f"{base}/{name}") as stream:
-                    text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-                    for line_no, cells in enumerate(csv.reader(text)):
-                        yield name, line_no, cells
-
-    def to_batch(rows: list[tuple[str, int, list[str]]]) -> pa.RecordBatch:
-        kinds = (pa.string(), pa.int64(), pa.list_(pa.string()))
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-        return pa.RecordBatch.from_arrays(columns, ["name", "line_no", "cells"])
+        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            with files.open_input_stream(f"{base}/{name}") as stream:
+                for chunk in _column_chunks(io.TextIOWrapper(stream, "utf-8", newline="")):
+                    yield pa.record_batch({"name": [name] * len(chunk["heading"]), **chunk})
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, cells = [], 0
-        for record in records(batches):
-            rows.append(record)
-            cells += len(record[2])
-            if cells >= _CELLS_PER_BATCH:
-                yield to_batch(rows)
-                rows, cells = [], 0
-        if rows:
-            yield to_batch(rows)
-
-    return names.select("name").mapInArrow(read, "name string, line_no bigint, cells array<string>")
+    schema = "name string, column_no int, heading string, chunk_no bigint, cells array<double>"
+    return names.select("name").mapInArrow(read, schema)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,13 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
-    files, location = _resolve(spark, folder)
-    if not files.exists(location):
-        return []
-    entries = files.listStatus(location)
-    return [entries[index].getPath().getName() for index in range(len(entries))]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` from last to first, fetched as needed; none if it does not exist."""
+    files, pattern = _resolve(spark, f"{folder}/*")
+    entries = files.globStatus(pattern)
+    for index in reversed(range(len(entries))):
+        yield entries[index].getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

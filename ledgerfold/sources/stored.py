@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators.joins import lookup
-from ledgerfold.sources.paths import create_marker, list_names
+from ledgerfold.sources.paths import create_marker, names_descending
 
 _WHOLE, _CHANGES = "whole", "changes"
 
 
 class _Commit(NamedTuple):
+    number: int
     version: int
     kind: str
-    name: str
+    token: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:012d}.{self.version}.{self.kind}.{self.token}"
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,7 @@ class StoredTable:
 
     def version(self) -> int | None:
         """The latest version; ``None`` before the first."""
-        commits = self._commits()
-        return commits[-1].version if commits else None
+        return next((commit.version for commit in self._commits()), None)
 
     def next_version(self) -> int:
         """The version after the latest, for writers that have no numbering of their own."""
@@ -59,11 +64,11 @@ class StoredTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among`` in its key columns."""
-        commits = self._commits()
+        commits = list(self._commits())
         schema = f"{self.columns}, _version bigint, _deleted boolean"
         if not commits:
             return self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema())
+                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             )
         rows = self.spark.read.schema(schema).parquet(
             *(f"{self.folder}/data/{commit.name}" for commit in commits)
@@ -72,14 +77,14 @@ class StoredTable:
             rows = lookup(rows, among.distinct(), among.columns, "left_semi")
         if self.key and len(commits) > 1:
             rows = self._newest(rows)
-        return rows.filter(~F.col("_deleted")).select(*self._schema().names)
+        return rows.filter(~F.col("_deleted")).select(*self._schema.names)
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``rows``, deleting instead those for which ``deleted`` is true."""
         if self.has(version):
             return
         changes = self._conformed(rows, F.lit(False) if deleted is None else deleted)
-        if self.key and len(self._commits()) >= self.compact_after:
+        if self.key and len(list(self._commits())) >= self.compact_after:
             self.replace(version, self._applied(changes))
         else:
             self._commit(version, _CHANGES, changes)
@@ -90,7 +95,7 @@ class StoredTable:
             self._commit(version, _WHOLE, self._conformed(rows, F.lit(False)))
 
     def _conformed(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        fields = [F.col(field.name).cast(field.dataType) for field in self._schema()]
+        fields = [F.col(field.name).cast(field.dataType) for field in self._schema]
         return rows.select(*fields, deleted.alias("_deleted"))
 
     def _applied(self, changes: DataFrame) -> DataFrame:
@@ -103,20 +108,20 @@ class StoredTable:
         return rows.groupBy(*self.key).agg(*(F.max_by(n, "_version").alias(n) for n in values))
 
     def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        name = f"{version}.{kind}.{uuid.uuid4().hex}"
+        number = next((commit.number + 1 for commit in self._commits()), 0)
+        name = _Commit(number, version, kind, uuid.uuid4().hex).name
         versioned = rows.withColumn("_version", F.lit(version).cast("long"))
         versioned.write.parquet(f"{self.folder}/data/{name}")
         create_marker(self.spark, f"{self.folder}/commits/{name}")
 
+    @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def _commits(self) -> list[_Commit]:
-        """The commits that make up the current rows, oldest first."""
-        commits = []
-        for name in list_names(self.spark, f"{self.folder}/commits"):
-            version, kind, _ = name.split(".")
-            commits.append(_Commit(int(version), kind, name))
-        commits.sort()
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-        return commits[max(wholes, default=0) :]
+    def _commits(self) -> Iterator[_Commit]:
+        """The commits that make up the current rows, newest first."""
+        for name in names_descending(self.spark, f"{self.folder}/commits"):
+            number, version, kind, token = name.split(".")
+            yield _Commit(int(number), int(version), kind, token)
+            if kind == _WHOLE:
+                return

@@ -25,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 def finite_numbers(frame: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null, so that no operator has to think of them."""
     doubles = [field.name for field in frame.schema if field.dataType == DoubleType()]
-    return frame.withColumns({name: finite(F.col(name)) for name in doubles})
+    return frame.withColumns({name: finite(name) for name in doubles}) if doubles else frame
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """One table by name."""
+        if name not in SCHEMAS:
+            raise ValueError(f"no table {name!r}; there are {', '.join(SCHEMAS)}")
         schema = SCHEMAS[name]
         frame = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
         for column, wanted in (("owner_id", self.owners), ("asset_id", self.assets)):

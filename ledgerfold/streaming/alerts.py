@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import seconds_between, time_bucket
+from ledgerfold.functions.dates import SECONDS_PER_HOUR, seconds_between, time_bucket
 from ledgerfold.functions.numbers import add_units, or_zero
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import with_values
@@ -20,9 +20,9 @@ from ledgerfold.operators.running import (
     fold_preceding,
     with_entry_block,
 )
+from ledgerfold.operators.upkeep import add_to_balances, balance_store
 from ledgerfold.sources.schemas import HOLDING, SCHEMAS, TRADE_COLUMNS
 from ledgerfold.sources.stored import StoredTable
-from ledgerfold.streaming.holdings import add_to_balances, balance_store
 from ledgerfold.streaming.runner import Pace, read_stream, run_stream
 from ledgerfold.workspace import materialize, output_folder
 
@@ -30,7 +30,7 @@ _WITHIN_HOUR = (("booked_at", "entry_block"), ("txn_seq",))
 
 
 def _with_booking_order(rows: DataFrame) -> DataFrame:
-    return with_entry_block(rows).withColumn("hour", time_bucket("booked_at", 3_600))
+    return with_entry_block(rows).withColumn("hour", time_bucket("booked_at", SECONDS_PER_HOUR))
 
 
 def repeated_bookings(rows: DataFrame, within_seconds: int) -> DataFrame:
@@ -126,7 +126,7 @@ def stream_oversold_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a booking takes a position below zero; return all alerts."""
     folder = output_folder(spark, store_dir, "stream-oversold-alerts")
-    balances = balance_store(spark, folder)
+    balances = balance_store(spark, f"{folder}/balances")
     alerts = StoredTable(
         spark,
         f"{folder}/alerts",
@@ -140,6 +140,6 @@ def stream_oversold_alerts(
         add_to_balances(balances, trades, version)
 
     ledger = read_stream(spark, data_dir, "asset_transactions", pace)
-    moves = with_values(ledger, *HOLDING, "quantity").select("txn_seq", *HOLDING, "quantity", "booked_at")
-    run_stream(moves, folder, apply_batch, pace)
+    moves = ledger.select("txn_seq", *HOLDING, "quantity", "booked_at")
+    run_stream(with_values(moves, *HOLDING, "quantity"), folder, apply_batch, pace)
     return alerts.read()

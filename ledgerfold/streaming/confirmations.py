@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import seconds_between, time_bucket
+from ledgerfold.functions.dates import SECONDS_PER_HOUR, seconds_between, time_bucket
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import with_values
 from ledgerfold.operators.registers import quotable_assets
@@ -21,6 +21,7 @@ from ledgerfold.workspace import materialize, output_folder
 # An event is a booking if it has a txn_seq, and otherwise a download.
 _EVENT = "txn_seq bigint, ticker string, trade_date date, close_price double, happened_at timestamp"
 _OUTCOME = "txn_seq bigint, ticker string, trade_date date, close_price double, wait_seconds double"
+_CLOCKS = "booked_at timestamp, fetched_at timestamp"
 _BAR = ["ticker", "trade_date"]
 _FINAL_VERSION = 2**62
 
@@ -40,7 +41,7 @@ def match_downloads(events: DataFrame, max_wait_seconds: int) -> DataFrame:
     moments = (
         events.groupBy(*moment)
         .agg(F.max(close).alias("close_price"))
-        .withColumn("hour", time_bucket("happened_at", 3_600))
+        .withColumn("hour", time_bucket("happened_at", SECONDS_PER_HOUR))
         .withColumn("download", F.when(close.isNotNull(), F.struct("happened_at", close)))
     )
     order = (("hour",), ("happened_at",))
@@ -54,6 +55,65 @@ def match_downloads(events: DataFrame, max_wait_seconds: int) -> DataFrame:
     return lookup(events.filter(_is_booking()).drop("close_price"), matches, moment, "left")
 
 
+def _as_events(batch: DataFrame, quotable: DataFrame) -> DataFrame:
+    """The dated bookings of assets with a ticker, and the downloads with a close."""
+    bookings = with_values(batch, "txn_seq", "trade_date").drop("ticker")
+    happened_at = F.coalesce("booked_at", "fetched_at").alias("happened_at")
+    return (
+        lookup(bookings, quotable.select("asset_id", "ticker"), "asset_id")
+        .unionByName(with_values(batch, "close_price"))
+        .select("txn_seq", *_BAR, "close_price", happened_at)
+    )
+
+
+class _Confirmations:
+    """The settled trades, the events carried between batches, and how far each stream has come."""
+
+    def __init__(self, tables: Tables, folder: str, max_wait_seconds: int) -> None:
+        self.tables, self.max_wait = tables, max_wait_seconds
+        self.outcomes = StoredTable(tables.spark, f"{folder}/outcomes", _OUTCOME)
+        self.carried = StoredTable(tables.spark, f"{folder}/carried", _EVENT)
+        self.clocks = StoredTable(tables.spark, f"{folder}/clocks", _CLOCKS)
+
+    def is_closed(self) -> bool:
+        return self.outcomes.has(_FINAL_VERSION)
+
+    def apply_batch(self, batch: DataFrame, version: int) -> None:
+        if self.is_closed():
+            raise RuntimeError(f"new rows arrived after the final run of {self.outcomes.folder}")
+        ledger_time, feed_time = self._advance_clocks(batch, version)
+        quotable = quotable_assets(self.tables.read("asset_ids"))
+        events = _as_events(batch, quotable).union(self.carried.read())
+
+        trades = materialize(match_downloads(events, self.max_wait))
+        overdue = seconds_between("happened_at", feed_time) > self.max_wait
+        settled = F.col("close_price").isNotNull() | F.coalesce(overdue, F.lit(False))
+        self.outcomes.write(version, trades.filter(settled))
+
+        # Later bookings are no older than the ledger's clock, so older downloads are spent.
+        useful = ~_is_booking() & F.coalesce(F.col("happened_at") >= ledger_time, F.lit(True))
+        waiting = trades.filter(~settled).select(*events.columns)
+        self.carried.replace(version, waiting.union(events.filter(useful)))
+
+    def close(self) -> None:
+        self.outcomes.write(_FINAL_VERSION, self._waiting())
+
+    def read(self) -> DataFrame:
+        settled = self.outcomes.read()
+        return settled if self.is_closed() else settled.union(self._waiting())
+
+    def _waiting(self) -> DataFrame:
+        bookings = self.carried.read().filter(_is_booking()).drop("happened_at")
+        return bookings.withColumn("wait_seconds", F.lit(None).cast("double"))
+
+    def _advance_clocks(self, batch: DataFrame, version: int) -> list[Column]:
+        names = ["booked_at", "fetched_at"]
+        times = batch.select(*names).union(self.clocks.read())
+        self.clocks.replace(version, times.agg(*(F.max(name).alias(name) for name in names)))
+        clocks = self.clocks.read().select(*map(F.unix_micros, names)).first()
+        return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in clocks]
+
+
 def stream_trade_quotes(
     spark: SparkSession,
     data_dir: str,
@@ -70,47 +130,15 @@ def stream_trade_quotes(
     the job; a run without a ``store_dir`` cannot be resumed and so is always final.
     """
     folder = output_folder(spark, store_dir, "stream-trade-quotes")
-    outcomes = StoredTable(spark, f"{folder}/outcomes", _OUTCOME)
-    carried = StoredTable(spark, f"{folder}/carried", _EVENT)
-    clocks = StoredTable(spark, f"{folder}/clocks", "booked_at timestamp, fetched_at timestamp")
-    max_wait = max_wait_hours * 3_600
-
-    def apply_batch(batch: DataFrame, version: int) -> None:
-        if outcomes.has(_FINAL_VERSION):
-            raise RuntimeError(f"new rows arrived after the final run in {folder}")
-        clocks.replace(
-            version,
-            batch.select("booked_at", "fetched_at")
-            .union(clocks.read())
-            .agg(F.max("booked_at").alias("booked_at"), F.max("fetched_at").alias("fetched_at")),
-        )
-        ledger_time, feed_time = (clocks.read().select(name).scalar() for name in ("booked_at", "fetched_at"))
-
-        quotable = quotable_assets(Tables(spark, data_dir).asset_ids).select("asset_id", "ticker")
-        bookings = lookup(with_values(batch, "txn_seq", "trade_date").drop("ticker"), quotable, "asset_id")
-        arrived = bookings.unionByName(with_values(batch, "close_price")).select(
-            "txn_seq", *_BAR, "close_price", F.coalesce("booked_at", "fetched_at").alias("happened_at")
-        )
-        events = arrived.union(carried.read())
-        trades = materialize(match_downloads(events, max_wait))
-        overdue = F.coalesce(seconds_between("happened_at", feed_time) > max_wait, F.lit(False))
-        settled = F.col("close_price").isNotNull() | overdue
-        outcomes.write(version, trades.filter(settled))
-
-        # Later bookings are no older than the ledger's clock, so older downloads are spent.
-        useful = F.coalesce(F.col("happened_at") >= ledger_time, F.lit(True))
-        waiting = trades.filter(~settled).select(*events.columns)
-        carried.replace(version, waiting.union(events.filter(~_is_booking() & useful)))
-
-    ledger = read_stream(spark, data_dir, "asset_transactions", pace)
-    bars = read_stream(spark, data_dir, "price_bars", pace).withColumnRenamed("quote_date", "trade_date")
-    stream = ledger.select("txn_seq", "asset_id", "trade_date", "booked_at").unionByName(
-        bars.select(*_BAR, "close_price", "fetched_at"), allowMissingColumns=True
+    state = _Confirmations(Tables(spark, data_dir), folder, max_wait_hours * SECONDS_PER_HOUR)
+    bookings = read_stream(spark, data_dir, "asset_transactions", pace).select(
+        "txn_seq", "asset_id", "trade_date", "booked_at"
     )
-    run_stream(stream, folder, apply_batch, pace)
-
-    waiting = carried.read().filter(_is_booking()).drop("happened_at")
-    waiting = waiting.withColumn("wait_seconds", F.lit(None).cast("double"))
+    downloads = read_stream(spark, data_dir, "price_bars", pace).selectExpr(
+        "ticker", "quote_date AS trade_date", "close_price", "fetched_at"
+    )
+    both = bookings.unionByName(downloads, allowMissingColumns=True)
+    run_stream(both, folder, state.apply_batch, pace)
     if final or store_dir is None:
-        outcomes.write(_FINAL_VERSION, waiting)
-    return outcomes.read() if outcomes.has(_FINAL_VERSION) else outcomes.read().union(waiting)
+        state.close()
+    return state.read()

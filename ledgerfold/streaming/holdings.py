@@ -15,7 +15,7 @@ from ledgerfold.operators.ledger import cash_totals
 from ledgerfold.operators.positions import net_positions, with_values
 from ledgerfold.operators.pricing import convert_latest, latest_usable
 from ledgerfold.operators.registers import quotable_assets
-from ledgerfold.operators.upkeep import newer_downloads
+from ledgerfold.operators.upkeep import add_to_balances, balance_store, newer_downloads
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import Tables
@@ -23,19 +23,9 @@ from ledgerfold.streaming.runner import Pace, read_stream, run_stream
 from ledgerfold.workspace import materialize, output_folder
 
 _SERIES = ["feed", "symbol"]
-
-
-def balance_store(spark: SparkSession, folder: str) -> StoredTable:
-    """The net quantity of every holding, whatever its sign."""
-    columns = "owner_id bigint, asset_id bigint, total_quantity decimal(38,8)"
-    return StoredTable(spark, f"{folder}/balances", columns, HOLDING)
-
-
-def add_to_balances(balances: StoredTable, trades: DataFrame, version: int) -> None:
-    """Add a batch's quantities to the balances of the holdings that it traded."""
-    moves = trades.select(*HOLDING, "quantity")
-    stored = balances.read(among=moves.select(*HOLDING))
-    balances.write(version, net_positions(moves.union(stored)))
+_QUOTE = "feed string, symbol string, quote_date date, quote double, fetched_at timestamp"
+_LATEST_QUOTE = "feed string, symbol string, quote double, quoted_in bigint"
+_OWNER_VALUE = "owner_id bigint, holdings bigint, unpriced_holdings bigint, total_eur double"
 
 
 def stream_active_assets(
@@ -64,7 +54,7 @@ def stream_active_assets(
 def stream_daily_turnover(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each asset's daily buying and selling current; late bookings count on their trade date."""
+    """Keep each asset's daily buying and selling current, with late bookings on their own day."""
     folder = output_folder(spark, store_dir, "stream-daily-turnover")
     columns = (
         "asset_id bigint, trade_date date, trades bigint, paid_eur double, received_eur double,"
@@ -107,43 +97,37 @@ def _priced_assets(quotable: DataFrame, latest: DataFrame, version: int) -> Data
     return priced.select("asset_id", "price_eur", requoted.alias("requoted"))
 
 
-def stream_portfolio_values(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep every owner's portfolio value current as trades, bars and rates all arrive.
+class _PortfolioValues:
+    """The owners' values and what they are computed from.
 
-    A batch revalues the owners who traded and the holders of assets with a new close or rate.
     The quotes of all days are kept, because a revision can withdraw the latest close and bring
     an older one back.
     """
-    folder = output_folder(spark, store_dir, "stream-portfolio-values")
-    balances = balance_store(spark, folder)
-    quotes = StoredTable(
-        spark,
-        f"{folder}/quotes",
-        "feed string, symbol string, quote_date date, quote double, fetched_at timestamp",
-        [*_SERIES, "quote_date"],
-    )
-    latest = StoredTable(
-        spark, f"{folder}/latest", "feed string, symbol string, quote double, quoted_in bigint", _SERIES
-    )
-    owners = StoredTable(
-        spark,
-        f"{folder}/owners",
-        "owner_id bigint, holdings bigint, unpriced_holdings bigint, total_eur double",
-        ["owner_id"],
-    )
-
-    def update_quotes(downloads: DataFrame, version: int) -> None:
-        quotes.write(version, newer_downloads(quotes, downloads))
-        touched = latest_usable(quotes.read(among=downloads.select(*_SERIES)), _SERIES, "quote")
-        latest.write(version, touched.withColumn("quoted_in", F.lit(version)))
 
-    def revalue(traders: DataFrame, version: int) -> None:
-        quotable = quotable_assets(Tables(spark, data_dir).asset_ids)
-        assets = materialize(_priced_assets(quotable, latest.read(), version))
-        holders = balances.read(among=assets.filter("requoted").select("asset_id"))
-        affected = balances.read(among=traders.union(holders.select("owner_id")))
+    def __init__(self, tables: Tables, folder: str) -> None:
+        spark, self.tables = tables.spark, tables
+        self.balances = balance_store(spark, f"{folder}/balances")
+        self.quotes = StoredTable(spark, f"{folder}/quotes", _QUOTE, [*_SERIES, "quote_date"])
+        self.latest = StoredTable(spark, f"{folder}/latest", _LATEST_QUOTE, _SERIES)
+        self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_VALUE, ["owner_id"])
+
+    def apply_batch(self, events: DataFrame, version: int) -> None:
+        trades = events.filter("feed IS NULL")
+        add_to_balances(self.balances, trades, version)
+        self._update_quotes(with_values(events, "feed").drop(*HOLDING, "quantity"), version)
+        self._revalue(trades.select("owner_id"), version)
+
+    def _update_quotes(self, downloads: DataFrame, version: int) -> None:
+        self.quotes.write(version, newer_downloads(self.quotes, downloads))
+        touched = self.quotes.read(among=downloads.select(*_SERIES))
+        latest = latest_usable(touched, _SERIES, "quote")
+        self.latest.write(version, latest.withColumn("quoted_in", F.lit(version)))
+
+    def _revalue(self, traders: DataFrame, version: int) -> None:
+        quotable = quotable_assets(self.tables.read("asset_ids"))
+        assets = materialize(_priced_assets(quotable, self.latest.read(), version))
+        holders = self.balances.read(among=assets.filter("requoted").select("asset_id"))
+        affected = self.balances.read(among=traders.union(holders.select("owner_id")))
         quantity, price = F.col("total_quantity"), F.col("price_eur")
         values = (
             lookup(affected, assets, "asset_id")
@@ -154,19 +138,23 @@ def stream_portfolio_values(
                 or_zero(stable_sum(F.when(quantity > 0, quantity * price))).alias("total_eur"),
             )
         )
-        owners.write(version, values, deleted=F.col("holdings") == 0)
+        self.owners.write(version, values, deleted=F.col("holdings") == 0)
 
-    def apply_batch(events: DataFrame, version: int) -> None:
-        trades = events.filter(F.col("feed").isNull())
-        add_to_balances(balances, trades, version)
-        update_quotes(with_values(events, "feed").drop(*HOLDING, "quantity"), version)
-        revalue(trades.select("owner_id"), version)
 
+def stream_portfolio_values(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep every owner's portfolio value current as trades, bars and rates all arrive.
+
+    A batch revalues the owners who traded and the holders of assets with a new close or rate.
+    """
+    folder = output_folder(spark, store_dir, "stream-portfolio-values")
+    state = _PortfolioValues(Tables(spark, data_dir), folder)
     ledger, bars, rates = (
         read_stream(spark, data_dir, name, pace)
         for name in ("asset_transactions", "price_bars", "fx_rates")
     )
-    downloads = _as_quotes(bars, "ticker", "close_price").union(_as_quotes(rates, "fx_pair", "rate"))
-    events = ledger.select(*HOLDING, "quantity").unionByName(downloads, allowMissingColumns=True)
-    run_stream(events, folder, apply_batch, pace)
-    return owners.read()
+    quotes = _as_quotes(bars, "ticker", "close_price").union(_as_quotes(rates, "fx_pair", "rate"))
+    events = ledger.select(*HOLDING, "quantity").unionByName(quotes, allowMissingColumns=True)
+    run_stream(events, folder, state.apply_batch, pace)
+    return state.owners.read()

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from collections.abc import Iterable
+from operator import itemgetter
+from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerfold.definitions import definition
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.tables import table_path
 
@@ -20,7 +25,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
@@ -48,3 +53,22 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {len(wrong)} rows, first in\n"
             f"{actual.take(wrong[:1]).to_pylist()}\n{expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def defined_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows that a named SQL definition gives."""
+    return run_sql(definition(name), data_dir).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[Any, list[dict]]:
+    """Rows by the value of one key, or the tuple of several, in their given order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return dict(groups)
+
+
+def assert_rows(result: pa.Table, expected: Iterable[tuple]) -> None:
+    """Like :func:`assert_same_rows`, for rows given as tuples."""
+    rows = [dict(zip(result.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(result, pa.Table.from_pylist(rows, result.schema))
