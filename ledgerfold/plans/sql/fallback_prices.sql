@@ -1,6 +1,13 @@
 -- The latest first-of-day trade price up to the anchor, for holdings without market prices.
-SELECT d.owner_id, d.asset_id, d.report_date, t.first_price_eur AS price_eur
-FROM daily_positions d
-ASOF LEFT JOIN (FROM trade_day_positions WHERE first_price_eur IS NOT NULL) t
-       ON t.owner_id = d.owner_id AND t.asset_id = d.asset_id AND d.anchor_date >= t.trade_date
-WHERE d.asset_id NOT IN (SELECT asset_id FROM priced_assets)
+WITH filled AS (
+    SELECT owner_id, asset_id, trade_date AS anchor_date,
+           last_value(first_price_eur IGNORE NULLS) OVER (
+               PARTITION BY owner_id, asset_id ORDER BY trade_date
+           ) AS price_eur
+    FROM position_history
+    LEFT JOIN trade_day_positions USING (owner_id, asset_id, trade_date)
+)
+SELECT owner_id, asset_id, report_date, price_eur
+FROM daily_positions
+LEFT JOIN filled USING (owner_id, asset_id, anchor_date)
+WHERE asset_id NOT IN (SELECT asset_id FROM priced_assets)
