@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -94,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and write its result or print the first rows."""
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("ledgerfold").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, folder, shown = options.pop("job"), options.pop("result"), options.pop("show")
     if "interval" in options:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 UNITS = "decimal(38,8)"
 REPORTED_UNITS = "decimal(38,2)"
+ONE_CENT = 0.01
 
 _COARSE_GRID = 4096.0
 
@@ -31,17 +32,21 @@ def clamp(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def whole_cents(value: Column) -> Column:
+    """A double times 100, rounded to a whole number with halves away from zero."""
+    cents = value * 100.0
+    nearest = F.rint(cents)
+    return F.when(F.abs(cents - nearest) == 0.5, cents + F.signum(cents) * 0.5).otherwise(nearest)
+
+
 def round_cents(value: Column) -> Column:
-    """Round a double to two places: scale by 100, then send halves away from zero.
+    """Round a double to two places by way of :func:`whole_cents`.
 
     Spark's ``round`` goes through the number's decimal text instead. That is slower, and it
     turns 1.005 into 1.01 although the double lies below the half.
     """
-    cents = value * 100.0
-    nearest = F.rint(cents)
-    away = F.when(F.abs(cents - nearest) == 0.5, cents + F.signum(cents) * 0.5).otherwise(nearest)
     # Adding zero turns -0.0 into 0.0.
-    return away / 100.0 + 0.0
+    return whole_cents(value) / 100.0 + 0.0
 
 
 def stable_sum(value: Column) -> Column:

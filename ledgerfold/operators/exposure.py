@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.numbers import or_zero, round_cents, stable_sum
+from ledgerfold.functions.numbers import or_zero, stable_sum, whole_cents
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import or_unknown
 from ledgerfold.operators.books import Book
@@ -77,34 +77,32 @@ def with_instrument_kind(holdings: DataFrame, classes: DataFrame) -> DataFrame:
     return lookup(holdings, kinds, "asset_id", "left").fillna({"kind": len(NAMED_INSTRUMENTS)})
 
 
-def _sum_by_kind(value: Column) -> dict[str, Column]:
+def _by_kind(value: str) -> dict[str, Column]:
     return {
-        name: stable_sum(F.when(F.col("kind") == kind, value))
+        name: F.when(F.col("kind") == kind, F.col(value))
         for kind, name in enumerate(INSTRUMENT_KINDS)
     }
 
 
 def instrument_weights(values: DataFrame, classes: DataFrame) -> DataFrame:
     """Per owner, ``<kind>_weight``: the share of the value in each kind of instrument."""
-    sums = _sum_by_kind(F.col("value_eur"))
-    totals = owner_totals(
-        with_instrument_kind(values, classes), *(part.alias(name) for name, part in sums.items())
-    )
-    return totals.select(
-        "owner_id",
-        *(or_zero(F.try_divide(name, "total_eur")).alias(f"{name}_weight") for name in sums),
+    sums = (stable_sum(part).alias(name) for name, part in _by_kind("value_eur").items())
+    weights = (
+        or_zero(F.try_divide(name, "total_eur")).alias(f"{name}_weight")
+        for name in INSTRUMENT_KINDS
     )
+    return owner_totals(with_instrument_kind(values, classes), *sums).select("owner_id", *weights)
 
 
 def daily_instrument_mix(book: Book, classes: DataFrame) -> DataFrame:
     """Per owner and report day, ``<kind>_eur`` for each kind of instrument, and the total."""
     classified = colocate(with_instrument_kind(book.holdings, classes), "owner_id")
-    sums = _sum_by_kind(F.col("value_eur"))
+    sums = ((F.sum(part) / 100.0).alias(f"{name}_eur") for name, part in _by_kind("cents").items())
     return (
         holding_days(Book(classified, book.calendar))
-        .withColumn("value_eur", round_cents(F.col("exact_value")))
+        .withColumn("cents", whole_cents(F.col("exact_value")))
         .groupBy("owner_id", "report_date")
-        .agg(*(round_cents(part).alias(f"{name}_eur") for name, part in sums.items()), day_total())
+        .agg(*sums, day_total())
     )
 
 

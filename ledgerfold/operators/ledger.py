@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import month_of
-from ledgerfold.functions.numbers import or_zero, positive, stable_sum
+from ledgerfold.functions.numbers import ONE_CENT, or_zero, positive, stable_sum
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import HOLDING_DAY, by_trade_date, with_values
 from ledgerfold.operators.running import SUM, fold_preceding, so_far, with_entry_block
@@ -17,6 +17,9 @@ SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 1_000
 SIZE_PERCENTILES = (50, 90, 99)
 
+MAX_FLAT_FEE_EUR = 25.0
+MAX_FEE_SHARE = 0.03
+
 _AFTER_ALL_DATES = 2**31
 
 
@@ -112,6 +115,31 @@ def monthly_cash_flows(ledger: DataFrame) -> DataFrame:
     )
 
 
+def trading_fees(ledger: DataFrame) -> DataFrame:
+    """Per owner and year, what amounts exceeded quantity times price by, and on what turnover.
+
+    A difference that no fee explains points to a slip. Such a row is counted apart and not summed.
+    """
+    gross = F.col("quantity").cast("double") * F.col("price_eur")
+    fee, size = F.col("amount") - gross, F.abs(gross)
+    # A price is typed to the cent, so the product may be off by half a cent for each unit.
+    slack = ONE_CENT * (1 + F.abs("quantity").cast("double") / 2)
+    is_fee = F.col("is_fee")
+    return (
+        with_values(ledger, "owner_id", "trade_date", "amount")
+        .filter(gross != 0)
+        .withColumn("is_fee", fee.between(-slack, slack + MAX_FLAT_FEE_EUR + MAX_FEE_SHARE * size))
+        .groupBy("owner_id", F.year("trade_date").alias("trade_year"))
+        .agg(
+            F.count_if(is_fee).alias("trades"),
+            F.count_if(~is_fee).alias("unexplained_trades"),
+            or_zero(stable_sum(F.when(is_fee, size))).alias("turnover_eur"),
+            or_zero(stable_sum(F.when(is_fee, fee))).alias("fees_eur"),
+        )
+        .withColumn("fee_share", F.try_divide("fees_eur", "turnover_eur"))
+    )
+
+
 def holding_periods(closing: DataFrame) -> DataFrame:
     """The spells with a positive end-of-day position, from a holding's closing positions."""
     held, was_held = F.col("held"), F.col("was_held")

@@ -51,20 +51,17 @@ def held_bars(bars: DataFrame, active: DataFrame, start: date, end: date) -> Dat
     return current_bars(inside).join(active.select("ticker").distinct(), "ticker", "left_semi")
 
 
-def rate_on_trade_date(ledger: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rate of each trade's pair on exactly its date. The dollar rate alone is inverted."""
-    rate = F.col("rate")
-    quoted = current_rates(rates).select(
-        "fx_pair",
-        F.col("quote_date").alias("trade_date"),
-        F.when(F.col("fx_pair") == DOLLAR_PAIR, F.try_divide(F.lit(1.0), rate))
-        .otherwise(rate)
-        .alias("rate"),
-    )
+def with_rate_of_the_day(ledger: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add each trade's ``fx_pair`` and its ``rate`` on exactly the trade date, or null."""
+    quoted = current_rates(rates).withColumnRenamed("quote_date", "trade_date")
     trades = lookup(ledger, register.select("asset_id", "fx_pair"), "asset_id", "left")
-    return lookup(trades, quoted, ["fx_pair", "trade_date"], "left").select(
-        "txn_seq", "trade_date", "fx_pair", "rate"
-    )
+    return lookup(trades, quoted, ["fx_pair", "trade_date"], "left")
+
+
+def dollar_inverted() -> Column:
+    """The ``rate`` as lookups give it: euros per dollar, but other currencies per euro."""
+    rate = F.col("rate")
+    return F.when(F.col("fx_pair") == DOLLAR_PAIR, F.try_divide(F.lit(1.0), rate)).otherwise(rate)
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ from ledgerfold.workspace import materialize
 
 def bar_store(spark: SparkSession, folder: str) -> StoredTable:
     """The current bar of every ticker and day."""
-    return StoredTable(spark, folder, SCHEMAS["price_bars"].toDDL(), BAR_KEY)
+    return StoredTable(spark, folder, SCHEMAS["price_bars"].toDDL(), BAR_KEY, ["quote_date"])
 
 
 def rate_store(spark: SparkSession, folder: str) -> StoredTable:
     """The current rate of every pair and day."""
-    return StoredTable(spark, folder, SCHEMAS["fx_rates"].toDDL(), RATE_KEY)
+    return StoredTable(spark, folder, SCHEMAS["fx_rates"].toDDL(), RATE_KEY, ["quote_date"])
 
 
 def balance_store(spark: SparkSession, folder: str) -> StoredTable:
@@ -54,11 +56,14 @@ def total_store(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def newer_downloads(store: StoredTable, downloads: DataFrame) -> DataFrame:
-    """The latest download of each key, where it is later than the stored one."""
+    """The latest download of each key, where it is later than the stored one.
+
+    The store is read only from the batch's first day on.
+    """
     latest = latest_fetched(downloads, store.key)
     if store.version() is None:
         return latest
-    first_day = downloads.agg(F.min("quote_date")).scalar()
+    first_day = downloads.agg(F.min("quote_date")).first()[0] or date.max
     stored = store.read().filter(F.col("quote_date") >= first_day)
     known = stored.select(*store.key, F.col("fetched_at").alias("stored_at"))
     is_newer = F.coalesce(F.col("fetched_at") > F.col("stored_at"), F.lit(True))

@@ -72,6 +72,11 @@ def monthly_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.monthly_cash_flows(Tables(spark, data_dir).ledger)
 
 
+def trading_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each owner paid in fees per year: the cost that gains and returns leave out."""
+    return ledger.trading_fees(Tables(spark, data_dir).ledger)
+
+
 def approx_trading_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct owners traded each asset per month, per year and overall."""
     return ledger.approx_trading_owners(Tables(spark, data_dir).ledger)

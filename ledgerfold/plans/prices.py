@@ -70,4 +70,7 @@ def asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange rate on the exact date of every trade; for dollars, euros per dollar."""
     tables = Tables(spark, data_dir)
-    return quotes.rate_on_trade_date(tables.ledger, asset_register(tables.asset_ids), tables.rates)
+    register = asset_register(tables.asset_ids)
+    return quotes.with_rate_of_the_day(tables.ledger, register, tables.rates).select(
+        "txn_seq", "trade_date", "fx_pair", quotes.dollar_inverted().alias("rate")
+    )

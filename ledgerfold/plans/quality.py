@@ -44,6 +44,21 @@ def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.off_market_trades(tables.ledger, inputs.market(tables))
 
 
+def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose euro price is over 5% off their foreign price at the rate of the day.
+
+    It needs no market price, so it also covers the assets that are valued at trade prices.
+    """
+    tables = Tables(spark, data_dir)
+    register = asset_register(tables.asset_ids)
+    return quality.misconverted_trades(tables.ledger, register, tables.rates)
+
+
+def unbooked_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders who missed a split that others booked, so that their values are off by its ratio."""
+    return quality.unbooked_splits(Tables(spark, data_dir).ledger)
+
+
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of report days in which a ticker's price is only carried forward."""
     tables = Tables(spark, data_dir)

@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import exposure, valuation
+from ledgerfold.operators import books, exposure, valuation
 from ledgerfold.operators.registers import asset_classes
 from ledgerfold.plans import inputs
-from ledgerfold.settings import START_DATE
+from ledgerfold.settings import START_DATE, as_date
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.tables import Tables
 
@@ -55,9 +55,9 @@ def market_prices(
     owners: Collection[int] | None = None,
 ) -> DataFrame:
     """Each owner's panel of screened daily euro prices for the assets that they hold."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date)
-    days = valuation.holding_days(book.where(F.col("prices").isNotNull()))
-    return days.select(*HOLDING, "report_date", "price_eur")
+    start, tables = as_date(start_date), Tables(spark, data_dir, owners)
+    book = books.price_book(tables.ledger, inputs.market(tables), start)
+    return valuation.holding_days(book).select(*HOLDING, "report_date", "price_eur")
 
 
 def fallback_prices(
@@ -101,10 +101,11 @@ def valuation_differences(
     spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
 ) -> DataFrame:
     """How often and how far each owner's standard daily totals stray from the corrected ones."""
-    tables = Tables(spark, data_dir)
+    start, tables = as_date(start_date), Tables(spark, data_dir)
+    market = inputs.market(tables)
     return valuation.total_differences(
-        corrected=valuation.daily_totals(inputs.book(tables, start_date, corrected=True)),
-        standard=valuation.daily_totals(inputs.book(tables, start_date)),
+        corrected=valuation.daily_totals(books.corrected_book(tables.ledger, market, start)),
+        standard=valuation.daily_totals(books.standard_book(tables.ledger, market, start)),
     )
 
 

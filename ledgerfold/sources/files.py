@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, suppress
@@ -99,6 +100,7 @@ def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str])
                 _publish(files, paths, map(itemgetter(1), runs))
                 yield {"stem": stem, "error": None}
             except OSError as error:
+                logging.getLogger(__name__).warning("could not write %s: %s", paths[0], error)
                 yield {"stem": stem, "error": str(error)}
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

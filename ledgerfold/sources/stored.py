@@ -39,13 +39,15 @@ class StoredTable:
     nothing, which makes a replayed batch harmless.
 
     With a ``key``, the newest version of each row wins, and after ``compact_after`` versions the
-    table is written out whole so that readers can skip what came before.
+    table is written out whole so that readers can skip what came before. Files are ``sorted_by``
+    the columns whose filters should be able to skip parts of them.
     """
 
     spark: SparkSession
     folder: str
     columns: str
     key: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
     compact_after: int = 16
 
     def version(self) -> int | None:
@@ -111,6 +113,8 @@ class StoredTable:
         number = next((commit.number + 1 for commit in self._commits()), 0)
         name = _Commit(number, version, kind, uuid.uuid4().hex).name
         versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+        if self.sorted_by:
+            versioned = versioned.sortWithinPartitions(*self.sorted_by)
         versioned.write.parquet(f"{self.folder}/data/{name}")
         create_marker(self.spark, f"{self.folder}/commits/{name}")
 

@@ -107,7 +107,9 @@ class _PortfolioValues:
     def __init__(self, tables: Tables, folder: str) -> None:
         spark, self.tables = tables.spark, tables
         self.balances = balance_store(spark, f"{folder}/balances")
-        self.quotes = StoredTable(spark, f"{folder}/quotes", _QUOTE, [*_SERIES, "quote_date"])
+        self.quotes = StoredTable(
+            spark, f"{folder}/quotes", _QUOTE, [*_SERIES, "quote_date"], sorted_by=["quote_date"]
+        )
         self.latest = StoredTable(spark, f"{folder}/latest", _LATEST_QUOTE, _SERIES)
         self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_VALUE, ["owner_id"])
 

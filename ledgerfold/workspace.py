@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -18,21 +22,25 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in only when the setting is unset and Spark runs on one machine.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerfold-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if in_use is None or f"{urlparse(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     if chosen is not None:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    _log.info("no folder was given, so the output goes to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -120,6 +120,15 @@ def _odd_quotes(chance: random.Random) -> tuple[Rows, Rows]:
     return bars, rates
 
 
+def _split_that_some_missed() -> Rows:
+    """Five owners buy at an unconverted price; three book a split, one late and one never."""
+    bought = [trade(0, owner, 9_000, _DAYS[299], owner, 70, price_fx=70) for owner in range(11, 16)]
+    booked_on = {11: _DAYS[320], 12: _DAYS[320], 13: _DAYS[320], 14: _DAYS[327]}
+    wrong_price = trade(0, 15, 9_001, _DAYS[300], 1, 2_000, price_fx=20)
+    splits = [trade(0, owner, 9_000, day, 2 * owner, 0) for owner, day in booked_on.items()]
+    return [*bought, *splits, wrong_price]
+
+
 def _odd_trades(chance: random.Random) -> Rows:
     """A third of the rows are one holding's, on a few days that span many blocks of entries."""
     rows = []
@@ -138,6 +147,7 @@ def _odd_trades(chance: random.Random) -> Rows:
         while chance.random() < 0.1:
             booked_at += timedelta(seconds=chance.choice([0, 0.5, 600, 601]))
             rows.append({**rows[-1], "booked_at": booked_at})
+    rows += _split_that_some_missed()
     chance.shuffle(rows)
     gap = 2**ENTRY_BLOCK_BITS // 128
     return [{**row, "txn_seq": index * gap} for index, row in enumerate(rows, start=-50)]
