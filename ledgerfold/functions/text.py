@@ -32,15 +32,3 @@ def csv_text(text: Column) -> Column:
 def csv_number(number: Column) -> Column:
     """A number as a CSV cell; null is an empty cell."""
     return F.coalesce(number.cast("string"), F.lit(""))
-
-
-def csv_cents(amount: Column) -> Column:
-    """A double already rounded to two places as a CSV cell, without an exponent."""
-    cents = F.rint(F.abs(amount) * 100.0).try_cast("long")
-    digits = F.concat(
-        F.when(amount < 0, "-").otherwise(""),
-        F.call_function("div", cents, F.lit(100)).cast("string"),
-        F.lit("."),
-        F.lpad((cents % 100).cast("string"), 2, "0"),
-    )
-    return F.coalesce(digits, csv_number(amount))

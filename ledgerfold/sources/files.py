@@ -29,7 +29,8 @@ from ledgerfold.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _OUTCOMES_PER_BATCH = 1_000
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
+_CHUNKS_PER_BATCH = 32
 _OUTCOME = pa.schema([("stem", pa.string()), ("error", pa.string())])
 
 
@@ -151,7 +152,7 @@ def read_number_columns(names: DataFrame, folder: str) -> DataFrame:
     """
     root = qualified(names.sparkSession, folder)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         files, base = _open_root(root)
         for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
@@ -159,5 +160,8 @@ def read_number_columns(names: DataFrame, folder: str) -> DataFrame:
                 for chunk in _column_chunks(io.TextIOWrapper(stream, "utf-8", newline="")):
                     yield pa.record_batch({"name": [name] * len(chunk["heading"]), **chunk})
 
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pa.concat_batches, batched(chunks(batches), _CHUNKS_PER_BATCH))
+
     schema = "name string, column_no int, heading string, chunk_no bigint, cells array<double>"
     return names.select("name").mapInArrow(read, schema)

@@ -51,10 +51,10 @@ def test_only_real_dates_written_exactly_are_parsed(spark):
     assert parsed == [date(2024, 2, 29)] + [None] * len(wrong)
 
 
-def test_amounts_are_written_without_an_exponent(spark):
-    cells = evaluate(spark, text.csv_cents, [12345678901.1, -0.05, 0.0, None])
+def test_text_is_quoted_only_where_a_reader_could_change_it(spark):
+    cells = evaluate(spark, text.csv_text, ["Plain name", 'a,"b"', " padded", "two\nlines", None])
 
-    assert cells == ["12345678901.10", "-0.05", "0.00", ""]
+    assert cells == ["Plain name", '"a,""b"""', '" padded"', '"two\nlines"', ""]
 
 
 def test_a_day_finds_its_slots_on_the_calendar(spark):

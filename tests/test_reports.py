@@ -1,6 +1,7 @@
 """The files that report runs leave behind."""
 
 import csv
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from ledgerfold.definitions import definition
 from ledgerfold.operators.reports import REPORT_TITLES
 from ledgerfold.plans import quality, reports, requests, trends
 from ledgerfold.settings import START_DATE
-from tests.builders import write_tables
+from tests.builders import asset, bar, rate, trade, write_tables
 from tests.comparison import assert_rows, defined_rows, grouped, run_sql
 
 STAMP = "20260102_030405"
@@ -91,6 +92,33 @@ def test_each_request_is_valued_as_a_run_from_its_own_start_would(spark, data_di
     assert_rows(outcome.toArrow(), expected)
 
 
+HUGE_PORTFOLIO = range(-100, 4_400)
+
+
+def reports_of_a_huge_portfolio(spark, data_dir):
+    """More holdings than one block of assets, and more cells than one chunk of a file."""
+    days = [START_DATE + timedelta(offset) for offset in range(40)]
+    folder = write_tables(
+        Path(data_dir, "huge"),
+        asset_ids=[asset(number, "A", name=f"n{number}") for number in HUGE_PORTFOLIO],
+        asset_transactions=[trade(n, 1, n, days[1], n + 101) for n in HUGE_PORTFOLIO],
+        price_bars=[bar("A", day, day.day) for day in days],
+        fx_rates=[rate("EURUSD=X", day, 1) for day in days],
+    )
+    return reports.export_reports(spark, folder).filter("report = 'Portfolio Values'")
+
+
+@pytest.mark.job(run=reports_of_a_huge_portfolio)
+def test_lines_built_by_several_tasks_keep_their_columns_in_order(result):
+    last_values = {f"n{number}": 9.0 * (number + 101) for number in HUGE_PORTFOLIO}
+    columns = enumerate([*last_values.items(), ("total", sum(last_values.values()))], start=1)
+
+    assert_rows(
+        result,
+        [(1, "Portfolio Values", no, heading, 40, 40, 39, last) for no, (heading, last) in columns],
+    )
+
+
 @pytest.mark.parametrize("start", ["2025-02-30", "2025-1-1", "20250101", " 2025-01-01", None])
 def test_an_invalid_start_is_refused_before_writing(spark, data_dir, tmp_path, start):
     with pytest.raises(ValueError, match="not a real date"):
