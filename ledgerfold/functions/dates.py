@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def date_literal(day: date) -> Column:
+    """A literal for a date found in the data; ``lit`` fails on years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def parse_iso_date(text: Column) -> Column:
     """The date that ``text`` spells exactly as ``YYYY-MM-DD``; null for anything else."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

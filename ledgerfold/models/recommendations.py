@@ -1,7 +1,7 @@
 """Suggestions of new assets from what owners with the same favourites bought.
 
-The model gives every asset a short list of companions, scored by how often the owners who favour
-the asset also bought the companion. An owner's score for an asset is the sum over their purchases.
+The model is a set of association rules: of the owners who favour one asset, this share also bought
+that companion. An owner's score for an asset sums the rules that lead to it from their purchases.
 Equal scores, including all the zeros, are ranked by popularity.
 """
 
@@ -9,43 +9,43 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import complete_trades
-from ledgerfold.operators.running import SUM, asset_block, fold_preceding
+from ledgerfold.operators.running import SUM, asset_block, fold_preceding, top_rows
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
-FAVOURITES = 8
-COMPANIONS = 30
-# Added to an asset's number of fans, so that a companion seen once does not score a certainty.
+# A favourite makes up at least this share of its owner's purchases.
+FAVOURITE_SHARE = 0.05
+# A rule must hold for this many of an asset's fans, and for this share of them.
+MIN_SUPPORT, MIN_CONFIDENCE = 2, 0.02
+# Added to an asset's number of fans, so that a rule seen twice does not score a certainty.
 PRIOR_FANS = 3
 
 
-def _best(rows: DataFrame, key: str, count: int, *order: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).filter(F.col("place") <= count)
-
-
-def _companions(bought: DataFrame) -> DataFrame:
-    """Learn the lists. A purchase meets only its owner's favourites, so the work is linear."""
-    favourites = _best(bought, "owner_id", FAVOURITES, F.desc("purchases"), "asset_id")
-    favourites = favourites.select(*HOLDING)
+def _rules(bought: DataFrame) -> DataFrame:
+    """Learn the rules. Only few assets can each have a twentieth, so the work is linear."""
+    totals = bought.groupBy("owner_id").agg(F.sum("purchases").alias("total"))
+    favourites = (
+        lookup(bought, totals, "owner_id")
+        .filter(F.col("purchases") >= FAVOURITE_SHARE * F.col("total"))
+        .select(*HOLDING)
+    )
     fans = favourites.groupBy("asset_id").agg(F.count("*").alias("fans"))
-    together = (
+    confidence = F.col("support") / (F.col("fans") + PRIOR_FANS)
+    return (
         lookup(bought.selectExpr("owner_id", "asset_id AS companion"), favourites, "owner_id")
         .filter(F.col("companion") != F.col("asset_id"))
         .groupBy("asset_id", "companion")
-        .agg(F.count("*").alias("owners"))
-    )
-    score = F.col("owners") / (F.col("fans") + PRIOR_FANS)
-    return (
-        _best(together, "asset_id", COMPANIONS, F.desc("owners"), "companion")
-        .join(fans, "asset_id")
-        .select("asset_id", "companion", score.cast("decimal(8,6)").alias("score"))
+        .agg(F.count("*").alias("support"))
+        .filter(F.col("support") >= MIN_SUPPORT)
+        .transform(lookup, fans, "asset_id")
+        .filter(confidence >= MIN_CONFIDENCE)
+        .select("asset_id", "companion", confidence.cast("decimal(8,6)").alias("score"))
     )
 
 
@@ -71,7 +71,7 @@ def suggest(bought: DataFrame, choices: int) -> DataFrame:
     so the ranking is exact for the model although no owner is compared with every asset.
     """
     ranks = materialize(_popularity_ranks(bought))
-    scored = lookup(bought, _companions(bought), "asset_id").select(
+    scored = lookup(bought, _rules(bought), "asset_id").select(
         "owner_id", F.col("companion").alias("asset_id"), "score"
     )
     popular = (
@@ -89,8 +89,9 @@ def suggest(bought: DataFrame, choices: int) -> DataFrame:
         .filter(F.col("known") == 0)
         .transform(lookup, ranks, "asset_id")
     )
-    return _best(candidates, "owner_id", choices, F.desc("score"), "rank").select(
-        "owner_id", F.col("place").alias("choice_no"), "asset_id"
+    best_first = Window.partitionBy("owner_id").orderBy(F.desc("score"), "rank")
+    return top_rows(candidates, best_first, choices, "choice_no").select(
+        "owner_id", "choice_no", "asset_id"
     )
 
 

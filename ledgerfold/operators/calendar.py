@@ -6,6 +6,7 @@ from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ class Calendar:
         """The last day of each month, also of an unfinished one."""
         return Calendar(tuple({(day.year, day.month): day for day in self.days}.values()))
 
-    def slots(self) -> Column:
-        """An array of all slots."""
-        return constant_array(range(len(self)), "int")
+    def left_in_month(self, slot: Column) -> Column:
+        """How many slots follow this one within its month."""
+        months = (list(days) for _, days in groupby(self.days, lambda day: (day.year, day.month)))
+        left = (count for days in months for count in reversed(range(len(days))))
+        return F.get(constant_array(left, "int"), slot)
 
     def date_at(self, slot: Column) -> Column:
         """The day in a slot; null outside the calendar."""

@@ -13,6 +13,7 @@ from ledgerfold.operators.joins import colocate, lookup
 from ledgerfold.operators.positions import open_positions
 from ledgerfold.operators.pricing import Market, latest_prices
 from ledgerfold.operators.registers import CLASS_COLUMNS
+from ledgerfold.operators.running import top_rows
 from ledgerfold.operators.valuation import day_total, holding_days
 from ledgerfold.sources.schemas import HOLDING
 
@@ -139,8 +140,7 @@ def _largest(values: DataFrame, count: int) -> DataFrame:
     """Per owner, the ``count`` largest holdings in order as the array ``largest``."""
     by_size = Window.partitionBy("owner_id").orderBy(F.desc("value_eur"), "asset_id")
     return (
-        values.withColumn("place", F.row_number().over(by_size))
-        .filter(F.col("place") <= count)
+        top_rows(values, by_size, count)
         .groupBy("owner_id")
         .agg(collect_sorted("place", "asset_id", "value_eur").alias("largest"))
     )

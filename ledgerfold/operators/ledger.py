@@ -9,7 +9,7 @@ from ledgerfold.functions.dates import month_of
 from ledgerfold.functions.numbers import ONE_CENT, or_zero, positive, stable_sum
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import HOLDING_DAY, by_trade_date, with_values
-from ledgerfold.operators.running import SUM, fold_preceding, so_far, with_entry_block
+from ledgerfold.operators.running import SUM, fold_preceding, so_far, top_rows, with_entry_block
 from ledgerfold.sources.schemas import HOLDING, TRADE_COLUMNS
 
 # 2^14 registers give a standard error of 0.8%; an accuracy of 1,000 a rank error of 0.1%.
@@ -36,15 +36,12 @@ def owner_statements(ledger: DataFrame) -> DataFrame:
 
 
 def latest_trades(ledger: DataFrame, count: int) -> DataFrame:
-    """Each owner's ``count`` latest rows. Spark applies the limit before the shuffle too."""
+    """Each owner's ``count`` latest rows, undated ones last."""
     newest_first = Window.partitionBy("owner_id").orderBy(
         F.desc_nulls_last("trade_date"), F.desc("txn_seq")
     )
-    return (
-        with_values(ledger, "owner_id")
-        .withColumn("recency", F.row_number().over(newest_first))
-        .filter(F.col("recency") <= count)
-        .select("owner_id", "recency", "txn_seq", "asset_id", "trade_date", "quantity", "amount")
+    return top_rows(with_values(ledger, "owner_id"), newest_first, count, "recency").select(
+        "owner_id", "recency", "txn_seq", "asset_id", "trade_date", "quantity", "amount"
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.operators.joins import lookup, spread
-from ledgerfold.operators.running import SUM, asset_block, fold_preceding
+from ledgerfold.operators.running import SUM, asset_block, fold_preceding, top_rows
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
@@ -28,9 +28,7 @@ def _largest_holders(holdings: DataFrame, count: int) -> DataFrame:
     sizes = holdings.groupBy("owner_id").agg(F.count("*").alias("size"))
     by_size = Window.partitionBy("asset_id").orderBy(F.desc("size"), "owner_id")
     return (
-        lookup(holdings, sizes, "owner_id")
-        .withColumn("place", F.row_number().over(by_size))
-        .filter(F.col("place") <= count)
+        top_rows(lookup(holdings, sizes, "owner_id"), by_size, count)
         .groupBy("asset_id")
         .agg(F.collect_list("owner_id").alias("largest"))
     )

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.dates import date_literal
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.functions.text import is_given
@@ -116,7 +117,7 @@ def screened_series(
     for an asset that has no pair or fails the null screen. No start may precede ``earliest``.
     """
     history = (
-        current_closes(market.bars.filter(F.col("quote_date") >= earliest))
+        current_closes(market.bars.filter(F.col("quote_date") >= date_literal(earliest)))
         .withColumn("slot", calendar.slot_of(F.col("quote_date")))
         .groupBy("ticker")
         .agg(collect_sorted("quote_date", "slot", "close_price").alias("history"))

@@ -57,6 +57,14 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def top_rows(rows: DataFrame, window: WindowSpec, count: int, place: str = "place") -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
+
+    Spark also applies the limit before the shuffle, so a hot group needs no slicing.
+    """
+    return rows.withColumn(place, F.row_number().over(window)).filter(F.col(place) <= count)
+
+
 def fold_preceding(
     rows: DataFrame,
     keys: Sequence[str],

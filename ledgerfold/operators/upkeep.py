@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.dates import date_literal
 from ledgerfold.functions.numbers import round_cents
 from ledgerfold.operators.positions import (
     HOLDING_DAY,
@@ -64,7 +65,7 @@ def newer_downloads(store: StoredTable, downloads: DataFrame) -> DataFrame:
     if store.version() is None:
         return latest
     first_day = downloads.agg(F.min("quote_date")).first()[0] or date.max
-    stored = store.read().filter(F.col("quote_date") >= first_day)
+    stored = store.read().filter(F.col("quote_date") >= date_literal(first_day))
     known = stored.select(*store.key, F.col("fetched_at").alias("stored_at"))
     is_newer = F.coalesce(F.col("fetched_at") > F.col("stored_at"), F.lit(True))
     return latest.join(known, list(store.key), "left").filter(is_newer).drop("stored_at")

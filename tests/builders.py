@@ -185,5 +185,6 @@ def odd_rows() -> dict[str, Rows]:
                 "ma_periods": chance.choice(periods),
             }
             for index in range(1, 60)
-        ],
+        ]
+        + [{"request_id": -60, "owner_id": 1, "start_date": "0001-01-01"}],
     }
