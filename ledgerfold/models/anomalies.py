@@ -43,11 +43,8 @@ def _with_habits(trades: DataFrame) -> DataFrame:
     assets = trades.groupBy("asset_id").agg(_quartiles("size").alias("asset_size"))
     month = ["asset_id", "month", "quoted"]
     months = trades.groupBy(*month).agg(_quartiles("price").alias("month_price"))
-    return (
-        lookup(trades, owners, "owner_id", "left")
-        .transform(lookup, assets, "asset_id", "left")
-        .transform(lookup, months, month, "left")
-    )
+    for_assets = lookup(months, assets, "asset_id")
+    return lookup(lookup(trades, owners, "owner_id", "left"), for_assets, month, "left")
 
 
 def _deviation(measure: str, habit: str) -> Column:
@@ -62,7 +59,7 @@ def _measured(ledger: DataFrame, market: Market) -> DataFrame:
     return with_market_price(ledger, market, MAX_QUOTE_AGE_DAYS).select(
         "txn_seq",
         *HOLDING_DAY,
-        month_of("trade_date").alias("month"),
+        or_zero(F.unix_date(month_of("trade_date"))).alias("month"),
         market_price.isNotNull().alias("quoted"),
         F.log(F.abs("amount")).alias("size"),
         (F.log("price_eur") - or_zero(F.log(market_price))).alias("price"),

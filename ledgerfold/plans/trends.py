@@ -57,8 +57,8 @@ def holding_trends(
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
     series = materialize(trends.trend_series(closes, periods))
 
-    files = lookup(held, trends.series_as_csv(series), "ticker").withColumn(
-        "stem", F.format_string("owner_%d/Trend_%d", *HOLDING)
+    files = lookup(held, trends.series_as_csv(series), "ticker").withColumns(
+        {"stem": F.format_string("owner_%d/Trend_%d", *HOLDING), "is_last": F.lit(True)}
     )
     folder = output_folder(spark, output_dir, "trends")
     require_written(write_text_files(files, folder, {"text": ending}))

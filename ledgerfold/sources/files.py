@@ -14,8 +14,8 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, suppress
 from itertools import batched, chain, groupby
-from operator import itemgetter
-from typing import Any, TextIO
+from operator import attrgetter
+from typing import Any, NamedTuple, TextIO
 
 import numpy as np
 import pyarrow as pa
@@ -41,21 +41,28 @@ def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[pa.Buffer]]]:
-    """Join the text of consecutive rows with the same stem, column by column."""
+class _Run(NamedTuple):
+    """The joined text of consecutive rows of one stem, for each of its files."""
+
+    stem: str
+    is_last: bool
+    texts: list[pa.Buffer]
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
-        stems, *texts = batch.columns
+        stems, is_last, *texts = batch.columns
         runs = pc.run_end_encode(stems)
-        offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+        ends = runs.run_ends.to_pylist()
         joined = [
-            pc.binary_join(pa.ListArray.from_arrays(offsets, text), pa.scalar("", text.type))
+            pc.binary_join(pa.ListArray.from_arrays([0, *ends], text), pa.scalar("", text.type))
             for text in texts
         ]
-        for index, stem in enumerate(runs.values.to_pylist()):
-            yield stem, [text[index].as_buffer() for text in joined]
+        for stem, end, *parts in zip(runs.values.to_pylist(), ends, *joined):
+            yield _Run(stem, is_last[end - 1].as_py(), [part.as_buffer() for part in parts])
 
 
-def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[list[pa.Buffer]]) -> None:
+def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[_Run]) -> None:
     """Fill hidden drafts of the files that are still missing, then give them their names."""
     folder = paths[0].rpartition("/")[0]
     drafts = {
@@ -70,9 +77,12 @@ def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[list[pa.
                 index: stack.enter_context(files.open_output_stream(draft))
                 for index, draft in drafts.items()
             }
-            for texts in runs:
+            for run in runs:
                 for index, stream in streams.items():
-                    stream.write(texts[index])
+                    stream.write(run.texts[index])
+        # When a task dies, its input can seem to end normally.
+        if not run.is_last:
+            raise EOFError(f"the text of {run.stem} was cut off")
         for index in list(drafts):
             files.move(drafts[index], paths[index])
             del drafts[index]
@@ -85,41 +95,33 @@ def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[list[pa.
 def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str]) -> DataFrame:
     """Write ``<folder>/<stem><ending>`` for every ``stem`` and each text column in ``endings``.
 
-    The rows of a stem must be together and in order within one partition. A file appears only
-    when complete, and one that exists is kept, so a retried task or a resumed run neither doubles
-    nor truncates it. Returns each ``stem`` with the ``error`` that kept it from being written, if
-    any; such an error does not stop the other stems.
+    The rows of a stem must be together and in order within one partition, with ``is_last`` true
+    on the final one. A file appears only when complete, and one that exists is kept, so a retried
+    task or a resumed run neither doubles nor truncates it. Returns each ``stem`` with the ``error``
+    that kept it from being written, if any; such an error does not stop the other stems.
     """
     root = qualified(pieces.sparkSession, folder)
     suffixes = list(endings.values())
 
     def outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, str | None]]:
         files, base = _open_root(root)
-        for stem, runs in groupby(_runs(batches), key=itemgetter(0)):
+        for stem, runs in groupby(_runs(batches), key=attrgetter("stem")):
             paths = [f"{base}/{stem}{suffix}" for suffix in suffixes]
             try:
-                _publish(files, paths, map(itemgetter(1), runs))
+                _publish(files, paths, runs)
                 yield {"stem": stem, "error": None}
             except OSError as error:
                 logging.getLogger(__name__).warning("could not write %s: %s", paths[0], error)
                 yield {"stem": stem, "error": str(error)}
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(outcomes(_failing_loudly(batches)), _OUTCOMES_PER_BATCH):
+        for rows in batched(outcomes(batches), _OUTCOMES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), _OUTCOME)
 
-    texts = pieces.select("stem", *endings)
+    texts = pieces.select("stem", "is_last", *endings)
     return materialize(texts.mapInArrow(write, "stem string, error string"))
 
 
-def _failing_loudly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep a broken feed of rows from being taken for the failure of a single file."""
-    try:
-        yield from batches
-    except OSError as error:
-        raise RuntimeError("the task's input ended early") from error
-
-
 def require_written(outcomes: DataFrame) -> DataFrame:
     """Pass on the result of :func:`write_text_files`, or raise one of its errors."""
     failure = outcomes.filter("error IS NOT NULL").first()

@@ -13,6 +13,7 @@ from ledgerfold.functions.dates import SECONDS_PER_HOUR, seconds_between, time_b
 from ledgerfold.functions.numbers import add_units, or_zero
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import with_values
+from ledgerfold.operators.quality import with_original_entry
 from ledgerfold.operators.running import (
     GREATEST,
     UNIT_SUM,
@@ -35,19 +36,12 @@ def _with_booking_order(rows: DataFrame) -> DataFrame:
 
 def repeated_bookings(rows: DataFrame, within_seconds: int) -> DataFrame:
     """The rows booked soon after their nearest earlier twin, a row with the same typed values."""
-    trades = rows.withColumn("trade", F.struct(*TRADE_COLUMNS))
-    repeated = (
-        trades.groupBy("trade")
-        .agg(F.min("txn_seq").alias("twin_id"), F.count("*").alias("twins"))
-        .filter(F.col("twins") > 1)
-    )
-    twins = materialize(
-        lookup(trades, repeated, "trade").select("twin_id", "txn_seq", *HOLDING, "booked_at")
-    )
+    bookings = with_original_entry(rows).select("original_seq", "txn_seq", *HOLDING, "booked_at")
+    twins = materialize(with_values(bookings, "original_seq"))
     ordered = _with_booking_order(twins).withColumn("booking", F.struct("booked_at", "txn_seq"))
     order = (("hour",), *_WITHIN_HOUR)
     return (
-        fold_preceding(ordered, ["twin_id"], order, GREATEST, "booking", "previous")
+        fold_preceding(ordered, ["original_seq"], order, GREATEST, "booking", "previous")
         .select(
             "txn_seq",
             *HOLDING,

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from ledgerfold.definitions import definition
 from ledgerfold.operators.reports import REPORT_TITLES
 from ledgerfold.plans import quality, reports, requests, trends
 from ledgerfold.settings import START_DATE
+from ledgerfold.sources.files import write_text_files
 from tests.builders import asset, bar, rate, trade, write_tables
 from tests.comparison import assert_rows, defined_rows, grouped, run_sql
 
@@ -119,6 +120,17 @@ def test_lines_built_by_several_tasks_keep_their_columns_in_order(result):
     )
 
 
+def test_text_that_is_cut_off_never_becomes_a_file(spark, tmp_path):
+    pieces = spark.range(0, 3, 1, 1).selectExpr(
+        "IF(id < 2, 'whole', 'cut') AS stem", "id = 1 AS is_last", "string(id) AS text"
+    )
+
+    with pytest.raises(PythonException, match="cut off"):
+        write_text_files(pieces, str(tmp_path), {"text": ".txt"})
+
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"whole.txt": "01"}
+
+
 @pytest.mark.parametrize("start", ["2025-02-30", "2025-1-1", "20250101", " 2025-01-01", None])
 def test_an_invalid_start_is_refused_before_writing(spark, data_dir, tmp_path, start):
     with pytest.raises(ValueError, match="not a real date"):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import lookup
-from ledgerfold.plans import ledger, prices
+from ledgerfold.plans import ledger, prices, valuation
 
 
 def plan_of(frame) -> str:
@@ -59,6 +59,13 @@ def test_windows_over_ledger_rows_see_one_block_of_entries(large_scale, data_dir
     assert over_rows and all(re.search(r"entry_block#\d+L, ", window) for window in over_rows)
 
 
+def test_the_valuation_is_expanded_into_days_after_its_last_shuffle(large_scale, data_dir):
+    plan = plan_of(valuation.portfolio_valuation(large_scale, data_dir))
+
+    assert plan.index("Generate explode") < plan.index("Exchange")
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
+
+
 def test_a_preview_is_cut_down_before_the_shuffle(large_scale, data_dir):
     plan = plan_of(ledger.preview_trades(large_scale, data_dir))
 
