@@ -34,7 +34,8 @@ _BLOCK = [*HOLDING_DAY, "entry_block"]
 
 
 def _priced_trades(ledger: DataFrame) -> DataFrame:
-    return complete_trades(ledger).select("txn_seq", *HOLDING_DAY, "quantity", "price_eur")
+    trades = complete_trades(with_entry_block(ledger))
+    return trades.select("txn_seq", *_BLOCK, "quantity", "price_eur")
 
 
 def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
@@ -111,8 +112,7 @@ def _unit_ranges(trades: DataFrame, trades_per_stretch: int) -> DataFrame:
     quantity, stock = F.col("quantity"), F.col("stock")
     in_block = Window.partitionBy(*_BLOCK).orderBy("txn_seq")
     rows = (
-        with_entry_block(trades)
-        .withColumn("purchase", F.when(quantity > 0, quantity).otherwise(0))
+        trades.withColumn("purchase", F.when(quantity > 0, quantity).otherwise(0))
         .withColumns(
             {
                 "bought": F.sum("purchase").over(so_far(in_block)),

@@ -26,7 +26,7 @@ _AFTER_ALL_DATES = 2**31
 def owner_statements(ledger: DataFrame) -> DataFrame:
     """Each owner's rows with a ``line_no`` by date and entry number, undated rows last."""
     day_no = F.coalesce(F.unix_date("trade_date").cast("long"), F.lit(_AFTER_ALL_DATES))
-    rows = with_entry_block(with_values(ledger, "owner_id")).withColumns(
+    rows = with_values(with_entry_block(ledger), "owner_id").withColumns(
         {"day_no": day_no, "lines": F.lit(1)}
     )
     order = (("day_no", "entry_block"), ("txn_seq",))

@@ -60,11 +60,10 @@ def active_assets(ledger: DataFrame, quotable: DataFrame) -> DataFrame:
 def with_positions(trades: DataFrame) -> DataFrame:
     """Add ``position_before`` and ``position_after`` to dated rows of known holdings.
 
-    A row without a quantity has no position after it and leaves later ones untouched.
+    The rows need their ``entry_block``. One without a quantity has no position after it and
+    leaves later ones untouched.
     """
-    running = fold_preceding(
-        with_entry_block(trades), HOLDING, TRADE_ORDER, UNIT_SUM, "quantity", "position_before"
-    )
+    running = fold_preceding(trades, HOLDING, TRADE_ORDER, UNIT_SUM, "quantity", "position_before")
     before = or_zero("position_before")
     return running.withColumns(
         {"position_before": before, "position_after": add_units(before, F.col("quantity"))}
@@ -73,7 +72,7 @@ def with_positions(trades: DataFrame) -> DataFrame:
 
 def running_quantity(ledger: DataFrame) -> DataFrame:
     """The position after every dated ledger row, in order of date and entry number."""
-    return with_positions(with_values(ledger, *HOLDING_DAY)).select(
+    return with_positions(with_values(with_entry_block(ledger), *HOLDING_DAY)).select(
         "txn_seq", *HOLDING_DAY, "quantity", F.col("position_after").alias("cumulative_quantity")
     )
 
@@ -108,7 +107,7 @@ def peak_positions(ledger: DataFrame) -> DataFrame:
     in_block = so_far(Window.partitionBy(*block).orderBy("txn_seq"))
     moved = F.when(F.col("quantity").isNotNull(), F.sum("quantity").over(in_block))
     blocks = (
-        with_entry_block(with_values(ledger, *HOLDING))
+        with_values(with_entry_block(ledger), *HOLDING)
         .withColumn("moved", moved)
         .groupBy(*block)
         .agg(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import add_units
 
-ENTRY_BLOCK_BITS = 22
+MIN_ENTRY_BLOCK_BITS = 20
+MAX_ENTRY_BLOCKS = 8_192
 ASSET_BLOCK_BITS = 12
 
 # Ledger order, coarse to fine. Rows need the column that :func:`with_entry_block` adds.
@@ -38,8 +39,14 @@ GREATEST = Fold(F.max, F.greatest)
 
 
 def with_entry_block(ledger: DataFrame) -> DataFrame:
-    """Number the blocks of consecutive entries. ``txn_seq`` is unique, which bounds a block."""
-    return ledger.withColumn("entry_block", F.shiftright("txn_seq", ENTRY_BLOCK_BITS))
+    """Add ``entry_block``, which cuts the range of ``txn_seq`` into equal parts.
+
+    Blocks divide the rows of one busy day among tasks. They widen as the ledger grows, so a group
+    never has more summaries than about ``MAX_ENTRY_BLOCKS`` for each of its days.
+    """
+    width = f"(double(max(txn_seq)) - min(txn_seq)) / {MAX_ENTRY_BLOCKS}"
+    bits = ledger.selectExpr(f"greatest(int(ceil(log2({width}))), {MIN_ENTRY_BLOCK_BITS})").scalar()
+    return ledger.withColumn("entry_block", F.call_function("shiftright", F.col("txn_seq"), bits))
 
 
 def asset_block() -> Column:

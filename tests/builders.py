@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerfold.operators.running import ENTRY_BLOCK_BITS
+from ledgerfold.operators.running import MIN_ENTRY_BLOCK_BITS
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.tables import table_path
 
@@ -149,7 +149,7 @@ def _odd_trades(chance: random.Random) -> Rows:
             rows.append({**rows[-1], "booked_at": booked_at})
     rows += _split_that_some_missed()
     chance.shuffle(rows)
-    gap = 2**ENTRY_BLOCK_BITS // 128
+    gap = 2**MIN_ENTRY_BLOCK_BITS // 128
     return [{**row, "txn_seq": index * gap} for index, row in enumerate(rows, start=-50)]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.running import MAX_ENTRY_BLOCKS, with_entry_block
 from ledgerfold.plans import ledger, prices, valuation
 
 
@@ -59,6 +60,14 @@ def test_windows_over_ledger_rows_see_one_block_of_entries(large_scale, data_dir
     assert over_rows and all(re.search(r"entry_block#\d+L, ", window) for window in over_rows)
 
 
+def test_the_number_of_entry_blocks_is_bounded_however_sparse_the_entries(spark):
+    entries = spark.range(100_000).selectExpr("xxhash64(id) AS txn_seq")
+
+    blocks = with_entry_block(entries).select("entry_block").distinct().count()
+
+    assert MAX_ENTRY_BLOCKS / 2 <= blocks <= MAX_ENTRY_BLOCKS + 1
+
+
 def test_the_valuation_is_expanded_into_days_after_its_last_shuffle(large_scale, data_dir):
     plan = plan_of(valuation.portfolio_valuation(large_scale, data_dir))
 
