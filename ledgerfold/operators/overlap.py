@@ -20,7 +20,9 @@ from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
 ASSET_PAIR = ["asset_a", "asset_b"]
+# Sets of up to this many assets are matched on two rare assets at once, larger ones on one.
 SMALL_SET = 24
+OWNER_BLOCK_BITS = 12
 
 
 def _largest_holders(holdings: DataFrame, count: int) -> DataFrame:
@@ -153,6 +155,30 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Multiply pairs of sets out into pairs of their owners, one pair of id blocks at a time."""
+    block = F.shiftright("owner_id", OWNER_BLOCK_BITS)
+    blocks = owners.groupBy("set_id", "size", block).agg(F.collect_list("owner_id"))
+    tiles = set_pairs
+    for side in ("small", "large"):
+        named = blocks.toDF(side, f"{side}_size", f"{side}_block", f"{side}_owners")
+        tiles = lookup(tiles, named, side)
+
+    small, large, shared = F.col("small_owner"), F.col("large_owner"), F.col("shared_assets")
+    return (
+        spread(tiles, "small", "small_block", "large", "large_block")
+        .withColumn("small_owner", F.explode("small_owners"))
+        .withColumn("large_owner", F.explode("large_owners"))
+        .filter((F.col("small") != F.col("large")) | (small < large))
+        .select(
+            F.least(small, large).alias("owner_a"),
+            F.greatest(small, large).alias("owner_b"),
+            shared,
+            (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("jaccard"),
+        )
+    )
+
+
 def similar_portfolios(active: DataFrame, threshold: Fraction, min_assets: int) -> DataFrame:
     """All pairs of owners whose sets of assets have a Jaccard similarity of at least ``threshold``.
 
@@ -165,14 +191,4 @@ def similar_portfolios(active: DataFrame, threshold: Fraction, min_assets: int)
     sets = owners.filter(F.col("owner_id") == F.col("set_id"))
     members = materialize(_rarest_first(lookup(holdings, sets, "owner_id")))
     pairs = _similar_sets(members, threshold).union(sets.select("set_id", "set_id", "size"))
-    for side in ("small", "large"):
-        twins = owners.toDF(f"{side}_owner", side, f"{side}_size")
-        pairs = lookup(pairs, twins, side)
-
-    small, large, shared = F.col("small_owner"), F.col("large_owner"), F.col("shared_assets")
-    return pairs.filter((F.col("small") != F.col("large")) | (small < large)).select(
-        F.least(small, large).alias("owner_a"),
-        F.greatest(small, large).alias("owner_b"),
-        shared,
-        (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("jaccard"),
-    )
+    return _owner_pairs(pairs, owners)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import month_of
 from ledgerfold.functions.numbers import or_zero, stable_sum
-from ledgerfold.functions.series import carry_forward, collect_sorted
+from ledgerfold.functions.series import carry_forward, collect_sorted, constant_array
 from ledgerfold.operators.calendar import Calendar
 from ledgerfold.operators.joins import colocate, lookup, spread
 from ledgerfold.operators.positions import complete_trades, with_values
@@ -134,20 +134,21 @@ def money_weighted_return(ledger: DataFrame, final_totals: DataFrame, end: date)
     )
 
     def surplus_sign(rate: Column) -> Column:
+        # Discounting to the first flow keeps the sign, and keeps a mistyped year from overflowing.
+        shift = F.when(rate > 0, F.element_at("days", -1)["years"]).otherwise(0.0)
         grown = F.aggregate(
             "days",
-            -F.col("final_value_eur"),
-            lambda total, day: total + day["amount"] * F.pow(1.0 + rate, day["years"]),
+            -F.col("final_value_eur") * F.pow(1.0 + rate, -shift),
+            lambda total, day: total + day["amount"] * F.pow(1.0 + rate, day["years"] - shift),
         )
         return F.signum(grown)
 
-    def narrow(low: Column, halving: Column) -> Column:
-        middle = low + width * F.pow(0.5, halving)
-        return F.when(surplus_sign(middle) == F.col("low_sign"), middle).otherwise(low)
+    def narrow(low: Column, step: Column) -> Column:
+        return F.when(surplus_sign(low + step) == F.col("low_sign"), low + step).otherwise(low)
 
     width = HIGHEST_RATE - LOWEST_RATE
-    halvings = math.ceil(math.log2(width / RATE_TOLERANCE))
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(halvings)), F.lit(LOWEST_RATE), narrow)
+    steps = [width / 2**n for n in range(1, math.ceil(math.log2(width / RATE_TOLERANCE)) + 1)]
+    root = F.aggregate(constant_array(steps, "double"), F.lit(LOWEST_RATE), narrow)
     return (
         owners.withColumn("low_sign", surplus_sign(F.lit(LOWEST_RATE)))
         .withColumn("solved", F.col("low_sign") * surplus_sign(F.lit(HIGHEST_RATE)) < 0)
@@ -156,6 +157,6 @@ def money_weighted_return(ledger: DataFrame, final_totals: DataFrame, end: date)
             "flows",
             "final_value_eur",
             F.when(F.col("solved"), "solved").otherwise("no_bracket").alias("status"),
-            F.when(F.col("solved"), root + width * 0.5 ** (halvings + 1)).alias("annual_rate"),
+            F.when(F.col("solved"), root + steps[-1] / 2).alias("annual_rate"),
         )
     )

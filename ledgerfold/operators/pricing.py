@@ -19,7 +19,7 @@ from ledgerfold.functions.dates import date_literal
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.functions.text import is_given
-from ledgerfold.operators.calendar import Calendar, calendar_days
+from ledgerfold.operators.calendar import Calendar
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.quotes import current_closes, current_rates
 from ledgerfold.settings import DOLLAR_PAIR, EURO_PAIR, MAX_NULL_SHARE
@@ -268,8 +268,8 @@ def convert_latest(assets: DataFrame, closes: DataFrame, rates: DataFrame) -> Da
 
 def latest_prices(market: Market) -> DataFrame:
     """Each asset's as-of price on the last report day, without building the days before it."""
-    last_day = calendar_days(market.rates, market.calendar_pair).agg(F.max("quote_date")).scalar()
-    known = F.col("quote_date") <= last_day
+    days = market.calendar.days
+    known = F.col("quote_date") <= date_literal(days[-1]) if days else F.lit(False)
     return convert_latest(
         market.assets,
         latest_usable(current_closes(market.bars.filter(known)), ["ticker"], "close_price"),

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.operators import overlap, parity, risk
+from ledgerfold.operators import exposure, overlap, parity, risk
 from ledgerfold.plans import inputs
 from ledgerfold.settings import RISK_WINDOW_DAYS, START_DATE, as_date
 from ledgerfold.sources.tables import Tables
@@ -23,8 +23,9 @@ def value_at_risk(
 ) -> DataFrame:
     """The one-day 95% historical value at risk and expected shortfall of current holdings."""
     tables = Tables(spark, data_dir, owners)
-    values = inputs.current_values(tables)
-    return risk.value_at_risk(values, inputs.market(tables), window_days, one_day_in)
+    market = inputs.market(tables)
+    values = exposure.current_values(tables.ledger, market)
+    return risk.value_at_risk(values, market, window_days, one_day_in)
 
 
 def asset_betas(spark: SparkSession, data_dir: str) -> DataFrame:

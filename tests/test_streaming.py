@@ -1,6 +1,8 @@
 """Streaming jobs give the one-pass result although rows come in batches and the job is stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
@@ -38,8 +40,10 @@ def deliver(inbox: Path, batch: int, **tables):
     for name, rows in tables.items():
         path = Path(table_path(inbox, name)) / f"batch-{batch}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_table(name, rows), path)
-        os.utime(path, (1_000 + batch, 1_000 + batch))
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(as_table(name, rows), hidden)
+        os.utime(hidden, (1_000 + batch, 1_000 + batch))
+        hidden.rename(path)
 
 
 def forget_end_of_batch(store: Path, batch: int, table: str):
@@ -147,6 +151,29 @@ def test_downloads_wait_for_a_lagging_ledger_and_a_final_run_stores_the_rest(res
     assert_rows(result, [(1, "A", DAY, 5.0, 14 * 3600.0), (2, "A", DAY + timedelta(1), None, None)])
 
 
+def running_until_stopped(spark, data_dir):
+    inbox, store = Path(data_dir, "running", "inbox"), Path(data_dir, "running", "store")
+    session, options = spark.newSession(), {"store_dir": store, "pace": Pace(interval="1 second")}
+    deliver(inbox, 0, asset_transactions=[trade(0, 1, 1, DAY, 1, amount=5.0)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(holdings.stream_daily_turnover, session, str(inbox), **options)
+        while not (store / "progress" / "commits" / "0").exists() and not job.done():
+            time.sleep(0.2)
+        (query,) = session.streams.active
+        try:
+            deliver(inbox, 1, asset_transactions=[trade(1, 1, 1, DAY, -1, amount=-7.0)])
+            while not (store / "progress" / "commits" / "1").exists() and not job.done():
+                time.sleep(0.2)
+        finally:
+            query.stop()
+    return job.result()
+
+
+@pytest.mark.job(run=running_until_stopped)
+def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(result):
+    assert_rows(result, [(1, DAY, 2, 5.0, 7.0, 0)])
+
+
 @pytest.mark.job(run=holdings.stream_active_assets, tables="sf0.01")
 def test_a_table_in_one_file_streams_too(result, data_dir):
     assert_same_rows(result, run_sql(definition("stream_active_assets"), data_dir))
