@@ -42,8 +42,11 @@ def with_entry_block(ledger: DataFrame) -> DataFrame:
     """Add ``entry_block``, which cuts the range of ``txn_seq`` into equal parts.
 
     Blocks divide the rows of one busy day among tasks. They widen as the ledger grows, so a group
-    never has more summaries than about ``MAX_ENTRY_BLOCKS`` for each of its days.
+    never has more summaries than about ``MAX_ENTRY_BLOCKS`` for each of its days. Rows that have
+    their block keep it, so it can be added ahead of a costly step.
     """
+    if "entry_block" in ledger.columns:
+        return ledger
     width = f"(double(max(txn_seq)) - min(txn_seq)) / {MAX_ENTRY_BLOCKS}"
     bits = ledger.selectExpr(f"greatest(int(ceil(log2({width}))), {MIN_ENTRY_BLOCK_BITS})").scalar()
     return ledger.withColumn("entry_block", F.call_function("shiftright", F.col("txn_seq"), bits))

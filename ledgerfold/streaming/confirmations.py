@@ -30,29 +30,50 @@ def _is_booking() -> Column:
     return F.col("txn_seq").isNotNull()
 
 
-def match_downloads(events: DataFrame, max_wait_seconds: int) -> DataFrame:
-    """Give each booking the first close of its bar downloaded from then on, if soon enough.
+def _next_downloads(events: DataFrame) -> DataFrame:
+    """Give each booking the ``match``: the first ``download`` of its bar from then on.
 
     Bookings and downloads are merged on one time line per bar, so the work is their sum and not,
     as in a join on a time range, their product.
     """
     moment = [*_BAR, "happened_at"]
-    close = F.col("close_price")
     moments = (
         events.groupBy(*moment)
-        .agg(F.max(close).alias("close_price"))
+        .agg(F.min("download").alias("download"))
         .withColumn("hour", time_bucket("happened_at", SECONDS_PER_HOUR))
-        .withColumn("download", F.when(close.isNotNull(), F.struct("happened_at", close)))
     )
     order = (("hour",), ("happened_at",))
     upcoming = fold_preceding(moments, _BAR, order, LEAST, "download", "later", descending=True)
-    wait = seconds_between("happened_at", "first.happened_at")
-    matches = (
-        upcoming.withColumn("first", F.coalesce("download", "later"))
-        .select(*moment, "first.close_price", wait.alias("wait_seconds"))
-        .filter(F.col("wait_seconds") <= max_wait_seconds)
+    matches = upcoming.select(*moment, F.coalesce("download", "later").alias("match"))
+    return lookup(events.filter(_is_booking()), matches, moment)
+
+
+def match_downloads(events: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """Give each booking the first close of its bar downloaded from then on, if soon enough.
+
+    Nearly every booking comes before its bar's first download or after the last, which settles
+    it. Only those in between need the full search.
+    """
+    at, booking = F.col("happened_at"), ["txn_seq", *_BAR, "happened_at"]
+    downloads = events.filter(~_is_booking()).withColumn("download", F.struct(at, "close_price"))
+    ends = downloads.groupBy(*_BAR).agg(F.min("download").alias("match"), F.max(at).alias("last"))
+    bookings = materialize(lookup(events.filter(_is_booking()), ends, _BAR, "left"))
+    is_between = F.expr("coalesce(happened_at > match.happened_at AND happened_at <= last, false)")
+
+    between = bookings.filter(is_between).select(*booking)
+    revised = lookup(downloads, between.select(*_BAR).distinct(), _BAR, "left_semi")
+    searched = _next_downloads(materialize(between.unionByName(revised, allowMissingColumns=True)))
+    wait = seconds_between(at, "match.happened_at")
+    in_time = wait.between(0, max_wait_seconds)
+    return (
+        bookings.filter(~is_between)
+        .unionByName(searched, allowMissingColumns=True)
+        .select(
+            *booking,
+            F.when(in_time, F.col("match.close_price")).alias("close_price"),
+            F.when(in_time, wait).alias("wait_seconds"),
+        )
     )
-    return lookup(events.filter(_is_booking()).drop("close_price"), matches, moment, "left")
 
 
 def _as_events(batch: DataFrame, quotable: DataFrame) -> DataFrame:

@@ -138,6 +138,7 @@ def feed_ahead_of_the_ledger(spark, data_dir):
         price_bars=[bar("A", DAY, None, hours=13), bar("A", DAY, 5), bar("A", DAY, 6, hours=30)],
     )
     trades = [trade(1, 1, 1, DAY, 1), trade(2, 1, 1, DAY + timedelta(1), 1)]
+    trades.append(trade(3, 1, 1, DAY, 1, booked_at=at(DAY, 27)))
     deliver(inbox, 1, asset_transactions=trades)
     outcome = run(final=True, pace=Pace(files_per_batch=1))
     deliver(inbox, 2, price_bars=[bar("A", DAY + timedelta(1), 7)])
@@ -148,7 +149,9 @@ def feed_ahead_of_the_ledger(spark, data_dir):
 
 @pytest.mark.job(run=feed_ahead_of_the_ledger)
 def test_downloads_wait_for_a_lagging_ledger_and_a_final_run_stores_the_rest(result):
-    assert_rows(result, [(1, "A", DAY, 5.0, 14 * 3600.0), (2, "A", DAY + timedelta(1), None, None)])
+    confirmed = [(1, "A", DAY, 5.0, 14 * 3600.0), (3, "A", DAY, 6.0, 3 * 3600.0)]
+
+    assert_rows(result, [*confirmed, (2, "A", DAY + timedelta(1), None, None)])
 
 
 def running_until_stopped(spark, data_dir):
