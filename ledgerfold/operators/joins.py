@@ -24,6 +24,23 @@ def lookup(
     return rows.join(table.withColumns(unchanged), keys, how).withColumns(unchanged)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_salt: int
+) -> DataFrame:
+    """Join small, distinct ``rows`` to a ``table`` that makes each of them a lot of work.
+
+    Adaptive execution judges a hot key by its bytes and would not see the problem. Here a key gets
+    a salt for every ``rows_per_salt`` of its rows, so only hot keys of the table are copied.
+    ``rows`` is read more than once.
+    """
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.col("salts"))
+    salted = lookup(rows, salts, keys).withColumn("salt", salt).drop("salts")
+    copies = lookup(table, salts, keys).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    joined = spread(salted, *keys, "salt").join(copies.hint("merge"), [*keys, "salt"])
+    return joined.drop("salt", "salts")
+
+
 def join_by_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join a table with one row per calendar ``day``; that bound makes it safe to broadcast."""
     return rows.join(F.broadcast(days), "day")

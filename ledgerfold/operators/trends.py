@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import csv_number
-from ledgerfold.operators.joins import lookup, spread
+from ledgerfold.operators.joins import salted_join, spread
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
 
 # Averages closer than this, relative to their size, are level and on neither side.
 LEVEL_TOLERANCE = 1e-9
 
+HOLDERS_PER_SALT = 200
+
 
 def by_quote_date() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -87,6 +89,11 @@ def trend_series(closes: DataFrame, periods: Iterable[int]) -> DataFrame:
     return averaged.groupBy("ticker").agg(collect_sorted(*fields).alias("series"))
 
 
+def with_series(holdings: DataFrame, series: DataFrame) -> DataFrame:
+    """Give each holding its ticker's series, dividing a popular ticker's holders among tasks."""
+    return salted_join(holdings, series, ["ticker"], HOLDERS_PER_SALT)
+
+
 def series_as_csv(series: DataFrame) -> DataFrame:
     """Each ticker's :func:`trend_series` as the ``text`` of a CSV file."""
     fields = series.schema["series"].dataType.elementType.names
@@ -124,7 +131,7 @@ def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:
     complete = F.filter(F.slice("streaks", -ends, ends), lambda streak: streak >= period)
     average = array_sum(F.slice("closes", -period, period)) / period
     return (
-        lookup(wanted, history, "ticker")
+        with_series(wanted, history)
         .withColumn("in_range", F.size(F.filter("dates", lambda day: day >= F.col("start_date"))))
         .withColumn("quote_date", F.element_at("dates", -1))
         .filter(F.col("quote_date") >= F.col("start_date"))

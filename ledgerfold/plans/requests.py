@@ -14,7 +14,7 @@ from ledgerfold.plans import inputs
 from ledgerfold.settings import PERIODS, RUN_DATE, START_DATE, as_date, run_stamp
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.tables import Tables
-from ledgerfold.workspace import output_folder
+from ledgerfold.workspace import materialize, output_folder
 
 
 def _accept_and_report(checked: DataFrame, folder: str) -> DataFrame:
@@ -47,6 +47,6 @@ def requested_trends(
     checked = requests.check_trend_requests(tables.requests, START_DATE, PERIODS)
     accepted = _accept_and_report(checked, output_folder(spark, output_dir, "requested-trends"))
     wanted = lookup(inputs.active_holdings(tables).select(*HOLDING, "ticker"), accepted, "owner_id")
-    return trends.latest_averages(wanted, closes).select(
+    return trends.latest_averages(materialize(wanted), closes).select(
         "request_id", "asset_id", "period", "quote_date", "close_price", "moving_average", "points"
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import trends
-from ledgerfold.operators.joins import lookup, spread
 from ledgerfold.operators.quotes import BAR_KEY, current_closes, held_bars
 from ledgerfold.plans import inputs
 from ledgerfold.settings import PERIODS, RUN_DATE, START_DATE, as_date, as_periods, run_stamp
@@ -52,17 +51,16 @@ def holding_trends(
     start, end = as_date(start_date), as_date(run_date)
     periods, ending = as_periods(periods), f"_{run_stamp(stamp)}.csv"
     tables = Tables(spark, data_dir, owners)
-    active = inputs.active_holdings(tables).select(*HOLDING, "asset_name", "ticker")
-    held = materialize(spread(active, *HOLDING))
+    held = materialize(inputs.active_holdings(tables).select(*HOLDING, "asset_name", "ticker"))
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
     series = materialize(trends.trend_series(closes, periods))
 
-    files = lookup(held, trends.series_as_csv(series), "ticker").withColumns(
+    files = trends.with_series(held, trends.series_as_csv(series)).withColumns(
         {"stem": F.format_string("owner_%d/Trend_%d", *HOLDING), "is_last": F.lit(True)}
     )
     folder = output_folder(spark, output_dir, "trends")
     require_written(write_text_files(files, folder, {"text": ending}))
-    return lookup(held, series, "ticker").select(*HOLDING, "asset_name", F.inline("series"))
+    return trends.with_series(held, series).select(*HOLDING, "asset_name", F.inline("series"))
 
 
 def trend_crossovers(

@@ -1,11 +1,12 @@
 """Properties of the plans that decide whether they hold on large and lopsided tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import lookup, salted_join
 from ledgerfold.operators.running import MAX_ENTRY_BLOCKS, with_entry_block
 from ledgerfold.plans import ledger, prices, valuation
 
@@ -40,6 +41,17 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(large_scale):
     assert not splits(rows.join(totals, "key"))
 
 
+def test_a_salted_join_divides_a_hot_key_however_few_bytes_it_has(spark):
+    rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(1, 3_001).selectExpr("id - 1 AS key", "id AS successor")
+
+    joined = salted_join(rows, table, ["key"], 20).withColumn("task", F.spark_partition_id())
+
+    found = joined.collect()
+    assert sorted(row.id for row in found if row.successor == row.key + 1) == list(range(3_000))
+    assert max(Counter(row.task for row in found).values()) < 600
+
+
 def test_filters_and_projections_reach_the_scan(large_scale, data_dir):
     holdings = plan_of(ledger.active_assets(large_scale, data_dir, owners=[10, 20]))
     bars = plan_of(prices.ohlcv_range(large_scale, data_dir))
