@@ -18,6 +18,7 @@ from ledgerfold.session import build_session
 from ledgerfold.settings import as_date
 from ledgerfold.sources.database import Database
 from ledgerfold.sources.sql import run_select
+from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import Tables
 from ledgerfold.streaming.runner import Pace
 
@@ -56,6 +57,11 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_database(spark, Database.from_environment(), output_dir=data_dir)
 
 
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored table in the folder, also while a job is keeping it current."""
+    return StoredTable.open(spark, data_dir).read()
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in inspect.signature(job).parameters.values():
         if option.name == "pace":
@@ -76,7 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted({**jobs(), "sql": _select, "snapshot": _snapshot}.items()):
+    others = {"sql": _select, "snapshot": _snapshot, "stored": _stored}
+    for name, job in sorted((jobs() | others).items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

@@ -50,6 +50,16 @@ class StoredTable:
     sorted_by: Sequence[str] = ()
     compact_after: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> StoredTable:
+        """An existing table, to read while its job goes on; its files tell columns and key."""
+        newest = next(names_descending(spark, f"{folder}/commits"), None)
+        if newest is None:
+            raise FileNotFoundError(f"no stored table in {folder}")
+        schema = spark.read.parquet(f"{folder}/data/{newest}").drop("_version", "_deleted").schema
+        key = [field.name for field in schema if field.metadata["is_key"]]
+        return cls(spark, folder, schema.toDDL(), key)
+
     def version(self) -> int | None:
         """The latest version; ``None`` before the first."""
         return next((commit.version for commit in self._commits()), None)
@@ -97,7 +107,10 @@ class StoredTable:
             self._commit(version, _WHOLE, self._conformed(rows, F.lit(False)))
 
     def _conformed(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        fields = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        fields = (
+            F.col(name).cast(field.dataType).alias(name, metadata={"is_key": name in self.key})
+            for name, field in zip(self._schema.names, self._schema)
+        )
         return rows.select(*fields, deleted.alias("_deleted"))
 
     def _applied(self, changes: DataFrame) -> DataFrame:

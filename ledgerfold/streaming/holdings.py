@@ -19,9 +19,12 @@ from ledgerfold.operators.upkeep import add_to_balances, balance_store, newer_do
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import Tables
-from ledgerfold.streaming.runner import Pace, read_stream, run_stream
+from ledgerfold.streaming.runner import Pace, read_stream, run_aggregation, run_stream
 from ledgerfold.workspace import materialize, output_folder
 
+_ACTIVE_HOLDING = (
+    "owner_id bigint, asset_id bigint, ticker string, total_quantity decimal(38,8), trades bigint"
+)
 _SERIES = ["feed", "symbol"]
 _QUOTE = "feed string, symbol string, quote_date date, quote double, fetched_at timestamp"
 _LATEST_QUOTE = "feed string, symbol string, quote double, quoted_in bigint"
@@ -37,18 +40,15 @@ def stream_active_assets(
     positive and deleted otherwise.
     """
     folder = output_folder(spark, store_dir, "stream-active-assets")
-    columns = "owner_id bigint, asset_id bigint, total_quantity decimal(38,8), trades bigint"
-    holdings = StoredTable(spark, f"{folder}/holdings", columns, HOLDING)
+    holdings = StoredTable(spark, f"{folder}/holdings", _ACTIVE_HOLDING, HOLDING)
 
     def apply_batch(changed: DataFrame, version: int) -> None:
-        holdings.write(version, changed, deleted=or_zero("total_quantity") <= 0)
+        quotable = lookup(changed, quotable_assets(Tables(spark, data_dir).asset_ids), "asset_id")
+        holdings.write(version, quotable, deleted=or_zero("total_quantity") <= 0)
 
     ledger = read_stream(spark, data_dir, "asset_transactions", pace)
-    run_stream(net_positions(ledger, F.count("*").alias("trades")), folder, apply_batch, pace)
-    quotable = quotable_assets(Tables(spark, data_dir).asset_ids)
-    return lookup(holdings.read(), quotable, "asset_id").select(
-        *HOLDING, "ticker", "total_quantity", "trades"
-    )
+    run_aggregation(net_positions(ledger, F.count("*").alias("trades")), folder, apply_batch, pace)
+    return holdings.read()
 
 
 def stream_daily_turnover(
@@ -67,7 +67,7 @@ def stream_daily_turnover(
         .groupBy(*days.key)
         .agg(*cash_totals(), F.count_if(is_late).alias("late_trades"))
     )
-    run_stream(turnover, folder, lambda changed, version: days.write(version, changed), pace)
+    run_aggregation(turnover, folder, lambda changed, version: days.write(version, changed), pace)
     return days.read()
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.sources.paths import is_folder
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.tables import finite_numbers, table_path
+from ledgerfold.workspace import materialize
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -36,10 +39,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return finite_numbers(reader.parquet(pattern))
 
 
-def run_stream(
-    stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None], pace: Pace
-) -> None:
-    """Hand each micro-batch, or the aggregates that it changed, to ``apply_batch``.
+def run_stream(stream: DataFrame, folder: str, apply_batch: BatchHandler, pace: Pace) -> None:
+    """Hand each micro-batch to ``apply_batch``.
 
     Progress is kept in ``folder``. After a stop Spark repeats the unfinished batch with the same
     rows and number. Jobs use that number as the version of their stored tables, which ignore a
@@ -57,3 +58,12 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_aggregation(totals: DataFrame, folder: str, apply_batch: BatchHandler, pace: Pace) -> None:
+    """Like :func:`run_stream`, handing over the rows of a streaming aggregate that changed.
+
+    Spark commits its state only as the rows are produced, and fails a batch that leaves some
+    out. So they are all computed first, even for a repeated batch that the handler will ignore.
+    """
+    run_stream(totals, folder, lambda rows, version: apply_batch(materialize(rows), version), pace)

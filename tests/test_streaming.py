@@ -22,16 +22,17 @@ from tests.comparison import assert_rows, assert_same_rows, run_sql
 DAY = date(2025, 3, 3)
 ARRIVALS = {"asset_transactions": "booked_at", "price_bars": "fetched_at", "fx_rates": "fetched_at"}
 
-# For each job: whether its rows must arrive in time order, and the table that it commits last.
+# For each job: whether its rows must arrive in time order, and the tables that it had not yet
+# committed when it was stopped.
 STREAMS = {
-    "stream_active_assets": (False, "holdings"),
-    "stream_daily_turnover": (False, "days"),
-    "stream_portfolio_values": (False, "owners"),
-    "stream_feed_health": (False, "tickers"),
-    "stream_moving_averages": (False, "tickers"),
-    "stream_double_bookings": (True, "recent"),
-    "stream_oversold_alerts": (True, "balances"),
-    "stream_trade_quotes": (True, "carried"),
+    "stream_active_assets": (False, ["holdings"]),
+    "stream_daily_turnover": (False, []),
+    "stream_portfolio_values": (False, ["latest", "owners"]),
+    "stream_feed_health": (False, ["tickers"]),
+    "stream_moving_averages": (False, []),
+    "stream_double_bookings": (True, ["recent"]),
+    "stream_oversold_alerts": (True, ["balances"]),
+    "stream_trade_quotes": (True, ["carried"]),
 }
 
 
@@ -46,16 +47,16 @@ def deliver(inbox: Path, batch: int, **tables):
         hidden.rename(path)
 
 
-def forget_end_of_batch(store: Path, batch: int, table: str):
-    """Leave the files as if the job had died just before committing ``table``."""
+def forget_end_of_batch(store: Path, batch: int, tables: list[str]):
+    """Leave the files as if the job had died before committing ``tables`` and its progress."""
     progress = [f"progress/commits/{batch}", f"progress/commits/.{batch}.crc"]
-    for pattern in [*progress, f"{table}/commits/0*.{batch}.*"]:
+    for pattern in progress + [f"{table}/commits/0*.{batch}.*" for table in tables]:
         (path,) = store.rglob(pattern)
         path.unlink()
 
 
 def in_batches_with_a_stop(name, spark, data_dir):
-    in_time_order, last_table = STREAMS[name]
+    in_time_order, uncommitted = STREAMS[name]
     inbox, store = Path(data_dir, name, "inbox"), Path(data_dir, name, "store")
     tables = read_tables(data_dir)
 
@@ -69,7 +70,7 @@ def in_batches_with_a_stop(name, spark, data_dir):
     for batch in (0, 1):
         deliver(inbox, batch, **{table: part(table, batch) for table in ARRIVALS})
     run()
-    forget_end_of_batch(store, 1, last_table)
+    forget_end_of_batch(store, 1, uncommitted)
     deliver(inbox, 2, **{table: part(table, 2) for table in ARRIVALS})
     return run()
 

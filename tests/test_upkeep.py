@@ -32,7 +32,7 @@ def test_a_stored_table_upserts_deletes_compacts_and_survives_a_failed_write(spa
     def write(version, values):
         rows = spark.sql(f"FROM VALUES {values} AS changes(id, label)")
         table.write(version, rows, deleted=F.col("label").eqNullSafe("gone"))
-        return dict(table.read().collect())
+        return dict(StoredTable.open(spark, table.folder).read().collect())
 
     assert table.version() is None and table.read().collect() == []
     assert write(0, "(1, 'a'), (2, 'b'), (3, 'c')") == {1: "a", 2: "b", 3: "c"}
