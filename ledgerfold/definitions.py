@@ -21,6 +21,7 @@ def statements() -> dict[str, str]:
         path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
         for package in _PACKAGES
         for path in (files("ledgerfold") / package / "sql").iterdir()
+        if path.name.endswith(".sql")
     }
 
 

@@ -251,9 +251,10 @@ def growth_series(market: Market, calendar: Calendar) -> DataFrame:
 
 
 def latest_usable(quotes: DataFrame, series: Sequence[str], value: str) -> DataFrame:
-    """Per series, the value above 0 with the latest date; null if it has none."""
+    """Per series, the latest day's row with a ``value`` above 0; nulls if there is none."""
     usable_on = F.when(F.col(value) > 0, F.col("quote_date"))
-    return quotes.groupBy(*series).agg(F.max_by(value, usable_on).alias(value))
+    others = [name for name in quotes.columns if name not in series]
+    return quotes.groupBy(*series).agg(*(F.max_by(name, usable_on).alias(name) for name in others))
 
 
 def convert_latest(assets: DataFrame, closes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -270,11 +271,10 @@ def latest_prices(market: Market) -> DataFrame:
     """Each asset's as-of price on the last report day, without building the days before it."""
     days = market.calendar.days
     known = F.col("quote_date") <= date_literal(days[-1]) if days else F.lit(False)
-    return convert_latest(
-        market.assets,
-        latest_usable(current_closes(market.bars.filter(known)), ["ticker"], "close_price"),
-        latest_usable(current_rates(market.rates.filter(known)), ["fx_pair"], "rate"),
-    ).select("asset_id", "price_eur")
+    closes = latest_usable(current_closes(market.bars.filter(known)), ["ticker"], "close_price")
+    rates = latest_usable(current_rates(market.rates.filter(known)), ["fx_pair"], "rate")
+    priced = convert_latest(market.assets, closes.drop("quote_date"), rates.drop("quote_date"))
+    return priced.select("asset_id", "price_eur")
 
 
 def with_market_price(trades: DataFrame, market: Market, max_age_days: int) -> DataFrame:

@@ -15,24 +15,31 @@ from ledgerfold.operators.quotes import BAR_KEY, latest_fetched
 from ledgerfold.settings import PERIODS, START_DATE, as_date, as_periods
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.streaming.runner import Pace, read_stream, run_stream
-from ledgerfold.workspace import output_folder
+from ledgerfold.workspace import materialize, output_folder
 
 # A bar is on time if it is first downloaded no more than this many days after its date.
 ON_TIME_DAYS = 1
 
 _CLOSES = [*BAR_KEY, "close_price", "fetched_at"]
+_COUNTS = ("bars", "null_closes", "revised_bars", "late_bars")
 
 
-def _feed_health(days: DataFrame) -> DataFrame:
-    delay = F.datediff(utc_date("first_fetched_at"), "quote_date")
-    counts = days.groupBy("ticker").agg(
-        F.count("*").alias("bars"),
-        F.count_if(F.col("close_price").isNull()).alias("null_closes"),
-        F.count_if(F.col("fetched_at") != F.col("first_fetched_at")).alias("revised_bars"),
-        F.count_if(delay > ON_TIME_DAYS).alias("late_bars"),
-        F.max("quote_date").alias("last_quote_date"),
+def _tallies(days: DataFrame, weight: int) -> DataFrame:
+    """What each day adds to its ticker's counts, or with a weight of -1 takes back from them."""
+    counted = (
+        F.lit(True),
+        F.col("close_price").isNull(),
+        F.col("fetched_at") != F.col("first_fetched_at"),
+        F.datediff(utc_date("first_fetched_at"), "quote_date") > ON_TIME_DAYS,
     )
-    return counts.withColumn("status", screen_status(F.col("bars"), F.col("null_closes")))
+    counts = (F.when(flag, weight).otherwise(0).alias(name) for name, flag in zip(_COUNTS, counted))
+    return days.select("ticker", *counts, F.col("quote_date").alias("last_quote_date"))
+
+
+def _feed_health(tallies: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    totals = tallies.groupBy("ticker").agg(*sums, F.max("last_quote_date").alias("last_quote_date"))
+    return totals.withColumn("status", screen_status(F.col("bars"), F.col("null_closes")))
 
 
 def stream_feed_health(
@@ -43,7 +50,11 @@ def stream_feed_health(
     store_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Watch each ticker's downloads since the start date: null closes, revisions and delays."""
+    """Watch each ticker's downloads since the start date: null closes, revisions and delays.
+
+    A batch takes back what its days counted for so far and adds what they count for now, so a
+    ticker's history is never summed again.
+    """
     start = as_date(start_date)
     folder = output_folder(spark, store_dir, "stream-feed-health")
     days = StoredTable(
@@ -62,9 +73,10 @@ def stream_feed_health(
     )
 
     def apply_batch(bars: DataFrame, version: int) -> None:
+        known = materialize(days.read(among=bars.select(*BAR_KEY)))
         merged = (
             bars.withColumn("first_fetched_at", F.col("fetched_at"))
-            .unionByName(days.read(among=bars.select(*BAR_KEY)))
+            .unionByName(known)
             .groupBy(*BAR_KEY)
             .agg(
                 F.max_by("close_price", "fetched_at").alias("close_price"),
@@ -72,8 +84,11 @@ def stream_feed_health(
                 F.min("first_fetched_at").alias("first_fetched_at"),
             )
         )
+        so_far = tickers.read(among=bars.select("ticker")).drop("status")
+        changes = _tallies(merged, 1).union(_tallies(known, -1))
+        # The counts go first: once the days have moved on, what they counted for is gone.
+        tickers.write(version, _feed_health(so_far.union(changes)))
         days.write(version, merged)
-        tickers.write(version, _feed_health(days.read(among=bars.select("ticker"))))
 
     stream = read_stream(spark, data_dir, "price_bars", pace).filter(F.col("quote_date") >= start)
     run_stream(stream.select(*_CLOSES), folder, apply_batch, pace)

@@ -14,6 +14,7 @@ from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.ledger import cash_totals
 from ledgerfold.operators.positions import net_positions, with_values
 from ledgerfold.operators.pricing import convert_latest, latest_usable
+from ledgerfold.operators.quotes import latest_fetched
 from ledgerfold.operators.registers import quotable_assets
 from ledgerfold.operators.upkeep import add_to_balances, balance_store, newer_downloads
 from ledgerfold.sources.schemas import HOLDING
@@ -27,7 +28,7 @@ _ACTIVE_HOLDING = (
 )
 _SERIES = ["feed", "symbol"]
 _QUOTE = "feed string, symbol string, quote_date date, quote double, fetched_at timestamp"
-_LATEST_QUOTE = "feed string, symbol string, quote double, quoted_in bigint"
+_LATEST_QUOTE = f"{_QUOTE}, quoted_in bigint"
 _OWNER_VALUE = "owner_id bigint, holdings bigint, unpriced_holdings bigint, total_eur double"
 
 
@@ -120,10 +121,14 @@ class _PortfolioValues:
         self._revalue(trades.select("owner_id"), version)
 
     def _update_quotes(self, downloads: DataFrame, version: int) -> None:
-        self.quotes.write(version, newer_downloads(self.quotes, downloads))
-        touched = self.quotes.read(among=downloads.select(*_SERIES))
-        latest = latest_usable(touched, _SERIES, "quote")
+        """Look at a series' history only if the day of its latest quote was revised."""
+        newer = materialize(newer_downloads(self.quotes, downloads))
+        current = self.latest.read(among=newer.select(*_SERIES)).drop("quoted_in")
+        revised = newer.join(current, self.quotes.key, "left_semi").select(*_SERIES)
+        candidates = newer.unionByName(current).unionByName(self.quotes.read(among=revised))
+        latest = latest_usable(latest_fetched(candidates, self.quotes.key), _SERIES, "quote")
         self.latest.write(version, latest.withColumn("quoted_in", F.lit(version)))
+        self.quotes.write(version, newer)
 
     def _revalue(self, traders: DataFrame, version: int) -> None:
         quotable = quotable_assets(self.tables.read("asset_ids"))

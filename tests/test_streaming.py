@@ -27,8 +27,8 @@ ARRIVALS = {"asset_transactions": "booked_at", "price_bars": "fetched_at", "fx_r
 STREAMS = {
     "stream_active_assets": (False, ["holdings"]),
     "stream_daily_turnover": (False, []),
-    "stream_portfolio_values": (False, ["latest", "owners"]),
-    "stream_feed_health": (False, ["tickers"]),
+    "stream_portfolio_values": (False, ["quotes", "owners"]),
+    "stream_feed_health": (False, ["days"]),
     "stream_moving_averages": (False, []),
     "stream_double_bookings": (True, ["recent"]),
     "stream_oversold_alerts": (True, ["balances"]),
