@@ -34,7 +34,8 @@ _CHUNKS_PER_BATCH = 32
 _OUTCOME = pa.schema([("stem", pa.string()), ("error", pa.string())])
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it by which a task reaches a path that Spark qualified."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -104,7 +105,7 @@ def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str])
     suffixes = list(endings.values())
 
     def outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, str | None]]:
-        files, base = _open_root(root)
+        files, base = open_root(root)
         for stem, runs in groupby(_runs(batches), key=attrgetter("stem")):
             paths = [f"{base}/{stem}{suffix}" for suffix in suffixes]
             try:
@@ -156,7 +157,7 @@ def read_number_columns(names: DataFrame, folder: str) -> DataFrame:
 
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
-        files, base = _open_root(root)
+        files, base = open_root(root)
         for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
             with files.open_input_stream(f"{base}/{name}") as stream:
                 for chunk in _column_chunks(io.TextIOWrapper(stream, "utf-8", newline="")):
