@@ -54,13 +54,18 @@ def _inputs(features: np.ndarray, kept: np.ndarray) -> np.ndarray:
 
 
 def _telling_features(examples: Sequence[np.ndarray], classes: np.ndarray) -> np.ndarray:
-    """The features whose presence depends most on the class, by the chi-squared statistic."""
+    """The features whose presence depends most on the class, by the chi-squared statistic.
+
+    The more features are tried, the more one must stand out to be taken for more than chance.
+    """
     observed = np.zeros((classes.max() + 1, _FEATURES), np.float32)
     for features, own_class in zip(examples, classes):
         observed[own_class, features] += 1
     expected = np.outer(np.bincount(classes) / len(classes), observed.sum(axis=0))
     surprise = ((observed - expected) ** 2 / (expected + 1)).sum(axis=0)
-    return np.sort(np.argsort(-surprise, kind="stable")[:_KEPT_FEATURES]).astype(np.int32)
+    best = np.argsort(-surprise, kind="stable")[:_KEPT_FEATURES]
+    is_telling = surprise[best] > np.log1p(np.count_nonzero(surprise))
+    return np.sort(best[is_telling]).astype(np.int32)
 
 
 def _fit_softmax(inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:

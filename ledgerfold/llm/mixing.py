@@ -80,8 +80,8 @@ def fit_rates(
     The mix is to have ``size`` times the tokens of the input, divided by ``weights``, which follow
     the order of a posterior. Fitting starts from equal rates and ends when every domain is within
     ``tolerance`` of its share. Where the bounds put that out of reach, the closest rates are
-    returned with a warning. A row without tokens gets the rate 0, a missing probability counts as
-    0, and equal posteriors get equal rates.
+    returned with a warning; a gap counts the more, the smaller its domain. A row without tokens
+    gets the rate 0, a missing probability counts as 0, and equal posteriors get equal rates.
     """
     if min(weights, default=0) < 0 or size <= 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and size and max_rate must be positive")
