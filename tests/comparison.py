@@ -12,6 +12,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerfold.definitions import definition
 from ledgerfold.sources.schemas import SCHEMAS
@@ -33,6 +35,12 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
+def assert_columns(result: pa.Table, declared: str) -> None:
+    """Require exactly these names and types, given in DDL."""
+    expected = to_arrow_schema(StructType.fromDDL(declared))
+    assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected]
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns and rows in any order; doubles may differ in their last digits."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

@@ -8,6 +8,8 @@ from the ``result`` fixture.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 import pytest
 
@@ -40,23 +42,35 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of input tables: the samples, the smallest with odd rows added, and empty tables."""
-    samples = {scale: sample_folder(scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
-    sample = read_tables(samples["sf0.001"])
-    mixed = {name: sample[name] + rows for name, rows in odd_rows().items()}
-    return {
-        **samples,
-        "mixed": write_tables(tmp_path_factory.mktemp("mixed"), **mixed),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Input tables by name: a sample, the smallest with odd rows ``mixed`` in, or ``empty`` ones.
+
+    Each is prepared when first asked for, so only the tests that read a sample need the samples.
+    """
+    lock = Lock()
+
+    @cache
+    def prepare(name):
+        if name == "empty":
+            return write_tables(tmp_path_factory.mktemp(name))
+        if name != "mixed":
+            return sample_folder(name)
+        sample = read_tables(sample_folder("sf0.001"))
+        mixed = {table: sample[table] + rows for table, rows in odd_rows().items()}
+        return write_tables(tmp_path_factory.mktemp(name), **mixed)
+
+    def folder(name):
+        with lock:
+            return prepare(name)
+
+    return folder
 
 
 def _folder_of(item, folders) -> str:
     marker = item.get_closest_marker("job")
-    return folders[marker.kwargs.get("tables", "mixed") if marker else "mixed"]
+    return folders(marker.kwargs.get("tables", "mixed") if marker else "mixed")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_jobs(request, spark, folders):
     def run(item):
         job = item.get_closest_marker("job").kwargs["run"]
@@ -68,8 +82,8 @@ def started_jobs(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(autouse=True)
-def data_dir(request, folders, started_jobs):
+@pytest.fixture
+def data_dir(request, folders):
     """The folder that the test's job reads; ``mixed`` unless its marker says otherwise."""
     return _folder_of(request.node, folders)
 

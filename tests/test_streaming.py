@@ -17,7 +17,8 @@ from ledgerfold.sources.tables import table_path
 from ledgerfold.streaming import alerts, confirmations, holdings
 from ledgerfold.streaming.runner import Pace
 from tests.builders import as_table, asset, at, bar, rate, read_tables, trade
-from tests.comparison import assert_rows, assert_same_rows, run_sql
+from tests.comparison import assert_columns, assert_rows, assert_same_rows, run_sql
+from tests.result_columns import RESULT_COLUMNS
 
 DAY = date(2025, 3, 3)
 ARRIVALS = {"asset_transactions": "booked_at", "price_bars": "fetched_at", "fx_rates": "fetched_at"}
@@ -84,6 +85,7 @@ def in_batches_with_a_stop(name, spark, data_dir):
 )
 def test_stream_matches_its_definition_after_a_stop(name, result, data_dir):
     assert result.num_rows > 0
+    assert_columns(result, RESULT_COLUMNS[name])
     assert_same_rows(result, run_sql(definition(name), data_dir))
 
 
