@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 from itertools import groupby
 
@@ -15,6 +15,8 @@ from ledgerfold.functions.series import constant_array
 from ledgerfold.settings import DOLLAR_PAIR
 
 _EPOCH = date(1970, 1, 1)
+_PAGE_BITS = 9
+_PAGE_DAYS = 1 << _PAGE_BITS
 
 
 def calendar_days(rates: DataFrame, pair: str = DOLLAR_PAIR) -> DataFrame:
@@ -77,7 +79,9 @@ class Calendar:
         return F.when(self.date_at(slot) == day, slot)
 
     def _days_before(self, offset: Column) -> Column:
-        return F.get(self._ranks, F.greatest(F.least(offset, F.lit(self._span)), F.lit(0)))
+        inside = F.greatest(F.least(offset, F.lit(self._span)), F.lit(0))
+        shifts, ranks = self._rank_pages
+        return F.get(ranks, inside + F.get(shifts, F.shiftright(inside, _PAGE_BITS)))
 
     @property
     def _origin(self) -> date:
@@ -92,6 +96,19 @@ class Calendar:
         return constant_array(((day - _EPOCH).days for day in self.days), "int")
 
     @cached_property
-    def _ranks(self) -> Column:
-        dates = (self._origin + timedelta(offset) for offset in range(self._span))
-        return constant_array([*(bisect_left(self.days, day) for day in dates), len(self)], "int")
+    def _rank_pages(self) -> tuple[Column, Column]:
+        """For each page of dates how far it was shifted, and for each date the days before it.
+
+        All the empty pages of a gap are stored once, so a stray quote in the year 9999 adds two
+        pages rather than three million dates.
+        """
+        offsets = [(day - self._origin).days for day in self.days]
+        shifts, ranks, places = [], [], {}
+        for start in range(0, self._span + 1, _PAGE_DAYS):
+            page = range(start, start + _PAGE_DAYS)
+            slots = bisect_left(offsets, page.start), bisect_left(offsets, page.stop)
+            if slots not in places:
+                places[slots] = len(ranks)
+                ranks += [bisect_left(offsets, offset) for offset in page]
+            shifts.append(places[slots] - start)
+        return constant_array(shifts, "int"), constant_array(ranks, "int")

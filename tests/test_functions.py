@@ -76,6 +76,15 @@ def test_a_day_finds_its_slots_on_the_calendar(spark):
     assert calendar.since(date(2025, 2, 4), lead_in=1) == calendar.last(2)
 
 
+def test_stray_days_far_from_the_others_keep_the_calendar_small(spark):
+    calendar = Calendar((date(1900, 1, 1), date(2025, 1, 2), date(2025, 1, 3), date.max))
+    days = [date(1899, 1, 1), date(1950, 1, 1), date(2025, 1, 3), date(5000, 1, 1), date.max]
+
+    assert evaluate(spark, calendar.slot_from, days) == [0, 1, 2, 3, 3]
+    assert evaluate(spark, calendar.slot_until, days) == [-1, 0, 2, 2, 3]
+    assert len(str(calendar.slot_from(F.col("day")))) < 100_000
+
+
 def test_an_average_needs_all_its_closes_and_forgets_a_wild_one(spark):
     closes = spark.sql(
         """SELECT 'A' AS ticker, DATE '2025-01-01' + pos AS quote_date, col AS close_price
