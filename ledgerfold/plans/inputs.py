@@ -16,7 +16,8 @@ VALUATION_TABLES = ("asset_transactions", "asset_ids", "price_bars", "fx_rates")
 
 def market(tables: Tables) -> Market:
     """The quotable assets with both quote feeds."""
-    return Market(registers.quotable_assets(tables.asset_ids), tables.bars, tables.rates)
+    assets, rules = registers.quotable_assets(tables.asset_ids), tables.rules
+    return Market(assets, tables.bars, tables.rates, rules.calendar_pair, rules.max_null_share)
 
 
 def active_holdings(tables: Tables) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 START_DATE = date(2025, 1, 1)
@@ -23,6 +24,18 @@ RISK_WINDOW_DAYS = 250
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
+@dataclass(frozen=True)
+class PricingRules:
+    """Whose quoted days make the calendar, and how many closes a usable series may lack."""
+
+    calendar_pair: str = DOLLAR_PAIR
+    max_null_share: float = MAX_NULL_SHARE
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_null_share <= 1:
+            raise ValueError(f"a share must lie between 0 and 1: {self.max_null_share}")
+
+
 def as_date(value: date | str) -> date:
     """Accept a date, or text that is a real date written exactly ``YYYY-MM-DD``."""
     if isinstance(value, datetime):
@@ -47,6 +60,11 @@ def as_periods(periods: Iterable[int]) -> tuple[int, ...]:
     return distinct
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(UTC).date()
+
+
 def run_stamp(stamp: str | None = None) -> str:
     """The stamp in a run's file names: the current UTC time, or that of the run to resume."""
     if stamp is None:

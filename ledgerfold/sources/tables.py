@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from ledgerfold.functions.dates import date_literal
 from ledgerfold.functions.numbers import finite
+from ledgerfold.settings import PricingRules
 from ledgerfold.sources.schemas import SCHEMAS
 
 _ARRIVAL_COLUMNS = ("booked_at", "fetched_at")
+_DAY_COLUMNS = ("trade_date", "quote_date")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,8 +36,9 @@ class Tables:
     """Reads the tables in ``folder`` with their declared schemas.
 
     The optional filters reach the Parquet scan of every table that has the column: ``owners``
-    and ``assets`` keep those ids, and ``known_before`` keeps the rows that had been booked or
-    fetched by that instant.
+    and ``assets`` keep those ids, ``known_before`` keeps the rows that had been booked or fetched
+    by that instant, and ``dated_until`` drops the trades and quotes of later days. The ``rules``
+    say how the quotes among the tables are to be read.
     """
 
     spark: SparkSession
@@ -42,6 +46,8 @@ class Tables:
     owners: Collection[int] | None = None
     assets: Collection[int] | None = None
     known_before: datetime | None = None
+    dated_until: date | None = None
+    rules: PricingRules = PricingRules()
 
     def read(self, name: str) -> DataFrame:
         """One table by name."""
@@ -55,6 +61,10 @@ class Tables:
         for column in _ARRIVAL_COLUMNS:
             if self.known_before is not None and column in schema.names:
                 frame = frame.filter(F.col(column) < self.known_before)
+        for column in _DAY_COLUMNS:
+            if self.dated_until is not None and column in schema.names:
+                day = F.col(column)
+                frame = frame.filter(day.isNull() | (day <= date_literal(self.dated_until)))
         return finite_numbers(frame)
 
     def verify(self, *names: str) -> None:
