@@ -1,8 +1,7 @@
-"""Suggestions of new assets from what owners with the same favourites bought.
+"""Suggestions of new assets from what owners of the same taste bought.
 
-The model is a set of association rules: of the owners who favour one asset, this share also bought
-that companion. An owner's score for an asset sums the rules that lead to it from their purchases.
-Equal scores, including all the zeros, are ranked by popularity.
+Owners are grouped by all their purchases, and an asset scores by its buyers in the owner's group.
+Equal scores, including all the zeros, are ranked by overall popularity.
 """
 
 from __future__ import annotations
@@ -13,74 +12,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
+from ledgerfold.models.tastes import owner_tastes
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import complete_trades
-from ledgerfold.operators.running import SUM, asset_block, fold_preceding, top_rows
+from ledgerfold.operators.running import ASSET_BLOCK_BITS, SUM, fold_preceding, top_rows
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
-# A favourite makes up at least this share of its owner's purchases.
-FAVOURITE_SHARE = 0.05
-# A rule must hold for this many of an asset's fans, and for this share of them.
-MIN_SUPPORT, MIN_CONFIDENCE = 2, 0.02
-# Added to an asset's number of fans, so that a rule seen twice does not score a certainty.
-PRIOR_FANS = 3
 
-
-def _rules(bought: DataFrame) -> DataFrame:
-    """Learn the rules. Only few assets can each have a twentieth, so the work is linear."""
-    totals = bought.groupBy("owner_id").agg(F.sum("purchases").alias("total"))
-    favourites = (
-        lookup(bought, totals, "owner_id")
-        .filter(F.col("purchases") >= FAVOURITE_SHARE * F.col("total"))
-        .select(*HOLDING)
-    )
-    fans = favourites.groupBy("asset_id").agg(F.count("*").alias("fans"))
-    confidence = F.col("support") / (F.col("fans") + PRIOR_FANS)
-    return (
-        lookup(bought.selectExpr("owner_id", "asset_id AS companion"), favourites, "owner_id")
-        .filter(F.col("companion") != F.col("asset_id"))
-        .groupBy("asset_id", "companion")
-        .agg(F.count("*").alias("support"))
-        .filter(F.col("support") >= MIN_SUPPORT)
-        .transform(lookup, fans, "asset_id")
-        .filter(confidence >= MIN_CONFIDENCE)
-        .select("asset_id", "companion", confidence.cast("decimal(8,6)").alias("score"))
-    )
-
-
-def _popularity_ranks(bought: DataFrame) -> DataFrame:
-    """Number all assets from 0 by their count of buyers, without a window over all of them.
+def _by_buyers(bought: DataFrame, groups: list[str], tie: str, place: str) -> DataFrame:
+    """Number each group's assets from 0 by their ``buyers``, without a window over all of them.
 
     Only the distinct counts meet in one task, and n purchases give fewer than sqrt(2n) of those.
     """
-    assets = (
-        bought.groupBy("asset_id")
-        .agg((-F.count("*")).alias("fewer_buyers"))
-        .select("*", asset_block(), F.lit(1).alias("one"))
+    assets = bought.groupBy(*dict.fromkeys([*groups, "asset_id", tie])).agg(
+        F.count("*").alias("buyers")
     )
-    order = (("fewer_buyers",), ("asset_block",), ("asset_id",))
-    ranked = fold_preceding(assets, [], order, SUM, "one", "rank")
-    return ranked.select("asset_id", or_zero("rank").alias("rank"))
+    block = f"shiftright({tie}, {ASSET_BLOCK_BITS}) AS block"
+    sliced = assets.selectExpr("*", "-buyers AS fewer_buyers", block, "1 AS one")
+    order = (("fewer_buyers",), ("block",), (tie,))
+    ranked = fold_preceding(sliced, groups, order, SUM, "one", place)
+    return ranked.select(*groups, "asset_id", "buyers", or_zero(place).alias(place))
 
 
 def suggest(bought: DataFrame, choices: int) -> DataFrame:
     """The best ``choices`` assets that each owner has not bought, from counts of ``purchases``.
 
-    An owner of n assets finds enough unscored candidates among the n + ``choices`` most popular,
-    so the ranking is exact for the model although no owner is compared with every asset.
+    An owner of n assets finds enough candidates among the first n + ``choices`` of their group and
+    of all assets, so the ranking is exact for the model although no owner meets every asset.
     """
-    ranks = materialize(_popularity_ranks(bought))
-    scored = lookup(bought, _rules(bought), "asset_id").select(
-        "owner_id", F.col("companion").alias("asset_id"), "score"
-    )
-    popular = (
+    ranks = materialize(_by_buyers(bought, [], "asset_id", "rank").drop("buyers"))
+    ranked = lookup(bought, ranks, "asset_id")
+    tastes = owner_tastes(ranked)
+    favourites = _by_buyers(lookup(ranked, tastes, "owner_id"), ["taste"], "rank", "place")
+    places = (
         bought.groupBy("owner_id")
         .count()
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("count") + choices - 1)))
-        .transform(lookup, ranks, "rank")
-        .select(*HOLDING)
+        .join(tastes, "owner_id")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("count") + choices - 1)))
     )
+    scored = lookup(places, favourites, ["taste", "place"]).selectExpr(*HOLDING, "buyers AS score")
+    popular = lookup(places.withColumnRenamed("place", "rank"), ranks, "rank").select(*HOLDING)
     candidates = (
         scored.unionByName(popular, allowMissingColumns=True)
         .unionByName(bought.select(*HOLDING, "purchases"), allowMissingColumns=True)
