@@ -3,6 +3,9 @@
 An owner's own last trade price can be months old. All owners together trade an asset far more
 often, and between their trades it tends to move with quoted assets of its kind. So the estimate is
 the latest consensus trade price, carried forward along an index of such peers.
+
+Prices are compared in an asset's original units, so that a split is no jump, and are given in the
+units of their own day.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from ledgerfold.operators.joins import join_by_day, lookup
 from ledgerfold.operators.positions import with_values
 from ledgerfold.operators.pricing import Market, growth_series, screen_tickers
 from ledgerfold.operators.running import so_far
+from ledgerfold.operators.splits import asset_splits
 from ledgerfold.workspace import materialize
 
 MIN_PEERS = 3
@@ -28,9 +32,11 @@ MIN_PEERS = 3
 PRIOR_PEERS = 5
 # Daily moves beyond this are bad ticks or splits, and count only up to it.
 LARGEST_MOVE = 0.1
-# A consensus is dropped when it is off the median of the last few by more than this factor.
+# A consensus is dropped when it is off the median of the last few by more than this factor, unless
+# this many owners agree on it.
 RECENT_DAYS = 5
 OUTLIER_FACTOR = 1.3
+MIN_WITNESSES = 2
 # An asset is taken to follow its index one for one, with the weight of this much squared movement.
 PRIOR_MOVEMENT = 0.002
 
@@ -77,18 +83,39 @@ def peer_indexes(market: Market, classes: DataFrame) -> DataFrame:
     )
 
 
+def _split_factor(day: Column) -> Column:
+    """How many units an original unit has become by ``day``, through the asset's ``splits``."""
+    ratios = F.filter("splits", lambda split: split["split_date"] <= day)["ratio"]
+    return F.coalesce(F.aggregate(ratios, F.lit(1.0), lambda a, b: a * b), F.lit(1.0))
+
+
 def consensus_prices(trades: DataFrame) -> DataFrame:
-    """The median trade price per asset and day, without days that recent ones contradict."""
+    """The median of the owners' prices per asset and day, without days that recent ones contradict.
+
+    Each row also has the asset's ``splits``, and the ``original_price`` of a unit before them all.
+    """
     recent = Window.partitionBy("asset_id").orderBy("trade_date").rowsBetween(1 - RECENT_DAYS, 0)
     typical = F.get("recent", F.shiftright(F.size("recent") - 1, 1))
+    lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
+    is_typical = F.abs(F.log(F.col("original_price") / typical)) <= math.log(OUTLIER_FACTOR)
+    is_agreed = (F.col("owners") >= MIN_WITNESSES) & (upper <= lower * OUTLIER_FACTOR)
+    splits = asset_splits(trades).groupBy("asset_id")
     return (
         with_values(trades, "asset_id", "trade_date")
         .filter(F.col("price_eur") > 0)
+        .groupBy("asset_id", "trade_date", "owner_id")
+        .agg(F.percentile_approx("price_eur", 0.5, 1_000).alias("price_eur"))
         .groupBy("asset_id", "trade_date")
-        .agg(F.percentile_approx("price_eur", 0.5, 1_000).alias("trade_price_eur"))
-        .withColumn("recent", F.sort_array(F.collect_list("trade_price_eur").over(recent)))
-        .filter(F.abs(F.log(F.col("trade_price_eur") / typical)) <= math.log(OUTLIER_FACTOR))
-        .drop("recent")
+        .agg(
+            F.percentile_approx("price_eur", [0.25, 0.5, 0.75], 1_000).alias("quartiles"),
+            F.count("owner_id").alias("owners"),
+        )
+        .join(splits.agg(collect_sorted("split_date", "ratio").alias("splits")), "asset_id", "left")
+        .withColumn("trade_price_eur", middle)
+        .withColumn("original_price", middle * _split_factor(F.col("trade_date")))
+        .withColumn("recent", F.sort_array(F.collect_list("original_price").over(recent)))
+        .filter(is_typical | is_agreed)
+        .drop("recent", "quartiles", "owners")
     )
 
 
@@ -106,7 +133,7 @@ def _closest_peers(assets: DataFrame, classes: DataFrame, indexes: DataFrame) ->
 def _with_sensitivity(days: DataFrame) -> DataFrame:
     """Regress the moves between consensus prices so far on those of the index ``level``."""
     in_order = Window.partitionBy("asset_id").orderBy("trade_date")
-    own, common, price = F.col("own_move"), F.col("peer_move"), F.col("trade_price_eur")
+    own, common, price = F.col("own_move"), F.col("peer_move"), F.col("original_price")
     surprise = F.log(price / F.lag(price).over(in_order)) - common
     followed = or_zero(F.sum(own * common).over(so_far(in_order))) + PRIOR_MOVEMENT
     moved = or_zero(F.sum(common * common).over(so_far(in_order))) + PRIOR_MOVEMENT
@@ -142,10 +169,11 @@ def proxy_prices(ledger: DataFrame, market: Market, classes: DataFrame, start: d
         .join(peers, "asset_id", "left")
     )
     drift = F.col("sensitivity") * (or_zero(F.get("levels", F.col("slot"))) - F.col("level"))
+    report_date = calendar.date_at(F.col("slot"))
     return expand_spans(spans).select(
         "asset_id",
-        calendar.date_at(F.col("slot")).alias("report_date"),
-        (F.col("trade_price_eur") * F.exp(drift)).alias("price_eur"),
+        report_date.alias("report_date"),
+        (F.col("original_price") * F.exp(drift) / _split_factor(report_date)).alias("price_eur"),
         day.alias("last_trade_date"),
         "trade_price_eur",
         "peer_group",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import month_of
@@ -58,6 +58,19 @@ def with_rate_of_the_day(ledger: DataFrame, register: DataFrame, rates: DataFram
     return lookup(trades, quoted, ["fx_pair", "trade_date"], "left")
 
 
+def with_latest_rate(trades: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add to trades with an ``fx_pair`` its latest ``rate`` above 0 up to the trade date, or null.
+
+    Rates are carried forward over each pair's distinct days, and never over the trades themselves.
+    """
+    day = ["fx_pair", "trade_date"]
+    quoted = current_rates(rates).filter("rate > 0").withColumnRenamed("quote_date", "trade_date")
+    days = trades.select(*day).unionByName(quoted, allowMissingColumns=True).groupBy(*day)
+    latest = F.last("rate", ignorenulls=True).over(Window.partitionBy("fx_pair").orderBy(day[1]))
+    carried = days.agg(F.max("rate").alias("rate")).withColumn("rate", latest)
+    return lookup(trades, carried, day, "left")
+
+
 def dollar_inverted() -> Column:
     """The ``rate`` as lookups give it: euros per dollar, but other currencies per euro."""
     rate = F.col("rate")

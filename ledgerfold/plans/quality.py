@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import quality
-from ledgerfold.operators.calendar import Calendar
+from ledgerfold.operators import quality, splits
 from ledgerfold.operators.quotes import current_closes
 from ledgerfold.operators.registers import asset_register
 from ledgerfold.plans import inputs
+from ledgerfold.settings import PricingRules
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import output_folder
 
@@ -38,16 +38,19 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.registry_reconciliation(tables.ledger, tables.asset_owner)
 
 
-def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_price_check(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Trades booked far from the market: typing slips, missed conversions, pre-split prices."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     return quality.off_market_trades(tables.ledger, inputs.market(tables))
 
 
 def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades whose euro price is over 5% off their foreign price at the rate of the day.
+    """Trades that were not converted to euros, are over 5% off, or have no rate to be checked by.
 
-    It needs no market price, so it also covers the assets that are valued at trade prices.
+    A day without a usable rate takes the latest earlier one. No market price is needed, so this
+    also covers the assets that are valued at trade prices.
     """
     tables = Tables(spark, data_dir)
     register = asset_register(tables.asset_ids)
@@ -56,13 +59,15 @@ def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unbooked_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders who missed a split that others booked, so that their values are off by its ratio."""
-    return quality.unbooked_splits(Tables(spark, data_dir).ledger)
+    return splits.unbooked_splits(Tables(spark, data_dir).ledger)
 
 
-def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gaps(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """The stretches of report days in which a ticker's price is only carried forward."""
-    tables = Tables(spark, data_dir)
-    return quality.price_gaps(current_closes(tables.bars), Calendar.from_rates(tables.rates))
+    tables = Tables(spark, data_dir, rules=rules)
+    return quality.price_gaps(current_closes(tables.bars), inputs.market(tables).calendar)
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerfold.definitions import definition
 from ledgerfold.plans import estimates
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.tables import table_path
-from tests.builders import at, bar, read_tables, sample_folder, trade, write_tables
+from tests.builders import at, bar, rate, read_tables, sample_folder, trade, write_tables
 from tests.comparison import assert_rows, grouped, run_sql
 
 
@@ -66,6 +66,20 @@ def test_suggestions_are_bought_more_often_than_the_most_popular_assets(result,
     assert sum(result["bought_later"].to_pylist()) > 1.5 * baseline
 
 
+def suggestions_from_wide_portfolios(spark, data_dir):
+    """Five owners bought assets 0-29 once each, and twenty assets 100-129. Owner 99 is new."""
+    held = {owner: range(30) if owner < 5 else range(100, 130) for owner in range(25)}
+    purchases = [(owner, each) for owner, some in (held | {99: range(15)}).items() for each in some]
+    ledger = [trade(no, *purchase, date(2025, 1, 2), 1) for no, purchase in enumerate(purchases)]
+    folder = write_tables(Path(data_dir, "wide-portfolios"), asset_transactions=ledger)
+    return estimates.asset_recommendations(spark, folder).filter("owner_id = 99")
+
+
+@pytest.mark.job(run=suggestions_from_wide_portfolios, tables="empty")
+def test_owners_of_many_equally_bought_assets_outweigh_popularity(result):
+    assert sorted(result["asset_id"].to_pylist()) == list(range(15, 25))
+
+
 def suggestions_from_three_assets(spark, data_dir):
     early, late = date(2025, 6, 30), date(2025, 7, 1)
     purchases = [(1, 1, early), (1, 2, early), (1, 3, early), (2, 2, early), (2, 3, late)]
@@ -167,6 +181,34 @@ def test_proxy_prices_track_a_withheld_feed_better_than_the_last_trade(result):
     assert estimated < 0.95 * carried
 
 
+def proxies_across_a_split(spark, data_dir):
+    """Asset 1 splits 4:1 on the 11th. Asset 2 falls as far without a split, and 3 has one slip."""
+    days = {day: date(2025, 3, day) for day in range(3, 15)}
+    events = [(held, day, 10, 100) for held in (1, 2, 3) for day in range(3, 8)]
+    events += [(1, 11, 150, 0), (1, 12, 1, 25), (1, 13, 1, 26), (2, 12, 1, 25)]
+    rows = [(owner, *event) for owner in (1, 2, 3) for event in events] + [(1, 3, 12, 1, 25)]
+    folder = write_tables(
+        Path(data_dir, "split-proxies"),
+        asset_transactions=[
+            trade(number, owner, held, days[day], quantity, price)
+            for number, (owner, held, day, quantity, price) in enumerate(rows)
+        ],
+        fx_rates=[rate("EURUSD=X", day, 1) for day in days.values()],
+    )
+    return estimates.proxy_prices(spark, folder, start_date="2025-03-10")
+
+
+@pytest.mark.job(run=proxies_across_a_split, tables="empty")
+def test_proxy_prices_follow_a_split_and_an_agreed_jump_but_not_a_slip(result):
+    assets = grouped(result.sort_by("report_date").to_pylist(), "asset_id")
+
+    assert {held: [row["price_eur"] for row in rows] for held, rows in assets.items()} == {
+        1: [100, 25, 25, 26, 26],
+        2: [100, 100, 25, 25, 25],
+        3: [100] * 5,
+    }
+
+
 def ledger_with_planted_slips(spark, data_dir):
     def usual(number):
         day = date(2025, 3, 3) + timedelta(weeks=number % 4, days=number % 5)
