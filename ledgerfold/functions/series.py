@@ -1,8 +1,8 @@
 """Daily series held in arrays.
 
 A series has at most one element per day, so its length is bounded by the span of the history
-and not by the number of rows behind it. Joining one array per asset, instead of one row per asset
-and day, keeps the holdings-by-days grid out of every shuffle.
+and not by the number of rows behind it. An asset's prices are then one row, which can be joined to
+its holdings last, right before they are expanded into days.
 """
 
 from __future__ import annotations

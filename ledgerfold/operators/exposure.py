@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,10 +99,10 @@ def instrument_weights(values: DataFrame, classes: DataFrame) -> DataFrame:
 
 def daily_instrument_mix(book: Book, classes: DataFrame) -> DataFrame:
     """Per owner and report day, ``<kind>_eur`` for each kind of instrument, and the total."""
-    classified = colocate(with_instrument_kind(book.holdings, classes), "owner_id")
+    classified = replace(book, holdings=with_instrument_kind(book.holdings, classes))
     sums = ((F.sum(part) / 100.0).alias(f"{name}_eur") for name, part in _by_kind("cents").items())
     return (
-        holding_days(Book(classified, book.calendar))
+        holding_days(classified.arranged(lambda holdings: colocate(holdings, "owner_id")))
         .withColumn("cents", whole_cents(F.col("exact_value")))
         .groupBy("owner_id", "report_date")
         .agg(*sums, day_total())

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.workspace import materialize
+
+MAX_SERIES_BROADCAST_BYTES = 64 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -41,6 +46,33 @@ def salted_join(
     return joined.drop("salt", "salts")
 
 
+@dataclass(frozen=True)
+class SeriesTable:
+    """A table of daily series, to be joined to many narrow rows as late as possible.
+
+    Spark counts an array as one element when it estimates sizes, and would broadcast the wrong
+    side. So the table is measured here: it is broadcast if it ``is_small``, and shuffled otherwise.
+    """
+
+    series: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, series: DataFrame, bytes_per_row: int) -> SeriesTable:
+        """Compute the table once. A session that forbids broadcasts finds no table small."""
+        series = materialize(series)
+        threshold = series.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        fits = series.count() * bytes_per_row <= MAX_SERIES_BROADCAST_BYTES
+        return cls(series, fits and not threshold.startswith("-"))
+
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], *columns: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to these ``columns`` of the table, among which are the ``keys``."""
+        table = self.series.select(*columns).hint("broadcast" if self.is_small else "merge")
+        return lookup(rows, table, keys, how)
+
+
 def join_by_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join a table with one row per calendar ``day``; that bound makes it safe to broadcast."""
     return rows.join(F.broadcast(days), "day")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
-from ledgerfold.functions.text import csv_number
-from ledgerfold.operators.joins import salted_join, spread
+from ledgerfold.functions.text import csv_number, csv_text
+from ledgerfold.operators.joins import SeriesTable, lookup, salted_join, spread
+from ledgerfold.operators.reports import part_folder
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
 
@@ -26,6 +27,9 @@ LEVEL_TOLERANCE = 1e-9
 
 HOLDERS_PER_SALT = 200
 
+# The longest text of a double, with its share of the separators and offsets.
+_BYTES_PER_CELL = 32
+
 
 def by_quote_date() -> WindowSpec:
     """A ticker's bars in date order."""
@@ -94,14 +98,36 @@ def with_series(holdings: DataFrame, series: DataFrame) -> DataFrame:
     return salted_join(holdings, series, ["ticker"], HOLDERS_PER_SALT)
 
 
-def series_as_csv(series: DataFrame) -> DataFrame:
-    """Each ticker's :func:`trend_series` as the ``text`` of a CSV file."""
+def trend_files(holdings: DataFrame, series: DataFrame, assets_per_file: int) -> DataFrame:
+    """The pieces of one CSV file per owner, or per part of a large portfolio, ready to be written.
+
+    A file has the :func:`trend_series` of its holdings one after the other, each line with the
+    asset's id and name. A ticker's numbers are turned into text once, however many hold it.
+    """
     fields = series.schema["series"].dataType.elementType.names
     lines = F.transform(
         "series", lambda bar: F.concat_ws(",", *(csv_number(bar[name]) for name in fields))
     )
-    text = F.concat_ws("\n", F.lit(",".join(fields)), lines, F.lit(""))
-    return series.select("ticker", text.alias("text"))
+    texts = series.select("ticker", lines.alias("lines"))
+    longest = series.agg(F.max(F.size("series"))).first()[0] or 0
+    table = SeriesTable.measure(texts, bytes_per_row=longest * len(fields) * _BYTES_PER_CELL)
+
+    quoted = lookup(holdings, table.series, "ticker", "left_semi")
+    sizes = quoted.groupBy("owner_id").agg(F.count("*").alias("holdings"))
+    stem = F.format_string("owner_%d/%sTrends", "owner_id", part_folder(assets_per_file))
+    rows = lookup(quoted, sizes, "owner_id").withColumn("stem", stem)
+    if table.is_small:
+        rows = table.attach(spread(rows, "stem"), ["ticker"], "*")
+    else:
+        rows = spread(with_series(rows, table.series), "stem")
+
+    in_file = Window.partitionBy("stem").orderBy("asset_id")
+    header = ",".join(["asset_id", "asset_name", *fields])
+    label = F.format_string("\n%d,%s,", "asset_id", csv_text(F.col("asset_name")))
+    is_first, is_last = (step("asset_id").over(in_file).isNull() for step in (F.lag, F.lead))
+    body = F.call_function("array_join", F.col("lines"), label)
+    text = F.concat_ws("", F.when(is_first, header), label, body, F.when(is_last, "\n"))
+    return rows.select("stem", is_last.alias("is_last"), text.alias("text"))
 
 
 def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators import trends
 from ledgerfold.operators.quotes import BAR_KEY, current_closes, held_bars
+from ledgerfold.operators.reports import ASSETS_PER_FILE
 from ledgerfold.plans import inputs
 from ledgerfold.settings import PERIODS, RUN_DATE, START_DATE, as_date, as_periods, run_stamp
 from ledgerfold.sources.files import require_written, write_text_files
@@ -42,11 +43,13 @@ def holding_trends(
     output_dir: str | None = None,
     owners: Collection[int] | None = None,
     stamp: str | None = None,
+    assets_per_file: int = ASSETS_PER_FILE,
 ) -> DataFrame:
     """The close and moving averages of every active holding: the data behind its trend chart.
 
-    A series is averaged once per ticker, over the bars from the start to the day before the run,
-    and written for each holder to ``owner_<id>/Trend_<asset id>_<stamp>.csv``.
+    A series is averaged once per ticker, over the bars from the start to the day before the run.
+    An owner's series go to ``owner_<id>/Trends_<stamp>.csv``, or with more than ``assets_per_file``
+    of them to such a file in each of the folders ``owner_<id>/part_<i>_of_<n>/``.
     """
     start, end = as_date(start_date), as_date(run_date)
     periods, ending = as_periods(periods), f"_{run_stamp(stamp)}.csv"
@@ -55,9 +58,7 @@ def holding_trends(
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
     series = materialize(trends.trend_series(closes, periods))
 
-    files = trends.with_series(held, trends.series_as_csv(series)).withColumns(
-        {"stem": F.format_string("owner_%d/Trend_%d", *HOLDING), "is_last": F.lit(True)}
-    )
+    files = trends.trend_files(held, series, assets_per_file)
     folder = output_folder(spark, output_dir, "trends")
     require_written(write_text_files(files, folder, {"text": ending}))
     return trends.with_series(held, series).select(*HOLDING, "asset_name", F.inline("series"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerfold.operators import books, exposure, valuation
 from ledgerfold.operators.registers import asset_classes
 from ledgerfold.plans import inputs
-from ledgerfold.settings import START_DATE, as_date
+from ledgerfold.settings import START_DATE, PricingRules, as_date
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.tables import Tables
 
@@ -29,9 +29,10 @@ def portfolio_valuation(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The daily quantity, euro value and percentage weight of every active holding."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date).materialized()
+    book = inputs.book(Tables(spark, data_dir, owners, rules=rules), start_date).materialized()
     return valuation.valuation(book).select(*_HOLDING_DAY, "asset_name", *_FIGURES)
 
 
@@ -41,9 +42,11 @@ def corrected_valuation(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The daily valuation with end-of-day positions, no lag, carried rates and sold holdings."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date, corrected=True).materialized()
+    tables = Tables(spark, data_dir, owners, rules=rules)
+    book = inputs.book(tables, start_date, corrected=True).materialized()
     return valuation.valuation(book).select(*_HOLDING_DAY, *_FIGURES)
 
 
@@ -53,9 +56,10 @@ def market_prices(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's panel of screened daily euro prices for the assets that they hold."""
-    start, tables = as_date(start_date), Tables(spark, data_dir, owners)
+    start, tables = as_date(start_date), Tables(spark, data_dir, owners, rules=rules)
     book = books.price_book(tables.ledger, inputs.market(tables), start)
     return valuation.holding_days(book).select(*HOLDING, "report_date", "price_eur")
 
@@ -66,10 +70,11 @@ def fallback_prices(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Daily prices of the holdings without a usable series, from their owner's own trades."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date)
-    days = valuation.holding_days(book.where(F.col("prices").isNull()))
+    book = inputs.book(Tables(spark, data_dir, owners, rules=rules), start_date)
+    days = valuation.holding_days(book.where(~F.col("priced")))
     return days.select(*HOLDING, "report_date", "price_eur")
 
 
@@ -79,9 +84,11 @@ def daily_positions(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Every active holding's units on each report day, and the anchor day that they date from."""
-    return valuation.daily_positions(inputs.book(Tables(spark, data_dir, owners), start_date))
+    tables = Tables(spark, data_dir, owners, rules=rules)
+    return valuation.daily_positions(inputs.book(tables, start_date))
 
 
 def portfolio_totals(
@@ -91,17 +98,22 @@ def portfolio_totals(
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
     corrected: bool = False,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's total value per report day, without the cost of listing the holdings."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date, corrected)
+    book = inputs.book(Tables(spark, data_dir, owners, rules=rules), start_date, corrected)
     return valuation.daily_totals(book).select("owner_id", "report_date", "total_eur")
 
 
 def valuation_differences(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """How often and how far each owner's standard daily totals stray from the corrected ones."""
-    start, tables = as_date(start_date), Tables(spark, data_dir)
+    start, tables = as_date(start_date), Tables(spark, data_dir, rules=rules)
     market = inputs.market(tables)
     return valuation.total_differences(
         corrected=valuation.daily_totals(books.corrected_book(tables.ledger, market, start)),
@@ -116,9 +128,10 @@ def month_end_valuation(
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
     corrected: bool = False,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Month-end statements: each holding on the month's last report day and the month before."""
-    book = inputs.book(Tables(spark, data_dir, owners), start_date, corrected)
+    book = inputs.book(Tables(spark, data_dir, owners, rules=rules), start_date, corrected)
     return valuation.month_end_valuation(book)
 
 
@@ -129,8 +142,9 @@ def instrument_mix_wide(
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
     corrected: bool = False,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Daily portfolio value by kind of instrument, in the same columns for all owners."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     book = inputs.book(tables, start_date, corrected)
     return exposure.daily_instrument_mix(book, asset_classes(tables.asset_info))

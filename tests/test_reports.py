@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from ledgerfold.definitions import definition
 from ledgerfold.operators.reports import REPORT_TITLES
@@ -65,6 +66,28 @@ def test_a_resumed_run_completes_the_reports_and_isolates_a_failure(spark, data_
             assert_reports_show(tmp_path / f"owner_{owner}", rows)
 
 
+def test_a_large_portfolio_is_written_in_parts_that_fail_and_resume(spark, data_dir, tmp_path):
+    def status():
+        options = {"output_dir": tmp_path, "stamp": STAMP, "assets_per_file": 4}
+        return reports.analyze_all_owners(spark, data_dir, owners=[-1], **options).first().status
+
+    rows = grouped(defined_rows("portfolio_valuation", data_dir), "owner_id")[-1]
+    assets = grouped(rows, "asset_id")
+    count = -(-len(assets) // 4)
+    ids = spark.range(1).select(F.explode(F.lit(list(assets)).cast("array<bigint>")).alias("id"))
+    parts = ids.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)) + 1).agg(F.collect_list("id"))
+    folders = {tmp_path / f"owner_-1/part_{no}_of_{count}": held for no, held in parts.collect()}
+    obstacle = min(folders)
+    obstacle.parent.mkdir()
+    obstacle.write_text("a file where the folder should go")
+
+    assert len(folders) > 1 and status() == "failed"
+    obstacle.unlink()
+    assert status() == "ok"
+    for folder, held in folders.items():
+        assert_reports_show(folder, [row for asset_id in held for row in assets[asset_id]])
+
+
 def test_each_request_is_valued_as_a_run_from_its_own_start_would(spark, data_dir, tmp_path):
     outcome = reports.analyze_requested_owners(spark, data_dir, output_dir=tmp_path, stamp=STAMP)
 
@@ -149,20 +172,26 @@ def test_unreadable_input_is_refused_before_writing(spark, tmp_path):
     assert not output.exists()
 
 
-def test_trends_are_written_per_owner_and_holding(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("assets_per_file", [1_000, 2])
+def test_trends_are_written_to_one_file_per_owner(spark, data_dir, tmp_path, assets_per_file):
     options = {"start_date": "2025-12-01", "run_date": "2025-12-20", "periods": [1, 3]}
-    series = trends.holding_trends(
-        spark, data_dir, owners=[4], output_dir=tmp_path, stamp=STAMP, **options
-    )
-
-    holdings = grouped(series.toArrow().sort_by("quote_date").to_pylist(), "asset_id")
-    assert len(list(tmp_path.glob("*/*"))) == len(holdings) > 1
-    for asset_id, rows in holdings.items():
-        header, *lines = read_csv(tmp_path / "owner_4" / f"Trend_{asset_id}_{STAMP}.csv")
-        assert header == ["quote_date", "close_price", "ma_1", "ma_3"]
-        assert "2025-12-01" <= lines[0][0] and lines[-1][0] < "2025-12-20"
-        assert [[line[0], *numbers(line[1:])] for line in lines] == [
-            [str(row["quote_date"]), row["close_price"], row["close_price"], row["ma_3"]]
+    options |= {"output_dir": tmp_path, "stamp": STAMP, "assets_per_file": assets_per_file}
+    series = trends.holding_trends(spark, data_dir, owners=[4, 5], **options)
+
+    order = [("asset_id", "ascending"), ("quote_date", "ascending")]
+    owners = grouped(series.toArrow().sort_by(order).to_pylist(), "owner_id")
+    assert len(owners) == 2
+    for owner, rows in owners.items():
+        files = list(map(read_csv, (tmp_path / f"owner_{owner}").rglob(f"Trends_{STAMP}.csv")))
+        assert (len(files) == 1) == (assets_per_file > 2)
+        assert {",".join(file[0]) for file in files} == {
+            "asset_id,asset_name,quote_date,close_price,ma_1,ma_3"
+        }
+        lines = sorted((line for file in files for line in file[1:]), key=lambda line: int(line[0]))
+        assert all("2025-12-01" <= line[2] < "2025-12-20" for line in lines)
+        assert [[*line[:3], *numbers(line[3:])] for line in lines] == [
+            [str(row["asset_id"]), row["asset_name"] or "", str(row["quote_date"])]
+            + [row["close_price"], row["close_price"], row["ma_3"]]
             for row in rows
         ]
 
