@@ -9,7 +9,7 @@ from ledgerfold.functions.dates import month_of
 from ledgerfold.functions.numbers import ONE_CENT, or_zero, positive, stable_sum
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import HOLDING_DAY, by_trade_date, with_values
-from ledgerfold.operators.running import SUM, fold_preceding, so_far, top_rows, with_entry_block
+from ledgerfold.operators.running import SUM, fold_entries, so_far, top_rows
 from ledgerfold.sources.schemas import HOLDING, TRADE_COLUMNS
 
 # 2^14 registers give a standard error of 0.8%; an accuracy of 1,000 a rank error of 0.1%.
@@ -26,11 +26,8 @@ _AFTER_ALL_DATES = 2**31
 def owner_statements(ledger: DataFrame) -> DataFrame:
     """Each owner's rows with a ``line_no`` by date and entry number, undated rows last."""
     day_no = F.coalesce(F.unix_date("trade_date").cast("long"), F.lit(_AFTER_ALL_DATES))
-    rows = with_values(with_entry_block(ledger), "owner_id").withColumns(
-        {"day_no": day_no, "lines": F.lit(1)}
-    )
-    order = (("day_no", "entry_block"), ("txn_seq",))
-    return fold_preceding(rows, ["owner_id"], order, SUM, "lines", "lines_before").select(
+    rows = with_values(ledger, "owner_id").withColumns({"day_no": day_no, "lines": F.lit(1)})
+    return fold_entries(rows, ["owner_id"], "day_no", SUM, "lines", "lines_before").select(
         (or_zero("lines_before") + 1).alias("line_no"), "txn_seq", *TRADE_COLUMNS
     )
 

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import UNITS, add_units, or_zero
 from ledgerfold.operators.joins import lookup
-from ledgerfold.operators.running import (
-    TRADE_ORDER,
-    UNIT_SUM,
-    earlier,
-    fold_preceding,
-    so_far,
-    with_entry_block,
-)
+from ledgerfold.operators.running import UNIT_SUM, earlier, fold_entries, so_far, with_entry_block
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
@@ -60,10 +53,9 @@ def active_assets(ledger: DataFrame, quotable: DataFrame) -> DataFrame:
 def with_positions(trades: DataFrame) -> DataFrame:
     """Add ``position_before`` and ``position_after`` to dated rows of known holdings.
 
-    The rows need their ``entry_block``. One without a quantity has no position after it and
-    leaves later ones untouched.
+    A row without a quantity has no position after it and leaves later ones untouched.
     """
-    running = fold_preceding(trades, HOLDING, TRADE_ORDER, UNIT_SUM, "quantity", "position_before")
+    running = fold_entries(trades, HOLDING, "trade_date", UNIT_SUM, "quantity", "position_before")
     before = or_zero("position_before")
     return running.withColumns(
         {"position_before": before, "position_after": add_units(before, F.col("quantity"))}
@@ -72,7 +64,7 @@ def with_positions(trades: DataFrame) -> DataFrame:
 
 def running_quantity(ledger: DataFrame) -> DataFrame:
     """The position after every dated ledger row, in order of date and entry number."""
-    return with_positions(with_values(with_entry_block(ledger), *HOLDING_DAY)).select(
+    return with_positions(with_values(ledger, *HOLDING_DAY)).select(
         "txn_seq", *HOLDING_DAY, "quantity", F.col("position_after").alias("cumulative_quantity")
     )
 

@@ -15,10 +15,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import add_units
+from ledgerfold.operators.joins import lookup
+from ledgerfold.workspace import materialize
 
 MIN_ENTRY_BLOCK_BITS = 20
 MAX_ENTRY_BLOCKS = 8_192
 ASSET_BLOCK_BITS = 12
+# A group of up to this many rows is sorted by one task, which takes a fraction of a second.
+MAX_WHOLE_GROUP_ROWS = 100_000
+_MAX_BROADCAST_GROUPS = 1_000_000
 
 # Ledger order, coarse to fine. Rows need the column that :func:`with_entry_block` adds.
 TRADE_ORDER = (("trade_date", "entry_block"), ("txn_seq",))
@@ -42,13 +47,17 @@ def with_entry_block(ledger: DataFrame) -> DataFrame:
     """Add ``entry_block``, which cuts the range of ``txn_seq`` into equal parts.
 
     Blocks divide the rows of one busy day among tasks. They widen as the ledger grows, so a group
-    never has more summaries than about ``MAX_ENTRY_BLOCKS`` for each of its days. Rows that have
-    their block keep it, so it can be added ahead of a costly step.
+    has about ``MAX_ENTRY_BLOCKS`` summaries at most for each of its days. A few outlying entry
+    numbers do not widen them. Rows that have their block keep it, so it can be added ahead of a
+    costly step.
     """
     if "entry_block" in ledger.columns:
         return ledger
-    width = f"(double(max(txn_seq)) - min(txn_seq)) / {MAX_ENTRY_BLOCKS}"
-    bits = ledger.selectExpr(f"greatest(int(ceil(log2({width}))), {MIN_ENTRY_BLOCK_BITS})").scalar()
+    whole_range = "log2(double(max(txn_seq)) - min(txn_seq))"
+    # Whole numbers are averaged, so that every evaluation gives exactly the same blocks.
+    usual_range = "avg(ceil(log2(abs(double(txn_seq)) + 1))) + 2"
+    width = f"least({whole_range}, {usual_range}) - log2({MAX_ENTRY_BLOCKS})"
+    bits = ledger.selectExpr(f"greatest(int(ceil({width})), {MIN_ENTRY_BLOCK_BITS})").scalar()
     return ledger.withColumn("entry_block", F.call_function("shiftright", F.col("txn_seq"), bits))
 
 
@@ -106,3 +115,36 @@ def fold_preceding(
         .withColumn(result, F.coalesce(both, "carried_in", result))
         .drop("carried_in")
     )
+
+
+def fold_entries(
+    rows: DataFrame, keys: Sequence[str], day: str, fold: Fold, column: str, result: str
+) -> DataFrame:
+    """:func:`fold_preceding` by ``day`` and entry number, slicing only the groups that need it.
+
+    Most groups have a row or two a day, and their summaries would be as many as their rows. So a
+    count of the keys first finds the few large groups. All rows then pass one window, in which any
+    other group is a single slice, and only the large ones have summaries to be joined back.
+    """
+    sizes = rows.groupBy(*keys).count().filter(F.col("count") > MAX_WHOLE_GROUP_ROWS)
+    large = materialize(sizes.select(*keys, F.lit(True).alias("is_large")))
+    whole = Window.partitionBy(*keys).orderBy(day, "txn_seq")
+    large_groups = large.count()
+    if not large_groups:
+        return rows.withColumn(result, fold.aggregate(column).over(earlier(whole)))
+
+    large = large.hint("broadcast" if large_groups <= _MAX_BROADCAST_GROUPS else "merge")
+    slices = {"slice_day": F.col(day), "slice_block": F.col("entry_block")}
+    sliced = lookup(with_entry_block(rows), large, keys, "left").withColumns(
+        {name: F.when(F.col("is_large"), value) for name, value in slices.items()}
+    )
+    piece = [*keys, *slices]
+    summaries = sliced.filter("is_large").groupBy(*piece).agg(fold.aggregate(column).alias(column))
+    carried = fold_preceding(summaries, keys, [list(slices)], fold, column, "carried_in")
+    inside = fold.aggregate(column).over(earlier(whole.partitionBy(*piece)))
+    both = fold.combine(F.col("carried_in"), F.col(result))
+    return (
+        sliced.withColumn(result, inside)
+        .join(carried.drop(column), piece, "left")
+        .select(*rows.columns, F.coalesce(both, "carried_in", result).alias(result))
+    )

@@ -6,9 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfold.definitions import definition
+from ledgerfold.operators import running
 from ledgerfold.operators.joins import lookup, salted_join
 from ledgerfold.operators.running import MAX_ENTRY_BLOCKS, with_entry_block
-from ledgerfold.plans import ledger, prices, valuation
+from ledgerfold.operators.valuation import valuation as valued
+from ledgerfold.plans import inputs, ledger, prices, valuation
+from ledgerfold.settings import START_DATE
+from ledgerfold.sources.tables import Tables
+from tests.comparison import assert_same_rows, run_sql
 
 
 def plan_of(frame) -> str:
@@ -64,12 +70,36 @@ def test_filters_and_projections_reach_the_scan(large_scale, data_dir):
 @pytest.mark.parametrize(
     "job", [ledger.running_quantity, ledger.owner_transactions, ledger.trade_day_positions]
 )
-def test_windows_over_ledger_rows_see_one_block_of_entries(large_scale, data_dir, job):
-    plan = plan_of(job(large_scale, data_dir))
-    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan)
+def test_windows_over_a_large_group_see_one_block_of_entries(
+    large_scale, data_dir, job, monkeypatch
+):
+    monkeypatch.setattr(running, "MAX_WHOLE_GROUP_ROWS", 100)
+    rows = job(large_scale, data_dir)
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan_of(rows))
     over_rows = [window for window in windows if "txn_seq" in window]
 
-    assert over_rows and all(re.search(r"entry_block#\d+L, ", window) for window in over_rows)
+    assert over_rows and all(re.search(r"_block#\d+L, ", window) for window in over_rows)
+    assert_same_rows(rows, run_sql(definition(job.__name__), data_dir))
+
+
+def test_a_ledger_without_a_large_holding_is_shuffled_once(large_scale, data_dir):
+    assert plan_of(ledger.running_quantity(large_scale, data_dir)).count("Exchange") == 1
+
+
+def test_an_outlying_entry_number_does_not_widen_the_blocks(spark):
+    entries = spark.range(1_000).selectExpr("IF(id = 0, 9e18, id * 1e5)::bigint AS txn_seq")
+
+    assert with_entry_block(entries).select("entry_block").distinct().count() > 90
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_prices_too_large_to_broadcast_give_the_same_valuation(large_scale, data_dir, corrected):
+    book = inputs.book(Tables(large_scale, data_dir), START_DATE, corrected).materialized()
+    name = "corrected_valuation" if corrected else "portfolio_valuation"
+    expected = run_sql(definition(name), data_dir)
+
+    assert not book.assets.is_small and "prices" not in book.holdings.columns
+    assert_same_rows(valued(book).select(*expected.column_names), expected)
 
 
 def test_the_number_of_entry_blocks_is_bounded_however_sparse_the_entries(spark):
