@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
+from ledgerfold.functions.series import constant_array
 from ledgerfold.operators.joins import lookup, spread
-from ledgerfold.operators.running import SUM, asset_block, fold_preceding, top_rows
+from ledgerfold.operators.running import SUM, asset_block, fold_preceding
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
 
@@ -24,58 +25,55 @@ ASSET_PAIR = ["asset_a", "asset_b"]
 SMALL_SET = 24
 OWNER_BLOCK_BITS = 12
 
-
-def _largest_holders(holdings: DataFrame, count: int) -> DataFrame:
-    """Per asset, the ids of its ``count`` holders with the largest portfolios."""
-    sizes = holdings.groupBy("owner_id").agg(F.count("*").alias("size"))
-    by_size = Window.partitionBy("asset_id").orderBy(F.desc("size"), "owner_id")
-    return (
-        top_rows(lookup(holdings, sizes, "owner_id"), by_size, count)
-        .groupBy("asset_id")
-        .agg(F.collect_list("owner_id").alias("largest"))
-    )
+_MASK_BITS = 64
 
 
 def _count_pairs(holdings: DataFrame) -> DataFrame:
-    """Count asset pairs over owners, one pair of asset blocks at a time."""
-    blocks = holdings.groupBy("owner_id", asset_block()).agg(F.collect_list("asset_id"))
-    left, right = (blocks.toDF("owner_id", f"block_{side}", f"assets_{side}") for side in "ab")
-    tiles = left.join(right, "owner_id").filter(F.col("block_a") <= F.col("block_b"))
+    """Sum the owners' ``weight`` over their asset pairs, one pair of asset blocks at a time."""
+    blocks = holdings.groupBy("owner_id", "weight", asset_block()).agg(F.collect_list("asset_id"))
+    owner = ["owner_id", "weight"]
+    left, right = (blocks.toDF(*owner, f"block_{side}", f"assets_{side}") for side in "ab")
+    tiles = left.join(right, owner).filter(F.col("block_a") <= F.col("block_b"))
     return (
         spread(tiles, "owner_id", "block_a", "block_b")
         .withColumn("asset_a", F.explode("assets_a"))
         .withColumn("asset_b", F.explode("assets_b"))
         .filter(F.col("asset_a") < F.col("asset_b"))
         .groupBy(*ASSET_PAIR)
-        .agg(F.count("*").alias("proposers"))
+        .agg(F.sum("weight").alias("counted"))
     )
 
 
 def co_held_assets(active: DataFrame, min_owners: int) -> DataFrame:
     """The pairs of assets that at least ``min_owners`` owners both hold, with their exact number.
 
-    An asset's largest holders propose no pairs for it. They are only asked afterwards whether they
-    hold a pair that somebody else proposed, so a huge portfolio is never squared.
+    Each of the 64 largest portfolios is a bit in a mask on its assets, so a pair's large owners are
+    counted by one AND. Such a portfolio proposes pairs only among the assets that enough still
+    larger ones hold too, and nobody proposes an asset that has too few holders.
     """
     if min_owners < 2:
         raise ValueError(f"a pair needs at least two owners: {min_owners}")
     holdings = materialize(active.select(*HOLDING))
-    largest = materialize(_largest_holders(holdings, min_owners - 1))
-    proposing = lookup(holdings, largest, "asset_id").filter(
-        ~F.array_contains("largest", F.col("owner_id"))
+    sizes = holdings.groupBy("owner_id").count().orderBy(F.desc("count"), "owner_id")
+    largest = constant_array((row.owner_id for row in sizes.take(_MASK_BITS)), "bigint")
+    place = F.array_position(largest, F.col("owner_id")).cast("int")
+    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), _MASK_BITS - place))
+    masks = materialize(
+        holdings.groupBy("asset_id")
+        .agg(or_zero(F.bit_or(bit)).alias("mask"), F.count("*").alias("holders"))
+        .filter(F.col("holders") >= min_owners)
+        .drop("holders")
     )
-    asked = _count_pairs(proposing)
-    for side in "ab":
-        asked = lookup(asked, largest.toDF(f"asset_{side}", f"largest_{side}"), f"asset_{side}")
-    asked = asked.withColumn("owner_id", F.explode(F.array_union("largest_a", "largest_b")))
-    holds_a = F.array_contains("largest_a", F.col("owner_id"))
-    return (
-        asked.withColumn("asset_id", F.when(holds_a, F.col("asset_b")).otherwise(F.col("asset_a")))
-        .transform(lookup, holdings.withColumn("holds_both", F.lit(True)), HOLDING, "left")
-        .groupBy(*ASSET_PAIR)
-        .agg((F.max("proposers") + F.count("holds_both")).alias("owners"))
-        .filter(F.col("owners") >= min_owners)
+    own_and_larger = F.call_function("shiftrightunsigned", F.col("mask"), _MASK_BITS - place)
+    pairs = _count_pairs(
+        lookup(holdings, masks, "asset_id")
+        .filter((place == 0) | (F.bit_count(own_and_larger) >= min_owners))
+        .withColumn("weight", (place == 0).cast("int"))
     )
+    for side in "ab":
+        pairs = lookup(pairs, masks.toDF(f"asset_{side}", f"mask_{side}"), f"asset_{side}")
+    counted = pairs.selectExpr(*ASSET_PAIR, "counted + bit_count(mask_a & mask_b) AS owners")
+    return counted.filter(F.col("owners") >= min_owners)
 
 
 def _identical_sets(holdings: DataFrame, min_assets: int) -> DataFrame:

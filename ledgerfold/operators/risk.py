@@ -5,16 +5,20 @@ from __future__ import annotations
 import operator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, dot, each_with
-from ledgerfold.operators.joins import colocate, join_by_day, lookup, spread
+from ledgerfold.operators.joins import SeriesTable, colocate, join_by_day, lookup, spread
 from ledgerfold.operators.performance import annual_volatility
 from ledgerfold.operators.pricing import Market, growth_series
 from ledgerfold.operators.vectors import daily_median
-from ledgerfold.workspace import materialize
+from ledgerfold.workspace import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MIN_RETURN_DAYS = 60
 
@@ -88,25 +92,39 @@ def asset_betas(market: Market) -> DataFrame:
     )
 
 
+def _correlate(left: pa.Array, right: pa.Array) -> pa.Array:
+    """For each pair of equally long series, their days in common and the correlation on those."""
+    sides = [side.flatten().to_numpy(False).reshape(len(side), -1) for side in (left, right)]
+    common = ~np.isnan(sides[0]) & ~np.isnan(sides[1])
+    days = common.sum(axis=1)
+    usable, centred = days >= MIN_RETURN_DAYS, []
+    for side in sides:
+        lowest = side.min(axis=1, where=common, initial=np.inf)
+        usable &= side.max(axis=1, where=common, initial=-np.inf) > lowest
+        means = side.sum(axis=1, where=common) / days.clip(1)
+        centred.append(np.where(common, side - means[:, None], 0.0))
+    lengths = np.linalg.norm(centred, axis=2).prod(axis=0)
+    correlations = pa.array(np.vecdot(*centred) / np.where(usable, lengths, 1.0), mask=~usable)
+    return pa.StructArray.from_arrays([days, correlations], ["common_days", "correlation"])
+
+
 def with_correlations(pairs: DataFrame, market: Market, start: date) -> DataFrame:
-    """Add to ``asset_a`` and ``asset_b`` their ``common_days`` and the correlation of returns."""
-    series = growth_series(market, market.calendar.since(start, lead_in=1))
-    series = materialize(series.select("asset_id", "returns"))
-    joined = spread(pairs, "asset_a", "asset_b")
-    for key, returns in (("asset_a", "returns_a"), ("asset_b", "returns_b")):
-        joined = lookup(joined, series.toDF(key, returns), key, "left")
+    """Add to ``asset_a`` and ``asset_b`` their ``common_days`` and the correlation of returns.
 
-    own, other = F.col("own"), F.get("returns_b", F.col("day"))
-    common = F.count("a")
-    return (
-        joined.select("*", F.posexplode_outer("returns_a").alias("day", "own"))
-        .withColumns({"a": F.when(other.isNotNull(), own), "b": F.when(own.isNotNull(), other)})
-        .groupBy(*pairs.columns)
-        .agg(
-            common.alias("common_days"),
-            F.when(common >= MIN_RETURN_DAYS, _correlation("a", "b")).alias("correlation"),
-        )
-    )
+    A pair stays one row: its two series are joined last and compared in place.
+    """
+    calendar = market.calendar.since(start, lead_in=1)
+    returns = growth_series(market, calendar).select("asset_id", "returns")
+    table = SeriesTable.measure(returns, bytes_per_row=9 * len(calendar) + 100)
+    joined = spread(pairs, "asset_a", "asset_b")
+    for side in "ab":
+        columns = F.col("asset_id").alias(f"asset_{side}"), F.col("returns").alias(side)
+        joined = table.attach(joined, [f"asset_{side}"], *columns, how="left")
+
+    unquoted = F.array_repeat(F.lit(None).cast("double"), max(len(calendar) - 1, 0))
+    correlate = F.arrow_udf(_correlate, "common_days bigint, correlation double")
+    compared = correlate(F.coalesce("a", unquoted), F.coalesce("b", unquoted))
+    return joined.withColumn("compared", compared).select(*pairs.columns, "compared.*")
 
 
 def standardized_returns(market: Market, window_days: int) -> DataFrame:

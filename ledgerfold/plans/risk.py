@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators import exposure, overlap, parity, risk
 from ledgerfold.plans import inputs
-from ledgerfold.settings import RISK_WINDOW_DAYS, START_DATE, as_date
+from ledgerfold.settings import RISK_WINDOW_DAYS, START_DATE, PricingRules, as_date
 from ledgerfold.sources.tables import Tables
 
 
@@ -20,24 +20,32 @@ def value_at_risk(
     window_days: int = RISK_WINDOW_DAYS,
     one_day_in: int = 20,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The one-day 95% historical value at risk and expected shortfall of current holdings."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     market = inputs.market(tables)
     values = exposure.current_values(tables.ledger, market)
     return risk.value_at_risk(values, market, window_days, one_day_in)
 
 
-def asset_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_betas(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Each asset's volatility and its sensitivity to the market as a whole."""
-    return risk.asset_betas(inputs.market(Tables(spark, data_dir)))
+    return risk.asset_betas(inputs.market(Tables(spark, data_dir, rules=rules)))
 
 
 def co_held_correlations(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE, min_owners: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    min_owners: int = 3,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """How alike the returns are of assets that are held together: a check on diversification."""
-    start, tables = as_date(start_date), Tables(spark, data_dir)
+    start, tables = as_date(start_date), Tables(spark, data_dir, rules=rules)
     pairs = overlap.co_held_assets(inputs.active_holdings(tables), min_owners)
     return risk.with_correlations(pairs, inputs.market(tables), start)
 
@@ -48,8 +56,9 @@ def risk_parity_weights(
     *,
     window_days: int = RISK_WINDOW_DAYS,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """For each owner, the weights at which every quoted holding contributes the same risk."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     returns = risk.standardized_returns(inputs.market(tables), window_days)
     return parity.risk_parity_weights(inputs.active_holdings(tables), returns)
