@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import date_literal
 from ledgerfold.functions.numbers import round_cents
 from ledgerfold.operators.positions import (
     HOLDING_DAY,
     by_trade_date,
+    closing_positions,
     complete_trades,
     daily_changes,
     net_positions,
@@ -24,48 +22,40 @@ from ledgerfold.sources.schemas import HOLDING, SCHEMAS
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.workspace import materialize
 
+_ENTRY = ("txn_seq", "booked_at")
+
 
 def bar_store(spark: SparkSession, folder: str) -> StoredTable:
     """The current bar of every ticker and day."""
-    return StoredTable(spark, folder, SCHEMAS["price_bars"].toDDL(), BAR_KEY, ["quote_date"])
+    return StoredTable(spark, folder, SCHEMAS["price_bars"].toDDL(), BAR_KEY, "quote_date")
 
 
 def rate_store(spark: SparkSession, folder: str) -> StoredTable:
     """The current rate of every pair and day."""
-    return StoredTable(spark, folder, SCHEMAS["fx_rates"].toDDL(), RATE_KEY, ["quote_date"])
+    return StoredTable(spark, folder, SCHEMAS["fx_rates"].toDDL(), RATE_KEY, "quote_date")
 
 
 def balance_store(spark: SparkSession, folder: str) -> StoredTable:
     """The net quantity of every holding, whatever its sign."""
     columns = "owner_id bigint, asset_id bigint, total_quantity decimal(38,8)"
-    return StoredTable(spark, folder, columns, HOLDING)
-
-
-def position_store(spark: SparkSession, folder: str) -> StoredTable:
-    """End-of-day positions. Its version is the latest booking time applied, in microseconds."""
-    columns = (
-        "owner_id bigint, asset_id bigint, trade_date date, trades bigint,"
-        " net_quantity decimal(38,8), closing_quantity decimal(38,8)"
-    )
-    return StoredTable(spark, folder, columns, HOLDING_DAY)
+    return StoredTable(spark, folder, columns, HOLDING, "owner_id")
 
 
 def total_store(spark: SparkSession, folder: str) -> StoredTable:
     """The published total of every owner and report day."""
     columns = "owner_id bigint, report_date date, total_eur double"
-    return StoredTable(spark, folder, columns, ["owner_id", "report_date"])
+    return StoredTable(spark, folder, columns, ["owner_id", "report_date"], "report_date")
 
 
 def newer_downloads(store: StoredTable, downloads: DataFrame) -> DataFrame:
     """The latest download of each key, where it is later than the stored one.
 
-    The store is read only from the batch's first day on.
+    Only the months that the batch has quotes of are read from the store.
     """
     latest = latest_fetched(downloads, store.key)
     if store.version() is None:
         return latest
-    first_day = downloads.agg(F.min("quote_date")).first()[0] or date.max
-    stored = store.read().filter(F.col("quote_date") >= date_literal(first_day))
+    stored = store.read(among=downloads.select("quote_date"))
     known = stored.select(*store.key, F.col("fetched_at").alias("stored_at"))
     is_newer = F.coalesce(F.col("fetched_at") > F.col("stored_at"), F.lit(True))
     return latest.join(known, list(store.key), "left").filter(is_newer).drop("stored_at")
@@ -83,38 +73,82 @@ def add_to_balances(balances: StoredTable, trades: DataFrame, version: int) -> N
     balances.write(version, net_positions(moves.union(stored)))
 
 
-def unapplied(store: StoredTable, ledger: DataFrame) -> DataFrame:
-    """The ledger rows booked after the latest instant that the positions include."""
-    applied = store.version()
-    if applied is None:
-        return ledger
-    return ledger.filter(F.col("booked_at") > F.timestamp_micros(F.lit(applied)))
-
+class PositionStore:
+    """End-of-day positions, and a record of how far the ledger has been applied to them.
 
-def apply_bookings(store: StoredTable, ledger: DataFrame, through_micros: int) -> None:
-    """Merge into the positions what was booked after the store's version, up to an instant.
-
-    The rows and the new mark are committed together, so no trade can be applied twice. Only the
-    traded holdings are recomputed, and only their days from the first traded one are rewritten.
+    The record lists the entries booked at the latest instant applied, because more of that instant
+    may yet arrive, and the least entry of all. It is written ahead of each version of the positions
+    and names that version, so a run that stops between the two has applied nothing.
     """
-    is_due = F.col("booked_at") <= F.timestamp_micros(F.lit(through_micros))
-    batch = complete_trades(unapplied(store, ledger)).filter(is_due)
-    stored = store.read(among=batch.select(*HOLDING)).drop("closing_quantity")
-    days = (
-        daily_changes(batch)
-        .withColumn("traded", F.lit(True))
-        .unionByName(stored.withColumn("traded", F.lit(False)))
-        .groupBy(*HOLDING_DAY)
-        .agg(
-            F.sum("trades").alias("trades"),
-            F.sum("net_quantity").alias("net_quantity"),
-            F.max("traded").alias("traded"),
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        columns = (
+            "owner_id bigint, asset_id bigint, trade_date date, trades bigint,"
+            " net_quantity decimal(38,8), closing_quantity decimal(38,8)"
         )
-    )
-    changed = F.max("traded").over(so_far(by_trade_date()))
-    store.write(
-        through_micros, with_closing_quantity(days).withColumn("changed", changed).filter("changed")
-    )
+        self.positions = StoredTable(spark, folder, columns, HOLDING_DAY, "owner_id")
+        record = "txn_seq bigint, booked_at timestamp, applied_in bigint"
+        self._record = StoredTable(spark, f"{folder}/applied", record)
+
+    def unapplied(self, ledger: DataFrame) -> DataFrame:
+        """The ledger rows that the positions do not include yet."""
+        if self.positions.version() is None:
+            return ledger
+        entries = self._entries()
+        micros = entries.agg(F.unix_micros(F.max("booked_at"))).first()[0]
+        if micros is None:
+            return ledger
+        booked_at, mark = F.col("booked_at"), F.timestamp_micros(F.lit(micros))
+        stragglers = ledger.filter(booked_at == mark).join(entries, "txn_seq", "left_anti")
+        return ledger.filter(booked_at > mark).unionByName(stragglers)
+
+    def is_restamped(self, ledger: DataFrame) -> bool:
+        """Whether the ledger brings applied entries again, under a later booking time."""
+        if self.positions.version() is None:
+            return False
+        return not self.unapplied(ledger).join(self._entries(), "txn_seq", "left_semi").isEmpty()
+
+    def rebuild(self, ledger: DataFrame) -> None:
+        """Replace the positions by those of this ledger alone."""
+        self.positions.replace(self._announce(ledger), closing_positions(ledger))
+
+    def apply(self, ledger: DataFrame, through_micros: int) -> None:
+        """Merge the unapplied rows that were booked up to an instant.
+
+        Only the traded holdings are recomputed, and only their days from the first traded one are
+        rewritten.
+        """
+        is_due = F.col("booked_at") <= F.timestamp_micros(F.lit(through_micros))
+        due = self.unapplied(ledger).filter(is_due)
+        batch = complete_trades(due)
+        stored = self.positions.read(among=batch.select(*HOLDING)).drop("closing_quantity")
+        days = (
+            daily_changes(batch)
+            .withColumn("traded", F.lit(True))
+            .unionByName(stored.withColumn("traded", F.lit(False)))
+            .groupBy(*HOLDING_DAY)
+            .agg(
+                F.sum("trades").alias("trades"),
+                F.sum("net_quantity").alias("net_quantity"),
+                F.max("traded").alias("traded"),
+            )
+            .transform(with_closing_quantity)
+            .withColumn("changed", F.max("traded").over(so_far(by_trade_date())))
+        )
+        version = self._announce(due.select(*_ENTRY).union(self._entries().select(*_ENTRY)))
+        self.positions.write(version, days.filter("changed"))
+
+    def _entries(self) -> DataFrame:
+        return self._record.read().filter(F.col("applied_in") == self.positions.version())
+
+    def _announce(self, applied: DataFrame) -> int:
+        """Record the marks among the entries that the next version will include, and name it."""
+        version = self.positions.next_version()
+        is_latest = F.col("booked_at") == applied.agg(F.max("booked_at")).scalar()
+        is_least = F.col("txn_seq") == applied.agg(F.min("txn_seq")).scalar()
+        marks = applied.filter(is_latest | is_least).select(*_ENTRY, F.lit(version))
+        self._record.replace(self._record.next_version(), self._entries().union(marks))
+        return version
 
 
 def refresh_totals(store: StoredTable, totals: DataFrame) -> DataFrame:

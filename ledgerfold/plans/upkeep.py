@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ledgerfold.operators import upkeep, valuation
 from ledgerfold.operators.calendar import calendar_days
 from ledgerfold.operators.joins import lookup
 from ledgerfold.plans import inputs
-from ledgerfold.settings import START_DATE, as_date
+from ledgerfold.settings import START_DATE, PricingRules, as_date
 from ledgerfold.sources.stored import StoredTable
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import output_folder
@@ -61,14 +62,18 @@ def incremental_positions(
 ) -> DataFrame:
     """Apply new bookings, back-dated ones too, to the stored end-of-day positions; return them.
 
-    Each batch is committed on its own, so a stopped run goes on where it left off. The ledger
-    must be complete up to its latest ``booked_at``.
+    Each batch is committed on its own, so a stopped run goes on where it left off. The ledger must
+    lack nothing booked before its latest ``booked_at``. If it is a copy in which known entries got
+    new booking times, nothing tells old rows from new, and the positions are built afresh from it.
     """
-    store = upkeep.position_store(spark, output_folder(spark, store_dir, "positions"))
+    store = upkeep.PositionStore(spark, output_folder(spark, store_dir, "positions"))
     ledger = Tables(spark, data_dir).ledger
-    for end in _batch_ends(upkeep.unapplied(store, ledger), "booked_at", batches):
-        upkeep.apply_bookings(store, ledger, end)
-    return store.read()
+    if store.is_restamped(ledger):
+        logging.getLogger(__name__).warning("the ledger was stamped anew; rebuilding the positions")
+        store.rebuild(ledger)
+    for end in _batch_ends(store.unapplied(ledger), "booked_at", batches):
+        store.apply(ledger, end)
+    return store.positions.read()
 
 
 def valuation_restatement(
@@ -78,6 +83,7 @@ def valuation_restatement(
     start_date: date | str = START_DATE,
     published_on: date | str = PUBLISHED_ON,
     store_dir: str | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Refresh the stored daily totals, and list the published ones that late data has changed.
 
@@ -88,7 +94,7 @@ def valuation_restatement(
     store = upkeep.total_store(spark, output_folder(spark, store_dir, "daily-totals"))
 
     def totals(known_before: datetime | None) -> DataFrame:
-        tables = Tables(spark, data_dir, known_before=known_before)
+        tables = Tables(spark, data_dir, known_before=known_before, rules=rules)
         return valuation.daily_totals(inputs.book(tables, start_date))
 
     if store.version() is None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,3 +41,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     files, location = _resolve(spark, path)
     files.create(location, False).close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears only when it is complete; fail if it exists."""
+    files, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(location) or not files.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

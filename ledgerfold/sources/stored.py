@@ -2,67 +2,61 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from ledgerfold.operators.joins import lookup
-from ledgerfold.sources.paths import create_marker, names_descending
-
-_WHOLE, _CHANGES = "whole", "changes"
+from ledgerfold.operators.joins import colocate, lookup
+from ledgerfold.sources.paths import names_descending, publish_text, read_text
 
+BUCKETS = 32
 
-class _Commit(NamedTuple):
-    number: int
-    version: int
-    kind: str
-    token: str
+_WHOLE, _CHANGES = "whole", "changes"
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:012d}.{self.version}.{self.kind}.{self.token}"
+# For each partition, the folders that make up its current rows, oldest first.
+_Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with the ``columns`` given in DDL, for one writer at a time.
 
-    Each version writes only its changed rows, to a new folder, and counts once an empty marker
-    file names that folder. So readers never see half a version, a write that dies leaves the table
-    as it was, and nothing is ever overwritten. Writing a version that is already there does
-    nothing, which makes a replayed batch harmless.
+    Each version writes only its changed rows, to new folders, and counts once a small commit file
+    lists them. So readers never see half a version, a write that dies leaves the table as it was,
+    and nothing is ever overwritten. Writing a version that is already there does nothing, which
+    makes a replayed batch harmless. With a ``key``, the newest version of each row wins.
 
-    With a ``key``, the newest version of each row wins, and after ``compact_after`` versions the
-    table is written out whole so that readers can skip what came before. Files are ``sorted_by``
-    the columns whose filters should be able to skip parts of them.
+    The table can be ``partitioned_by`` one key column: a date by its month, anything else by a
+    hash. A batch then reads only the partitions that it touches, and a partition is compacted on
+    its own once it has been changed ``compact_after`` times.
     """
 
     spark: SparkSession
     folder: str
     columns: str
     key: Sequence[str] = ()
-    sorted_by: Sequence[str] = ()
+    partitioned_by: str | None = None
     compact_after: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> StoredTable:
-        """An existing table, to read while its job goes on; its files tell columns and key."""
-        newest = next(names_descending(spark, f"{folder}/commits"), None)
-        if newest is None:
+        """An existing table, to read while its job goes on."""
+        commit = cls(spark, folder, "")._latest_commit()
+        if commit["version"] is None:
             raise FileNotFoundError(f"no stored table in {folder}")
-        schema = spark.read.parquet(f"{folder}/data/{newest}").drop("_version", "_deleted").schema
-        key = [field.name for field in schema if field.metadata["is_key"]]
-        return cls(spark, folder, schema.toDDL(), key)
+        return cls(spark, folder, commit["columns"], commit["key"], commit["partitioned_by"])
 
     def version(self) -> int | None:
         """The latest version; ``None`` before the first."""
-        return next((commit.version for commit in self._commits()), None)
+        return self._latest_commit()["version"]
 
     def next_version(self) -> int:
         """The version after the latest, for writers that have no numbering of their own."""
@@ -76,69 +70,104 @@ class StoredTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among`` in its key columns."""
-        commits = list(self._commits())
-        schema = f"{self.columns}, _version bigint, _deleted boolean"
-        if not commits:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            )
-        rows = self.spark.read.schema(schema).parquet(
-            *(f"{self.folder}/data/{commit.name}" for commit in commits)
-        )
-        if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
-        if self.key and len(commits) > 1:
-            rows = self._newest(rows)
-        return rows.filter(~F.col("_deleted")).select(*self._schema.names)
+        folders = self._latest_commit()["folders"]
+        if folders and among is not None and self.partitioned_by in among.columns:
+            touched = {str(row[0]) for row in among.select(self._partition()).distinct().collect()}
+            folders = {part: own for part, own in folders.items() if part in touched}
+        return self._current_rows(folders.values(), among)
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``rows``, deleting instead those for which ``deleted`` is true."""
         if self.has(version):
             return
-        changes = self._conformed(rows, F.lit(False) if deleted is None else deleted)
-        if self.key and len(list(self._commits())) >= self.compact_after:
-            self.replace(version, self._applied(changes))
-        else:
-            self._commit(version, _CHANGES, changes)
+        folders = self._latest_commit()["folders"]
+        for part, new in self._write_folders(version, _CHANGES, rows, deleted).items():
+            folders[part] = folders.get(part, []) + new
+        self._commit(version, self._compacted(version, folders))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(version):
-            self._commit(version, _WHOLE, self._conformed(rows, F.lit(False)))
+            self._commit(version, self._write_folders(version, _WHOLE, rows))
+
+    def _compacted(self, version: int, folders: _Folders) -> _Folders:
+        """Merge crowded partitions. Rows without a key never change, so they are merged once."""
+        mergeable = {
+            part: [name for name in own if self.key or f".{_CHANGES}." in name]
+            for part, own in folders.items()
+        }
+        crowded = {part: own for part, own in mergeable.items() if len(own) > self.compact_after}
+        if not crowded:
+            return folders
+        rows = self._current_rows(crowded.values())
+        merged = self._write_folders(version, _WHOLE, rows if self.key else colocate(rows))
+        return folders | {
+            part: [name for name in folders[part] if name not in own] + merged.get(part, [])
+            for part, own in crowded.items()
+        }
+
+    def _current_rows(
+        self, partitions: Collection[list[str]], among: DataFrame | None = None
+    ) -> DataFrame:
+        paths = [f"{self.folder}/data/{name}" for name in chain.from_iterable(partitions)]
+        if not paths:
+            return self.spark.range(0).select(
+                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            )
+        schema = f"{self.columns}, _version bigint, _deleted boolean"
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        if among is not None:
+            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+        if self.key and max(map(len, partitions)) > 1:
+            values = [name for name in rows.columns if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*(F.max_by(n, "_version").alias(n) for n in values))
+        return rows.filter(~F.col("_deleted")).select(*self._schema.names)
 
-    def _conformed(self, rows: DataFrame, deleted: Column) -> DataFrame:
-        fields = (
-            F.col(name).cast(field.dataType).alias(name, metadata={"is_key": name in self.key})
-            for name, field in zip(self._schema.names, self._schema)
+    def _partition(self) -> Column:
+        data_type = self._schema[self.partitioned_by].dataType
+        value = F.col(self.partitioned_by).cast(data_type)
+        if data_type == DateType():
+            return F.coalesce(F.year(value) * 100 + F.month(value), F.lit(0))
+        return F.pmod(F.xxhash64(value), F.lit(BUCKETS))
+
+    def _write_folders(
+        self, version: int, kind: str, rows: DataFrame, deleted: Column | None = None
+    ) -> _Folders:
+        name = f"rows.{version}.{kind}.{uuid.uuid4().hex}"
+        path = f"{self.folder}/data/{name}"
+        rows = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            F.lit(version).cast("long").alias("_version"),
+            (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
-        return rows.select(*fields, deleted.alias("_deleted"))
-
-    def _applied(self, changes: DataFrame) -> DataFrame:
-        stored = self.read().withColumns({"_deleted": F.lit(False), "_version": F.lit(0)})
-        merged = self._newest(changes.withColumn("_version", F.lit(1)).unionByName(stored))
-        return merged.filter(~F.col("_deleted"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*(F.max_by(n, "_version").alias(n) for n in values))
-
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        number = next((commit.number + 1 for commit in self._commits()), 0)
-        name = _Commit(number, version, kind, uuid.uuid4().hex).name
-        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
-        if self.sorted_by:
-            versioned = versioned.sortWithinPartitions(*self.sorted_by)
-        versioned.write.parquet(f"{self.folder}/data/{name}")
-        create_marker(self.spark, f"{self.folder}/commits/{name}")
+        if not self.partitioned_by:
+            rows.write.parquet(path)
+            return {"": [name]}
+        partitioned = colocate(rows.withColumn("_part", self._partition()), "_part")
+        partitioned.write.partitionBy("_part").parquet(path)
+        written = (child.partition("=") for child in names_descending(self.spark, path))
+        return {part: [f"{name}/_part={part}"] for _, _, part in written if part}
+
+    def _commit(self, version: int, folders: _Folders) -> None:
+        commit = {
+            "number": self._latest_commit()["number"] + 1,
+            "version": version,
+            "columns": self.columns,
+            "key": list(self.key),
+            "partitioned_by": self.partitioned_by,
+            "folders": folders,
+        }
+        path = f"{self.folder}/commits/{commit['number']:012d}.{version}.json"
+        publish_text(self.spark, path, json.dumps(commit))
+
+    def _latest_commit(self) -> dict[str, Any]:
+        newest = next(names_descending(self.spark, f"{self.folder}/commits"), ".")
+        if newest.startswith("."):
+            return {"number": -1, "version": None, "folders": {}}
+        if not newest.endswith(".json"):
+            raise ValueError(f"{self.folder} has an older layout; build the table in a new folder")
+        return json.loads(read_text(self.spark, f"{self.folder}/commits/{newest}"))
 
     @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
-
-    def _commits(self) -> Iterator[_Commit]:
-        """The commits that make up the current rows, newest first."""
-        for name in names_descending(self.spark, f"{self.folder}/commits"):
-            number, version, kind, token = name.split(".")
-            yield _Commit(int(number), int(version), kind, token)
-            if kind == _WHOLE:
-                return

@@ -6,7 +6,7 @@ batch that is repeated after a stop finds either its alerts done or that state u
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import SECONDS_PER_HOUR, seconds_between, time_bucket
@@ -14,13 +14,7 @@ from ledgerfold.functions.numbers import add_units, or_zero
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import with_values
 from ledgerfold.operators.quality import with_original_entry
-from ledgerfold.operators.running import (
-    GREATEST,
-    UNIT_SUM,
-    earlier,
-    fold_preceding,
-    with_entry_block,
-)
+from ledgerfold.operators.running import GREATEST, UNIT_SUM, fold_preceding, with_entry_block
 from ledgerfold.operators.upkeep import add_to_balances, balance_store
 from ledgerfold.sources.schemas import HOLDING, SCHEMAS, TRADE_COLUMNS
 from ledgerfold.sources.stored import StoredTable
@@ -92,16 +86,18 @@ def oversold_bookings(trades: DataFrame, balances: DataFrame) -> DataFrame:
     """The rows that take a holding from zero or more to below zero, starting from ``balances``.
 
     Hourly sums show in which hours a holding could have crossed at all. Only the rows of those
-    few hours are put in order.
+    few hours are put in order. The hours are summed within days, so a holding's window sees days.
     """
     rows, quantity, hour = _with_booking_order(trades), F.col("quantity"), [*HOLDING, "hour"]
-    moved = F.sum("net").over(earlier(Window.partitionBy(*HOLDING).orderBy("hour")))
+    hours = materialize(
+        rows.groupBy(*hour, time_bucket("booked_at", 24 * SECONDS_PER_HOUR).alias("day")).agg(
+            F.sum(quantity).alias("net"), F.sum(F.when(quantity < 0, quantity)).alias("sold")
+        )
+    )
     risky_hours = (
-        rows.groupBy(*hour)
-        .agg(F.sum(quantity).alias("net"), F.sum(F.when(quantity < 0, quantity)).alias("sold"))
-        .withColumn("moved", or_zero(moved))
-        .join(balances, HOLDING, "left")
-        .withColumn("opening", add_units(or_zero("total_quantity"), F.col("moved")))
+        fold_preceding(hours, HOLDING, (("day",), ("hour",)), UNIT_SUM, "net", "moved")
+        .transform(lookup, balances, HOLDING, "left")
+        .withColumn("opening", add_units(or_zero("total_quantity"), or_zero("moved")))
         .filter(add_units(F.col("opening"), F.col("sold")) < 0)
         .select(*hour, "opening")
     )

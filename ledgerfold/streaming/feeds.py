@@ -63,6 +63,7 @@ def stream_feed_health(
         "ticker string, quote_date date, close_price double, fetched_at timestamp,"
         " first_fetched_at timestamp",
         BAR_KEY,
+        "quote_date",
     )
     tickers = StoredTable(
         spark,

@@ -61,7 +61,7 @@ def stream_daily_turnover(
         "asset_id bigint, trade_date date, trades bigint, paid_eur double, received_eur double,"
         " late_trades bigint"
     )
-    days = StoredTable(spark, f"{folder}/days", columns, ["asset_id", "trade_date"])
+    days = StoredTable(spark, f"{folder}/days", columns, ["asset_id", "trade_date"], "trade_date")
     is_late = utc_date("booked_at") > F.col("trade_date")
     turnover = (
         with_values(read_stream(spark, data_dir, "asset_transactions", pace), *days.key)
@@ -109,7 +109,7 @@ class _PortfolioValues:
         spark, self.tables = tables.spark, tables
         self.balances = balance_store(spark, f"{folder}/balances")
         self.quotes = StoredTable(
-            spark, f"{folder}/quotes", _QUOTE, [*_SERIES, "quote_date"], sorted_by=["quote_date"]
+            spark, f"{folder}/quotes", _QUOTE, [*_SERIES, "quote_date"], "quote_date"
         )
         self.latest = StoredTable(spark, f"{folder}/latest", _LATEST_QUOTE, _SERIES)
         self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_VALUE, ["owner_id"])
@@ -125,7 +125,9 @@ class _PortfolioValues:
         newer = materialize(newer_downloads(self.quotes, downloads))
         current = self.latest.read(among=newer.select(*_SERIES)).drop("quoted_in")
         revised = newer.join(current, self.quotes.key, "left_semi").select(*_SERIES)
-        candidates = newer.unionByName(current).unionByName(self.quotes.read(among=revised))
+        candidates = newer.unionByName(current)
+        if not revised.isEmpty():
+            candidates = candidates.unionByName(self.quotes.read(among=revised))
         latest = latest_usable(latest_fetched(candidates, self.quotes.key), _SERIES, "quote")
         self.latest.write(version, latest.withColumn("quoted_in", F.lit(version)))
         self.quotes.write(version, newer)
@@ -133,8 +135,11 @@ class _PortfolioValues:
     def _revalue(self, traders: DataFrame, version: int) -> None:
         quotable = quotable_assets(self.tables.read("asset_ids"))
         assets = materialize(_priced_assets(quotable, self.latest.read(), version))
-        holders = self.balances.read(among=assets.filter("requoted").select("asset_id"))
-        affected = self.balances.read(among=traders.union(holders.select("owner_id")))
+        requoted = assets.filter("requoted").select("asset_id")
+        if not requoted.isEmpty():
+            holders = self.balances.read(among=requoted).select("owner_id")
+            traders = materialize(traders.union(holders).distinct())
+        affected = self.balances.read(among=traders)
         quantity, price = F.col("total_quantity"), F.col("price_eur")
         values = (
             lookup(affected, assets, "asset_id")

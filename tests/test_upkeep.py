@@ -1,5 +1,6 @@
 """Stored tables stay right whatever the batches, their order and their repetition."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from ledgerfold.definitions import definition
 from ledgerfold.operators import upkeep
 from ledgerfold.plans.upkeep import PUBLISHED_ON, incremental_positions, valuation_restatement
+from ledgerfold.sources.database import stamp_entries
 from ledgerfold.sources.stored import StoredTable
-from ledgerfold.sources.tables import Tables
-from tests.builders import at, read_tables, write_tables
+from ledgerfold.sources.tables import Tables, table_path
+from tests.builders import at, read_tables, trade, write_tables
 from tests.comparison import assert_rows, assert_same_rows, defined_rows, run_sql
 
+DAY = date(2025, 3, 3)
+
 
 def as_known_when_published(data_dir, name):
     """A copy of the tables without the rows that arrived from the day of publication on."""
@@ -45,12 +49,39 @@ def test_a_stored_table_upserts_deletes_compacts_and_survives_a_failed_write(spa
     assert all(".10.whole." in path for path in table.read().inputFiles())
 
 
+def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "day date, n int", ["day"], "day", compact_after=2)
+    table.write(0, spark.range(365).selectExpr("DATE '2025-01-01' + int(id) AS day", "0 AS n"))
+    before = set(table.read().inputFiles())
+
+    one_day = spark.sql("SELECT DATE '2025-03-09' AS day")
+    for version in (1, 2):
+        table.write(version, table.read(among=one_day).withColumn("n", F.col("n") + 1))
+
+    (touched,) = table.read(among=one_day).inputFiles()
+    assert ".2.whole." in touched and "=202503/" in touched
+    assert all("=202503/" in path for path in before ^ set(table.read().inputFiles()))
+    assert tuple(table.read().agg(F.count("*"), F.sum("n")).first()) == (365, 2)
+
+
+def test_a_table_without_a_key_merges_each_row_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", compact_after=1)
+
+    for version in range(5):
+        table.write(version, spark.range(2))
+
+    folders = {Path(path).parent.name.rsplit(".", 1)[0] for path in table.read().inputFiles()}
+    assert folders == {"rows.1.whole", "rows.3.whole", "rows.4.changes"}
+    assert table.read().count() == 10
+
+
 def newest_first_and_twice(spark, data_dir):
     store, bars = upkeep.bar_store(spark, f"{data_dir}/bar-store"), Tables(spark, data_dir).bars
     is_revision = F.datediff("fetched_at", "quote_date") > 1
     for batch in (bars.filter(is_revision), bars.filter(~is_revision), bars):
         upkeep.apply_downloads(store, batch)
-    assert spark.read.parquet(f"{store.folder}/data/*.2.changes.*").isEmpty()
+    (last_write,) = Path(store.folder, "data").glob("*.2.changes.*")
+    assert not list(last_write.rglob("*.parquet"))
     return store.read()
 
 
@@ -71,6 +102,41 @@ def test_positions_resume_without_applying_a_trade_twice(result, data_dir):
     assert_same_rows(result, run_sql(definition("incremental_positions"), data_dir))
 
 
+def positions_cut_within_an_instant(spark, data_dir):
+    ledger = [trade(5, 1, 1, DAY, 10), trade(2, 1, 1, DAY, 7), trade(9, 1, 1, DAY, 1)]
+    for count in (1, 2, 3):
+        folder = write_tables(Path(data_dir, f"instant-{count}"), asset_transactions=ledger[:count])
+        positions = incremental_positions(spark, folder, store_dir=f"{data_dir}/instant-store")
+    return positions
+
+
+@pytest.mark.job(run=positions_cut_within_an_instant, tables="empty")
+def test_rows_booked_at_the_instant_of_the_last_run_are_applied_once(result):
+    assert_rows(result, [(1, 1, DAY, 3, 18, 18)])
+
+
+def positions_from_snapshots(spark, data_dir):
+    """Copies of a ledger that has no stamps; the last one does not know of the others."""
+    known, closings = None, []
+    for number, quantities in enumerate(([10], [10], [10, 10, 7], [10, 7], [10, 7])):
+        rows = [trade(0, 1, 1, DAY, quantity) for quantity in quantities]
+        source = write_tables(Path(data_dir, f"source-{number}"), asset_transactions=rows)
+        unstamped = Tables(spark, source).ledger.drop("txn_seq", "booked_at")
+        copy = f"{data_dir}/copy-{number}"
+        stamped = stamp_entries(unstamped, known if number < 4 else None)
+        stamped.write.parquet(table_path(copy, "asset_transactions"))
+        known = Tables(spark, copy).ledger
+        positions = incremental_positions(spark, copy, store_dir=f"{data_dir}/snapshot-store")
+        closings.append(positions.first().closing_quantity)
+    assert closings == [10, 10, 27, 17, 17]
+    return positions
+
+
+@pytest.mark.job(run=positions_from_snapshots, tables="empty")
+def test_repeated_snapshots_give_the_positions_of_one_pass(result):
+    assert_rows(result, [(1, 1, DAY, 2, 17, 17)])
+
+
 def restated_twice(spark, data_dir):
     changes = valuation_restatement(spark, data_dir, store_dir=f"{data_dir}/total-store")
     assert valuation_restatement(spark, data_dir, store_dir=f"{data_dir}/total-store").isEmpty()
