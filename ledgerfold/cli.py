@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from importlib import import_module
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold import plans, streaming
 from ledgerfold.plans.snapshot import snapshot_database
 from ledgerfold.session import build_session
-from ledgerfold.settings import as_date
+from ledgerfold.settings import RUN_DATE, PricingRules, as_date, today
 from ledgerfold.sources.database import Database
 from ledgerfold.sources.sql import run_select
 from ledgerfold.sources.stored import StoredTable
@@ -52,9 +52,19 @@ def _select(spark: SparkSession, data_dir: str, statement: str, bind: list[list[
     return run_select(Tables(spark, data_dir), statement, dict(bind))
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the ledger and the registers from the database in LEDGERFOLD_DB_URL to the folder."""
-    return snapshot_database(spark, Database.from_environment(), output_dir=data_dir)
+def _snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int] | None = None,
+    previous: str | None = None,
+) -> DataFrame:
+    """Copy the ledger and the registers from the database in LEDGERFOLD_DB_URL to a new folder.
+
+    Trades that the previous snapshot has keep the entry numbers and booking times it gave them.
+    """
+    database = Database.from_environment()
+    return snapshot_database(spark, database, output_dir=data_dir, owners=owners, previous=previous)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +72,27 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable.open(spark, data_dir).read()
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in inspect.signature(job).parameters.values():
         if option.name == "pace":
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running, for example '1 minute'")
+        elif option.name == "rules":
+            for name, default in vars(option.default).items():
+                about = f"default: {default}"
+                command.add_argument(_flag(name), type=type(default), default=default, help=about)
+        elif option.default is RUN_DATE:
+            command.add_argument(
+                _flag(option.name), default=today(), help="default: today", **_OPTION_KINDS["date"]
+            )
         elif option.kind is option.KEYWORD_ONLY:
             required = option.default is option.empty
             command.add_argument(
-                f"--{option.name.replace('_', '-')}",
+                _flag(option.name),
                 required=required,
                 default=argparse.SUPPRESS,
                 help=None if required or not option.default else f"default: {option.default}",
@@ -108,6 +130,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, folder, shown = options.pop("job"), options.pop("result"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    if "calendar_pair" in options:
+        options["rules"] = PricingRules(options.pop("calendar_pair"), options.pop("max_null_share"))
     result = job(spark or build_session(), **options)
     if folder:
         result.write.parquet(folder)

@@ -20,7 +20,7 @@ from ledgerfold.operators.quotes import current_closes
 from ledgerfold.operators.registers import asset_classes
 from ledgerfold.operators.risk import standardized_returns
 from ledgerfold.plans import inputs
-from ledgerfold.settings import RISK_WINDOW_DAYS, START_DATE, as_date
+from ledgerfold.settings import RISK_WINDOW_DAYS, START_DATE, PricingRules, as_date
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import output_folder
 
@@ -29,10 +29,14 @@ CUTOFF_DATE = date(2025, 7, 1)
 
 
 def owner_segments(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Cluster owners by their mix of instruments, and write the centres to ``segment_centres``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     values = exposure.valued(inputs.current_values(tables))
     weights = exposure.instrument_weights(values, asset_classes(tables.asset_info))
     features = weights.drop("owner_id").columns
@@ -49,9 +53,11 @@ def asset_recommendations(
     return recommendations.recommend(Tables(spark, data_dir).ledger, as_date(cutoff_date), choices)
 
 
-def industry_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_prediction(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Infer each share's industry from its price moves, to fill or question its classification."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     return industry.predict_industries(inputs.market(tables), asset_classes(tables.asset_info))
 
 
@@ -64,23 +70,34 @@ def volatility_forecast(
 
 
 def return_factors(
-    spark: SparkSession, data_dir: str, *, count: int = 3, window_days: int = RISK_WINDOW_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 3,
+    window_days: int = RISK_WINDOW_DAYS,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The main common factors of asset returns, and each asset's exposure to them."""
-    returns = standardized_returns(inputs.market(Tables(spark, data_dir)), window_days)
+    returns = standardized_returns(inputs.market(Tables(spark, data_dir, rules=rules)), window_days)
     return factors.return_factors(returns, count)
 
 
 def proxy_prices(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Estimate daily euro prices of assets without a feed, from all trades and quoted peers."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     classes = asset_classes(tables.asset_info)
     return proxies.proxy_prices(tables.ledger, inputs.market(tables), classes, as_date(start_date))
 
 
-def unusual_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_trades(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Score every trade by how unusual its size, price and timing are, to decide what to check."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     return anomalies.score_trades(tables.ledger, inputs.market(tables))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators import exposure, overlap, registers
 from ledgerfold.plans import inputs
+from ledgerfold.settings import PricingRules
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import materialize
 
@@ -18,37 +19,53 @@ def _valued_holdings(tables: Tables) -> DataFrame:
 
 
 def current_holdings(
-    spark: SparkSession, data_dir: str, *, owners: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The latest value and weight of every open holding, with or without a ticker."""
-    values = materialize(inputs.current_values(Tables(spark, data_dir, owners)))
+    values = materialize(inputs.current_values(Tables(spark, data_dir, owners, rules=rules)))
     return exposure.with_weights(values, values)
 
 
 def allocation_breakdown(
-    spark: SparkSession, data_dir: str, *, owners: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's current exposure by currency, instrument, geographical area and industry."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     classes = registers.asset_classes(tables.asset_info)
     return exposure.allocation_breakdown(materialize(_valued_holdings(tables)), classes)
 
 
-def custody_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def custody_rollup(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Current value and owners by bank and kind of account, with subtotals and a grand total."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     custody = registers.custody_register(tables.asset_owner)
     return exposure.custody_rollup(_valued_holdings(tables), custody)
 
 
-def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_concentration(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """How much each portfolio depends on its largest holdings."""
-    return exposure.concentration(materialize(_valued_holdings(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir, rules=rules)
+    return exposure.concentration(materialize(_valued_holdings(tables)))
 
 
-def capped_rebalance(spark: SparkSession, data_dir: str, *, cap: float = 0.2) -> DataFrame:
+def capped_rebalance(
+    spark: SparkSession, data_dir: str, *, cap: float = 0.2, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """Target values that bring every holding under a weight cap and spread the excess."""
-    return exposure.capped_rebalance(materialize(_valued_holdings(Tables(spark, data_dir))), cap)
+    tables = Tables(spark, data_dir, rules=rules)
+    return exposure.capped_rebalance(materialize(_valued_holdings(tables)), cap)
 
 
 def similar_portfolios(

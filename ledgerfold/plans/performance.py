@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.operators import gains, performance
 from ledgerfold.operators.exposure import owner_totals
 from ledgerfold.plans import inputs
-from ledgerfold.settings import RUN_DATE, START_DATE, as_date
+from ledgerfold.settings import RUN_DATE, START_DATE, PricingRules, as_date
 from ledgerfold.sources.tables import Tables
 
 
@@ -22,10 +22,14 @@ def fifo_realized_gains(
 
 
 def average_cost_basis(
-    spark: SparkSession, data_dir: str, *, owners: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The moving-average purchase cost of every open holding, beside its current value."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     return gains.cost_basis(inputs.current_values(tables), tables.ledger)
 
 
@@ -35,9 +39,10 @@ def portfolio_returns(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's daily time-weighted growth, free of the effect of buying and selling."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     return performance.portfolio_returns(tables.ledger, inputs.market(tables), as_date(start_date))
 
 
@@ -47,9 +52,10 @@ def portfolio_drawdowns(
     *,
     start_date: date | str = START_DATE,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's overall growth, volatility and deepest fall from a peak."""
-    returns = portfolio_returns(spark, data_dir, start_date=start_date, owners=owners)
+    returns = portfolio_returns(spark, data_dir, start_date=start_date, owners=owners, rules=rules)
     return performance.drawdowns(returns)
 
 
@@ -57,18 +63,29 @@ def money_weighted_return(
     spark: SparkSession,
     data_dir: str,
     *,
-    end_date: date | str = RUN_DATE,
+    run_date: date | str = RUN_DATE,
+    as_of: date | str | None = None,
     owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
-    """Each owner's annual internal rate of return on the money actually paid in and out."""
-    tables = Tables(spark, data_dir, owners)
+    """Each owner's annual internal rate of return on the money actually paid in and out.
+
+    The period ends on the run date with the holdings as they stand, or else on the day ``as_of``
+    with the holdings and the prices of that day.
+    """
+    cut = None if as_of is None else as_date(as_of)
+    tables = Tables(spark, data_dir, owners, dated_until=cut, rules=rules)
     totals = owner_totals(inputs.current_values(tables))
-    return performance.money_weighted_return(tables.ledger, totals, as_date(end_date))
+    return performance.money_weighted_return(tables.ledger, totals, cut or as_date(run_date))
 
 
 def value_change_attribution(
-    spark: SparkSession, data_dir: str, *, owners: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int] | None = None,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Each owner's monthly change in value, split into price moves, currency moves and trading."""
-    tables = Tables(spark, data_dir, owners)
+    tables = Tables(spark, data_dir, owners, rules=rules)
     return performance.value_change_attribution(tables.ledger, inputs.market(tables))

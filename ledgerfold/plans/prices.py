@@ -11,7 +11,7 @@ from ledgerfold.operators import pricing, quotes
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.registers import asset_register
 from ledgerfold.plans import inputs
-from ledgerfold.settings import RUN_DATE, START_DATE, as_date
+from ledgerfold.settings import RUN_DATE, START_DATE, PricingRules, as_date
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.tables import Tables
 
@@ -35,20 +35,28 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_quality(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Screen the price series of all held tickers, and say which are rejected and why."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     held = inputs.active_holdings(tables).groupBy("ticker").agg(F.count("*").alias("holdings"))
     screened = pricing.screen_tickers(held, inputs.market(tables), as_date(start_date))
     return screened.select("ticker", "bars", "null_closes", "null_ratio", "status", "holdings")
 
 
 def unpriced_holdings(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """The active holdings that reports have to value at trade prices, each with the reason."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rules=rules)
     unpriced = pricing.unpriced_assets(inputs.market(tables), as_date(start_date))
     return lookup(inputs.active_holdings(tables), unpriced, "asset_id").select(
         *HOLDING, "ticker", "total_quantity", "reason"
@@ -56,15 +64,22 @@ def unpriced_holdings(
 
 
 def eur_prices(
-    spark: SparkSession, data_dir: str, *, start_date: date | str = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
 ) -> DataFrame:
     """Every usable price series on the report calendar and in euros, once for all owners."""
-    return pricing.eur_prices(inputs.market(Tables(spark, data_dir)), as_date(start_date))
+    tables = Tables(spark, data_dir, rules=rules)
+    return pricing.eur_prices(inputs.market(tables), as_date(start_date))
 
 
-def asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_prices(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
     """A gap-free daily euro price and growth of every asset, from the latest close and rate."""
-    return pricing.asof_prices(inputs.market(Tables(spark, data_dir)))
+    return pricing.asof_prices(inputs.market(Tables(spark, data_dir, rules=rules)))
 
 
 def fx_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -10,6 +11,13 @@ from pyspark.sql import DataFrame
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.tables import Tables
 
+_QUOTED = r""" '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` """
+_COMMENT = r"--[^\n]* | /\*.*?\*/"
+# Quoted text and comments, to be kept, or a semicolon that only comments and white space follow.
+_FINAL_SEMICOLON = re.compile(
+    rf"({_QUOTED} | {_COMMENT}) | ;(?=(?>[\s;] | {_COMMENT})*\Z)", re.VERBOSE | re.DOTALL
+)
+
 
 def run_select(
     tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None
@@ -21,7 +29,8 @@ def run_select(
     statement raises Spark's own error.
     """
     mentioned = {name: tables.read(name) for name in SCHEMAS if name in statement.lower()}
-    query = f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)"
+    body = _FINAL_SEMICOLON.sub(r"\1", statement)
+    query = f"SELECT * FROM (\n{body}\n)"
     if mentioned:
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
         query = f"WITH {names} " + query.replace("{", "{{").replace("}", "}}")

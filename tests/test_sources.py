@@ -10,12 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 
 from ledgerfold import cli
+from ledgerfold.settings import today
 from ledgerfold.sources.database import Database
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.sql import run_select
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import shared_folder
-from tests.comparison import defined_rows
+from tests.builders import asset, bar, rate, write_tables
+from tests.comparison import assert_rows, defined_rows
 
 
 def test_parameters_are_values_and_never_sql(spark, data_dir):
@@ -29,6 +31,11 @@ def test_parameters_are_values_and_never_sql(spark, data_dir):
     assert matches("x' OR '1' = '1") == []
 
 
+@pytest.mark.parametrize("ending", ["; -- it's done", ";; /* a; */ -- b\n", " -- c;"])
+def test_a_final_semicolon_may_be_followed_by_comments(spark, ending):
+    assert run_select(Tables(spark, ""), f"SELECT '; -- kept'{ending}").first()[0] == "; -- kept"
+
+
 @pytest.mark.parametrize(
     ("statement", "error"),
     [
@@ -84,6 +91,43 @@ def test_a_ledger_with_other_column_names_and_no_entry_numbers_is_read(spark):
         Database(url, environment="prod").read(spark, "asset_transactions")
 
 
+def test_the_database_applies_the_filter_on_owners(spark):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = "jdbc:derby:memory:owners_under_test"
+    spark.range(4).selectExpr(
+        "id AS asset_id", "id AS owner_id", "'A' AS asset_name", "'B' AS bank", "'C' AS account"
+    ).write.jdbc(f"{url};create=true", "portfolio_test.asset_owner")
+
+    rows = Database(url, connections=2).read(spark, "asset_owner", owners=[1, 3])
+
+    assert sorted(row.owner_id for row in rows.collect()) == [1, 3]
+    assert "PushedFilters: [*In(owner_id, [1,3])]" in rows._jdf.queryExecution().toString()
+
+
+def test_the_command_line_runs_up_to_today_unless_told_otherwise():
+    def run_date(*options):
+        return cli.build_parser().parse_args(["holding_trends", "tables", *options]).run_date
+
+    assert today() <= run_date() <= today()
+    assert run_date("--run-date", "2025-06-30") == date(2025, 6, 30)
+
+
+def test_the_command_line_sets_the_calendar_and_the_null_screen(spark, tmp_path):
+    days = [date(2025, 3, 3), date(2025, 3, 4)]
+    folder = write_tables(
+        tmp_path / "tables",
+        asset_ids=[asset(1, "FULL"), asset(2, "HALF")],
+        price_bars=[bar("FULL", days[0], 5), bar("HALF", days[0], 6), bar("HALF", days[1], None)],
+        fx_rates=[rate("EURSEK=X", days[0], 11), rate("EURUSD=X", days[1], 1)],
+    )
+    rules = ["--calendar-pair", "EURSEK=X", "--max-null-share", "0.4"]
+
+    cli.main(["eur_prices", folder, *rules, "--result", str(tmp_path / "prices")], spark)
+
+    prices = pq.read_table(tmp_path / "prices").select(["asset_id", "report_date", "price_eur"])
+    assert_rows(prices, [(1, days[0], 5)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
