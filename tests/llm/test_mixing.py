@@ -49,10 +49,10 @@ def test_soft_targets_out_of_reach_end_where_plain_descent_does(result):
 
 @job(partial(soft_members, [4, 3, 3], 4.0))
 def test_rates_within_their_bounds_meet_the_targets(result):
-    rates = result["rate"].to_numpy()
+    rates = [rate for tokens, rate in tuples(result, "n_tokens", "rate") if tokens]
 
     assert expected_shares(result) == pytest.approx([0.4, 0.3, 0.3], abs=1e-3)
-    assert 50 < (rates == 0).sum() and rates.min() == 0 and rates.max() <= 4
+    assert (min(rates), max(rates)) == (0, 4)
     assert all(rate == 0 for tokens, rate in tuples(result, "n_tokens", "rate") if not tokens)
     assert_clashes_kept(result)
 
