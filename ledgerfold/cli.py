@@ -7,15 +7,17 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from importlib import import_module
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold import plans, streaming
+from ledgerfold.plans.reports import analyze_from_database
 from ledgerfold.plans.snapshot import snapshot_database
 from ledgerfold.session import build_session
-from ledgerfold.settings import RUN_DATE, PricingRules, as_date, today
+from ledgerfold.settings import RUN_DATE, START_DATE, PricingRules, as_date, today
 from ledgerfold.sources.database import Database
 from ledgerfold.sources.sql import run_select
 from ledgerfold.sources.stored import StoredTable
@@ -67,6 +69,20 @@ def _snapshot(
     return snapshot_database(spark, database, output_dir=data_dir, owners=owners, previous=previous)
 
 
+def _analyze_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owners: Collection[int],
+    start_date: date | str = START_DATE,
+    output_dir: str | None = None,
+    rules: PricingRules = PricingRules(),
+) -> DataFrame:
+    """Write some owners' reports straight from the database, with the quotes in the folder."""
+    options = {"owners": owners, "start_date": start_date, "output_dir": output_dir, "rules": rules}
+    return analyze_from_database(spark, Database.from_environment(), data_dir, **options)
+
+
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored table in the folder, also while a job is keeping it current."""
     return StoredTable.open(spark, data_dir).read()
@@ -104,7 +120,12 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    others = {"sql": _select, "snapshot": _snapshot, "stored": _stored}
+    others = {
+        "sql": _select,
+        "snapshot": _snapshot,
+        "analyze_from_database": _analyze_from_database,
+        "stored": _stored,
+    }
     for name, job in sorted((jobs() | others).items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")

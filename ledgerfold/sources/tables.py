@@ -53,8 +53,12 @@ class Tables:
         """One table by name."""
         if name not in SCHEMAS:
             raise ValueError(f"no table {name!r}; there are {', '.join(SCHEMAS)}")
-        schema = SCHEMAS[name]
-        frame = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        frame = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
+        return finite_numbers(self.filtered(frame))
+
+    def filtered(self, frame: DataFrame) -> DataFrame:
+        """Apply those of the optional filters that a table has the columns for."""
+        schema = frame.schema
         for column, wanted in (("owner_id", self.owners), ("asset_id", self.assets)):
             if wanted is not None and column in schema.names:
                 frame = frame.filter(F.col(column).isin(list(wanted)))
@@ -65,7 +69,7 @@ class Tables:
             if self.dated_until is not None and column in schema.names:
                 day = F.col(column)
                 frame = frame.filter(day.isNull() | (day <= date_literal(self.dated_until)))
-        return finite_numbers(frame)
+        return frame
 
     def verify(self, *names: str) -> None:
         """Refuse tables that cannot be opened or lack a column, which would be read as null."""

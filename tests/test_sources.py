@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,13 +11,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 
 from ledgerfold import cli
+from ledgerfold.plans.reports import analyze_from_database
 from ledgerfold.settings import today
 from ledgerfold.sources.database import Database
 from ledgerfold.sources.schemas import SCHEMAS
 from ledgerfold.sources.sql import run_select
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import shared_folder
-from tests.builders import asset, bar, rate, write_tables
+from tests.builders import asset, bar, rate, trade, write_tables
 from tests.comparison import assert_rows, defined_rows
 
 
@@ -104,6 +106,26 @@ def test_the_database_applies_the_filter_on_owners(spark):
     assert "PushedFilters: [*In(owner_id, [1,3])]" in rows._jdf.queryExecution().toString()
 
 
+def analysis_of_one_owner_in_a_database(spark, data_dir):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url, day = "jdbc:derby:memory:analysis_under_test", date(2025, 3, 3)
+    ledger = [trade(owner, owner, 1, day, owner, 1) for owner in (2, 3)]
+    books = write_tables(Path(data_dir, "db"), asset_transactions=ledger, asset_ids=[asset(1, "A")])
+    for name in ("asset_transactions", "asset_ids"):
+        Tables(spark, books).read(name).write.jdbc(f"{url};create=true", f"portfolio_test.{name}")
+    quotes = write_tables(
+        Path(data_dir, "quotes"), price_bars=[bar("A", day, 5)], fx_rates=[rate("EURUSD=X", day, 1)]
+    )
+    output = Path(books, "out")
+    return analyze_from_database(spark, Database(url), quotes, owners=[3], output_dir=output)
+
+
+@pytest.mark.job(run=analysis_of_one_owner_in_a_database, tables="empty")
+def test_one_owner_is_analysed_straight_from_the_database(result, data_dir):
+    assert_rows(result, [(3, "ok", 1, 1, date(2025, 3, 3), 15)])
+    assert len(list(Path(data_dir, "db", "out").glob("owner_3/*.csv"))) == 3
+
+
 def test_the_command_line_runs_up_to_today_unless_told_otherwise():
     def run_date(*options):
         return cli.build_parser().parse_args(["holding_trends", "tables", *options]).run_date
