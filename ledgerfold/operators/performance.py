@@ -18,6 +18,7 @@ from ledgerfold.operators.pricing import Market, asof_series
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import TRADING_DAYS_PER_YEAR
 from ledgerfold.sources.schemas import HOLDING
+from ledgerfold.workspace import materialize
 
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
 RATE_TOLERANCE = 1e-7
@@ -115,6 +116,45 @@ def value_change_attribution(ledger: DataFrame, market: Market) -> DataFrame:
     )
 
 
+def benchmark_attribution(ledger: DataFrame, market: Market, classes: DataFrame) -> DataFrame:
+    """Split the gap between each owner's monthly return and that of all owners pooled.
+
+    Had the owner earned the pool's return in each of their industries, the gap would be the
+    ``allocation_effect``. What their own assets added to that is the ``selection_effect``.
+    """
+    calendar, slot, quantity = market.calendar.month_ends(), F.col("slot"), F.col("quantity")
+    industries = classes.select("asset_id", "industry")
+    held = lookup(_held_series(ledger, market, calendar), industries, "asset_id", "left")
+    before, after = F.get("prices", slot), F.get("prices", slot + 1)
+    stakes = materialize(
+        _periods_held(held.fillna({"industry": ""}), calendar)
+        .filter(quantity > 0)
+        .groupBy("owner_id", "slot", "industry")
+        .agg(
+            F.sum(quantity * before).alias("stake"),
+            F.sum(quantity * (after - before)).alias("gain"),
+        )
+    )
+    earned = F.try_divide(F.sum("gain"), F.sum("stake"))
+    pooled = stakes.groupBy("slot", "industry").agg(earned.alias("pooled"))
+    benchmark = stakes.groupBy("slot").agg(earned.alias("benchmark_return"))
+    as_pooled = F.try_divide(F.sum(F.col("stake") * F.col("pooled")), F.sum("stake"))
+    return (
+        lookup(stakes, pooled, ["slot", "industry"])
+        .groupBy("owner_id", "slot")
+        .agg(earned.alias("owner_return"), as_pooled.alias("as_pooled"))
+        .transform(lookup, benchmark, "slot")
+        .select(
+            "owner_id",
+            month_of(calendar.date_at(slot + 1)).alias("report_month"),
+            "owner_return",
+            "benchmark_return",
+            F.expr("as_pooled - benchmark_return AS allocation_effect"),
+            F.expr("owner_return - as_pooled AS selection_effect"),
+        )
+    )
+
+
 def money_weighted_return(ledger: DataFrame, final_totals: DataFrame, end: date) -> DataFrame:
     """Each owner's internal rate of return, found by bisection inside one expression.
 

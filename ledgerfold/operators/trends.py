@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
-from ledgerfold.functions.text import csv_number, csv_text
+from ledgerfold.functions.text import csv_number
 from ledgerfold.operators.joins import SeriesTable, lookup, salted_join, spread
-from ledgerfold.operators.reports import part_folder
+from ledgerfold.operators.reports import long_files, with_owner_stem
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
 
@@ -113,21 +113,12 @@ def trend_files(holdings: DataFrame, series: DataFrame, assets_per_file: int) ->
     table = SeriesTable.measure(texts, bytes_per_row=longest * len(fields) * _BYTES_PER_CELL)
 
     quoted = lookup(holdings, table.series, "ticker", "left_semi")
-    sizes = quoted.groupBy("owner_id").agg(F.count("*").alias("holdings"))
-    stem = F.format_string("owner_%d/%sTrends", "owner_id", part_folder(assets_per_file))
-    rows = lookup(quoted, sizes, "owner_id").withColumn("stem", stem)
+    rows = with_owner_stem(quoted, "Trends", assets_per_file)
     if table.is_small:
         rows = table.attach(spread(rows, "stem"), ["ticker"], "*")
     else:
         rows = spread(with_series(rows, table.series), "stem")
-
-    in_file = Window.partitionBy("stem").orderBy("asset_id")
-    header = ",".join(["asset_id", "asset_name", *fields])
-    label = F.format_string("\n%d,%s,", "asset_id", csv_text(F.col("asset_name")))
-    is_first, is_last = (step("asset_id").over(in_file).isNull() for step in (F.lag, F.lead))
-    body = F.call_function("array_join", F.col("lines"), label)
-    text = F.concat_ws("", F.when(is_first, header), label, body, F.when(is_last, "\n"))
-    return rows.select("stem", is_last.alias("is_last"), text.alias("text"))
+    return long_files(rows, fields, F.col("lines"))
 
 
 def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:

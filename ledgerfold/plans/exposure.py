@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.operators import exposure, overlap, registers
+from ledgerfold.operators import exposure, holders, overlap, registers
 from ledgerfold.plans import inputs
-from ledgerfold.settings import PricingRules
+from ledgerfold.settings import START_DATE, PricingRules, as_date
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import materialize
 
@@ -74,3 +75,15 @@ def similar_portfolios(
     """The pairs of owners who hold nearly the same assets."""
     active = inputs.active_holdings(Tables(spark, data_dir))
     return overlap.similar_portfolios(active, Fraction(threshold).limit_denominator(), min_assets)
+
+
+def asset_holder_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: date | str = START_DATE,
+    rules: PricingRules = PricingRules(),
+) -> DataFrame:
+    """The daily book by asset: holders gained and lost, units and value, and the largest holder."""
+    tables = Tables(spark, data_dir, rules=rules)
+    return holders.holder_history(tables.ledger, inputs.market(tables), as_date(start_date))

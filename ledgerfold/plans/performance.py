@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators import gains, performance
 from ledgerfold.operators.exposure import owner_totals
+from ledgerfold.operators.registers import asset_classes
 from ledgerfold.plans import inputs
 from ledgerfold.settings import RUN_DATE, START_DATE, PricingRules, as_date
 from ledgerfold.sources.tables import Tables
@@ -89,3 +90,12 @@ def value_change_attribution(
     """Each owner's monthly change in value, split into price moves, currency moves and trading."""
     tables = Tables(spark, data_dir, owners, rules=rules)
     return performance.value_change_attribution(tables.ledger, inputs.market(tables))
+
+
+def benchmark_attribution(
+    spark: SparkSession, data_dir: str, *, rules: PricingRules = PricingRules()
+) -> DataFrame:
+    """Each owner's monthly return against all owners', by choice of industries and of assets."""
+    tables = Tables(spark, data_dir, rules=rules)
+    classes = asset_classes(tables.asset_info)
+    return performance.benchmark_attribution(tables.ledger, inputs.market(tables), classes)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import trends
+from ledgerfold.operators.backtest import backtest_rules
+from ledgerfold.operators.joins import spread
+from ledgerfold.operators.quality import with_spike_reason
 from ledgerfold.operators.quotes import BAR_KEY, current_closes, held_bars
 from ledgerfold.operators.reports import ASSETS_PER_FILE
 from ledgerfold.plans import inputs
@@ -73,3 +76,12 @@ def trend_crossovers(
     owners = holders.agg(F.count_distinct("owner_id").alias("owners"))
     crossings = trends.crossovers(current_closes(tables.bars), short, long)
     return crossings.join(owners, "ticker", "left").fillna({"owners": 0})
+
+
+def trend_backtest(
+    spark: SparkSession, data_dir: str, *, periods: Iterable[int] = PERIODS
+) -> DataFrame:
+    """Test the trading rules of each pair of averages on every ticker, against just holding it."""
+    closes = spread(current_closes(Tables(spark, data_dir).bars), "ticker")
+    sound = with_spike_reason(closes).filter("reason IS NULL")
+    return backtest_rules(sound.select(*closes.columns), periods)
