@@ -1,6 +1,7 @@
 """A classifier that gives each document its probability of belonging to each domain.
 
-It is a softmax regression on the words and signs that tell the labelled examples apart best.
+It is a softmax regression on the words and signs that tell the labelled examples apart best. A
+domain is whatever the labels say: a topic, a grade of quality, or the source of a document.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from ledgerfold.llm.frames import settle
 from ledgerfold.operators.joins import spread
@@ -47,6 +47,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.filter(F.col("vec_id").isNotNull() & is_finite)
 
 
+def _is_whole(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
+
+
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     """The vectors as rows, the shorter ones filled up with zeros."""
     matrix = np.zeros((len(vectors), dimensions))
@@ -133,7 +137,20 @@ def _probe(
     return pa.Table.from_batches(probes, schema)
 
 
-def _visit(tile: dict[str, pa.Scalar], k: int, exclude_own: bool) -> pa.RecordBatch:
+def _products(queries: np.ndarray, vectors: np.ndarray, is_whole: bool) -> np.ndarray:
+    """All inner products. Those of whole numbers are exact, and stop at the ends of 64 bits."""
+    rough = queries @ vectors.T
+    if not is_whole:
+        return rough
+    if _lengths(queries).max(initial=0) * _lengths(vectors).max() < 2**52:
+        return rough.astype(np.int64)
+    with np.errstate(invalid="ignore"):
+        exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    limits = np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max
+    return np.where(np.abs(rough - exact) < 2**62, exact, limits)
+
+
+def _visit(tile: dict[str, pa.Scalar], k: int, exclude_own: bool, is_whole: bool) -> pa.RecordBatch:
     """The best hits in one annulus, for the queries whose radius has just come to include it."""
     queries, distance = tile["queries"].values, tile["distances"].values.to_numpy()
     length, floor, searched, radius = (
@@ -145,18 +162,19 @@ def _visit(tile: dict[str, pa.Scalar], k: int, exclude_own: bool) -> pa.RecordBa
 
     ids = tile["ids"].values.to_numpy()
     vectors = tile["vectors"].values.to_numpy().reshape(len(ids), -1)
-    scores = _matrix(queries.field("vector"), vectors.shape[1]) @ vectors.T
+    scores = _products(_matrix(queries.field("vector"), vectors.shape[1]), vectors, is_whole)
     contends = scores >= queries.field("floor").to_numpy()[:, None]
     if exclude_own:
         contends &= queries.field("query_id").to_numpy()[:, None] != ids
-    scores[~contends] = -np.inf
+    out_of_play = np.iinfo(np.int64).min if is_whole else -np.inf
+    scores[~contends] = out_of_play
 
     hits, contenders = [], contends.sum(axis=1)
     for place in range(min(k, len(ids))):
         rows = np.flatnonzero(contenders > place)
         best = scores[rows].argmax(axis=1)
         hits.append((rows, best, scores[rows, best]))
-        scores[rows, best] = -np.inf
+        scores[rows, best] = out_of_play
     rows, columns, found = map(np.concatenate, zip(*hits))
     owners = {name: queries.field(name).take(rows) for name in ("query", "query_id")}
     return pa.record_batch({**owners, "vec_id": ids[columns], "score": found})
@@ -174,6 +192,7 @@ class PivotIndex:
     annuli: DataFrame
     lanes: list[dict[str, float]]
     block_rows: int
+    is_whole: bool
 
     @classmethod
     def build(
@@ -209,15 +228,15 @@ class PivotIndex:
         annuli = settle(ordered.withColumn("lane", lane).mapInArrow(cut, _ANNULI))
         extent = [F.min("inner").alias("inner"), *(F.max(n).alias(n) for n in ("outer", "norm"))]
         lanes = annuli.groupBy("lane", "pivot").agg(*extent)
-        return cls(pivots, annuli, lanes.toArrow().to_pylist(), block_rows)
+        return cls(pivots, annuli, lanes.toArrow().to_pylist(), block_rows, _is_whole(rows))
 
     def search(self, queries: DataFrame, k: int, exclude_own: bool = True) -> DataFrame:
         """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         ``queries`` has the columns of the indexed rows, and the same ones are left out. Ties go to
         the smaller ``vec_id``, and with ``exclude_own`` no query finds its own id. A repeated query
-        is answered each time and a repeated row can be found each time. Scores are doubles, which
-        is exact for whole numbers up to 2^53.
+        is answered each time and a repeated row can be found each time. Scores are exact longs if
+        both sides have an integer type, and doubles otherwise.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1: {k}")
@@ -242,7 +261,7 @@ class PivotIndex:
         for share in _EXPANSIONS:
             widened = {"searched": radius, "radius": F.greatest(radius, share * reach)}
             pending = pending.filter(radius < reach).withColumns(widened)
-            hits = self._hits(pending, blocks, k, exclude_own)
+            hits = self._hits(pending, blocks, k, exclude_own, self.is_whole and _is_whole(queries))
             if best is not None:
                 hits = hits.unionByName(best.drop("rank"))
             best = settle(hits.withColumn("rank", rank).filter(F.col("rank") <= k))
@@ -251,13 +270,15 @@ class PivotIndex:
             pending = pending.withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def _hits(self, queries: DataFrame, blocks: int, k: int, exclude_own: bool) -> DataFrame:
+    def _hits(
+        self, queries: DataFrame, blocks: int, k: int, exclude_own: bool, is_whole: bool
+    ) -> DataFrame:
         """Send blocks of queries to the annuli between their last radius and their new one."""
 
         def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for tile in zip(*batch.columns):
-                    yield _visit(dict(zip(batch.schema.names, tile)), k, exclude_own)
+                    yield _visit(dict(zip(batch.schema.names, tile)), k, exclude_own, is_whole)
 
         schema = StructType.fromDDL("lane bigint, low double, high double, distances array<double>")
         schema = schema.add("queries", ArrayType(queries.schema)).toNullable()
@@ -270,6 +291,7 @@ class PivotIndex:
         )
         tiles = spread(probes, "lane").join(self.annuli.hint("merge"), "lane")
         overlaps = (F.col("low") <= F.col("outer")) & (F.col("high") >= F.col("inner"))
+        score_type = "bigint" if is_whole else "double"
         return tiles.filter(overlaps).mapInArrow(
-            visit, "query bigint, query_id bigint, vec_id bigint, score double"
+            visit, f"query bigint, query_id bigint, vec_id bigint, score {score_type}"
         )

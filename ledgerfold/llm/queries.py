@@ -56,8 +56,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda x: F.when(F.abs(x) < math.inf, F.floor(256 * x)),
     )
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whole.alias("embedding"))
-    hits = PivotIndex.build(vectors).search(vectors.filter("vec_id % 50 = 0"), k=5)
-    return hits.withColumn("score", F.col("score").try_cast("long"))
+    return PivotIndex.build(vectors).search(vectors.filter("vec_id % 50 = 0"), k=5)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

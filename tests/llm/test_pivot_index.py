@@ -66,6 +66,19 @@ def test_annuli_beyond_the_bound_are_never_scored(result):
     assert sorted(tuples(result, "rank", "vec_id")) == [(1, 0), (2, 1), (3, 2)]
 
 
+def search_large_whole_numbers(spark, _):
+    vectors = [[2**30, 1], [2**30, 2], [2**30, 3], [2**40, 0], [-(2**40), 0]]
+    rows = frame(spark, "vec_id bigint, embedding array<bigint>", enumerate(vectors))
+    return PivotIndex.build(rows, n_pivots=2).search(rows.filter("vec_id = 0"), 5)
+
+
+@job(search_large_whole_numbers)
+def test_whole_scores_that_doubles_cannot_tell_apart_are_exact(result):
+    ranking = [(3, 2**63 - 1), (2, 2**60 + 3), (1, 2**60 + 2), (4, 1 - 2**63)]
+
+    assert tuples(result.sort_by("rank"), "vec_id", "score") == ranking
+
+
 def search_nothing(spark, _):
     index = PivotIndex.build(frame(spark, VECTORS, UNUSABLE))
     return index.search(frame(spark, VECTORS, [(1, [1])]), 5)
