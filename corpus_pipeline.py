@@ -23,9 +23,13 @@ from ledgerfold.workspace import output_folder
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter or are clearly in none of the known languages.
 
-    The languages are learned from the folder's ``documents``, and fill in a null ``lang``.
+    The languages are learned from the documents that have a ``lang``, or if none has, from the
+    folder's ``documents``. They also fill in a null ``lang``.
     """
-    return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
+    model = train_language_model(docs)
+    if not model.families:
+        model = train_language_model(read_table(spark, sf_dir, "documents"))
+    return keep_identified(docs, model)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
