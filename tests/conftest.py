@@ -46,17 +46,17 @@ def folders(tmp_path_factory):
 
     Each is prepared when first asked for, so only the tests that read a sample need the samples.
     """
-    lock = Lock()
+    root, lock = tmp_path_factory.mktemp("tables"), Lock()
 
     @cache
     def prepare(name):
         if name == "empty":
-            return write_tables(tmp_path_factory.mktemp(name))
+            return write_tables(root / name)
         if name != "mixed":
             return sample_folder(name)
         sample = read_tables(sample_folder("sf0.001"))
         mixed = {table: sample[table] + rows for table, rows in odd_rows().items()}
-        return write_tables(tmp_path_factory.mktemp(name), **mixed)
+        return write_tables(root / name, **mixed)
 
     def folder(name):
         with lock:
