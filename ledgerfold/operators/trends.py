@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import csv_number
-from ledgerfold.operators.joins import SeriesTable, lookup, salted_join, spread
+from ledgerfold.operators.joins import SeriesTable, salted_join, spread
 from ledgerfold.operators.reports import long_files, with_owner_stem
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
+from ledgerfold.sources.schemas import HOLDING
 
 # Averages closer than this, relative to their size, are level and on neither side.
 LEVEL_TOLERANCE = 1e-9
 
 HOLDERS_PER_SALT = 200
 
-# The longest text of a double, with its share of the separators and offsets.
-_BYTES_PER_CELL = 32
+# A double and its longest text, with their share of the separators and offsets.
+_CELL_BYTES = 44
 
 
 def by_quote_date() -> WindowSpec:
@@ -86,11 +87,19 @@ def exponential_averages(closes: DataFrame, periods: Iterable[int]) -> DataFrame
     )
 
 
-def trend_series(closes: DataFrame, periods: Iterable[int]) -> DataFrame:
-    """Per ticker, its bars with their moving averages as one array ``series`` in date order."""
+def trend_series(closes: DataFrame, periods: Iterable[int], days: int) -> SeriesTable:
+    """Per ticker, its bars of up to ``days`` days with their moving averages, in date order.
+
+    They are given as the structs of ``series`` and as CSV ``lines``, so that a ticker's numbers are
+    turned into text once, however many owners hold it.
+    """
     averaged = moving_averages(closes, periods)
     fields = [name for name in averaged.columns if name != "ticker"]
-    return averaged.groupBy("ticker").agg(collect_sorted(*fields).alias("series"))
+    lines = F.transform(
+        "series", lambda bar: F.concat_ws(",", *(csv_number(bar[name]) for name in fields))
+    )
+    series = averaged.groupBy("ticker").agg(collect_sorted(*fields).alias("series"))
+    return SeriesTable.measure(series.withColumn("lines", lines), days * len(fields) * _CELL_BYTES)
 
 
 def with_series(holdings: DataFrame, series: DataFrame) -> DataFrame:
@@ -98,26 +107,24 @@ def with_series(holdings: DataFrame, series: DataFrame) -> DataFrame:
     return salted_join(holdings, series, ["ticker"], HOLDERS_PER_SALT)
 
 
-def trend_files(holdings: DataFrame, series: DataFrame, assets_per_file: int) -> DataFrame:
-    """The pieces of one CSV file per owner, or per part of a large portfolio, ready to be written.
+def held_trends(holdings: DataFrame, trends: SeriesTable) -> DataFrame:
+    """A row for each named holding and bar of its ticker's :func:`trend_series`."""
+    if trends.is_small:
+        rows = trends.attach(spread(holdings, *HOLDING), ["ticker"], "ticker", "series")
+    else:
+        rows = with_series(holdings, trends.series)
+    return rows.select(*HOLDING, "asset_name", F.inline("series"))
 
-    A file has the :func:`trend_series` of its holdings one after the other, each line with the
-    asset's id and name. A ticker's numbers are turned into text once, however many hold it.
-    """
-    fields = series.schema["series"].dataType.elementType.names
-    lines = F.transform(
-        "series", lambda bar: F.concat_ws(",", *(csv_number(bar[name]) for name in fields))
-    )
-    texts = series.select("ticker", lines.alias("lines"))
-    longest = series.agg(F.max(F.size("series"))).first()[0] or 0
-    table = SeriesTable.measure(texts, bytes_per_row=longest * len(fields) * _BYTES_PER_CELL)
 
-    quoted = lookup(holdings, table.series, "ticker", "left_semi")
+def trend_files(holdings: DataFrame, trends: SeriesTable, assets_per_file: int) -> DataFrame:
+    """:func:`held_trends` as the pieces of a CSV file per owner, or per part of a large one."""
+    quoted = trends.attach(holdings, ["ticker"], "ticker", how="left_semi")
     rows = with_owner_stem(quoted, "Trends", assets_per_file)
-    if table.is_small:
-        rows = table.attach(spread(rows, "stem"), ["ticker"], "*")
+    if trends.is_small:
+        rows = trends.attach(spread(rows, "stem"), ["ticker"], "ticker", "lines")
     else:
-        rows = spread(with_series(rows, table.series), "stem")
+        rows = spread(with_series(rows, trends.series), "stem")
+    fields = trends.series.schema["series"].dataType.elementType.names
     return long_files(rows, fields, F.col("lines"))
 
 

@@ -70,8 +70,8 @@ def daily_close(
     values = materialize(exposure.current_values(ledger, market))
     held = materialize(positions.active_assets(ledger, market.assets))
     closes = held_bars(bars, held, start, end).select(*BAR_KEY, "close_price")
-    series = materialize(trends.trend_series(closes, periods))
-    ends = series.select("ticker", F.element_at("series", -1).alias("bar"))
+    averaged = trends.trend_series(closes, periods, (end - start).days)
+    ends = averaged.series.select("ticker", F.element_at("series", -1).alias("bar"))
     last_bars = lookup(market.assets, ends, "ticker").select("asset_id", "bar")
     statements = materialize(
         lookup(exposure.with_weights(values, values), register, "asset_id")
@@ -89,7 +89,7 @@ def daily_close(
 
     for files in (
         reports.owner_tables(statements, "Statement"),
-        trends.trend_files(held, series, reports.ASSETS_PER_FILE),
+        trends.trend_files(held, averaged, reports.ASSETS_PER_FILE),
     ):
         require_written(write_text_files(files, f"{day}/{run}/owners", {"text": ".csv"}))
     earlier_runs = sum(1 for _ in names_descending(spark, f"{day}/published"))

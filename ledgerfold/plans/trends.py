@@ -59,12 +59,12 @@ def holding_trends(
     tables = Tables(spark, data_dir, owners)
     held = materialize(inputs.active_holdings(tables).select(*HOLDING, "asset_name", "ticker"))
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
-    series = materialize(trends.trend_series(closes, periods))
+    series = trends.trend_series(closes, periods, (end - start).days)
 
     files = trends.trend_files(held, series, assets_per_file)
     folder = output_folder(spark, output_dir, "trends")
     require_written(write_text_files(files, folder, {"text": ending}))
-    return trends.with_series(held, series).select(*HOLDING, "asset_name", F.inline("series"))
+    return trends.held_trends(held, series)
 
 
 def trend_crossovers(

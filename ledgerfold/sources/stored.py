@@ -109,19 +109,22 @@ class StoredTable:
     def _current_rows(
         self, partitions: Collection[list[str]], among: DataFrame | None = None
     ) -> DataFrame:
+        """The newest version of each row. Only partitions with several folders are shuffled."""
+        layered = [own for own in partitions if self.key and len(own) > 1]
+        rows = self._scan([own for own in partitions if own not in layered], among)
+        if layered:
+            values = (F.max_by(n, "_version").alias(n) for n in rows.columns if n not in self.key)
+            rows = rows.unionByName(self._scan(layered, among).groupBy(*self.key).agg(*values))
+        return rows.filter(~F.col("_deleted")).select(*self._schema.names)
+
+    def _scan(self, partitions: list[list[str]], among: DataFrame | None) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.columns}, _version bigint, _deleted boolean")
         paths = [f"{self.folder}/data/{name}" for name in chain.from_iterable(partitions)]
         if not paths:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            )
-        schema = f"{self.columns}, _version bigint, _deleted boolean"
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         rows = self.spark.read.schema(schema).parquet(*paths)
-        if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
-        if self.key and max(map(len, partitions)) > 1:
-            values = [name for name in rows.columns if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*(F.max_by(n, "_version").alias(n) for n in values))
-        return rows.filter(~F.col("_deleted")).select(*self._schema.names)
+        return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
 
     def _partition(self) -> Column:
         data_type = self._schema[self.partitioned_by].dataType

@@ -11,7 +11,7 @@ from ledgerfold.operators import running
 from ledgerfold.operators.joins import lookup, salted_join
 from ledgerfold.operators.running import MAX_ENTRY_BLOCKS, with_entry_block
 from ledgerfold.operators.valuation import valuation as valued
-from ledgerfold.plans import inputs, ledger, prices, valuation
+from ledgerfold.plans import inputs, ledger, prices, risk, trends, valuation
 from ledgerfold.settings import START_DATE
 from ledgerfold.sources.tables import Tables
 from tests.comparison import assert_same_rows, run_sql
@@ -102,6 +102,11 @@ def test_prices_too_large_to_broadcast_give_the_same_valuation(large_scale, data
     assert_same_rows(valued(book).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("job", [trends.holding_trends, risk.co_held_correlations])
+def test_series_too_large_to_broadcast_give_the_same_rows(large_scale, data_dir, job):
+    assert_same_rows(job(large_scale, data_dir), run_sql(definition(job.__name__), data_dir))
+
+
 def test_the_number_of_entry_blocks_is_bounded_however_sparse_the_entries(spark):
     entries = spark.range(100_000).selectExpr("xxhash64(id) AS txn_seq")
 
