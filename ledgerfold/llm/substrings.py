@@ -6,8 +6,8 @@
    also shows which document has each window first.
 3. The words of the windows that an earlier document has are cut.
 
-A task settles the names that repeat within its own rows and scatters those rows, so a passage that
-a third of all documents share does not gather them in one place.
+A task settles the names that repeat within its own rows. Such rows are joined into one per passage
+and scattered, so a passage that a third of all documents share does not gather them in one place.
 """
 
 from __future__ import annotations
@@ -44,16 +44,27 @@ def _pack(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return first << 32 | count
 
 
+def _unpack(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return stretches >> 32, stretches & 0xFFFFFFFF
+
+
 def _covered(stretches: np.ndarray, size: int, overhang: int = 0) -> np.ndarray:
     """Which of ``size`` words start a window of the stretches or lie ``overhang`` after one."""
-    first, count = stretches >> 32, stretches & 0xFFFFFFFF
+    first, count = _unpack(stretches)
     opened = np.bincount(first, minlength=size + 1)
     closed = np.bincount(first + count + overhang, minlength=size + 1)
     return np.cumsum(opened - closed)[:size] > 0
 
 
+def _document_changes(batch: pa.RecordBatch) -> np.ndarray:
+    """For each row but the first, whether it is of another document than the row before."""
+    return np.diff([batch[column].to_numpy() for column in _DOCUMENT]).any(axis=0)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """The sorted documents a few at a time, a repeated row only once in each batch."""
+    for rows in batches:
+        batch = rows.filter(np.append(True, _document_changes(rows)))
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_IN_MEMORY
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
@@ -106,8 +117,17 @@ def _suspect_windows(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBat
     return _stretches(chunk, texts, windows, partial(window_digests, width=width))
 
 
+def _join_neighbours(batch: pa.RecordBatch, may_join: np.ndarray) -> pa.RecordBatch:
+    """Make one row of the stretches that ``may_join`` and follow each other in a document."""
+    first, count = _unpack(batch["stretch"].to_numpy())
+    follows = (np.diff(first) == count[:-1]) & ~_document_changes(batch)
+    opens = np.flatnonzero(np.append(True, ~(follows & may_join[1:] & may_join[:-1])))
+    stretches = pa.array(_pack(first[opens], np.add.reduceat(count, opens)))
+    return batch.drop_columns("stretch").take(opens).append_column("stretch", stretches)
+
+
 def _with_standing(batch: pa.RecordBatch, halves: Iterable[str]) -> pa.RecordBatch:
-    """Compare the rows with each other, and salt the names of those that are now settled."""
+    """Compare the rows with each other, and salt and join those that are now settled."""
     names, ids = batch["name"].to_numpy(), batch["doc_id"].to_numpy()
     order = np.argsort(names)
     opens = np.r_[True, np.diff([batch[half].to_numpy()[order] for half in halves]).any(axis=0)]
@@ -120,7 +140,7 @@ def _with_standing(batch: pa.RecordBatch, halves: Iterable[str]) -> pa.RecordBat
     salted[is_later] = combine(salted[is_later], ids[is_later].view(np.uint64))
     standing = np.select([is_later, is_followed], [_LATER, _FIRST], _ALONE).astype(np.int8)
     renamed = batch.set_column(0, "name", pa.array(salted.view(np.int64)))
-    return renamed.append_column("standing", pa.array(standing))
+    return _join_neighbours(renamed.append_column("standing", pa.array(standing)), is_later)
 
 
 def _compared(
@@ -139,7 +159,7 @@ def _compared(
             yield _with_standing(pa.concat_batches(held), halves)
 
     schema = ", ".join(f"{half} bigint" for half in halves)
-    schema += ", doc_id bigint, version int, stretch bigint, standing tinyint"
+    schema += ", doc_id bigint, version int, standing tinyint, stretch bigint"
     # A fixed order makes a retried task salt the same rows as its first attempt.
     rows = docs.sortWithinPartitions(*_DOCUMENT).mapInArrow(emit, schema)
     namesakes = Window.partitionBy(*halves)
