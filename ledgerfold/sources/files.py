@@ -11,9 +11,10 @@ import csv
 import io
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, suppress
-from itertools import batched, chain, groupby
+from functools import partial
+from itertools import batched, chain, groupby, zip_longest
 from operator import attrgetter
 from typing import Any, NamedTuple, TextIO
 
@@ -71,6 +72,8 @@ def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[_Run]) -
         for index, info in enumerate(files.get_file_info(list(paths)))
         if info.type != fs.FileType.File
     }
+    if not drafts:
+        return
     files.create_dir(folder)
     try:
         with ExitStack() as stack:
@@ -93,6 +96,24 @@ def _publish(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[_Run]) -
                 files.delete_file(draft)
 
 
+def _outcome(files: fs.FileSystem, paths: Sequence[str], runs: Iterable[_Run]) -> str | None:
+    """Publish the files, and return the error with which the storage refused them, if it did."""
+    try:
+        _publish(files, paths, runs)
+    except OSError as error:
+        logging.getLogger(__name__).warning("could not write %s: %s", paths[0], error)
+        return str(error)
+    return None
+
+
+def _run_writers(rows: DataFrame, outcomes: Callable[..., Iterable[dict[str, Any]]]) -> DataFrame:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(outcomes(batches), _OUTCOMES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _OUTCOME)
+
+    return materialize(rows.mapInArrow(write, "stem string, error string"))
+
+
 def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str]) -> DataFrame:
     """Write ``<folder>/<stem><ending>`` for every ``stem`` and each text column in ``endings``.
 
@@ -108,19 +129,40 @@ def write_text_files(pieces: DataFrame, folder: str, endings: Mapping[str, str])
         files, base = open_root(root)
         for stem, runs in groupby(_runs(batches), key=attrgetter("stem")):
             paths = [f"{base}/{stem}{suffix}" for suffix in suffixes]
-            try:
-                _publish(files, paths, runs)
-                yield {"stem": stem, "error": None}
-            except OSError as error:
-                logging.getLogger(__name__).warning("could not write %s: %s", paths[0], error)
-                yield {"stem": stem, "error": str(error)}
+            yield {"stem": stem, "error": _outcome(files, paths, runs)}
+
+    return _run_writers(pieces.select("stem", "is_last", *endings), outcomes)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(outcomes(batches), _OUTCOMES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), _OUTCOME)
 
-    texts = pieces.select("stem", "is_last", *endings)
-    return materialize(texts.mapInArrow(write, "stem string, error string"))
+def _fragment_runs(files: fs.FileSystem, stem: str, fragments: list[list[str]]) -> Iterator[_Run]:
+    for paths in fragments:
+        with ExitStack() as stack:
+            streams = [stack.enter_context(files.open_input_stream(path)) for path in paths]
+            chunks = (iter(partial(stream.read, _CHUNK_BYTES), b"") for stream in streams)
+            for texts in zip_longest(*chunks, fillvalue=b""):
+                yield _Run(stem, False, list(texts))
+    yield _Run(stem, True, [b""] * len(fragments[0]))
+
+
+def join_text_files(wholes: DataFrame, folder: str, endings: Iterable[str]) -> DataFrame:
+    """Like :func:`write_text_files`, for files whose ``fragments`` this run has just written.
+
+    ``fragments`` lists their stems in order. They are copied byte by byte, and then removed.
+    """
+    root, suffixes = qualified(wholes.sparkSession, folder), list(endings)
+
+    def outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, str | None]]:
+        files, base = open_root(root)
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            stems = [row["stem"], *row["fragments"]]
+            paths, *fragments = ([f"{base}/{stem}{end}" for end in suffixes] for stem in stems)
+            error = _outcome(files, paths, _fragment_runs(files, row["stem"], fragments))
+            for path in chain.from_iterable(fragments):
+                with suppress(OSError):
+                    files.delete_file(path)
+            yield {"stem": row["stem"], "error": error}
+
+    return _run_writers(wholes, outcomes)
 
 
 def require_written(outcomes: DataFrame) -> DataFrame:

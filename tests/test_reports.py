@@ -129,7 +129,9 @@ def reports_of_a_huge_portfolio(spark, data_dir):
         price_bars=[bar("A", day, day.day) for day in days],
         fx_rates=[rate("EURUSD=X", day, 1) for day in days],
     )
-    return reports.export_reports(spark, folder).filter("report = 'Portfolio Values'")
+    audit = reports.export_reports(spark, folder, output_dir=f"{folder}/reports")
+    assert len(list(Path(folder, "reports", "owner_1").iterdir())) == len(REPORT_TITLES)
+    return audit.filter("report = 'Portfolio Values'")
 
 
 @pytest.mark.job(run=reports_of_a_huge_portfolio)
