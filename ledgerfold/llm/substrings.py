@@ -8,6 +8,8 @@
 
 A task settles the names that repeat within its own rows. Such rows are joined into one per passage
 and scattered, so a passage that a third of all documents share does not gather them in one place.
+A name that recurs within one document, as in spam, is sent once and marked as having echoes. So a
+task adds one row to a name's group however often it has seen the name.
 """
 
 from __future__ import annotations
@@ -37,15 +39,24 @@ _NAME_HALVES = ("name", "rest")
 # What a task's own rows show about a stretch: no other document has its name, only later ones do,
 # or an earlier one does.
 _ALONE, _FIRST, _LATER = 0, 1, 2
+# The bit of a stretch that says that it stands for all of the same name in its document.
+_HAS_ECHOES = 1 << 31
 
+# Names the windows of some width at the given positions of some named words.
+_Namer = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
-def _pack(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+
+def _named_words(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+
+
+def _pack(first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     """Stretches of ``count`` windows from word ``first`` on, as one number each."""
     return first << 32 | count
 
 
 def _unpack(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return stretches >> 32, stretches & 0xFFFFFFFF
+    return stretches >> 32, stretches & (_HAS_ECHOES - 1)
 
 
 def _covered(stretches: np.ndarray, size: int, overhang: int = 0) -> np.ndarray:
@@ -56,6 +67,17 @@ def _covered(stretches: np.ndarray, size: int, overhang: int = 0) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
+def _with_echoes(stretches: np.ndarray, text: bytes, namer: _Namer, width: int) -> np.ndarray:
+    """A text's stretches, together with the windows that they stand for."""
+    if not (stretches & _HAS_ECHOES).any():
+        return stretches
+    words = _named_words(text)
+    windows = np.arange(len(words) - width + 1)
+    names = np.ascontiguousarray(np.atleast_2d(namer(words, windows, width)).T)
+    _, kinds = np.unique(names.view(f"V{names[0].nbytes}").ravel(), return_inverse=True)
+    return _pack(windows[np.isin(kinds, kinds[_covered(stretches, len(windows))])], 1)
+
+
 def _document_changes(batch: pa.RecordBatch) -> np.ndarray:
     """For each row but the first, whether it is of another document than the row before."""
     return np.diff([batch[column].to_numpy() for column in _DOCUMENT]).any(axis=0)
@@ -71,18 +93,12 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _named_words(chunk: pa.RecordBatch) -> list[np.ndarray]:
-    return [
-        np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
-        for text in chunk["text"].to_pylist()
-    ]
-
-
 def _stretches(
     chunk: pa.RecordBatch,
     texts: list[np.ndarray],
     windows: list[np.ndarray],
-    name_windows: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    namer: _Namer,
+    width: int,
 ) -> Iterator[pa.RecordBatch]:
     """Name the ``windows`` of each text, and make one row of neighbours with the same name."""
     firsts = np.concatenate(windows)
@@ -90,7 +106,7 @@ def _stretches(
         return
     rows = np.repeat(np.arange(len(texts)), [len(each) for each in windows])
     offsets = np.cumsum([0, *map(len, texts)])
-    names = np.atleast_2d(name_windows(np.concatenate(texts), offsets[rows] + firsts))
+    names = np.atleast_2d(namer(np.concatenate(texts), offsets[rows] + firsts, width))
     breaks = (np.diff(firsts) != 1) | (np.diff(rows) != 0) | np.diff(names).any(axis=0)
     opens = np.flatnonzero(np.r_[True, breaks])
     yield pa.record_batch(
@@ -103,44 +119,51 @@ def _stretches(
 
 
 def _anchored_stretches(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    texts = _named_words(chunk)
+    texts = list(map(_named_words, chunk["text"].to_pylist()))
     windows = [np.arange(len(words) - width + 1) for words in texts]
-    return _stretches(chunk, texts, windows, partial(window_anchors, width=width))
+    return _stretches(chunk, texts, windows, window_anchors, width)
 
 
 def _suspect_windows(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    texts = _named_words(chunk)
-    windows = [
-        np.flatnonzero(_covered(stretches.values.to_numpy(), len(words)))
-        for words, stretches in zip(texts, chunk["stretches"])
-    ]
-    return _stretches(chunk, texts, windows, partial(window_digests, width=width))
+    texts, windows = [], []
+    for text, shared in zip(chunk["text"].to_pylist(), chunk["stretches"]):
+        texts.append(_named_words(text))
+        stretches = _with_echoes(shared.values.to_numpy(), text, window_anchors, width)
+        windows.append(np.flatnonzero(_covered(stretches, len(texts[-1]))))
+    return _stretches(chunk, texts, windows, window_digests, width)
+
 
+def _with_columns(batch: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 
-def _join_neighbours(batch: pa.RecordBatch, may_join: np.ndarray) -> pa.RecordBatch:
-    """Make one row of the stretches that ``may_join`` and follow each other in a document."""
-    first, count = _unpack(batch["stretch"].to_numpy())
+
+def _join_settled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Make one row of the stretches of a document that follow each other and are all repeats."""
+    stretches, is_later = batch["stretch"].to_numpy(), batch["standing"].to_numpy() == _LATER
+    first, count = _unpack(stretches)
     follows = (np.diff(first) == count[:-1]) & ~_document_changes(batch)
-    opens = np.flatnonzero(np.append(True, ~(follows & may_join[1:] & may_join[:-1])))
-    stretches = pa.array(_pack(first[opens], np.add.reduceat(count, opens)))
-    return batch.drop_columns("stretch").take(opens).append_column("stretch", stretches)
+    opens = np.flatnonzero(np.append(True, ~(follows & is_later[1:] & is_later[:-1])))
+    added = np.add.reduceat(count, opens) - count[opens]
+    return _with_columns(batch.take(opens), stretch=stretches[opens] + added)
 
 
 def _with_standing(batch: pa.RecordBatch, halves: Iterable[str]) -> pa.RecordBatch:
-    """Compare the rows with each other, and salt and join those that are now settled."""
-    names, ids = batch["name"].to_numpy(), batch["doc_id"].to_numpy()
+    """Compare rows that are in document order with each other, and leave one to bear each name."""
+    ids, versions = (batch[column].to_numpy() for column in _DOCUMENT)
+    names, stretches = batch["name"].to_numpy().copy(), batch["stretch"].to_numpy().copy()
     order = np.argsort(names)
     opens = np.r_[True, np.diff([batch[half].to_numpy()[order] for half in halves]).any(axis=0)]
     starts, groups = np.flatnonzero(opens), np.empty_like(order)
     groups[order] = np.cumsum(opens) - 1
-    is_later = ids > np.minimum.reduceat(ids[order], starts)[groups]
-    is_followed = ids < np.maximum.reduceat(ids[order], starts)[groups]
+    first, last = (end.reduceat(order, starts)[groups] for end in (np.minimum, np.maximum))
 
-    salted = names.view(np.uint64).copy()
-    salted[is_later] = combine(salted[is_later], ids[is_later].view(np.uint64))
-    standing = np.select([is_later, is_followed], [_LATER, _FIRST], _ALONE).astype(np.int8)
-    renamed = batch.set_column(0, "name", pa.array(salted.view(np.int64)))
-    return _join_neighbours(renamed.append_column("standing", pa.array(standing)), is_later)
+    is_later = ids > ids[first]
+    is_echo = ~is_later & (versions == versions[first]) & (first != np.arange(len(batch)))
+    names[is_later] = combine(*(each[is_later].view(np.uint64) for each in (names, ids)))
+    stretches[first[is_echo]] |= _HAS_ECHOES
+    standing = np.select([is_later, ids < ids[last]], [_LATER, _FIRST], _ALONE).astype(np.int8)
+    compared = _with_columns(batch, name=names, stretch=stretches, standing=standing)
+    return _join_settled(compared.filter(~is_echo))
 
 
 def _compared(
@@ -159,7 +182,7 @@ def _compared(
             yield _with_standing(pa.concat_batches(held), halves)
 
     schema = ", ".join(f"{half} bigint" for half in halves)
-    schema += ", doc_id bigint, version int, standing tinyint, stretch bigint"
+    schema += ", doc_id bigint, version int, stretch bigint, standing tinyint"
     # A fixed order makes a retried task salt the same rows as its first attempt.
     rows = docs.sortWithinPartitions(*_DOCUMENT).mapInArrow(emit, schema)
     namesakes = Window.partitionBy(*halves)
@@ -185,7 +208,8 @@ def _cut(text: bytes, stretches: np.ndarray | None, width: int) -> tuple[bytes |
     starts = np.flatnonzero(~is_blank & np.append(True, is_blank)[:-1])
     if stretches is None:
         return None, len(starts), 0
-    removed = _covered(stretches, len(starts), overhang=width - 1)
+    repeated = _with_echoes(stretches, text, window_digests, width)
+    removed = _covered(repeated, len(starts), overhang=width - 1)
     stays = np.repeat(np.append(True, ~removed), np.diff(starts, prepend=0, append=len(data)))
     rest = data[stays].tobytes()
     return rest.rstrip() if removed[-1] else rest, len(starts), int(removed.sum())

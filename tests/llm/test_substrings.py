@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerfold.llm.queries import repeated_passages
 from ledgerfold.llm.recompression import combine, window_anchors
@@ -99,6 +100,24 @@ def test_odd_texts_lose_exactly_the_words_of_earlier_windows(width, result):
     assert_clashes_kept(result)
 
 
+def echoing_corpus():
+    refrain = prose(1, 20)
+    texts = [refrain, "buy now " * 30, f"{refrain} x {refrain} y {refrain}", "now buy " * 500]
+    return list(enumerate([*texts, f"{prose(2, 20)} {refrain} {prose(2, 20)}"]))
+
+
+def cut_each_in_its_own_task(spark, _):
+    docs = frame(spark, DOCS, echoing_corpus()).repartitionById(5, F.col("doc_id").cast("int"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return remove_repeated_passages(docs)
+
+
+@job(cut_each_in_its_own_task)
+def test_every_echo_of_an_earlier_passage_is_cut_and_no_other(result):
+    assert result.sort_by("doc_id")["n_removed"].to_pylist() == [0, 0, 60, 1_000, 20]
+
+
 def cut_spaced_texts(spark, _):
     rows = [(1, "p q"), (2, " A\n\np\tq  B\n"), (3, "C  p q\n"), (4, "p q"), (5, None)]
     return remove_repeated_passages(frame(spark, DOCS, rows), 2)
