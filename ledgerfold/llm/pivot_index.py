@@ -208,8 +208,10 @@ class PivotIndex:
         Vectors shorter than the longest end in zeros. Other columns are ignored.
         """
         vectors = _usable(rows)
-        dimensions = vectors.agg(F.max(F.array_size("vector"))).first()[0] or 1
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+        count, longest = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+        dimensions = longest or 1
+        drawn = vectors.sample(sample_rows / max(count, sample_rows), seed=0)
+        sample = drawn.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
         pivots = _cluster_centres(_matrix(sample["vector"].combine_chunks(), dimensions), n_pivots)
 
         def key(column: pa.Array) -> pa.Array:
