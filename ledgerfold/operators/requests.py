@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import parse_iso_date
 from ledgerfold.functions.series import constant_array
+from ledgerfold.operators.joins import salted_join
 from ledgerfold.sources.schemas import HOLDING, TRADE_COLUMNS
 
+REQUESTS_PER_SALT = 50
+
 
 def _missing_owner() -> Column:
     return F.when(F.col("owner_id").isNull(), "owner_id is missing")
@@ -91,13 +94,15 @@ def check_scan_requests(requests: DataFrame) -> DataFrame:
 def requested_trades(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger rows that each accepted request asks for; both date bounds are included.
 
-    Requests that name an asset join on the holding, so they never meet the owner's other rows.
+    Requests that name an asset join on the holding, so they never meet the owner's other rows. The
+    others are salted, as each request of a busy owner multiplies that owner's whole ledger.
     """
     day, start, end = F.col("trade_date"), F.col("start_date"), F.col("end_date")
     one_asset = F.col("asset_id").isNotNull()
+    all_assets = requests.filter(~one_asset).drop("asset_id")
     return (
         ledger.join(requests.filter(one_asset), HOLDING)
-        .unionByName(ledger.join(requests.filter(~one_asset).drop("asset_id"), "owner_id"))
+        .unionByName(salted_join(all_assets, ledger, ["owner_id"], REQUESTS_PER_SALT))
         .filter((start.isNull() | (day >= start)) & (end.isNull() | (day <= end)))
         .select("request_id", "txn_seq", *TRADE_COLUMNS)
     )
