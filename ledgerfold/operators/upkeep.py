@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.dates import SECONDS_PER_HOUR, time_bucket
 from ledgerfold.functions.numbers import round_cents
+from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import (
     HOLDING_DAY,
     by_trade_date,
@@ -73,12 +75,23 @@ def add_to_balances(balances: StoredTable, trades: DataFrame, version: int) -> N
     balances.write(version, net_positions(moves.union(stored)))
 
 
+def _hourly(ledger: DataFrame) -> DataFrame:
+    """How many ``entries`` were booked in each ``hour``."""
+    hour = time_bucket("booked_at", SECONDS_PER_HOUR).alias("hour")
+    return ledger.groupBy(hour).agg(F.count("*").alias("entries"))
+
+
+def _added(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second).groupBy("hour").agg(F.sum("entries").alias("entries"))
+
+
 class PositionStore:
     """End-of-day positions, and a record of how far the ledger has been applied to them.
 
     The record lists the entries booked at the latest instant applied, because more of that instant
-    may yet arrive, and the least entry of all. It is written ahead of each version of the positions
-    and names that version, so a run that stops between the two has applied nothing.
+    may yet arrive, and the least entry of all. A tally of the applied entries by booking hour shows
+    where rows have turned up behind that instant. Both are written ahead of each version of the
+    positions and name that version, so a run that stops in between has applied nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -89,9 +102,11 @@ class PositionStore:
         self.positions = StoredTable(spark, folder, columns, HOLDING_DAY, "owner_id")
         record = "txn_seq bigint, booked_at timestamp, applied_in bigint"
         self._record = StoredTable(spark, f"{folder}/applied", record)
+        tally = "hour bigint, entries bigint, applied_in bigint"
+        self._tally = StoredTable(spark, f"{folder}/tally", tally)
 
     def unapplied(self, ledger: DataFrame) -> DataFrame:
-        """The ledger rows that the positions do not include yet."""
+        """The ledger rows from the latest applied instant on that the positions lack."""
         if self.positions.version() is None:
             return ledger
         entries = self._entries()
@@ -110,7 +125,7 @@ class PositionStore:
 
     def rebuild(self, ledger: DataFrame) -> None:
         """Replace the positions by those of this ledger alone."""
-        self.positions.replace(self._announce(ledger), closing_positions(ledger))
+        self.positions.replace(self._announce(ledger, _hourly(ledger)), closing_positions(ledger))
 
     def apply(self, ledger: DataFrame, through_micros: int) -> None:
         """Merge the unapplied rows that were booked up to an instant.
@@ -135,19 +150,47 @@ class PositionStore:
             .transform(with_closing_quantity)
             .withColumn("changed", F.max("traded").over(so_far(by_trade_date())))
         )
-        version = self._announce(due.select(*_ENTRY).union(self._entries().select(*_ENTRY)))
+        applied = due.select(*_ENTRY).union(self._entries().select(*_ENTRY))
+        version = self._announce(applied, _added(self._hours(), _hourly(due)))
         self.positions.write(version, days.filter("changed"))
 
+    def apply_overtaken(self, ledger: DataFrame) -> None:
+        """Take in the rows that reached the ledger only after later bookings had been applied.
+
+        Call it when nothing is :meth:`unapplied`. It reads only ``booked_at``, unless some hour has
+        more entries than were applied. The holdings booked in such hours are then recomputed from
+        the ledger, so one that lacks applied entries is refused.
+        """
+        hours = materialize(_hourly(ledger))
+        surplus = _added(hours, self._hours().withColumn("entries", -F.col("entries")))
+        fewest, most = surplus.agg(F.min("entries"), F.max("entries")).first()
+        if most is None or most <= 0:
+            return
+        if fewest < 0:
+            raise ValueError("the ledger has late rows but lacks applied ones; pass all of it")
+        booked = ledger.select(*HOLDING, time_bucket("booked_at", SECONDS_PER_HOUR).alias("hour"))
+        suspects = lookup(booked, surplus.filter("entries > 0"), "hour", "left_semi")
+        trades = lookup(ledger, suspects.select(*HOLDING).distinct(), HOLDING, "left_semi")
+        self.positions.write(self._announce(self._entries(), hours), closing_positions(trades))
+
+    def _current(self, table: StoredTable) -> DataFrame:
+        return table.read().filter(F.col("applied_in") == self.positions.version())
+
     def _entries(self) -> DataFrame:
-        return self._record.read().filter(F.col("applied_in") == self.positions.version())
+        return self._current(self._record)
+
+    def _hours(self) -> DataFrame:
+        return self._current(self._tally).drop("applied_in")
 
-    def _announce(self, applied: DataFrame) -> int:
-        """Record the marks among the entries that the next version will include, and name it."""
+    def _announce(self, applied: DataFrame, hours: DataFrame) -> int:
+        """Record the marks and the tally of what the next version will include, and name it."""
         version = self.positions.next_version()
         is_latest = F.col("booked_at") == applied.agg(F.max("booked_at")).scalar()
         is_least = F.col("txn_seq") == applied.agg(F.min("txn_seq")).scalar()
-        marks = applied.filter(is_latest | is_least).select(*_ENTRY, F.lit(version))
-        self._record.replace(self._record.next_version(), self._entries().union(marks))
+        marks = applied.filter(is_latest | is_least).select(*_ENTRY)
+        for table, rows in ((self._record, marks), (self._tally, hours)):
+            announced = rows.withColumn("applied_in", F.lit(version))
+            table.replace(table.next_version(), self._current(table).unionByName(announced))
         return version
 
 

@@ -62,17 +62,20 @@ def incremental_positions(
 ) -> DataFrame:
     """Apply new bookings, back-dated ones too, to the stored end-of-day positions; return them.
 
-    Each batch is committed on its own, so a stopped run goes on where it left off. The ledger must
-    lack nothing booked before its latest ``booked_at``. If it is a copy in which known entries got
-    new booking times, nothing tells old rows from new, and the positions are built afresh from it.
+    Each batch is committed on its own, so a stopped run goes on where it left off. Rows may reach
+    the ledger in any order of ``booked_at``. If it is a copy in which known entries got new booking
+    times, nothing tells old rows from new, and the positions are built afresh from it.
     """
     store = upkeep.PositionStore(spark, output_folder(spark, store_dir, "positions"))
     ledger = Tables(spark, data_dir).ledger
+    is_continued = store.positions.version() is not None
     if store.is_restamped(ledger):
         logging.getLogger(__name__).warning("the ledger was stamped anew; rebuilding the positions")
         store.rebuild(ledger)
     for end in _batch_ends(store.unapplied(ledger), "booked_at", batches):
         store.apply(ledger, end)
+    if is_continued:
+        store.apply_overtaken(ledger)
     return store.positions.read()
 
 

@@ -16,7 +16,7 @@ from ledgerfold.sources.tables import Tables, table_path
 from tests.builders import at, read_tables, trade, write_tables
 from tests.comparison import assert_rows, assert_same_rows, defined_rows, run_sql
 
-DAY = date(2025, 3, 3)
+DAY, LATER_DAY = date(2025, 3, 3), date(2025, 3, 5)
 
 
 def as_known_when_published(data_dir, name):
@@ -115,6 +115,31 @@ def test_rows_booked_at_the_instant_of_the_last_run_are_applied_once(result):
     assert_rows(result, [(1, 1, DAY, 3, 18, 18)])
 
 
+def positions_with_overtaken_rows(spark, data_dir):
+    """Entries 3 and 4 appear after entry 2 was applied, although they were booked before it."""
+    known = [trade(1, 1, 1, DAY, 10), trade(2, 1, 1, LATER_DAY, 5)]
+    overtaken = [trade(3, 1, 1, DAY, 7), trade(4, 2, 1, DAY, 2, booked_at=at(DAY, 15))]
+    whole = [*known, *overtaken, trade(5, 1, 1, LATER_DAY, 1, booked_at=at(LATER_DAY, 20))]
+    store = upkeep.PositionStore(spark, f"{data_dir}/overtaken-store")
+
+    def run(name, ledger):
+        folder = write_tables(Path(data_dir, f"overtaken-{name}"), asset_transactions=ledger)
+        return incremental_positions(spark, folder, store_dir=store.positions.folder, batches=1)
+
+    run("known", known)
+    with pytest.raises(ValueError, match="lacks applied"):
+        run("alone", overtaken)
+    run("whole", whole)
+    positions = run("again", whole)
+    assert store.positions.version() == 2
+    return positions
+
+
+@pytest.mark.job(run=positions_with_overtaken_rows, tables="empty")
+def test_rows_that_arrive_behind_later_bookings_are_applied_once(result):
+    assert_rows(result, [(1, 1, DAY, 2, 17, 17), (1, 1, LATER_DAY, 2, 6, 23), (2, 1, DAY, 1, 2, 2)])
+
+
 def positions_from_snapshots(spark, data_dir):
     """Copies of a ledger that has no stamps; the last one does not know of the others."""
     known, closings = None, []
