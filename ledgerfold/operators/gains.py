@@ -16,12 +16,16 @@ from ledgerfold.functions.series import count_up_to
 from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import HOLDING_DAY, complete_trades, with_positions
 from ledgerfold.operators.running import (
+    IS_SLICED,
     PRODUCT,
+    SLICE,
     TRADE_ORDER,
     earlier,
     fold_preceding,
+    slice_columns,
     so_far,
     with_entry_block,
+    with_slices,
 )
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
@@ -30,12 +34,12 @@ TRADES_PER_STRETCH = 50_000
 # Stretches grow beyond that size where a holding would otherwise need more marks than this.
 MAX_MARKS = 1_024
 
-_BLOCK = [*HOLDING_DAY, "entry_block"]
+_HOLDING_SLICE = [*HOLDING, *SLICE]
+_ENTRY_ORDER = ["trade_date", "txn_seq"]
 
 
 def _priced_trades(ledger: DataFrame) -> DataFrame:
-    trades = complete_trades(with_entry_block(ledger))
-    return trades.select("txn_seq", *_BLOCK, "quantity", "price_eur")
+    return complete_trades(ledger).select("txn_seq", *HOLDING_DAY, "quantity", "price_eur")
 
 
 def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
     A split is a row at price 0 with a positive position on both sides. Only holdings with such a
     price need their trades put in order; the others pass straight through.
     """
-    trades = _priced_trades(ledger)
+    trades = with_entry_block(_priced_trades(ledger))
     free = trades.filter(F.col("price_eur") == 0).select(*HOLDING).distinct()
     before, after = F.col("position_before"), F.col("position_after")
     is_split = (F.col("price_eur") == 0) & (before > 0) & (after > 0)
@@ -68,13 +72,13 @@ def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _block_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
-    """What each block of entries takes over from the blocks before it, and the holding's ``cuts``.
+def _slice_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
+    """What each slice of a holding takes over from those before it, and the holding's ``cuts``.
 
     After every so many trades, the units bought and the units used up so far each become a cut.
     However uneven the quantities, only about that many trades then fall between two cuts.
     """
-    in_order = Window.partitionBy(*HOLDING).orderBy("trade_date", "entry_block")
+    in_order = Window.partitionBy(*HOLDING).orderBy(*SLICE)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = F.greatest(F.lit(trades_per_stretch), F.ceil(F.sum("trades").over(whole) / MAX_MARKS))
     opening, bought = F.col("position_in"), F.col("bought_in")
@@ -82,7 +86,7 @@ def _block_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
     used = subtract_units(bought, subtract_units(opening, F.col("lowest_in")))
     cuts = F.collect_list(F.when(F.col("is_mark"), F.array(bought, used).cast("array<double>")))
     return (
-        rows.groupBy(*_BLOCK)
+        rows.groupBy(*_HOLDING_SLICE)
         .agg(
             F.count("*").alias("trades"),
             F.sum("purchase").alias("purchase"),
@@ -98,10 +102,21 @@ def _block_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
         )
         .withColumn("lowest_in", F.least(lowest, F.lit(0)))
         .withColumn("cuts", F.sort_array(F.flatten(cuts.over(whole))))
-        .select(*_BLOCK, "bought_in", "position_in", "lowest_in", "cuts")
+        .select(*_HOLDING_SLICE, "bought_in", "position_in", "lowest_in", "cuts")
     )
 
 
+def _with_openings(rows: DataFrame, trades_per_stretch: int) -> DataFrame:
+    """Add the :func:`_slice_openings`. A holding in one slice opens at zero and has no cuts."""
+    blank = dict.fromkeys(("bought_in", "position_in", "lowest_in"), F.lit(0).cast(UNITS))
+    blank["cuts"] = F.array().cast("array<double>")
+    if not slice_columns(rows):
+        return rows.withColumns(blank)
+    openings = _slice_openings(rows.filter(IS_SLICED), trades_per_stretch)
+    joined = rows.join(openings, _HOLDING_SLICE, "left")
+    return joined.withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
+
+
 def _unit_ranges(trades: DataFrame, trades_per_stretch: int) -> DataFrame:
     """Number a holding's units in the order bought; give each trade the range ``start..end``.
 
@@ -110,23 +125,24 @@ def _unit_ranges(trades: DataFrame, trades_per_stretch: int) -> DataFrame:
     has been below zero.
     """
     quantity, stock = F.col("quantity"), F.col("stock")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("txn_seq")
+    sliced = with_slices(trades, HOLDING, "trade_date", trades_per_stretch)
+    in_slice = Window.partitionBy(*HOLDING, *slice_columns(sliced)).orderBy(*_ENTRY_ORDER)
     rows = (
-        trades.withColumn("purchase", F.when(quantity > 0, quantity).otherwise(0))
+        sliced.withColumn("purchase", F.when(quantity > 0, quantity).otherwise(0))
         .withColumns(
             {
-                "bought": F.sum("purchase").over(so_far(in_block)),
-                "position": F.sum(quantity).over(so_far(in_block)),
+                "bought": F.sum("purchase").over(so_far(in_slice)),
+                "position": F.sum(quantity).over(so_far(in_slice)),
             }
         )
-        .withColumn("lowest", F.min("position").over(earlier(in_block)))
+        .withColumn("lowest", F.min("position").over(earlier(in_slice)))
     )
     opening, is_sale = F.col("position_in"), quantity < 0
     bought = add_units(F.col("bought_in"), F.col("bought"))
     before = subtract_units(add_units(opening, F.col("position")), quantity)
     lowest = F.least("lowest_in", add_units(opening, F.col("lowest")))
     return (
-        rows.join(_block_openings(rows, trades_per_stretch), _BLOCK)
+        _with_openings(rows, trades_per_stretch)
         .withColumn("stock", subtract_units(before, lowest))
         .withColumn("start", subtract_units(bought, F.when(is_sale, stock).otherwise(quantity)))
         .withColumn("units", F.when(is_sale, F.least(stock, F.abs(quantity))).otherwise(quantity))
@@ -231,8 +247,10 @@ def average_costs(ledger: DataFrame) -> DataFrame:
             "added": F.when(sets_average, new / after.cast("double") * price).otherwise(0.0),
         }
     )
-    blocks, entries = TRADE_ORDER
-    chained = _chain_updates(_chain_updates(updates, _BLOCK, entries), HOLDING, blocks)
+    slices = slice_columns(updates)
+    chained = _chain_updates(updates, [*HOLDING, *slices], _ENTRY_ORDER)
+    if slices:
+        chained = _chain_updates(chained, HOLDING, slices)
     average = F.col("kept") * F.col("first_price") + F.col("added")
     return chained.select(*HOLDING, average.alias("average_cost_eur"))
 

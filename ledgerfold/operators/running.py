@@ -27,6 +27,9 @@ _MAX_BROADCAST_GROUPS = 1_000_000
 
 # Ledger order, coarse to fine. Rows need the column that :func:`with_entry_block` adds.
 TRADE_ORDER = (("trade_date", "entry_block"), ("txn_seq",))
+# The columns by which :func:`with_slices` cuts a large group, and the filter for such groups.
+SLICE = ("slice_day", "slice_block")
+IS_SLICED = "slice_block IS NOT NULL"
 
 
 class Fold(NamedTuple):
@@ -117,34 +120,47 @@ def fold_preceding(
     )
 
 
-def fold_entries(
-    rows: DataFrame, keys: Sequence[str], day: str, fold: Fold, column: str, result: str
-) -> DataFrame:
-    """:func:`fold_preceding` by ``day`` and entry number, slicing only the groups that need it.
+def with_slices(rows: DataFrame, keys: Sequence[str], day: str, max_rows: int) -> DataFrame:
+    """Cut the groups of over ``max_rows`` rows into slices: the blocks of each ``day``'s entries.
 
     Most groups have a row or two a day, and their summaries would be as many as their rows. So a
-    count of the keys first finds the few large groups. All rows then pass one window, in which any
-    other group is a single slice, and only the large ones have summaries to be joined back.
+    count of the keys first finds the few large groups. Any other group is a single slice, with
+    nulls in the ``SLICE`` columns. If no group is large, those columns are not added at all.
     """
-    sizes = rows.groupBy(*keys).count().filter(F.col("count") > MAX_WHOLE_GROUP_ROWS)
+    sizes = rows.groupBy(*keys).count().filter(F.col("count") > max_rows)
     large = materialize(sizes.select(*keys, F.lit(True).alias("is_large")))
-    whole = Window.partitionBy(*keys).orderBy(day, "txn_seq")
     large_groups = large.count()
     if not large_groups:
-        return rows.withColumn(result, fold.aggregate(column).over(earlier(whole)))
-
+        return rows
     large = large.hint("broadcast" if large_groups <= _MAX_BROADCAST_GROUPS else "merge")
-    slices = {"slice_day": F.col(day), "slice_block": F.col("entry_block")}
-    sliced = lookup(with_entry_block(rows), large, keys, "left").withColumns(
-        {name: F.when(F.col("is_large"), value) for name, value in slices.items()}
-    )
+    places = (F.when(F.col("is_large"), F.col(name)) for name in (day, "entry_block"))
+    marked = lookup(with_entry_block(rows), large, keys, "left")
+    return marked.select(*rows.columns, *(place.alias(name) for place, name in zip(places, SLICE)))
+
+
+def slice_columns(rows: DataFrame) -> list[str]:
+    """The columns that :func:`with_slices` added to ``rows``, coarse to fine."""
+    return [name for name in SLICE if name in rows.columns]
+
+
+def fold_entries(
+    rows: DataFrame, keys: Sequence[str], day: str, fold: Fold, column: str, result: str
+) -> DataFrame:
+    """:func:`fold_preceding` by ``day`` and entry number, on the rows :func:`with_slices`.
+
+    All rows pass one window, and only the large groups have summaries to be joined back.
+    """
+    sliced = with_slices(rows, keys, day, MAX_WHOLE_GROUP_ROWS)
+    slices = slice_columns(sliced)
     piece = [*keys, *slices]
-    summaries = sliced.filter("is_large").groupBy(*piece).agg(fold.aggregate(column).alias(column))
-    carried = fold_preceding(summaries, keys, [list(slices)], fold, column, "carried_in")
-    inside = fold.aggregate(column).over(earlier(whole.partitionBy(*piece)))
+    in_order = Window.partitionBy(*piece).orderBy(day, "txn_seq")
+    inside = sliced.withColumn(result, fold.aggregate(column).over(earlier(in_order)))
+    if not slices:
+        return inside
+
+    large = sliced.filter(IS_SLICED)
+    summaries = large.groupBy(*piece).agg(fold.aggregate(column).alias(column))
+    carried = fold_preceding(summaries, keys, [slices], fold, column, "carried_in")
     both = fold.combine(F.col("carried_in"), F.col(result))
-    return (
-        sliced.withColumn(result, inside)
-        .join(carried.drop(column), piece, "left")
-        .select(*rows.columns, F.coalesce(both, "carried_in", result).alias(result))
-    )
+    joined = inside.join(carried.drop(column), piece, "left")
+    return joined.select(*sliced.columns, F.coalesce(both, "carried_in", result).alias(result))

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.definitions import definition
-from ledgerfold.operators import running
+from ledgerfold.operators import gains, running
 from ledgerfold.operators.joins import lookup, salted_join
 from ledgerfold.operators.running import MAX_ENTRY_BLOCKS, with_entry_block
 from ledgerfold.operators.valuation import valuation as valued
 from ledgerfold.plans import inputs, ledger, prices, risk, trends, valuation
 from ledgerfold.settings import START_DATE
 from ledgerfold.sources.tables import Tables
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_rows, assert_same_rows, run_sql
 
 
 def plan_of(frame) -> str:
@@ -86,6 +86,21 @@ def test_a_ledger_without_a_large_holding_is_shuffled_once(large_scale, data_dir
     assert plan_of(ledger.running_quantity(large_scale, data_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("costs", [gains.fifo_realized_gains, gains.average_costs])
+def test_costs_take_one_shuffle_where_no_holding_is_large(large_scale, data_dir, costs):
+    assert plan_of(costs(Tables(large_scale, data_dir).ledger)).count("Exchange") == 1
+
+
+def test_slicing_large_holdings_leaves_their_average_costs_alone(spark, data_dir, monkeypatch):
+    trades = Tables(spark, data_dir).ledger
+    whole = gains.average_costs(trades)
+    monkeypatch.setattr(running, "MAX_WHOLE_GROUP_ROWS", 10)
+    sliced = gains.average_costs(trades)
+
+    assert "slice_block" in plan_of(sliced) and "slice_block" not in plan_of(whole)
+    assert_rows(sliced.toArrow(), list(map(tuple, whole.collect())))
+
+
 def test_an_outlying_entry_number_does_not_widen_the_blocks(spark):
     entries = spark.range(1_000).selectExpr("IF(id = 0, 9e18, id * 1e5)::bigint AS txn_seq")
 
