@@ -94,6 +94,17 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
+def _path_prefixes(domains: DataFrame, rules: DataFrame) -> DataFrame:
+    """Cut each ``path`` at every length that a rule of its ``domain`` has.
+
+    Rules are then found by equality, so the many URLs of one host never meet all its many rules.
+    """
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    possible = F.filter("lengths", lambda length: length <= F.length("path"))
+    prefix = F.explode(F.transform(possible, lambda length: F.left(F.col("path"), length)))
+    return lookup(domains, lengths, "domain").select("address", "domain", prefix.alias("prefix"))
+
+
 def _own_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning ``rule`` of each ``address`` that has one, and whether it ``allows``."""
     rules = rules.filter(F.col("verdict").isin(ALLOW, BLOCK)).select(
@@ -106,7 +117,7 @@ def _own_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     parts = addresses.withColumns({"host": url_host(address), "path": url_path(address)})
     suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
     domains = parts.select("address", "path", F.explode(F.array_distinct(suffixes)).alias("domain"))
-    fitting = lookup(domains, rules, "domain").filter(F.col("path").startswith(F.col("prefix")))
+    fitting = lookup(_path_prefixes(domains, rules), rules.distinct(), ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("best")
     return fitting.groupBy("address").agg(best).select("address", "best.rule", "best.allows")

@@ -95,3 +95,18 @@ def test_canonical_links_and_refreshes_are_read_from_the_html(session):
     targets = [row.target for row in page_links(rows).collect()]
 
     assert sorted(targets) == ["http://a.test/a?x=1&y=2", "https://b.test/"]
+
+
+def judged_on_one_crowded_host(spark, _):
+    """Pairing these URLs with their host's rules would take five billion comparisons."""
+    pages = spark.range(100_000).selectExpr("id", "'http://big.test/' || id || '/ü' AS url")
+    rules = spark.range(0, 100_000, 2).selectExpr(
+        "'block' AS verdict", "'big.test' AS host", "'/' || id || '/' AS path"
+    )
+    no_links = pages.selectExpr("url", "url AS target").limit(0)
+    return judge_urls(pages, rules, no_links).filter("verdict = 'block'").select("id", "rule")
+
+
+@job(judged_on_one_crowded_host)
+def test_a_host_may_have_very_many_urls_and_very_many_rules(result):
+    assert sorted(tuples(result)) == [(n, f"big.test/{n}/") for n in range(0, 100_000, 2)]
