@@ -150,10 +150,13 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     The row with the least ``doc_id`` stays, a null id counting as greatest, and it stays once even
-    if it was repeated.
+    if it was repeated. Only repeated rows pass an aggregate, which each task starts on its own.
     """
-    order = F.struct(F.isnull("key.doc_id"), "key")
-    grouped = _grouped(docs, shingle_words, max_distance)
-    keepers = settle(grouped.groupBy("group").agg(F.min_by("key", order).alias("key")))
-    kept = wrap(docs, key=document_key()).join(keepers, "key", "left_semi")
-    return unwrap(kept.dropDuplicates(["key"]))
+    counted = _grouped(docs, shingle_words, max_distance).groupBy("group", "key").count()
+    first = F.min_by(F.struct("key", "count"), F.struct(F.isnull("key.doc_id"), "key"))
+    keepers = settle(counted.groupBy("group").agg(first.alias("first")).select("first.*"))
+    rows, repeated = wrap(docs, key=document_key()), keepers.filter("count > 1")
+    kept = lookup(rows, keepers.filter("count = 1"), "key", "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(lookup(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unwrap(kept)

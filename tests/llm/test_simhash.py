@@ -144,3 +144,13 @@ def test_the_job_gives_hexadecimal_fingerprints_and_least_ids(result):
     for group in groups:
         members = [row for row in rows if int(row[1], 16) in group]
         assert {least for _, _, least in members} == {min(members)[0]}
+
+
+def dropped_from_one_row_repeated_often(spark, _):
+    rows = [(n, prose(n, 60)) for n in range(20)] + [(7, prose(7, 60)), (30, prose(8, 60))] * 500
+    return drop_near_duplicates(frame(spark, DOCS, rows).repartition(8))
+
+
+@job(dropped_from_one_row_repeated_often)
+def test_a_row_repeated_in_every_partition_stays_at_most_once(result):
+    assert sorted(tuples(result)) == [(n, prose(n, 60)) for n in range(20)]
