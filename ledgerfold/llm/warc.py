@@ -1,6 +1,7 @@
 """WARC files: pages written as records, and any file read back as digests of its records.
 
-Tasks stream the files, so neither a file nor a record has to fit in memory when it is read.
+Tasks stream ranges of the files, so neither a file nor a record has to fit in memory when it is
+read, and one huge file is not one task's work.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import batched, count
 from typing import Any, BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
@@ -20,16 +22,18 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerfold.llm.frames import settle
+from ledgerfold.operators.joins import lookup, spread
 from ledgerfold.sources.files import open_root
 from ledgerfold.sources.paths import create_marker, names_descending, qualified
 
 FILE_BYTES = 1 << 30
+RANGE_BYTES = 1 << 27
 
 _GZIP, _GZIP_MAGIC, _PLAIN_MAGIC, _BLANK_LINE = 31, b"\x1f\x8b\x08", b"WARC/", b"\r\n\r\n"
 _CHUNK_BYTES, _HEADER_BYTES, _BUFFER_BYTES = 1 << 13, 1 << 20, 1 << 20
@@ -174,56 +178,110 @@ def _plain_record(stream: BinaryIO, offset: int) -> _Record | None:
     return _Record(end + len(_BLANK_LINE), fields, is_sound)
 
 
-def _find(stream: BinaryIO, magic: bytes, start: int, size: int) -> int:
-    """Where ``magic`` next occurs from ``start`` on; ``size`` if it does not."""
-    for position in range(start, size, _CHUNK_BYTES):
+def _find(stream: BinaryIO, magic: bytes, start: int, stop: int) -> int:
+    """Where ``magic`` next occurs from ``start`` on; at least ``stop`` if not before that."""
+    for position in range(start, stop, _CHUNK_BYTES):
         stream.seek(position)
         found = stream.read(_CHUNK_BYTES + len(magic) - 1).find(magic)
         if found >= 0:
             return position + found
-    return size
+    return stop
 
 
-def _records(stream: BinaryIO, size: int, is_gzip: bool) -> Iterator[tuple[int, _Record]]:
-    """Records by offset, and between them the unreadable stretches, so that no byte is left out."""
+def _records(stream: BinaryIO, file: str, start: int, stop: int) -> Iterator[tuple[int, _Record]]:
+    """The records that begin in ``start:stop``, by offset. The last may end beyond ``stop``."""
+    is_gzip = file.endswith(".gz")
     read, magic = (_gzip_record, _GZIP_MAGIC) if is_gzip else (_plain_record, _PLAIN_MAGIC)
-    covered = offset = 0
-    while offset < size:
+    offset = start
+    while offset < stop:
         record = read(stream, offset)
         if record is None:
-            offset = _find(stream, magic, offset + 1, size)
-            continue
+            offset = _find(stream, magic, offset + 1, stop)
+        else:
+            yield offset, record
+            offset = record.end
+
+
+def _stretches(stream: BinaryIO, file: str, start: int, stop: int) -> Iterator[tuple[int, _Record]]:
+    """The :func:`_records` and what is unreadable between them, so that no byte is left out."""
+    covered = start
+    for offset, record in _records(stream, file, start, stop):
         if covered < offset:
             yield covered, _Record(offset, {}, False)
         yield offset, record
-        covered = offset = record.end
-    if covered < size:
-        yield covered, _Record(size, {}, False)
+        covered = record.end
+    if covered < stop:
+        yield covered, _Record(stop, {}, False)
+
+
+def _opened(root: str, ranges: Rows) -> Iterator[tuple[BinaryIO, str, int, int]]:
+    """The stream, ``file``, ``start`` and ``stop`` of each range; no ``stop`` means the end."""
+    files, base = open_root(root)
+    for row in ranges:
+        source = files.open_input_file(f"{base}/{row['file']}")
+        with io.BufferedReader(source, _BUFFER_BYTES) as stream:
+            yield stream, row["file"], row["start"], row["stop"] or source.size()
+
+
+def _cuts(spark: SparkSession, root: str, range_bytes: int) -> DataFrame:
+    """Where tasks may ``start``: at 0, and at the first seeming record of every later range."""
 
+    def search(rows: Rows) -> Iterator[tuple[str, int]]:
+        named = (row | {"file": unquote(row["path"]).removeprefix(f"{root}/")} for row in rows)
+        for stream, file, start, stop in _opened(root, named):
+            if start == 0:
+                yield file, 0
+            elif first := next(_records(stream, file, start, stop), None):
+                yield file, first[0]
 
-def record_digests(spark: SparkSession, folder: str) -> DataFrame:
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
+    listing = spark.read.format("binaryFile").options(**options).load(root).filter("length > 0")
+    ranges = listing.select(
+        F.col("_metadata.file_path").alias("path"),
+        "length",
+        F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start"),
+    ).withColumn("stop", F.least(F.col("start") + range_bytes, "length"))
+    return settle(_map_rows(spread(ranges, "path", "start"), search, "file string, start bigint"))
+
+
+def _scan(root: str, cuts: DataFrame) -> DataFrame:
+    """Digest the files from each cut to the next, noting the record that ``overruns`` one."""
+
+    def scan(rows: Rows) -> Iterator[tuple[Any, ...]]:
+        for stream, file, start, stop in _opened(root, rows):
+            for offset, (end, fields, is_sound) in _stretches(stream, file, start, stop):
+                digest = _digest(stream, offset, end).hex()
+                names = fields.get("warc-record-id"), fields.get("warc-target-uri")
+                yield file, offset, end - offset, digest, is_sound, *names, end > stop
+
+    stop = F.lead("start").over(Window.partitionBy("file").orderBy("start"))
+    ranges = spread(cuts.withColumn("stop", stop), "file", "start")
+    columns = "digest string, is_sound boolean, record_id string, url string, overruns boolean"
+    return settle(_map_rows(ranges, scan, f"{_PLACE}, {columns}"))
+
+
+def record_digests(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The SHA-256 ``digest`` of the stored bytes of each record in and below ``folder``.
 
     Reads ``.warc`` files, and ``.warc.gz`` files with one gzip member per record. Also returns
     ``file`` (relative to the folder), ``offset``, ``length``, ``record_id``, ``url``, and whether
     the record ``is_sound`` by its own checksum. Bytes that are no record get a row as well, which
     is not sound and has no id, and reading goes on at the next record. An empty file has no rows.
+
+    A large file is cut at a record about every ``range_bytes``, and its parts are read side by
+    side. A cut can fall inside a record that holds an archive itself. Such a file is read again
+    without that cut, so the rows are always those of reading it from start to end.
     """
+    if range_bytes < 1:
+        raise ValueError(f"a range needs at least one byte: {range_bytes}")
     root = qualified(spark, folder)
-
-    def scan(rows: Rows) -> Iterator[tuple[Any, ...]]:
-        files, base = open_root(root)
-        for row in rows:
-            name = unquote(row["path"]).removeprefix(f"{root}/")
-            source = files.open_input_file(f"{base}/{name}")
-            with io.BufferedReader(source, _BUFFER_BYTES) as stream:
-                found = _records(stream, source.size(), name.endswith(".gz"))
-                for offset, (end, fields, is_sound) in found:
-                    digest = _digest(stream, offset, end).hex()
-                    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-                    yield name, offset, end - offset, digest, is_sound, *names
-
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    listing = spark.read.format("binaryFile").options(**options).load(root)
-    columns = f"{_PLACE}, digest string, is_sound boolean, record_id string, url string"
-    return _map_rows(listing.select(F.col("_metadata.file_path").alias("path")), scan, columns)
+    cuts, finished = _cuts(spark, root, range_bytes), []
+    while True:
+        records = _scan(root, cuts)
+        overruns = records.filter("overruns").select("file", "offset", "length")
+        if overruns.isEmpty():
+            return reduce(DataFrame.unionByName, finished, records).drop("overruns")
+        finished.append(lookup(records, overruns, "file", "left_anti"))
+        inside = F.bool_or(F.expr("offset < start AND start < offset + length")).alias("inside")
+        judged = lookup(cuts, overruns, "file").groupBy("file", "start").agg(inside)
+        cuts = settle(judged.filter("NOT inside").drop("inside"))

@@ -5,9 +5,12 @@ import hashlib
 import shutil
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerfold.llm.fixity import MerkleForest, audit_replicas
 from ledgerfold.llm.warc import record_digests, write_warc
@@ -65,6 +68,56 @@ def test_an_uncompressed_file_is_read_past_its_damage(session, tmp_path):
     ]
 
 
+def plain_record(block):
+    return b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+
+
+def stored_member(block):
+    """A gzip record that is not compressed, so that records inside it stay recognisable."""
+    return gzip.compress(plain_record(block), compresslevel=0, mtime=0)
+
+
+def awkward_parts(record):
+    """Records with junk before, between and after them, one of which holds an archive itself."""
+    pages = [record(prose(n, 3 * n).encode()) for n in range(30)]
+    nested = record(b"".join(pages[:20]))
+    return [b"junk", *pages[:10], nested, *pages[10:20], b"?" * 2_000, *pages[20:], b"tail"]
+
+
+ARCHIVES = {
+    "nested.warc": awkward_parts(plain_record),
+    "nested.warc.gz": awkward_parts(stored_member),
+    "regular.warc.gz": [stored_member(prose(n, 20).encode()) for n in range(20)],
+    "empty.warc": [],
+}
+
+
+def digests_in_ranges(spark, data_dir, range_bytes):
+    folder = Path(data_dir, f"ranges-of-{range_bytes}")
+    folder.mkdir()
+    for name, parts in ARCHIVES.items():
+        (folder / name).write_bytes(b"".join(parts))
+    records = record_digests(spark, str(folder), range_bytes)
+    return records.withColumn("task", F.spark_partition_id())
+
+
+@pytest.mark.parametrize(
+    "is_divided",
+    [
+        pytest.param(is_divided, marks=job(partial(digests_in_ranges, range_bytes=size)))
+        for size, is_divided in [(7, True), (700, True), (1 << 40, False)]
+    ],
+)
+def test_a_file_gives_the_same_records_however_it_is_divided_among_tasks(result, is_divided):
+    assert sorted(tuples(result, "file", "offset", "length", "digest")) == sorted(
+        (name, offset, len(part), hashlib.sha256(part).hexdigest())
+        for name, parts in ARCHIVES.items()
+        for offset, part in zip(accumulate(map(len, parts), initial=0), parts)
+    )
+    tasks = Counter(name for name, _ in set(tuples(result, "file", "task")))
+    assert (tasks["nested.warc"] > 1, tasks["nested.warc.gz"] > 1) == (is_divided, is_divided)
+
+
 def audit_of_three_damaged_replicas(spark, data_dir):
     a, b, c = (Path(data_dir, "damaged", name) for name in "abc")
     pages = [(n, f"http://a.test/{n}", prose(n, 1_000)) for n in range(600)]
