@@ -106,7 +106,7 @@ def test_the_database_applies_the_filter_on_owners(spark):
     assert "PushedFilters: [*In(owner_id, [1,3])]" in rows._jdf.queryExecution().toString()
 
 
-def analysis_of_one_owner_in_a_database(spark, data_dir):
+def analysis_of_chosen_owners_in_a_database(spark, data_dir):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url, day = "jdbc:derby:memory:analysis_under_test", date(2025, 3, 3)
     ledger = [trade(owner, owner, 1, day, owner, 1) for owner in (2, 3)]
@@ -116,13 +116,17 @@ def analysis_of_one_owner_in_a_database(spark, data_dir):
     quotes = write_tables(
         Path(data_dir, "quotes"), price_bars=[bar("A", day, 5)], fx_rates=[rate("EURUSD=X", day, 1)]
     )
-    output = Path(books, "out")
-    return analyze_from_database(spark, Database(url), quotes, owners=[3], output_dir=output)
+    output, chosen = Path(books, "out"), [3, 404, 3, None]
+    return analyze_from_database(spark, Database(url), quotes, owners=chosen, output_dir=output)
 
 
-@pytest.mark.job(run=analysis_of_one_owner_in_a_database, tables="empty")
-def test_one_owner_is_analysed_straight_from_the_database(result, data_dir):
-    assert_rows(result, [(3, "ok", 1, 1, date(2025, 3, 3), 15)])
+@pytest.mark.job(run=analysis_of_chosen_owners_in_a_database, tables="empty")
+def test_each_chosen_owner_is_analysed_once_straight_from_the_database(result, data_dir):
+    day = date(2025, 3, 3)
+    assert_rows(
+        result,
+        [(3, 1, day, day, "ok", 1, 1, day, 15), (404, 0, None, None, "empty", 0, 0, None, None)],
+    )
     assert len(list(Path(data_dir, "db", "out").glob("owner_3/*.csv"))) == 3
 
 
