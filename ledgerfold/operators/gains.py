@@ -19,12 +19,10 @@ from ledgerfold.operators.running import (
     IS_SLICED,
     PRODUCT,
     SLICE,
-    TRADE_ORDER,
     earlier,
-    fold_preceding,
+    fold_entries,
     slice_columns,
     so_far,
-    with_entry_block,
     with_slices,
 )
 from ledgerfold.sources.schemas import HOLDING
@@ -48,17 +46,17 @@ def split_adjusted_trades(ledger: DataFrame) -> DataFrame:
     A split is a row at price 0 with a positive position on both sides. Only holdings with such a
     price need their trades put in order; the others pass straight through.
     """
-    trades = with_entry_block(_priced_trades(ledger))
+    trades = _priced_trades(ledger)
     free = trades.filter(F.col("price_eur") == 0).select(*HOLDING).distinct()
     before, after = F.col("position_before"), F.col("position_after")
     is_split = (F.col("price_eur") == 0) & (before > 0) & (after > 0)
     ordered = materialize(
         with_positions(lookup(trades, free, HOLDING, "left_semi"))
         .withColumn("ratio", F.when(is_split, after.cast("double") / before.cast("double")))
-        .drop("position_before", "position_after")
+        .drop("position_before", "position_after", *SLICE)
     )
-    adjusted = fold_preceding(
-        ordered, HOLDING, TRADE_ORDER, PRODUCT, "ratio", "split_factor", descending=True
+    adjusted = fold_entries(
+        ordered, HOLDING, "trade_date", PRODUCT, "ratio", "split_factor", descending=True
     ).filter(F.col("ratio").isNull())
 
     untouched = lookup(trades, free, HOLDING, "left_anti")

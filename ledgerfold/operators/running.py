@@ -25,8 +25,6 @@ ASSET_BLOCK_BITS = 12
 MAX_WHOLE_GROUP_ROWS = 100_000
 _MAX_BROADCAST_GROUPS = 1_000_000
 
-# Ledger order, coarse to fine. Rows need the column that :func:`with_entry_block` adds.
-TRADE_ORDER = (("trade_date", "entry_block"), ("txn_seq",))
 # The columns by which :func:`with_slices` cuts a large group, and the filter for such groups.
 SLICE = ("slice_day", "slice_block")
 IS_SLICED = "slice_block IS NOT NULL"
@@ -144,7 +142,14 @@ def slice_columns(rows: DataFrame) -> list[str]:
 
 
 def fold_entries(
-    rows: DataFrame, keys: Sequence[str], day: str, fold: Fold, column: str, result: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    fold: Fold,
+    column: str,
+    result: str,
+    *,
+    descending: bool = False,
 ) -> DataFrame:
     """:func:`fold_preceding` by ``day`` and entry number, on the rows :func:`with_slices`.
 
@@ -153,14 +158,17 @@ def fold_entries(
     sliced = with_slices(rows, keys, day, MAX_WHOLE_GROUP_ROWS)
     slices = slice_columns(sliced)
     piece = [*keys, *slices]
-    in_order = Window.partitionBy(*piece).orderBy(day, "txn_seq")
+    direction = F.desc if descending else F.asc
+    in_order = Window.partitionBy(*piece).orderBy(direction(day), direction("txn_seq"))
     inside = sliced.withColumn(result, fold.aggregate(column).over(earlier(in_order)))
     if not slices:
         return inside
 
     large = sliced.filter(IS_SLICED)
     summaries = large.groupBy(*piece).agg(fold.aggregate(column).alias(column))
-    carried = fold_preceding(summaries, keys, [slices], fold, column, "carried_in")
+    carried = fold_preceding(
+        summaries, keys, [slices], fold, column, "carried_in", descending=descending
+    )
     both = fold.combine(F.col("carried_in"), F.col(result))
     joined = inside.join(carried.drop(column), piece, "left")
     return joined.select(*sliced.columns, F.coalesce(both, "carried_in", result).alias(result))

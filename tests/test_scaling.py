@@ -101,6 +101,15 @@ def test_slicing_large_holdings_leaves_their_average_costs_alone(spark, data_dir
     assert_rows(sliced.toArrow(), list(map(tuple, whole.collect())))
 
 
+def test_only_large_holdings_are_sliced_to_adjust_for_splits(spark, data_dir, monkeypatch):
+    whole = ledger.split_adjusted_trades(spark, data_dir)
+    monkeypatch.setattr(running, "MAX_WHOLE_GROUP_ROWS", 5)
+    sliced = ledger.split_adjusted_trades(spark, data_dir)
+
+    assert "slice_block" in plan_of(sliced) and "slice_block" not in plan_of(whole)
+    assert_same_rows(sliced, run_sql(definition("split_adjusted_trades"), data_dir))
+
+
 def test_an_outlying_entry_number_does_not_widen_the_blocks(spark):
     entries = spark.range(1_000).selectExpr("IF(id = 0, 9e18, id * 1e5)::bigint AS txn_seq")
 
