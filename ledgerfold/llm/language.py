@@ -194,6 +194,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` counts. One that is null or has no letter is ``und`` with the score 0,
     as is every text if the model has learned no language. A tie goes to the class listed first.
+    Repeated rows get the same answer, and an empty table gives no rows.
     """
     found = {name: F.col("found")[name] for name in ("family", "lang_pred", "score")}
     return unwrap(wrap(docs, found=_prediction(model)), **found)

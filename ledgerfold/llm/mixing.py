@@ -116,7 +116,9 @@ def document_rates(
     ``key`` holds the ``doc_id``. ``copies`` is the rate rounded down or up, by a draw that follows
     from the key and the ``seed``, so repeated rows share their fate. A domain that ``weights`` does
     not name has the weight 0, and the weight of one that the model does not know is shared among
-    the others. If no weight is left, all rates stay equal. See :func:`fit_rates` for the rest.
+    the others. If no weight is left, all rates stay equal. A text is classified whole, and a null
+    one as empty. Other columns are ignored, and an empty table gives no rows. See :func:`fit_rates`
+    for the rest.
     """
     members = docs.select(
         document_key().alias("key"),

@@ -95,7 +95,7 @@ def pack_sequences(
     piece, and only a document that exceeds the longest sequence is cut. Repeated rows are packed
     as copies 0, 1 and so on, a null id is packed like any other, and a row without tokens has no
     piece. Equal lengths go by id, so the result does not depend on the order of the input. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no sequences.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("there must be a permitted length, and lengths and costs must be positive")

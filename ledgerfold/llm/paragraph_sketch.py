@@ -194,7 +194,8 @@ def compare_versions(rows: DataFrame, old: str, new: str, width: int = WIDTH) ->
     Adds ``old_fingerprint``, ``new_fingerprint``, the sorted digests of the ``removed`` and the
     ``added`` paragraphs, and ``likeness``: the share of all paragraphs that both texts have. These
     replace columns of the same names. A null text is empty, two empty texts have the likeness 1,
-    and neither repeating nor moving a paragraph is a change.
+    and neither repeating nor moving a paragraph is a change. Every paragraph counts, however long
+    the text is. Repeated rows get the same answer, and an empty table gives no rows.
     """
     before, after = F.col(old), F.col(new)
     compared = wrap(

@@ -238,7 +238,8 @@ class PivotIndex:
         ``queries`` has the columns of the indexed rows, and the same ones are left out. Ties go to
         the smaller ``vec_id``, and with ``exclude_own`` no query finds its own id. A repeated query
         is answered each time and a repeated row can be found each time. Scores are exact longs if
-        both sides have an integer type, and doubles otherwise.
+        both sides have an integer type, and doubles otherwise. A query with fewer than ``k``
+        candidates gets them all, so an empty index gives no rows.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1: {k}")

@@ -25,7 +25,8 @@ FIGURES = ("n_docs", "n_tokens")
 def token_counts(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     """Each row once per tokenizer, without ``text`` but with ``tokenizer`` and ``n_tokens``.
 
-    Those two replace columns of the same names. A null text has no tokens.
+    Those two replace columns of the same names. Texts are counted whole, and a null or empty one
+    has no tokens. Repeated rows stay repeated, and an empty table gives no rows.
     """
     versions = {tokenizer.version: tokenizer.count() for tokenizer in tokenizers}
     counts = F.map_from_arrays(F.lit(list(versions)), F.array(*versions.values()))
@@ -104,7 +105,8 @@ class TokenRollup:
         """Apply a union of inserts, deletes and revisions, unless the batch was applied before.
 
         Returns whether it was applied now. Repeated rows each count. A batch that would take a
-        total below zero deletes what was never counted, and is refused as a whole.
+        total below zero deletes what was never counted, and is refused as a whole. An empty batch
+        is recorded and changes no total.
         """
         known = self.batches()
         if str(batch_id) in known:

@@ -137,7 +137,8 @@ def near_duplicate_groups(
     Fingerprints link when they differ in at most ``max_distance`` bits, and ``component_id`` is the
     least ``doc_id`` that links lead to. Null and empty texts link like any other, through the
     fingerprint zero. Repeated rows stay repeated. A row without an id links too, and a group with
-    no id at all has a null ``component_id``. Other columns are ignored.
+    no id at all has a null ``component_id``. Every shingle of a text votes, however long it is, and
+    a tied bit is 0. Other columns are ignored, and an empty table gives no rows.
     """
     grouped = settle(_grouped(docs, shingle_words, max_distance))
     least = grouped.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))

@@ -225,7 +225,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     replace columns of those names. A removed word takes the white space after it along, and all
     other spacing stays. A null text stays null and has no words. Repeats within a document, or
     between rows with the same id, are kept. A row without an id neither loses words nor causes any
-    to be lost.
+    to be lost. Every window of a text is judged, however long it is, and a text shorter than a
+    window stays as it is. An empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word: {window_words}")

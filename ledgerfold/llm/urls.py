@@ -134,7 +134,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     A URL with a rule follows it. Any other is blocked if a rule blocks one of its aliases and no
     rule allows one, and ``alias`` then names the blocked address. A URL that is null or has no host
     has no aliases. Repeated rows get the same verdict, rules with a null host or another verdict
-    are ignored, and the new columns replace those of the same names.
+    are ignored, and the new columns replace those of the same names. A URL is judged whole, however
+    long. Without rules every URL is allowed, and no pages give no rows.
     """
     ends = [F.col("url"), F.col("target")]
     edges = links.select(*(F.when(url_host(end) != "", _address(end)) for end in ends))

@@ -80,7 +80,8 @@ def write_warc(
     Returns the ``file``, ``offset``, ``length`` and ``record_id`` of each ``page_id``. Every row
     becomes a record, repeated or not. Null HTML is an empty block, a null ``url`` is written as
     ``about:blank``, and other columns are ignored. Tasks write hidden drafts, and only those of
-    the attempts that Spark accepted get their names, so a lost executor doubles no record.
+    the attempts that Spark accepted get their names, so a lost executor doubles no record. A page
+    is never divided, even if it exceeds ``file_bytes``, and no pages give an archive without files.
     """
     spark = pages.sparkSession
     if any(names_descending(spark, folder)):
