@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from ledgerfold.workspace import materialize
 
 MAX_SERIES_BROADCAST_BYTES = 64 << 20
+POPULAR_SERIES_BYTES = 32 << 20
+# What one task sorts or groups: so many narrow rows, or series of so many days in all.
+ROWS_PER_TASK = 500_000
+DAYS_PER_TASK = 3_000_000
 
 
 def lookup(
@@ -52,18 +56,28 @@ class SeriesTable:
 
     Spark counts an array as one element when it estimates sizes, and would broadcast the wrong
     side. So the table is measured here: it is broadcast if it ``is_small``, and shuffled otherwise.
+    Of a large table, the series with the ``popular`` keys can still be broadcast.
     """
 
     series: DataFrame
     is_small: bool
+    bytes_per_row: int
+    popular: DataFrame | None = None
 
     @classmethod
     def measure(cls, series: DataFrame, bytes_per_row: int) -> SeriesTable:
         """Compute the table once. A session that forbids broadcasts finds no table small."""
         series = materialize(series)
-        threshold = series.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         fits = series.count() * bytes_per_row <= MAX_SERIES_BROADCAST_BYTES
-        return cls(series, fits and not threshold.startswith("-"))
+        return cls(series, fits and _may_broadcast(series), bytes_per_row)
+
+    def used_by(self, rows: DataFrame, keys: Sequence[str]) -> SeriesTable:
+        """The table knowing the keys that most ``rows`` have, as many as fit into a broadcast."""
+        if self.is_small or not _may_broadcast(rows):
+            return self
+        uses = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
+        popular = uses.limit(POPULAR_SERIES_BYTES // self.bytes_per_row).select(*keys)
+        return replace(self, popular=F.broadcast(materialize(popular)))
 
     def attach(
         self, rows: DataFrame, keys: Sequence[str], *columns: Column | str, how: str = "inner"
@@ -72,6 +86,31 @@ class SeriesTable:
         table = self.series.select(*columns).hint("broadcast" if self.is_small else "merge")
         return lookup(rows, table, keys, how)
 
+    def before_shuffle(self, rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+        """Give ``rows`` only those series that :meth:`after_shuffle` cannot broadcast."""
+        if self.is_small or f"rare_{column}" in rows.columns:
+            return rows
+        rare = self.series.select(*keys, F.col(column).alias(f"rare_{column}"))
+        if self.popular is not None:
+            rare = rare.join(self.popular, list(keys), "left_anti")
+        return lookup(rows, rare.hint("merge"), keys, "left")
+
+    def after_shuffle(self, rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+        """Give all ``rows`` the ``column``; those from :meth:`before_shuffle` stay in place."""
+        table, rare = self.series.select(*keys, column), f"rare_{column}"
+        if self.is_small:
+            return rows.join(F.broadcast(table), list(keys), "left")
+        rows = self.before_shuffle(rows, keys, column)
+        if self.popular is None:
+            return rows.withColumnRenamed(rare, column)
+        table = table.join(self.popular, list(keys), "left_semi")
+        joined = rows.join(F.broadcast(table), list(keys), "left")
+        return joined.withColumn(column, F.coalesce(column, rare)).drop(rare)
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
 
 def join_by_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join a table with one row per calendar ``day``; that bound makes it safe to broadcast."""
@@ -86,10 +125,25 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, days: int = 0) -> DataFrame:
     """Partition by bounded ``keys`` over all shuffle partitions, ahead of costly work per row.
 
     Left alone, Spark sizes tasks by the bytes that go in, and would hand few compact rows that
-    each expand a thousandfold to a single task.
+    each expand a thousandfold to a single task. Given the ``days`` that the rows stand for in all,
+    there are more tasks once each would get over ``DAYS_PER_TASK`` of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return _repartition(rows, -(-days // DAYS_PER_TASK), keys)
+
+
+def portioned(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition up to ``count`` rows by bounded ``keys``, a task for every ``ROWS_PER_TASK``.
+
+    It takes the place of the shuffle of a following window, grouping or join, whose tasks would
+    otherwise grow with the table. Rows that fit into one task are left to Spark.
+    """
+    return rows if count <= ROWS_PER_TASK else _repartition(rows, -(-count // ROWS_PER_TASK), keys)
+
+
+def _repartition(rows: DataFrame, tasks: int, keys: Sequence[Column | str]) -> DataFrame:
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, usual), *keys)

@@ -5,31 +5,36 @@ Every input here has one row per ticker and day, so a ticker's window is bounded
 
 from __future__ import annotations
 
+import gzip
 import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
-from ledgerfold.functions.text import csv_number
+from ledgerfold.functions.text import csv_number, csv_text
 from ledgerfold.operators.joins import SeriesTable, salted_join, spread
-from ledgerfold.operators.reports import long_files, with_owner_stem
+from ledgerfold.operators.reports import with_owner_stem
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
 from ledgerfold.sources.schemas import HOLDING
+from ledgerfold.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Averages closer than this, relative to their size, are level and on neither side.
 LEVEL_TOLERANCE = 1e-9
 
 HOLDERS_PER_SALT = 200
 
-# A double and its longest text, with their share of the separators and offsets.
-_CELL_BYTES = 44
+# A number in a series, with its share of the offsets, or as compressed text.
+_CELL_BYTES = 12
 
 
 def by_quote_date() -> WindowSpec:
@@ -88,18 +93,11 @@ def exponential_averages(closes: DataFrame, periods: Iterable[int]) -> DataFrame
 
 
 def trend_series(closes: DataFrame, periods: Iterable[int], days: int) -> SeriesTable:
-    """Per ticker, its bars of up to ``days`` days with their moving averages, in date order.
-
-    They are given as the structs of ``series`` and as CSV ``lines``, so that a ticker's numbers are
-    turned into text once, however many owners hold it.
-    """
+    """Per ticker, the ``series`` of its bars of up to ``days`` days with their moving averages."""
     averaged = moving_averages(closes, periods)
     fields = [name for name in averaged.columns if name != "ticker"]
-    lines = F.transform(
-        "series", lambda bar: F.concat_ws(",", *(csv_number(bar[name]) for name in fields))
-    )
     series = averaged.groupBy("ticker").agg(collect_sorted(*fields).alias("series"))
-    return SeriesTable.measure(series.withColumn("lines", lines), days * len(fields) * _CELL_BYTES)
+    return SeriesTable.measure(series, days * len(fields) * _CELL_BYTES)
 
 
 def with_series(holdings: DataFrame, series: DataFrame) -> DataFrame:
@@ -116,16 +114,45 @@ def held_trends(holdings: DataFrame, trends: SeriesTable) -> DataFrame:
     return rows.select(*HOLDING, "asset_name", F.inline("series"))
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array((gzip.compress(text.as_buffer(), 6, mtime=0) for text in texts), pa.binary())
+
+
 def trend_files(holdings: DataFrame, trends: SeriesTable, assets_per_file: int) -> DataFrame:
-    """:func:`held_trends` as the pieces of a CSV file per owner, or per part of a large one."""
-    quoted = trends.attach(holdings, ["ticker"], "ticker", how="left_semi")
-    rows = with_owner_stem(quoted, "Trends", assets_per_file)
-    if trends.is_small:
-        rows = trends.attach(spread(rows, "stem"), ["ticker"], "ticker", "lines")
-    else:
-        rows = spread(with_series(rows, trends.series), "stem")
+    """:func:`held_trends` as the pieces of a gzipped CSV file per owner, or part of a large one.
+
+    Gzip streams put end to end read as one. So an asset's lines are made and compressed once,
+    however many owners hold it, and never reach a shuffle or a disk as plain text.
+    """
     fields = trends.series.schema["series"].dataType.elementType.names
-    return long_files(rows, fields, F.col("lines"))
+    days = trends.bytes_per_row // (len(fields) * _CELL_BYTES)
+    asset_count, holding_count = holdings.agg(F.count_distinct("asset_id"), F.count("*")).first()
+
+    assets = holdings.select("asset_id", "asset_name", "ticker").distinct()
+    named = trends.attach(assets, ["ticker"], "ticker", "series")
+    label = F.format_string("%d,%s,", "asset_id", csv_text(F.col("asset_name")))
+    lines = F.transform(
+        "series", lambda bar: F.concat_ws(",", *(csv_number(bar[name]) for name in fields))
+    )
+    body = F.call_function("array_join", lines, F.concat(F.lit("\n"), label))
+    packed = F.arrow_udf(_compress, "binary")(F.concat(label, body, F.lit("\n")))
+    texts = spread(named, "asset_id", days=asset_count * days * len(fields))
+    table = SeriesTable.measure(
+        texts.select("asset_id", packed.alias("lines")), trends.bytes_per_row
+    )
+
+    key = ["asset_id"]
+    quoted = table.attach(holdings.select(*HOLDING), key, *key, how="left_semi")
+    table = table.used_by(quoted, key)
+    rows = table.before_shuffle(with_owner_stem(quoted, "Trends", assets_per_file), key, "lines")
+    in_file = Window.partitionBy("stem").orderBy("asset_id")
+    is_first, is_last = (step("asset_id").over(in_file).isNull() for step in (F.lag, F.lead))
+    in_order = spread(rows, "stem", days=holding_count * days).withColumns(
+        {"is_first": is_first, "is_last": is_last}
+    )
+    header = gzip.compress(f"asset_id,asset_name,{','.join(fields)}\n".encode(), mtime=0)
+    text = F.when(F.col("is_first"), F.concat(F.lit(header), "lines")).otherwise(F.col("lines"))
+    return table.after_shuffle(in_order, key, "lines").select("stem", "is_last", text.alias("text"))
 
 
 def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def daily_close(
     ``quarantined_bars`` and ``owners/owner_<id>/`` to a new folder in ``<output>/<run date>/``, and
     then names it in ``published/`` there. From that moment it replaces earlier runs of the date for
     all who ask :func:`published_close`, and a run that stops before it publishes nothing.
+    An owner's files are ``Statement.csv`` and ``Trends.csv.gz``.
     """
     start, end, periods = as_date(start_date), as_date(run_date), as_periods(periods)
     tables = Tables(spark, data_dir, dated_until=end - timedelta(1), rules=rules)
@@ -87,11 +88,11 @@ def daily_close(
         )
     )
 
-    for files in (
-        reports.owner_tables(statements, "Statement"),
-        trends.trend_files(held, averaged, reports.ASSETS_PER_FILE),
+    for files, ending in (
+        (reports.owner_tables(statements, "Statement"), ".csv"),
+        (trends.trend_files(held, averaged, reports.ASSETS_PER_FILE), ".csv.gz"),
     ):
-        require_written(write_text_files(files, f"{day}/{run}/owners", {"text": ".csv"}))
+        require_written(write_text_files(files, f"{day}/{run}/owners", {"text": ending}))
     earlier_runs = sum(1 for _ in names_descending(spark, f"{day}/published"))
     create_marker(spark, f"{day}/published/{earlier_runs:06d}.{run}")
     return statements

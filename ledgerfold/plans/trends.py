@@ -51,11 +51,11 @@ def holding_trends(
     """The close and moving averages of every active holding: the data behind its trend chart.
 
     A series is averaged once per ticker, over the bars from the start to the day before the run.
-    An owner's series go to ``owner_<id>/Trends_<stamp>.csv``, or with more than ``assets_per_file``
-    of them to such a file in each of the folders ``owner_<id>/part_<i>_of_<n>/``.
+    An owner's series go to ``owner_<id>/Trends_<stamp>.csv.gz``, or with more than
+    ``assets_per_file`` of them to such a file in each folder ``owner_<id>/part_<i>_of_<n>/``.
     """
     start, end = as_date(start_date), as_date(run_date)
-    periods, ending = as_periods(periods), f"_{run_stamp(stamp)}.csv"
+    periods, ending = as_periods(periods), f"_{run_stamp(stamp)}.csv.gz"
     tables = Tables(spark, data_dir, owners)
     held = materialize(inputs.active_holdings(tables).select(*HOLDING, "asset_name", "ticker"))
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")

@@ -7,7 +7,7 @@ from the ``result`` fixture.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cache
 from threading import Lock
 
@@ -82,6 +82,12 @@ def started_jobs(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def alone(started_jobs):
+    """Wait for the pool, for tests that change or measure something that all jobs share."""
+    wait(started_jobs.values())
+
+
 @pytest.fixture
 def data_dir(request, folders):
     """The folder that the test's job reads; ``mixed`` unless its marker says otherwise."""
@@ -97,3 +103,4 @@ def result(request, started_jobs):
 def pytest_collection_modifyitems(items):
     """Run the tests that do their own work while the pool is busy with the others' jobs."""
     items.sort(key=lambda item: item.get_closest_marker("job") is not None)
+    items.sort(key=lambda item: "alone" in item.fixturenames)

@@ -1,6 +1,7 @@
 """The files that report runs leave behind."""
 
 import csv
+import gzip
 from datetime import timedelta
 from pathlib import Path
 
@@ -26,6 +27,11 @@ def read_csv(path):
         return list(csv.reader(file))
 
 
+def read_gzipped_csv(path):
+    with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+        return list(csv.reader(file))
+
+
 def numbers(cells):
     return [None if cell in ("", None) else float(cell) for cell in cells]
 
@@ -184,7 +190,8 @@ def test_trends_are_written_to_one_file_per_owner(spark, data_dir, tmp_path, ass
     owners = grouped(series.toArrow().sort_by(order).to_pylist(), "owner_id")
     assert len(owners) == 2
     for owner, rows in owners.items():
-        files = list(map(read_csv, (tmp_path / f"owner_{owner}").rglob(f"Trends_{STAMP}.csv")))
+        paths = (tmp_path / f"owner_{owner}").rglob(f"Trends_{STAMP}.csv.gz")
+        files = list(map(read_gzipped_csv, paths))
         assert (len(files) == 1) == (assets_per_file > 2)
         assert {",".join(file[0]) for file in files} == {
             "asset_id,asset_name,quote_date,close_price,ma_1,ma_3"
