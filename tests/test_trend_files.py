@@ -59,3 +59,12 @@ def test_the_daily_close_publishes_compressed_trends(spark, tables, tmp_path):
 
     published = close.published_close(spark, tmp_path / "close", RUN_DATE)
     assert_whole_and_compressed(Path(published, "owners"))
+
+
+def test_broadcast_and_shuffled_series_meet_in_one_file(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SERIES_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "POPULAR_SERIES_BYTES", 30_000)
+
+    trends.holding_trends(spark, tables, output_dir=tmp_path / "trends")
+
+    assert_whole_and_compressed(tmp_path / "trends")
