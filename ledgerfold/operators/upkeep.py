@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import SECONDS_PER_HOUR, time_bucket
 from ledgerfold.functions.numbers import round_cents
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import lookup, portioned
 from ledgerfold.operators.positions import (
     HOLDING_DAY,
     by_trade_date,
@@ -137,10 +137,12 @@ class PositionStore:
         due = self.unapplied(ledger).filter(is_due)
         batch = complete_trades(due)
         stored = self.positions.read(among=batch.select(*HOLDING)).drop("closing_quantity")
+        count = batch.count() + self.positions.stored_rows(among=batch.select(*HOLDING))
         days = (
             daily_changes(batch)
             .withColumn("traded", F.lit(True))
             .unionByName(stored.withColumn("traded", F.lit(False)))
+            .transform(portioned, count, *HOLDING)
             .groupBy(*HOLDING_DAY)
             .agg(
                 F.sum("trades").alias("trades"),

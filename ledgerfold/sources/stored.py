@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from ledgerfold.operators.joins import colocate, lookup
+from ledgerfold.operators.joins import colocate, lookup, portioned
 from ledgerfold.sources.paths import names_descending, publish_text, read_text
 
 BUCKETS = 32
@@ -70,11 +70,11 @@ class StoredTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among`` in its key columns."""
-        folders = self._latest_commit()["folders"]
-        if folders and among is not None and self.partitioned_by in among.columns:
-            touched = {str(row[0]) for row in among.select(self._partition()).distinct().collect()}
-            folders = {part: own for part, own in folders.items() if part in touched}
-        return self._current_rows(folders.values(), among)
+        return self._current_rows(self._touched(among), among)
+
+    def stored_rows(self, among: DataFrame | None = None) -> int:
+        """How many rows :meth:`read` goes through, outdated ones included."""
+        return self._scan(self._touched(among), None).count()
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update ``rows``, deleting instead those for which ``deleted`` is true."""
@@ -90,6 +90,14 @@ class StoredTable:
         if not self.has(version):
             self._commit(version, self._write_folders(version, _WHOLE, rows))
 
+    def _touched(self, among: DataFrame | None) -> list[list[str]]:
+        """The folders of each partition in which rows can match ``among``."""
+        folders = self._latest_commit()["folders"]
+        if folders and among is not None and self.partitioned_by in among.columns:
+            touched = {str(row[0]) for row in among.select(self._partition()).distinct().collect()}
+            folders = {part: own for part, own in folders.items() if part in touched}
+        return list(folders.values())
+
     def _compacted(self, version: int, folders: _Folders) -> _Folders:
         """Merge crowded partitions. Rows without a key never change, so they are merged once."""
         mergeable = {
@@ -114,7 +122,9 @@ class StoredTable:
         rows = self._scan([own for own in partitions if own not in layered], among)
         if layered:
             values = (F.max_by(n, "_version").alias(n) for n in rows.columns if n not in self.key)
-            rows = rows.unionByName(self._scan(layered, among).groupBy(*self.key).agg(*values))
+            count = self._scan(layered, None).count()
+            versions = portioned(self._scan(layered, among), count, *self.key)
+            rows = rows.unionByName(versions.groupBy(*self.key).agg(*values))
         return rows.filter(~F.col("_deleted")).select(*self._schema.names)
 
     def _scan(self, partitions: list[list[str]], among: DataFrame | None) -> DataFrame:
