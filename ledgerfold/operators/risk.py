@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 MIN_RETURN_DAYS = 60
 
+_PAIRS_IN_MEMORY = 256
+
 
 def _varies(name: str) -> Column:
     return F.max(name) > F.min(name)
@@ -93,6 +95,13 @@ def asset_betas(market: Market) -> DataFrame:
 
 
 def _correlate(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Compare a batch of pairs in slices, as the working arrays are many times their input."""
+    size = _PAIRS_IN_MEMORY
+    slices = ((left.slice(i, size), right.slice(i, size)) for i in range(0, len(left), size))
+    return pa.concat_arrays([_correlate_slice(*sides) for sides in slices])
+
+
+def _correlate_slice(left: pa.Array, right: pa.Array) -> pa.Array:
     """For each pair of equally long series, their days in common and the correlation on those."""
     sides = [side.flatten().to_numpy(False).reshape(len(side), -1) for side in (left, right)]
     common = ~np.isnan(sides[0]) & ~np.isnan(sides[1])
