@@ -6,6 +6,7 @@ model has a fixed number of tastes and a bounded number of features, whatever th
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.series import array_sum, constant_array, each_with
 from ledgerfold.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +30,7 @@ PRIOR_PURCHASES = 20.0
 SHARPNESS = 1.8
 
 _OWNERS_IN_MEMORY = 256
+_SUMS = f"array({', '.join(f'sum(counts[{taste}])' for taste in range(TASTES))}) AS counts"
 
 
 def _memberships(features: pa.ListArray, log_shares: np.ndarray) -> np.ndarray:
@@ -48,15 +51,37 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _expected_purchases(
     batches: Iterable[pa.RecordBatch], log_shares: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's weighted purchases in each ``cell`` of features by tastes."""
+    """A partition's weighted purchases of each ``feature``, as ``counts`` by taste."""
     counts = np.zeros(log_shares.shape)
     for owners in _slices(batches):
         features = owners["features"]
         sizes = features.value_lengths().to_numpy()
         weights = _memberships(features, log_shares) / np.sqrt(sizes)[:, None]
         np.add.at(counts, features.flatten().to_numpy(), np.repeat(weights, sizes, axis=0))
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+    bought = np.flatnonzero(counts.any(axis=1))
+    starts = np.arange(len(bought) + 1, dtype=np.int32) * TASTES
+    by_taste = pa.ListArray.from_arrays(starts, counts[bought].ravel())
+    yield pa.record_batch({"feature": bought, "counts": by_taste})
+
+
+def _refitted(owners: DataFrame, log_shares: np.ndarray) -> np.ndarray:
+    """The model after one step. The counts stay in Spark; only the finished shares are fetched."""
+    step = partial(_expected_purchases, log_shares=log_shares)
+    partials = owners.mapInArrow(step, "feature bigint, counts array<double>")
+    sums = materialize(partials.groupBy("feature").agg(F.expr(_SUMS)))
+    totals = sums.selectExpr(_SUMS).first().counts
+    if None in totals:
+        return log_shares
+    prior = PRIOR_PURCHASES * array_sum(F.col("counts")) / sum(totals)
+    logarithms = F.zip_with(
+        each_with(F.col("counts"), prior, operator.add),
+        constant_array((total + PRIOR_PURCHASES for total in totals), "double"),
+        lambda count, total: F.log(count / total).cast("float"),
+    )
+    features, shares = sums.select("feature", logarithms.alias("shares")).toArrow().columns
+    refitted = log_shares.copy()
+    refitted[features.to_numpy()] = shares.combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+    return refitted
 
 
 def owner_tastes(ranked: DataFrame) -> DataFrame:
@@ -66,13 +91,7 @@ def owner_tastes(ranked: DataFrame) -> DataFrame:
     shape = (owners.agg(F.max(F.array_max("features"))).first()[0] or 0) + 1, TASTES
     log_shares = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(STEPS):
-        step = partial(_expected_purchases, log_shares=log_shares)
-        partials = owners.mapInArrow(step, "cell bigint, count double")
-        cells, sums = partials.groupBy("cell").sum("count").toArrow().columns
-        counts = np.full(shape, np.finfo(np.float32).tiny, np.float64)
-        counts.flat[cells.to_numpy()] += sums.to_numpy()
-        counts += PRIOR_PURCHASES * counts.sum(axis=1, keepdims=True) / counts.sum()
-        log_shares = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+        log_shares = _refitted(owners, log_shares)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _slices(batches):

@@ -26,3 +26,18 @@ def test_a_full_batch_of_pairs_is_correlated_in_less_memory_than_it_fills():
     assert found.field("common_days").to_pylist() == [250] * 10_000
     expected = [np.corrcoef(left, right)[0, 1] for left, right in zip(*series)]
     np.testing.assert_allclose(found.field("correlation"), expected, rtol=0, atol=1e-12)
+
+
+def test_fitting_tastes_fetches_only_the_model(spark, monkeypatch):
+    ranked = spark.range(2_000).selectExpr("id % 97 AS owner_id", "id % 200 AS rank")
+    fetched, to_arrow = [], type(ranked).toArrow
+
+    def recording(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(ranked), "toArrow", recording)
+    monkeypatch.setattr(tastes, "STEPS", 2)
+
+    assert tastes.owner_tastes(ranked).count() == 97
+    assert len(fetched) == 2 and all(table.nbytes < 5 * 200 * tastes.TASTES for table in fetched)
