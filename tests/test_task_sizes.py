@@ -82,3 +82,11 @@ def test_stored_positions_are_merged_and_read_in_portions(narrow, tables, monkey
 
     assert "owner_id, asset_id, 4" in merges
     assert shuffles(rows) == {"owner_id, asset_id, trade_date, 4"}
+
+
+def test_the_main_run_writes_its_reports_in_portions(narrow, tables, monkeypatch):
+    writes = shuffles_passed_to(monkeypatch, report_files, "write_text_files")
+
+    checked(reports.analyze_all_owners, narrow, tables)
+
+    assert {"stem, block, 5", "stem, 5"} <= writes
