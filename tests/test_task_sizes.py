@@ -90,3 +90,11 @@ def test_the_main_run_writes_its_reports_in_portions(narrow, tables, monkeypatch
     checked(reports.analyze_all_owners, narrow, tables)
 
     assert {"stem, block, 5", "stem, 5"} <= writes
+
+
+def test_daily_positions_fold_the_ledger_in_portions(narrow, tables, monkeypatch):
+    folds = shuffles_passed_to(monkeypatch, books, "materialize")
+
+    checked(valuation.daily_positions, narrow, tables)
+
+    assert {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"} <= folds
