@@ -98,3 +98,11 @@ def test_daily_positions_fold_the_ledger_in_portions(narrow, tables, monkeypatch
     checked(valuation.daily_positions, narrow, tables)
 
     assert {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"} <= folds
+
+
+def test_exported_reports_are_written_in_portions(narrow, tables, monkeypatch):
+    writes = shuffles_passed_to(monkeypatch, report_files, "write_text_files")
+
+    checked(reports.export_reports, narrow, tables)
+
+    assert {"stem, block, 5", "stem, 5"} <= writes
