@@ -106,3 +106,9 @@ def test_exported_reports_are_written_in_portions(narrow, tables, monkeypatch):
     checked(reports.export_reports, narrow, tables)
 
     assert {"stem, block, 5", "stem, 5"} <= writes
+
+
+def test_daily_totals_never_shuffle_days(narrow, tables):
+    found = shuffles(checked(valuation.portfolio_totals, narrow, tables))
+
+    assert "owner_id, start_date, 5" in found and not any("slot" in each for each in found)
