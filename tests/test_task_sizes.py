@@ -112,3 +112,11 @@ def test_daily_totals_never_shuffle_days(narrow, tables):
     found = shuffles(checked(valuation.portfolio_totals, narrow, tables))
 
     assert "owner_id, start_date, 5" in found and not any("slot" in each for each in found)
+
+
+def test_a_large_portfolio_is_valued_by_several_tasks(narrow, tables, monkeypatch):
+    monkeypatch.setattr(books, "MAX_WHOLE_PORTFOLIO", 3)
+
+    found = shuffles(checked(valuation.portfolio_valuation, narrow, tables))
+
+    assert {"owner_id, start_date, 5", "owner_id, start_date, shiftright(asset_id, 12), 5"} <= found
