@@ -200,6 +200,8 @@ def refresh_totals(store: StoredTable, totals: DataFrame) -> DataFrame:
     """Insert, update and delete until the store equals ``totals``; return what differed."""
     old = store.read().withColumnRenamed("total_eur", "old_total_eur")
     new = totals.select(*store.key, F.col("total_eur").alias("new_total_eur"))
+    count = store.stored_rows()
+    old, new = (portioned(side, count, *store.key) for side in (old, new))
     same = F.col("old_total_eur").eqNullSafe(F.col("new_total_eur"))
     changes = materialize(old.join(new, list(store.key), "full").filter(~same))
     if not changes.isEmpty():

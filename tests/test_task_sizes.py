@@ -120,3 +120,13 @@ def test_a_large_portfolio_is_valued_by_several_tasks(narrow, tables, monkeypatc
     found = shuffles(checked(valuation.portfolio_valuation, narrow, tables))
 
     assert {"owner_id, start_date, 5", "owner_id, start_date, shiftright(asset_id, 12), 5"} <= found
+
+
+def test_stored_totals_are_compared_in_portions(narrow, tables, monkeypatch, tmp_path):
+    comparisons = shuffles_passed_to(monkeypatch, stores, "materialize")
+
+    upkeep.valuation_restatement(narrow, tables, store_dir=tmp_path)
+
+    assert "owner_id, report_date, 3" in comparisons
+    stored = stores.total_store(narrow, str(tmp_path)).read()
+    assert_same_rows(stored, run_sql(definition("portfolio_totals"), tables))
