@@ -130,3 +130,11 @@ def test_stored_totals_are_compared_in_portions(narrow, tables, monkeypatch, tmp
     assert "owner_id, report_date, 3" in comparisons
     stored = stores.total_store(narrow, str(tmp_path)).read()
     assert_same_rows(stored, run_sql(definition("portfolio_totals"), tables))
+
+
+def test_fallback_prices_fold_the_ledger_in_portions(narrow, tables, monkeypatch):
+    folds = shuffles_passed_to(monkeypatch, books, "materialize")
+
+    checked(valuation.fallback_prices, narrow, tables)
+
+    assert "owner_id, asset_id, 4" in folds
