@@ -138,3 +138,9 @@ def test_fallback_prices_fold_the_ledger_in_portions(narrow, tables, monkeypatch
     checked(valuation.fallback_prices, narrow, tables)
 
     assert "owner_id, asset_id, 4" in folds
+
+
+def test_month_ends_are_compared_in_the_task_that_values_them(narrow, tables):
+    rows = checked(valuation.month_end_valuation, narrow, tables)
+
+    assert shuffles(rows) == {"owner_id, start_date, 5"}
