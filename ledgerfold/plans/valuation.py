@@ -115,9 +115,10 @@ def valuation_differences(
     """How often and how far each owner's standard daily totals stray from the corrected ones."""
     start, tables = as_date(start_date), Tables(spark, data_dir, rules=rules)
     market = inputs.market(tables)
+    corrected = books.corrected_book(tables.ledger, market, start)
+    standard = books.standard_book(tables.ledger, market, start)
     return valuation.total_differences(
-        corrected=valuation.daily_totals(books.corrected_book(tables.ledger, market, start)),
-        standard=valuation.daily_totals(books.standard_book(tables.ledger, market, start)),
+        valuation.daily_totals(corrected), valuation.daily_totals(standard), corrected.days
     )
 
 

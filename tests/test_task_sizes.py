@@ -144,3 +144,9 @@ def test_month_ends_are_compared_in_the_task_that_values_them(narrow, tables):
     rows = checked(valuation.month_end_valuation, narrow, tables)
 
     assert shuffles(rows) == {"owner_id, start_date, 5"}
+
+
+def test_both_kinds_of_totals_meet_in_one_shuffle(narrow, tables):
+    found = shuffles(checked(valuation.valuation_differences, narrow, tables))
+
+    assert "owner_id, 5" in found and not re.search("slot|report_date", " ".join(found))
