@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.numbers import or_zero, stable_sum, whole_cents
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import or_unknown
-from ledgerfold.operators.books import Book
-from ledgerfold.operators.joins import colocate, lookup
+from ledgerfold.operators.books import PORTFOLIO, Book
+from ledgerfold.operators.joins import lookup
 from ledgerfold.operators.positions import open_positions
 from ledgerfold.operators.pricing import Market, latest_prices
 from ledgerfold.operators.registers import CLASS_COLUMNS
@@ -100,13 +100,17 @@ def instrument_weights(values: DataFrame, classes: DataFrame) -> DataFrame:
 def daily_instrument_mix(book: Book, classes: DataFrame) -> DataFrame:
     """Per owner and report day, ``<kind>_eur`` for each kind of instrument, and the total."""
     classified = replace(book, holdings=with_instrument_kind(book.holdings, classes))
-    sums = ((F.sum(part) / 100.0).alias(f"{name}_eur") for name, part in _by_kind("cents").items())
-    return (
-        holding_days(classified.arranged(lambda holdings: colocate(holdings, "owner_id")))
-        .withColumn("cents", whole_cents(F.col("exact_value")))
-        .groupBy("owner_id", "report_date")
-        .agg(*sums, day_total())
-    )
+    sums = [(F.sum(part) / 100.0).alias(f"{name}_eur") for name, part in _by_kind("cents").items()]
+
+    def mix(part: Book) -> DataFrame:
+        return (
+            holding_days(part)
+            .withColumn("cents", whole_cents(F.col("exact_value")))
+            .groupBy(*PORTFOLIO, "report_date")
+            .agg(*sums, day_total())
+        )
+
+    return classified.per_portfolio(mix).drop("start_date")
 
 
 def custody_rollup(values: DataFrame, custody: DataFrame) -> DataFrame:

@@ -150,3 +150,9 @@ def test_both_kinds_of_totals_meet_in_one_shuffle(narrow, tables):
     found = shuffles(checked(valuation.valuation_differences, narrow, tables))
 
     assert "owner_id, 5" in found and not re.search("slot|report_date", " ".join(found))
+
+
+def test_the_instrument_mix_never_shuffles_days(narrow, tables):
+    found = shuffles(checked(valuation.instrument_mix_wide, narrow, tables))
+
+    assert "owner_id, start_date, 5" in found and not any("report_date" in each for each in found)
