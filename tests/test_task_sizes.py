@@ -156,3 +156,11 @@ def test_the_instrument_mix_never_shuffles_days(narrow, tables):
     found = shuffles(checked(valuation.instrument_mix_wide, narrow, tables))
 
     assert "owner_id, start_date, 5" in found and not any("report_date" in each for each in found)
+
+
+def test_the_position_history_folds_the_ledger_in_portions(narrow, tables, monkeypatch):
+    folds = shuffles_passed_to(monkeypatch, ledger.positions, "materialize")
+
+    checked(ledger.position_history, narrow, tables)
+
+    assert {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"} <= folds
