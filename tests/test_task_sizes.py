@@ -164,3 +164,12 @@ def test_the_position_history_folds_the_ledger_in_portions(narrow, tables, monke
     checked(ledger.position_history, narrow, tables)
 
     assert {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"} <= folds
+
+
+def test_repeated_requests_get_tasks_for_all_their_files(narrow, tables, monkeypatch):
+    writes = shuffles_passed_to(monkeypatch, report_files, "write_text_files")
+
+    outcomes = reports.analyze_requested_owners(narrow, tables).collect()
+
+    assert [(row.status, row.holdings, row.report_days) for row in outcomes] == [("ok", 4, 10)] * 5
+    assert "stem, 10" in writes
