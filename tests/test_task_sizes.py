@@ -173,3 +173,9 @@ def test_repeated_requests_get_tasks_for_all_their_files(narrow, tables, monkeyp
 
     assert [(row.status, row.holdings, row.report_days) for row in outcomes] == [("ok", 4, 10)] * 5
     assert "stem, 10" in writes
+
+
+def test_peak_positions_are_found_in_portions(narrow, tables):
+    found = shuffles(checked(ledger.trade_day_positions, narrow, tables))
+
+    assert found == {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"}
