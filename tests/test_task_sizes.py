@@ -179,3 +179,14 @@ def test_peak_positions_are_found_in_portions(narrow, tables):
     found = shuffles(checked(ledger.trade_day_positions, narrow, tables))
 
     assert found == {"owner_id, asset_id, trade_date, entry_block, 4", "owner_id, asset_id, 4"}
+
+
+def test_only_the_prices_of_rarely_held_assets_are_shuffled(narrow, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SERIES_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "POPULAR_SERIES_BYTES", 400)
+    book = inputs.book(Tables(narrow, tables), START_DATE, corrected=True)
+
+    travelling = book.arranged(lambda rows: rows).holdings.filter(F.col("rare_prices").isNotNull())
+
+    assert {row.asset_id for row in travelling.collect()} == {3}
+    checked(valuation.corrected_valuation, narrow, tables)
