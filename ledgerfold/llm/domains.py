@@ -20,6 +20,7 @@ from ledgerfold.llm.frames import per_text, settle
 MAX_EXAMPLES = 10_000
 
 _FEATURES, _KEPT_FEATURES = 1 << 20, 128
+_FEATURES_AT_ONCE = 1 << 14
 _RIDGE, _STEPS = 0.3, 500
 
 _SIGNS = string.punctuation.encode()
@@ -62,11 +63,14 @@ def _telling_features(examples: Sequence[np.ndarray], classes: np.ndarray) -> np
     observed = np.zeros((classes.max() + 1, _FEATURES), np.float32)
     for features, own_class in zip(examples, classes):
         observed[own_class, features] += 1
-    expected = np.outer(np.bincount(classes) / len(classes), observed.sum(axis=0))
-    surprise = ((observed - expected) ** 2 / (expected + 1)).sum(axis=0)
-    best = np.argsort(-surprise, kind="stable")[:_KEPT_FEATURES]
-    is_telling = surprise[best] > np.log1p(np.count_nonzero(surprise))
-    return np.sort(best[is_telling]).astype(np.int32)
+    shares, surprise = np.bincount(classes) / len(classes), np.empty(_FEATURES)
+    for start in range(0, _FEATURES, _FEATURES_AT_ONCE):
+        some = slice(start, start + _FEATURES_AT_ONCE)
+        expected = np.outer(shares, observed[:, some].sum(axis=0))
+        surprise[some] = ((observed[:, some] - expected) ** 2 / (expected + 1)).sum(axis=0)
+    telling = np.flatnonzero(surprise > np.log1p(np.count_nonzero(surprise)))
+    best = np.argsort(-surprise[telling], kind="stable")[:_KEPT_FEATURES]
+    return np.sort(telling[best]).astype(np.int32)
 
 
 def _fit_softmax(inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -122,5 +126,6 @@ def train_domain_model(
     domains, classes = np.unique(sample["domain"].to_numpy(), return_inverse=True)
     examples = [features.values.to_numpy() for features in sample["features"]]
     kept = _telling_features(examples, classes)
-    inputs = np.array([_inputs(features, kept) for features in examples])
+    each = (_inputs(features, kept) for features in examples)
+    inputs = np.fromiter(each, (np.float64, (len(kept) + 1,)), len(examples))
     return DomainModel(list(domains), kept, _fit_softmax(inputs, classes))
