@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.frames import per_text, settle
+from ledgerfold.llm.frames import first_rows, per_text, settle
 
 MAX_EXAMPLES = 10_000
 
@@ -109,22 +109,24 @@ def train_domain_model(
     labels all count. Without any example the model knows no domain.
     """
     usable = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    order = [F.xxhash64("doc_id"), "domain"]
-    chosen = settle(usable.orderBy(*order).limit(max_examples))
+    draw = F.xxhash64("doc_id")
+    chosen = settle(usable.orderBy(draw, "domain").limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select(
         "doc_id",
         "domain",
+        draw.alias("draw"),
         F.xxhash64("text").alias("text_hash"),
         per_text(_features, "array<int>").alias("features"),
     )
     distinct = rows.dropDuplicates(["doc_id", "domain", "text_hash"])
-    sample = distinct.orderBy(*order, "text_hash").limit(max_examples).toArrow()
-    if not len(sample):
+    sample = first_rows(distinct, ["draw", "domain", "text_hash"], max_examples)
+    if not sample:
         return DomainModel([], np.zeros(0, np.int32), np.zeros((1, 0)))
 
-    domains, classes = np.unique(sample["domain"].to_numpy(), return_inverse=True)
-    examples = [features.values.to_numpy() for features in sample["features"]]
+    names = np.array([row["domain"].as_py() for row in sample], object)
+    domains, classes = np.unique(names, return_inverse=True)
+    examples = [row["features"].values.to_numpy() for row in sample]
     kept = _telling_features(examples, classes)
     each = (_inputs(features, kept) for features in examples)
     inputs = np.fromiter(each, (np.float64, (len(kept) + 1,)), len(examples))

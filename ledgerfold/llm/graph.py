@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.frames import settle
+from ledgerfold.llm.frames import compacted, settle
 from ledgerfold.operators.joins import lookup
 
 
@@ -33,18 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes of any graph, so even one long chain takes a logarithmic
     number of ever smaller passes. An order is used twice in a row, which is enough to finish a star
     of any size. Hubs meet only partial aggregates and joins that Spark can split. Edges with a null
-    end are ignored.
+    end are ignored. A pass has tasks for the edges that are left, and no plan spans two passes.
     """
     is_link = F.col("left") != F.col("right")
     edges = settle(edges.toDF("left", "right").filter(is_link))
     passes = []
-    while not edges.isEmpty():
-        leaders = settle(_leaders(edges, seed=len(passes) // 2))
-        passes.append(leaders)
-        contracted = relabel(relabel(edges, "left", leaders), "right", leaders).filter(is_link)
+    while count := edges.count():
+        leaders = _leaders(compacted(edges, count), seed=len(passes) // 2)
+        leaders = settle(compacted(leaders, count))
+        passes.append((leaders, count))
+        for end in ("left", "right"):
+            edges = relabel(compacted(edges, count), end, leaders)
+        contracted = compacted(edges, count).filter(is_link)
         ordered = contracted.select(F.least("left", "right"), F.greatest("left", "right"))
-        edges = settle(ordered.toDF("left", "right").distinct())
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for leaders in reversed(passes):
-        components = relabel(leaders, "component", components)
+        edges = settle(compacted(ordered.toDF("left", "right").distinct(), count))
+    components = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for leaders, count in reversed(passes):
+        components = settle(compacted(relabel(leaders, "component", components), count))
     return components

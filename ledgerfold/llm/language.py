@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.frames import filter_last, per_text, uniform, unwrap, wrap
+from ledgerfold.llm.frames import filter_last, first_rows, per_text, uniform, unwrap, wrap
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 6_000
@@ -54,7 +54,7 @@ def _profile(text: bytes) -> Profile | None:
         hashes = (hashes[:-1] + codes[start:]) * np.uint32(0x9E3779B1)
         grams.append(hashes >> (32 - _FEATURE_BITS))
     features, counts = np.unique(np.concatenate(grams), return_counts=True)
-    return Profile(features.astype(np.int32), np.sqrt(counts / counts.sum()).astype(np.float32))
+    return Profile(features.astype(np.int16), np.sqrt(counts / counts.sum()).astype(np.float32))
 
 
 def _fit_machine(first: Sequence[Profile], second: Sequence[Profile]) -> np.ndarray:
@@ -130,16 +130,15 @@ def _examples(docs: DataFrame, max_examples: int) -> dict[str, list[Profile]]:
     # Drawn by text, so that a large group of copies counts once. Drawing more than is needed lets
     # other texts use the room that copies or a rare language leave.
     drawn = labelled.select("lang", "text", (uniform("text") / share).alias("draw"))
-    profile = per_text(_profile, "struct<features: array<int>, values: array<float>>")
+    profile = per_text(_profile, "struct<features: array<smallint>, values: array<float>>")
     profiles = drawn.filter("draw < 1.25").select("lang", "draw", profile.alias("profile"))
     distinct = profiles.dropDuplicates(["lang", "draw"])
-    sample = distinct.orderBy("draw", "lang").limit(max_examples).toArrow()
 
     examples: dict[str, list[Profile]] = {}
-    for lang, found in zip(sample["lang"].to_pylist(), sample["profile"]):
-        if found.is_valid:
-            parts = (found[part].values.to_numpy() for part in Profile._fields)
-            examples.setdefault(lang, []).append(Profile(*parts))
+    for row in first_rows(distinct, ["draw", "lang"], max_examples):
+        if row["profile"].is_valid:
+            parts = (row["profile"][part].values.to_numpy() for part in Profile._fields)
+            examples.setdefault(row["lang"].as_py(), []).append(Profile(*parts))
     return dict(sorted(examples.items()))
 
 

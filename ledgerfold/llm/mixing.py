@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.domains import DomainModel
-from ledgerfold.llm.frames import document_key, settle, uniform, unwrap, wrap
+from ledgerfold.llm.frames import compacted, document_key, settle, uniform, unwrap, wrap
 from ledgerfold.operators.joins import lookup
 
 MAX_RATE = 4.0
@@ -90,6 +90,7 @@ def fit_rates(
     tokens = F.greatest(F.col("row.n_tokens").cast("double"), F.lit(0.0))
     start = F.lit(float(min(size, max_rate)))
     state = settle(wrap(members, rate=start, previous=start))
+    state = compacted(state, state.count())
 
     products = [tokens * first * second for first, second in product(shares, repeat=2)]
     total, *overlaps = _sums(state, [tokens, *products])

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.frames import document_key, per_text, settle, unwrap, wrap
+from ledgerfold.llm.frames import compacted, document_key, per_text, settle, unwrap, wrap
 from ledgerfold.llm.golay import MAX_DISTANCE, error_table, fuzzy_keys
 from ledgerfold.llm.graph import connected_components, relabel
 from ledgerfold.operators.joins import lookup, spread
@@ -69,18 +69,24 @@ def _blocks(fingerprints: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _close_pairs(tiles: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
-    """The verified pairs of several tiles at a time, as two rows of fingerprints."""
-    pairs, count = [], 0
+    """The verified pairs of each tile, as two rows of fingerprints."""
     for batch in tiles:
         for sides in zip(batch["left"], batch["right"]):
             left, right = (side.values.to_numpy() for side in sides)
             distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
             rows, columns = np.nonzero(distances <= max_distance)
-            pairs.append(np.stack([left[rows], right[columns]]))
-            count += len(rows) + 1
-            if count > _PAIRS_IN_MEMORY:
-                yield np.hstack(pairs)
-                pairs, count = [], 0
+            yield np.stack([left[rows], right[columns]])
+
+
+def _bundled(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same pairs, as many at a time as fit into memory."""
+    pairs, count = [], 0
+    for some in found:
+        pairs.append(some)
+        count += some.shape[1] + 1
+        if count > _PAIRS_IN_MEMORY:
+            yield np.hstack(pairs)
+            pairs, count = [], 0
     if pairs:
         yield np.hstack(pairs)
 
@@ -98,6 +104,23 @@ def _spanning_edges(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"left": nodes[hooked], "right": nodes[roots[hooked]]})
 
 
+def _held_links(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return _bundled(np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches)
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """Links that connect the same, with the chains within each bounded bundle turned into stars.
+
+    A crowd of near copies is linked by many tasks, and would otherwise take many passes to join.
+    """
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_spanning_edges, _held_links(batches))
+
+    links = settle(links)
+    return links.coalesce(links.count() // _PAIRS_IN_MEMORY + 1).mapInArrow(shorten, links.schema)
+
+
 def fingerprint_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -106,7 +129,7 @@ def fingerprint_links(
         raise ValueError(f"the keys find distances from 0 to {MAX_DISTANCE}, not {max_distance}")
 
     def verify(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_spanning_edges, _close_pairs(tiles, max_distance))
+        return map(_spanning_edges, _bundled(_close_pairs(tiles, max_distance)))
 
     blocks = settle(_blocks(fingerprints, block_rows))
     left = blocks.selectExpr(
@@ -124,8 +147,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each document's ``key``, ``fingerprint`` and ``group``."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     fingerprinted = settle(docs.select(document_key().alias("key"), fingerprint))
+    fingerprinted = compacted(fingerprinted, fingerprinted.count())
     distinct = settle(fingerprinted.select("fingerprint").distinct())
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    components = connected_components(_shortened(fingerprint_links(distinct, max_distance)))
     return relabel(fingerprinted.withColumn("group", F.col("fingerprint")), "group", components)
 
 
