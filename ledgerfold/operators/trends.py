@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import array_sum, collect_sorted
 from ledgerfold.functions.text import csv_number, csv_text
-from ledgerfold.operators.joins import SeriesTable, salted_join, spread
+from ledgerfold.operators.joins import SeriesTable, lookup, salted_join, spread
 from ledgerfold.operators.reports import with_owner_stem
 from ledgerfold.operators.running import so_far
 from ledgerfold.settings import as_periods
+from ledgerfold.sources.files import shared_texts, write_shared_texts
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import ship_with_tasks
 
@@ -118,11 +119,13 @@ def _compress(texts: pa.Array) -> pa.Array:
     return pa.array((gzip.compress(text.as_buffer(), 6, mtime=0) for text in texts), pa.binary())
 
 
-def trend_files(holdings: DataFrame, trends: SeriesTable, assets_per_file: int) -> DataFrame:
-    """:func:`held_trends` as the pieces of a gzipped CSV file per owner, or part of a large one.
+def write_trends(
+    holdings: DataFrame, trends: SeriesTable, folder: str, ending: str, assets_per_file: int
+) -> DataFrame:
+    """Write :func:`held_trends` as a gzipped CSV file per owner, or part of a large one.
 
     Gzip streams put end to end read as one. So an asset's lines are made and compressed once,
-    however many owners hold it, and never reach a shuffle or a disk as plain text.
+    however many owners hold it, and never reach a shuffle. Returns each ``stem`` and its ``error``.
     """
     fields = trends.series.schema["series"].dataType.elementType.names
     days = trends.bytes_per_row // (len(fields) * _CELL_BYTES)
@@ -137,22 +140,14 @@ def trend_files(holdings: DataFrame, trends: SeriesTable, assets_per_file: int)
     body = F.call_function("array_join", lines, F.concat(F.lit("\n"), label))
     packed = F.arrow_udf(_compress, "binary")(F.concat(label, body, F.lit("\n")))
     texts = spread(named, "asset_id", days=asset_count * days * len(fields))
-    table = SeriesTable.measure(
-        texts.select("asset_id", packed.alias("lines")), trends.bytes_per_row
-    )
-
-    key = ["asset_id"]
-    quoted = table.attach(holdings.select(*HOLDING), key, *key, how="left_semi")
-    table = table.used_by(quoted, key)
-    rows = table.before_shuffle(with_owner_stem(quoted, "Trends", assets_per_file), key, "lines")
-    in_file = Window.partitionBy("stem").orderBy("asset_id")
-    is_first, is_last = (step("asset_id").over(in_file).isNull() for step in (F.lag, F.lead))
-    in_order = spread(rows, "stem", days=holding_count * days).withColumns(
-        {"is_first": is_first, "is_last": is_last}
-    )
     header = gzip.compress(f"asset_id,asset_name,{','.join(fields)}\n".encode(), mtime=0)
-    text = F.when(F.col("is_first"), F.concat(F.lit(header), "lines")).otherwise(F.col("lines"))
-    return table.after_shuffle(in_order, key, "lines").select("stem", "is_last", text.alias("text"))
+    is_last = F.lead("asset_id").over(Window.partitionBy("stem").orderBy("asset_id")).isNull()
+
+    with shared_texts(texts.select("asset_id", packed.alias("text"))) as places:
+        quoted = lookup(holdings.select(*HOLDING), places, "asset_id")
+        rows = with_owner_stem(quoted, "Trends", assets_per_file)
+        in_order = spread(rows, "stem", days=holding_count * days).withColumn("is_last", is_last)
+        return write_shared_texts(in_order, folder, ending, header)
 
 
 def latest_averages(wanted: DataFrame, closes: DataFrame) -> DataFrame:

@@ -88,11 +88,9 @@ def daily_close(
         )
     )
 
-    for files, ending in (
-        (reports.owner_tables(statements, "Statement"), ".csv"),
-        (trends.trend_files(held, averaged, reports.ASSETS_PER_FILE), ".csv.gz"),
-    ):
-        require_written(write_text_files(files, f"{day}/{run}/owners", {"text": ending}))
+    target, files = f"{day}/{run}/owners", reports.owner_tables(statements, "Statement")
+    require_written(write_text_files(files, target, {"text": ".csv"}))
+    require_written(trends.write_trends(held, averaged, target, ".csv.gz", reports.ASSETS_PER_FILE))
     earlier_runs = sum(1 for _ in names_descending(spark, f"{day}/published"))
     create_marker(spark, f"{day}/published/{earlier_runs:06d}.{run}")
     return statements

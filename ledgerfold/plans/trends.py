@@ -16,7 +16,7 @@ from ledgerfold.operators.quotes import BAR_KEY, current_closes, held_bars
 from ledgerfold.operators.reports import ASSETS_PER_FILE
 from ledgerfold.plans import inputs
 from ledgerfold.settings import PERIODS, RUN_DATE, START_DATE, as_date, as_periods, run_stamp
-from ledgerfold.sources.files import require_written, write_text_files
+from ledgerfold.sources.files import require_written
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.sources.tables import Tables
 from ledgerfold.workspace import materialize, output_folder
@@ -61,9 +61,8 @@ def holding_trends(
     closes = held_bars(tables.bars, held, start, end).select(*BAR_KEY, "close_price")
     series = trends.trend_series(closes, periods, (end - start).days)
 
-    files = trends.trend_files(held, series, assets_per_file)
     folder = output_folder(spark, output_dir, "trends")
-    require_written(write_text_files(files, folder, {"text": ending}))
+    require_written(trends.write_trends(held, series, folder, ending, assets_per_file))
     return trends.held_trends(held, series)
 
 

@@ -12,10 +12,10 @@ import io
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, suppress
-from functools import partial
+from contextlib import ExitStack, contextmanager, suppress
+from functools import cache, partial
 from itertools import batched, chain, groupby, zip_longest
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple, TextIO
 
 import numpy as np
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from ledgerfold.sources.paths import qualified
+from ledgerfold.sources.paths import qualified, scratch_folder
 from ledgerfold.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -165,6 +165,61 @@ def join_text_files(wholes: DataFrame, folder: str, endings: Iterable[str]) -> D
     return _run_writers(wholes, outcomes)
 
 
+@contextmanager
+def shared_texts(texts: DataFrame) -> Iterator[DataFrame]:
+    """Keep each binary ``text`` once in scratch files, for as long as the context lasts.
+
+    In place of its text, a row then has the ``bundle`` that holds it, its ``start`` and ``size``.
+    """
+    schema = f"{texts.drop('text').schema.toDDL()}, bundle string, start bigint, size bigint"
+    with scratch_folder(texts.sparkSession) as root:
+
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = open_root(root)
+            for batch in batches:
+                name, sizes = uuid.uuid4().hex, pc.binary_length(batch["text"]).cast(pa.int64())
+                with files.open_output_stream(f"{base}/{name}") as stream:
+                    for text in batch["text"]:
+                        stream.write(text.as_buffer())
+                yield (
+                    batch.drop_columns("text")
+                    .append_column("bundle", pa.repeat(f"{root}/{name}", len(batch)))
+                    .append_column("start", pc.subtract(pc.cumulative_sum(sizes), sizes))
+                    .append_column("size", sizes)
+                )
+
+        yield materialize(texts.mapInArrow(keep, schema))
+
+
+def write_shared_texts(pieces: DataFrame, folder: str, ending: str, header: bytes) -> DataFrame:
+    """Like :func:`write_text_files`, for files of a ``header`` and some :func:`shared_texts`.
+
+    A text is copied straight into each file that has it, so only its place is ever shuffled.
+    """
+    root = qualified(pieces.sparkSession, folder)
+
+    def outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, str | None]]:
+        (files, base), opened = open_root(root), cache(open_root)
+
+        def runs(stem: str, places: Iterable[dict[str, Any]]) -> Iterator[_Run]:
+            yield _Run(stem, False, [header])
+            for place in places:
+                scratch, _, name = place["bundle"].rpartition("/")
+                source, inside = opened(scratch)
+                with source.open_input_file(f"{inside}/{name}") as bundle:
+                    text = bundle.read_at(place["size"], place["start"])
+                if len(text) != place["size"]:
+                    raise OSError(f"{place['bundle']} was cut off")
+                yield _Run(stem, place["is_last"], [text])
+
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for stem, places in groupby(rows, key=itemgetter("stem")):
+            error = _outcome(files, [f"{base}/{stem}{ending}"], runs(stem, places))
+            yield {"stem": stem, "error": error}
+
+    return _run_writers(pieces.select("stem", "is_last", "bundle", "start", "size"), outcomes)
+
+
 def require_written(outcomes: DataFrame) -> DataFrame:
     """Pass on the result of :func:`write_text_files`, or raise one of its errors."""
     failure = outcomes.filter("error IS NOT NULL").first()

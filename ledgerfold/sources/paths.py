@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ledgerfold.workspace import shared_folder
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -37,6 +39,17 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield entries[index].getPath().getName()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors reach, and remove it again afterwards."""
+    files, location = _resolve(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    files.mkdirs(location)
+    try:
+        yield files.makeQualified(location).toString()
+    finally:
+        files.delete(location, True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     files, location = _resolve(spark, path)

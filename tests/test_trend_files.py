@@ -5,12 +5,15 @@ import gzip
 import io
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ledgerfold.operators import joins
 from ledgerfold.plans import close, trends
 from ledgerfold.settings import RUN_DATE, START_DATE
+from ledgerfold.sources import files
+from ledgerfold.workspace import shared_folder
 from tests.builders import asset, bar, rate, trade, write_tables
 
 pytestmark = pytest.mark.usefixtures("alone")
@@ -68,3 +71,21 @@ def test_broadcast_and_shuffled_series_meet_in_one_file(spark, tables, tmp_path,
     trends.holding_trends(spark, tables, output_dir=tmp_path / "trends")
 
     assert_whole_and_compressed(tmp_path / "trends")
+
+
+def test_series_reach_their_files_without_passing_a_shuffle(spark, tables, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    types, run_writers = set(), files._run_writers
+
+    def recording(rows, outcomes):
+        types.update(dict(rows.dtypes).values())
+        return run_writers(rows, outcomes)
+
+    monkeypatch.setattr(files, "_run_writers", recording)
+
+    trends.holding_trends(session, tables, output_dir=tmp_path / "trends")
+
+    assert_whole_and_compressed(tmp_path / "trends")
+    assert types == {"string", "boolean", "bigint"}
+    assert not list(Path(urlparse(shared_folder(session)).path).glob("scratch-*"))
