@@ -190,3 +190,18 @@ def test_only_the_prices_of_rarely_held_assets_are_shuffled(narrow, tables, monk
 
     assert {row.asset_id for row in travelling.collect()} == {3}
     checked(valuation.corrected_valuation, narrow, tables)
+
+
+def test_daily_positions_are_anchored_in_portions_and_join_no_prices(narrow, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SERIES_BROADCAST_BYTES", 0)
+
+    rows = checked(valuation.daily_positions, narrow, tables)
+
+    assert {each for each in shuffles(rows) if "owner_id" in each} == {"owner_id, start_date, 5"}
+    assert "LeftOuter" not in plan_of(rows)
+
+
+def test_a_large_portfolio_gets_the_same_anchors(narrow, tables, monkeypatch):
+    monkeypatch.setattr(books, "MAX_WHOLE_PORTFOLIO", 3)
+
+    assert "owner_id, start_date, 5" in shuffles(checked(valuation.daily_positions, narrow, tables))
