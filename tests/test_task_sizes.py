@@ -205,3 +205,7 @@ def test_a_large_portfolio_gets_the_same_anchors(narrow, tables, monkeypatch):
     monkeypatch.setattr(books, "MAX_WHOLE_PORTFOLIO", 3)
 
     assert "owner_id, start_date, 5" in shuffles(checked(valuation.daily_positions, narrow, tables))
+
+
+def test_exported_columns_are_accounted_for_in_portions(narrow, tables):
+    assert shuffles(checked(reports.export_reports, narrow, tables)) == {"owner_id, column_no, 3"}
