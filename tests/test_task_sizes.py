@@ -209,3 +209,12 @@ def test_a_large_portfolio_gets_the_same_anchors(narrow, tables, monkeypatch):
 
 def test_exported_columns_are_accounted_for_in_portions(narrow, tables):
     assert shuffles(checked(reports.export_reports, narrow, tables)) == {"owner_id, column_no, 3"}
+
+
+def test_rarely_held_prices_are_joined_in_portions(narrow, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SERIES_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "POPULAR_SERIES_BYTES", 400)
+
+    found = shuffles(checked(valuation.portfolio_totals, narrow, tables))
+
+    assert "asset_id, start_date, route, 5" in found
