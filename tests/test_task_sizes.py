@@ -218,3 +218,13 @@ def test_rarely_held_prices_are_joined_in_portions(narrow, tables, monkeypatch):
     found = shuffles(checked(valuation.portfolio_totals, narrow, tables))
 
     assert "asset_id, start_date, route, 5" in found
+
+
+def test_holdings_get_their_names_without_a_shuffle(narrow, tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SERIES_BROADCAST_BYTES", 600)
+
+    book = inputs.book(Tables(narrow, tables), START_DATE)
+
+    assert not book.assets.is_small and "quoted" not in book.holdings.columns
+    assert "SortMergeJoin [asset_id" not in plan_of(book.holdings)
+    checked(valuation.portfolio_valuation, narrow, tables)
