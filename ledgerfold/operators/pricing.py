@@ -20,7 +20,7 @@ from ledgerfold.functions.numbers import or_zero
 from ledgerfold.functions.series import carry_forward, collect_sorted
 from ledgerfold.functions.text import is_given
 from ledgerfold.operators.calendar import Calendar
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import lookup, portioned
 from ledgerfold.operators.quotes import current_closes, current_rates
 from ledgerfold.settings import DOLLAR_PAIR, EURO_PAIR, MAX_NULL_SHARE
 
@@ -40,6 +40,11 @@ class Market:
         """The report days over all history."""
         return Calendar.from_rates(self.rates, self.calendar_pair)
 
+    @cached_property
+    def bars_by_ticker(self) -> DataFrame:
+        """The bars, dealt so that one shuffle of bounded tasks makes every ticker's series."""
+        return portioned(self.bars, self.bars.count(), "ticker")
+
 
 def _in_euros() -> Column:
     return F.col("fx_pair") == EURO_PAIR
@@ -117,7 +122,7 @@ def screened_series(
     for an asset that has no pair or fails the null screen. No start may precede ``earliest``.
     """
     history = (
-        current_closes(market.bars.filter(F.col("quote_date") >= date_literal(earliest)))
+        current_closes(market.bars_by_ticker.filter(F.col("quote_date") >= date_literal(earliest)))
         .withColumn("slot", calendar.slot_of(F.col("quote_date")))
         .groupBy("ticker")
         .agg(collect_sorted("quote_date", "slot", "close_price").alias("history"))

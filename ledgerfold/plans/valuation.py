@@ -74,7 +74,7 @@ def fallback_prices(
 ) -> DataFrame:
     """Daily prices of the holdings without a usable series, from their owner's own trades."""
     book = inputs.book(Tables(spark, data_dir, owners, rules=rules), start_date)
-    days = valuation.holding_days(book.where(~F.col("priced")))
+    days = valuation.holding_days(book.where(~F.col("priced")).without_prices())
     return days.select(*HOLDING, "report_date", "price_eur")
 
 

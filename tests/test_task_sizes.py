@@ -228,3 +228,11 @@ def test_holdings_get_their_names_without_a_shuffle(narrow, tables, monkeypatch)
     assert not book.assets.is_small and "quoted" not in book.holdings.columns
     assert "SortMergeJoin [asset_id" not in plan_of(book.holdings)
     checked(valuation.portfolio_valuation, narrow, tables)
+
+
+def test_fallback_prices_screen_bars_in_portions_and_join_no_prices(narrow, tables, monkeypatch):
+    screens = shuffles_passed_to(monkeypatch, joins, "materialize")
+
+    rows = checked(valuation.fallback_prices, narrow, tables)
+
+    assert "ticker, 3" in screens and "LeftOuter" not in plan_of(rows)
