@@ -236,3 +236,17 @@ def test_fallback_prices_screen_bars_in_portions_and_join_no_prices(narrow, tabl
     rows = checked(valuation.fallback_prices, narrow, tables)
 
     assert "ticker, 3" in screens and "LeftOuter" not in plan_of(rows)
+
+
+def test_month_ends_carry_only_the_positions_that_they_show(narrow, tables, monkeypatch):
+    spans, materialized = set(), books.Book.materialized
+
+    def recording(book):
+        spans.update(len(row.spans) for row in book.holdings.collect())
+        return materialized(book)
+
+    monkeypatch.setattr(books.Book, "materialized", recording)
+
+    checked(valuation.month_end_valuation, narrow, tables)
+
+    assert spans == {2}
