@@ -50,6 +50,13 @@ def salted_join(
     return joined.drop("salt", "salts")
 
 
+def large_keys(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame | None:
+    """The keys, if any, whose ``rows`` of ``size`` narrow ones each are too many for one task."""
+    sizes = rows.groupBy(*keys).agg(F.sum(size).alias("size"))
+    large = materialize(sizes.filter(F.col("size") > ROWS_PER_TASK).drop("size"))
+    return None if large.isEmpty() else large
+
+
 def with_summary(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.numbers import UNITS, add_units, or_zero
-from ledgerfold.operators.joins import lookup, portioned
+from ledgerfold.operators.joins import large_keys, lookup, portioned, with_summary
 from ledgerfold.operators.running import UNIT_SUM, earlier, fold_entries, so_far, with_entry_block
 from ledgerfold.sources.schemas import HOLDING
 from ledgerfold.workspace import materialize
@@ -135,28 +135,34 @@ def position_history(ledger: DataFrame, quotable: DataFrame) -> DataFrame:
     def step(since: Column, until: Column, quantity: Column) -> Column:
         return F.struct(since.alias("since"), until.alias("until"), quantity.alias("quantity"))
 
-    day = F.col("trade_date")
+    def trade_dates(holdings: DataFrame) -> DataFrame:
+        return (
+            holdings.select("owner_id", F.explode("steps.since").alias("trade_date"))
+            .groupBy("owner_id")
+            .agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+        )
+
+    day, entries = F.col("trade_date"), ledger.count()
     lasting = step(day, F.lead(day).over(by_trade_date()), forward_fill("peak_quantity"))
     holdings = materialize(
-        peak_positions(ledger)
+        peak_positions(ledger, entries)
         .withColumn("step", F.when(day.isNotNull(), lasting))
         .groupBy(*HOLDING)
         .agg(F.sum("net_quantity").alias("total"), F.collect_list("step").alias("steps"))
         .filter(F.col("total") > 0)
         .transform(lookup, quotable, "asset_id", "left_semi")
     )
-    trade_dates = (
-        holdings.select("owner_id", F.explode("steps.since").alias("trade_date"))
-        .groupBy("owner_id")
-        .agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+    dated = with_summary(
+        holdings,
+        ["owner_id"],
+        summarize=trade_dates,
+        partition=lambda rows: portioned(rows, entries, "owner_id"),
+        large=large_keys(holdings, ["owner_id"], F.size("steps")),
     )
 
     before_first = step(F.get("dates", 0), F.array_min("steps.since"), F.lit(None).cast(UNITS))
     first = F.array_position("dates", F.col("since"))
     end = F.coalesce(F.array_position("dates", F.col("until")), F.size("dates") + 1)
     covered = F.slice("dates", first.cast("int"), (end - first).cast("int"))
-    return (
-        lookup(holdings, trade_dates, "owner_id")
-        .select(*HOLDING, "dates", F.inline(F.concat(F.array(before_first), "steps")))
-        .select(*HOLDING, F.explode(covered).alias("trade_date"), "quantity")
-    )
+    steps = dated.select(*HOLDING, "dates", F.inline(F.concat(F.array(before_first), "steps")))
+    return steps.select(*HOLDING, F.explode(covered).alias("trade_date"), "quantity")

@@ -250,3 +250,9 @@ def test_month_ends_carry_only_the_positions_that_they_show(narrow, tables, monk
     checked(valuation.month_end_valuation, narrow, tables)
 
     assert spans == {2}
+
+
+def test_the_position_history_meets_its_dates_in_portions(narrow, tables):
+    rows = checked(ledger.position_history, narrow, tables)
+
+    assert "owner_id, 4" in shuffles(rows) and "Union" in plan_of(rows)
