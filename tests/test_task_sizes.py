@@ -256,3 +256,18 @@ def test_the_position_history_meets_its_dates_in_portions(narrow, tables):
     rows = checked(ledger.position_history, narrow, tables)
 
     assert "owner_id, 4" in shuffles(rows) and "Union" in plan_of(rows)
+
+
+def test_requested_holdings_are_stored_once_before_they_are_anchored(narrow, tables, monkeypatch):
+    stored, materialize = [], books.materialize
+
+    def recording(frame):
+        stored.extend(frame.columns)
+        return materialize(frame)
+
+    monkeypatch.setattr(books, "materialize", recording)
+
+    outcomes = reports.analyze_requested_owners(narrow, tables).collect()
+
+    assert [(row.status, row.holdings, row.report_days) for row in outcomes] == [("ok", 4, 10)] * 5
+    assert stored.count("trade_slots") == 1
