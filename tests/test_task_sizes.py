@@ -271,3 +271,13 @@ def test_requested_holdings_are_stored_once_before_they_are_anchored(narrow, tab
 
     assert [(row.status, row.holdings, row.report_days) for row in outcomes] == [("ok", 4, 10)] * 5
     assert stored.count("trade_slots") == 1
+
+
+def test_corrected_holdings_and_bars_are_each_shuffled_once(narrow, tables, monkeypatch):
+    series = shuffles_passed_to(monkeypatch, joins, "materialize")
+
+    book = inputs.book(Tables(narrow, tables), START_DATE, corrected=True)
+
+    assert "ticker, 3" in series and "REBALANCE" not in plan_of(book.holdings)
+    rows = checked(valuation.corrected_valuation, narrow, tables)
+    assert shuffles(rows) == {"owner_id, start_date, 5"}
