@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.frames import first_rows, per_text, settle
+from ledgerfold.llm.memory import release_memory
 
 MAX_EXAMPLES = 10_000
 
@@ -120,7 +122,12 @@ def train_domain_model(
         per_text(_features, "array<int>").alias("features"),
     )
     distinct = rows.dropDuplicates(["doc_id", "domain", "text_hash"])
-    sample = first_rows(distinct, ["draw", "domain", "text_hash"], max_examples)
+    model = _fit_model(first_rows(distinct, ["draw", "domain", "text_hash"], max_examples))
+    release_memory(docs.sparkSession)
+    return model
+
+
+def _fit_model(sample: Sequence[Mapping[str, pa.Scalar]]) -> DomainModel:
     if not sample:
         return DomainModel([], np.zeros(0, np.int32), np.zeros((1, 0)))
 

@@ -21,6 +21,8 @@ _PARITY_BITS = _WORD_BITS - _INDEX_BITS
 _RADIUS, _MOST_CODEWORDS = 4, 6
 _QUARTER_BITS = 16
 
+MAX_KEYS = 64 // _QUARTER_BITS * _MOST_CODEWORDS
+
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
     for bit in reversed(range(_PARITY_BITS, _WORD_BITS)):

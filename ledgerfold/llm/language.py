@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.frames import filter_last, first_rows, per_text, uniform, unwrap, wrap
+from ledgerfold.llm.memory import release_memory
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 6_000
@@ -172,7 +173,14 @@ def train_language_model(
     own. Without it, families are learned from how alike the languages' n-grams are. Rows without a
     ``lang`` or without a letter teach nothing, and repeated texts count once.
     """
-    examples = _examples(docs, max_examples)
+    model = _fit_model(_examples(docs, max_examples), families)
+    release_memory(docs.sparkSession)
+    return model
+
+
+def _fit_model(
+    examples: Mapping[str, Sequence[Profile]], families: Sequence[Sequence[str]] | None
+) -> LanguageModel:
     if families is None:
         groups = _learned_families(examples)
     else:

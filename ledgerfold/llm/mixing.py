@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.domains import DomainModel
 from ledgerfold.llm.frames import compacted, document_key, settle, uniform, unwrap, wrap
-from ledgerfold.operators.joins import lookup
+from ledgerfold.operators.joins import ROWS_PER_TASK, lookup
 
 MAX_RATE = 4.0
 
@@ -31,12 +31,15 @@ _LEAST_PROGRESS = 1e-3
 _log = logging.getLogger(__name__)
 
 
-def _sums(rows: DataFrame, terms: Sequence[Column]) -> np.ndarray:
-    return np.array([total or 0.0 for total in rows.agg(*map(F.sum, terms)).first()])
+def _sums(rows: DataFrame, count: int, terms: Sequence[Column]) -> np.ndarray:
+    """Totals over ``count`` rows. Rows that fill only one task are added up without a shuffle."""
+    (totals,) = rows.coalesce(count // ROWS_PER_TASK + 1).agg(*map(F.sum, terms)).collect()
+    return np.array([total or 0.0 for total in totals])
 
 
 def _descend(
     state: DataFrame,
+    count: int,
     tokens: Column,
     shares: Sequence[Column],
     targets: np.ndarray,
@@ -48,7 +51,7 @@ def _descend(
     rate = F.col("rate")
     last_gaps, last_loss, streak = np.zeros_like(targets), np.inf, -1
     for step in range(1, _MAX_STEPS + 1):
-        gaps = _sums(state, [rate * tokens * share for share in shares]) - targets
+        gaps = _sums(state, count, [rate * tokens * share for share in shares]) - targets
         if np.abs(gaps).max() <= tolerance * targets.sum():
             return state
         loss = gaps @ metric @ gaps
@@ -90,16 +93,17 @@ def fit_rates(
     tokens = F.greatest(F.col("row.n_tokens").cast("double"), F.lit(0.0))
     start = F.lit(float(min(size, max_rate)))
     state = settle(wrap(members, rate=start, previous=start))
-    state = compacted(state, state.count())
+    count = state.count()
+    state = compacted(state, count)
 
     products = [tokens * first * second for first, second in product(shares, repeat=2)]
-    total, *overlaps = _sums(state, [tokens, *products])
+    total, *overlaps = _sums(state, count, [tokens, *products])
     if total and sum(weights):
         overlap = np.reshape(overlaps, (len(weights), len(weights)))
         targets = np.array(weights) / sum(weights) * size * total
         # Gaps are weighed by the inverse overlap of the domains, which makes 1 the best step size.
         metric = np.linalg.pinv(overlap + _RIDGE * np.diag(overlap.sum(axis=1)))
-        state = _descend(state, tokens, shares, targets, metric, max_rate, tolerance)
+        state = _descend(state, count, tokens, shares, targets, metric, max_rate, tolerance)
     return unwrap(state, rate=F.when(tokens > 0, F.col("rate")).otherwise(0.0))
 
 

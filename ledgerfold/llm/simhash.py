@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.frames import compacted, document_key, per_text, settle, unwrap, wrap
-from ledgerfold.llm.golay import MAX_DISTANCE, error_table, fuzzy_keys
+from ledgerfold.llm.golay import MAX_DISTANCE, MAX_KEYS, error_table, fuzzy_keys
 from ledgerfold.llm.graph import connected_components, relabel
 from ledgerfold.operators.joins import lookup, spread
 
@@ -58,14 +58,16 @@ def _blocks(fingerprints: DataFrame, block_rows: int) -> DataFrame:
         ends = np.cumsum((padded >= 0).sum(axis=1))
         return pa.ListArray.from_arrays(np.r_[0, ends], padded[padded >= 0])
 
-    keyed = fingerprints.select(
+    most_keys = fingerprints.count() * MAX_KEYS
+    keyed = compacted(fingerprints, most_keys).select(
         "fingerprint", F.explode_outer(F.arrow_udf(keys, "array<int>")("fingerprint")).alias("key")
     )
-    shared = keyed.groupBy("key").count().filter("count > 1")
+    shared = compacted(keyed.groupBy("key").count().filter("count > 1"), most_keys)
     sized = shared.select("key", F.ceil(F.col("count") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block")
     members = F.collect_list("fingerprint").alias("members")
-    return lookup(keyed, sized, "key").groupBy("key", "blocks", block).agg(members)
+    sharing = compacted(lookup(keyed, sized, "key"), most_keys)
+    return compacted(sharing.groupBy("key", "blocks", block).agg(members), most_keys)
 
 
 def _close_pairs(tiles: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
@@ -143,14 +145,16 @@ def fingerprint_links(
     return tiles.select("left", "right").mapInArrow(verify, "left bigint, right bigint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's ``key``, ``fingerprint`` and ``group``."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, int]:
+    """Each document's ``key``, ``fingerprint`` and ``group``, and the number of documents."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     fingerprinted = settle(docs.select(document_key().alias("key"), fingerprint))
-    fingerprinted = compacted(fingerprinted, fingerprinted.count())
-    distinct = settle(fingerprinted.select("fingerprint").distinct())
+    count = fingerprinted.count()
+    fingerprinted = compacted(fingerprinted, count)
+    distinct = settle(compacted(fingerprinted.select("fingerprint").distinct(), count))
     components = connected_components(_shortened(fingerprint_links(distinct, max_distance)))
-    return relabel(fingerprinted.withColumn("group", F.col("fingerprint")), "group", components)
+    grouped = relabel(fingerprinted.withColumn("group", F.col("fingerprint")), "group", components)
+    return compacted(grouped, count), count
 
 
 def near_duplicate_groups(
@@ -164,7 +168,8 @@ def near_duplicate_groups(
     no id at all has a null ``component_id``. Every shingle of a text votes, however long it is, and
     a tied bit is 0. Other columns are ignored, and an empty table gives no rows.
     """
-    grouped = settle(_grouped(docs, shingle_words, max_distance))
+    grouped, _ = _grouped(docs, shingle_words, max_distance)
+    grouped = settle(grouped)
     least = grouped.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
     return lookup(grouped, least, "group").select("key.doc_id", "fingerprint", "component_id")
 
@@ -177,9 +182,11 @@ def drop_near_duplicates(
     The row with the least ``doc_id`` stays, a null id counting as greatest, and it stays once even
     if it was repeated. Only repeated rows pass an aggregate, which each task starts on its own.
     """
-    counted = _grouped(docs, shingle_words, max_distance).groupBy("group", "key").count()
+    grouped, count = _grouped(docs, shingle_words, max_distance)
+    counted = compacted(grouped.groupBy("group", "key").count(), count)
     first = F.min_by(F.struct("key", "count"), F.struct(F.isnull("key.doc_id"), "key"))
-    keepers = settle(counted.groupBy("group").agg(first.alias("first")).select("first.*"))
+    keepers = counted.groupBy("group").agg(first.alias("first")).select("first.*")
+    keepers = settle(compacted(keepers, count))
     rows, repeated = wrap(docs, key=document_key()), keepers.filter("count > 1")
     kept = lookup(rows, keepers.filter("count = 1"), "key", "left_semi")
     if not repeated.isEmpty():

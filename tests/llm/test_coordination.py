@@ -1,8 +1,12 @@
 """The process that coordinates a job holds few tasks, short plans and small results."""
 
+import uuid
+import weakref
+
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import simhash
+from ledgerfold.llm import domains, language, mixing, simhash
 from ledgerfold.llm.graph import connected_components
 from ledgerfold.llm.language import train_language_model
 from ledgerfold.llm.mixing import fit_rates
@@ -12,6 +16,27 @@ def chain(spark, links: int, partitions: int):
     return spark.range(0, links, 1, partitions).selectExpr("id AS left", "id + 1 AS right")
 
 
+def stage_sizes(spark, work) -> list[int]:
+    """The number of tasks of each stage that ``work`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+def blended_members(spark):
+    return spark.range(0, 400, 1, 2).selectExpr(
+        "id", "10 AS n_tokens", "array(id / 400, 1 - id / 400) AS posterior"
+    )
+
+
 def test_components_do_not_carry_the_plans_of_their_passes(spark):
     components = connected_components(chain(spark, 12, 4))
 
@@ -62,3 +87,62 @@ def test_a_training_sample_arrives_in_small_pieces(spark, alone, monkeypatch):
 
     sizes = [len(batch) for table in fetched for batch in table.to_batches()]
     assert sum(sizes) == 900 and max(sizes) <= 150
+
+
+@pytest.mark.parametrize("module", [language, domains], ids=["language", "domains"])
+def test_the_memory_of_a_training_sample_is_handed_back(spark, alone, monkeypatch, module):
+    # The texts are made up for the test.
+    docs = spark.range(40).selectExpr("id doc_id", "IF(id < 20, 'en', 'de') lang", "'w' || id text")
+    fetch, release, samples, still_held = module.first_rows, module.release_memory, [], []
+
+    class Sample(list):
+        pass
+
+    def fetching(*arguments):
+        sample = Sample(fetch(*arguments))
+        samples.append(weakref.ref(sample))
+        return sample
+
+    def releasing(session):
+        still_held.extend(sample() is not None for sample in samples)
+        release(session)
+
+    monkeypatch.setattr(module, "first_rows", fetching)
+    monkeypatch.setattr(module, "release_memory", releasing)
+
+    train_language_model(docs)
+    domains.train_domain_model(docs, docs.selectExpr("doc_id", "lang AS domain"))
+
+    assert still_held == [False]
+
+
+def test_fitting_steps_over_few_rows_need_no_shuffle(spark, alone):
+    sizes = stage_sizes(spark, lambda: fit_rates(blended_members(spark), [0.8, 0.2]))
+
+    assert len(sizes) > 6
+    assert sizes.count(1) >= 2 * sizes.count(2)
+
+
+def test_rates_are_the_same_from_several_tasks(spark, alone, monkeypatch):
+    def rates():
+        return dict(fit_rates(blended_members(spark), [0.8, 0.2]).select("id", "rate").collect())
+
+    from_one_task = rates()
+    monkeypatch.setattr(mixing, "ROWS_PER_TASK", 100)
+
+    assert rates() == pytest.approx(from_one_task)
+
+
+def test_few_documents_are_grouped_in_fewer_tasks_than_partitions(session, alone):
+    partitions = 5 * session.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # The texts are made up for the test.
+    docs = session.range(60).selectExpr("id AS doc_id", "'word ' || id % 20 AS text")
+    kept = []
+
+    sizes = stage_sizes(session, lambda: kept.append(simhash.drop_near_duplicates(docs)))
+
+    assert max(sizes) < partitions
+    assert sorted(row["doc_id"] for row in kept[0].collect()) == list(range(20))
