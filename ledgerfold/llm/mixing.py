@@ -103,7 +103,10 @@ def fit_rates(
         targets = np.array(weights) / sum(weights) * size * total
         # Gaps are weighed by the inverse overlap of the domains, which makes 1 the best step size.
         metric = np.linalg.pinv(overlap + _RIDGE * np.diag(overlap.sum(axis=1)))
-        state = _descend(state, count, tokens, shares, targets, metric, max_rate, tolerance)
+        fitted = _descend(state, count, tokens, shares, targets, metric, max_rate, tolerance)
+        # Each step uses the rates of the two before it. A filter that Spark pushed through steps
+        # not yet stored would more than double with each, and soon be too large to compile.
+        state = settle(fitted)
     return unwrap(state, rate=F.when(tokens > 0, F.col("rate")).otherwise(0.0))
 
 

@@ -123,6 +123,23 @@ def test_fitting_steps_over_few_rows_need_no_shuffle(spark, alone):
     assert sizes.count(1) >= 2 * sizes.count(2)
 
 
+@pytest.mark.parametrize(
+    ("weights", "most_steps"),
+    [([0.6, 0.4], 200), ([1, 0], 200), ([0.8, 0.2], 7)],
+    ids=["targets met", "targets out of reach", "steps used up"],
+)
+def test_a_filter_on_rates_does_not_repeat_their_fitting_steps(
+    spark, alone, monkeypatch, weights, most_steps
+):
+    monkeypatch.setattr(mixing, "_MAX_STEPS", most_steps)
+    rated = fit_rates(blended_members(spark), weights)
+
+    raised = rated.filter("rate > 1")
+
+    assert raised._jdf.queryExecution().optimizedPlan().toString().count("least(") == 0
+    assert 0 < raised.count() == sum(row["rate"] > 1 for row in rated.collect())
+
+
 def test_rates_are_the_same_from_several_tasks(spark, alone, monkeypatch):
     def rates():
         return dict(fit_rates(blended_members(spark), [0.8, 0.2]).select("id", "rate").collect())
